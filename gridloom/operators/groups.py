@@ -1,0 +1,40 @@
+"""Telling the groups that fit into one task from those that don't.
+
+An iterative fit is cheapest with its whole group at hand: one shuffle, however long it takes to
+settle. That is safe only for groups whose size has been checked. The others stay spread over the
+cluster and are fitted with one aggregation per pass.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gridloom.operators.joins import null_safe_join
+from gridloom.sources.scratch import materialize
+
+# Less than a megabyte of doubles; a year of quarter-hours has 35,040 values.
+MAX_SMALL_GROUP = 50_000
+
+
+@dataclass(frozen=True)
+class SizeSplit:
+    """The rows of the small groups, and those of the large groups if there are any."""
+
+    small: DataFrame
+    large: DataFrame | None
+
+
+def split_by_size(rows: DataFrame, key: Sequence[str], max_small_group: int) -> SizeSplit:
+    rows = materialize(rows)
+    large_keys = rows.groupBy(*key).count().where(F.col("count") > max_small_group).drop("count")
+    if large_keys.isEmpty():
+        return SizeSplit(rows, None)
+    large_keys = materialize(large_keys)
+    return SizeSplit(
+        null_safe_join(rows, large_keys, key, "left_anti"),
+        materialize(null_safe_join(rows, large_keys, key, "left_semi")),
+    )
