@@ -1,13 +1,14 @@
-"""Changing the shape of a table: wide to long, and from one schema to another."""
+"""Changing the shape of a table: wide to long, into subtotals, and from one schema to another."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.sources.literals import cast_sql, struct_type
+from gridloom.sources.literals import cast_sql, literal_table, struct_type
 
 
 def wide_to_long(wide: DataFrame, key: Sequence[str], label: str, value: str) -> DataFrame:
@@ -15,6 +16,21 @@ def wide_to_long(wide: DataFrame, key: Sequence[str], label: str, value: str) ->
     return wide.unpivot(list(key), None, label, value).where(F.col(value).isNotNull())
 
 
+def subtotals(
+    rows: DataFrame, how: Literal["cube", "rollup"], labels: Sequence[str], *aggregates: Column
+) -> DataFrame:
+    """A cube or roll-up whose grand total is there even if there are no rows.
+
+    Spark leaves it out then. So a row of nulls is added, which the aggregates must ignore, and the
+    subtotals that hold nothing else are dropped.
+    """
+    blank = literal_table(rows.sparkSession, "_blank boolean", [(True,)])
+    padded = rows.unionByName(blank, allowMissingColumns=True)
+    groups = padded.cube(*labels) if how == "cube" else padded.rollup(*labels)
+    is_wanted = F.bool_or(F.col("_blank").isNull()) | (F.grouping_id() == 2 ** len(labels) - 1)
+    return groups.agg(*aggregates, is_wanted.alias("_wanted")).where("_wanted").drop("_wanted")
+
+
 def fit_by_name(rows: DataFrame, schema: str) -> DataFrame:
     """The columns of ``schema``, filled by name from ``rows``; those that the rows lack are null.
 

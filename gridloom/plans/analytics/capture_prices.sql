@@ -1,7 +1,11 @@
-WITH prices AS (
-    SELECT zone_code, hour_start, date_trunc('month', hour_start)::DATE AS month_start,
-        amount AS price, avg(amount) OVER (PARTITION BY zone_code, month_start) AS mean_price
-    FROM $hourly_energy WHERE data_type = 'price'
+WITH hours AS (
+    SELECT zone_code, date_trunc('hour', ts) AS hour_start, avg(quantity) AS price
+    FROM $current_readings WHERE data_type = 'price' GROUP BY ALL
+),
+prices AS (
+    SELECT *, date_trunc('month', hour_start)::DATE AS month_start,
+        avg(price) OVER (PARTITION BY zone_code, month_start) AS mean_price
+    FROM hours
 )
 SELECT zone_code, generation_type, month_start, sum(amount) AS generation_mwh,
     sum(amount * price) AS revenue,

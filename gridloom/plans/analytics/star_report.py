@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridloom.functions.values import or_else
 from gridloom.functions.weather import plausible_temperature
+from gridloom.operators.reshape import subtotals
 from gridloom.plans.dimensions.keys import members
 from gridloom.plans.star import id_column
 from gridloom.sources.inputs import Inputs
@@ -30,7 +32,7 @@ def star_rollup_report(spark: SparkSession, folder: str) -> DataFrame:
         "generation": F.col("generation_amount"),
         "temperature": plausible_temperature(F.col("temperature_avg")),
     }
-    return (
+    sums = (
         inputs.read("staged_facts")
         .transform(labelled, "date", F.substring("natural_key", 1, 7).alias("month"))
         .transform(labelled, "generation_type", F.col("category"))
@@ -43,14 +45,13 @@ def star_rollup_report(spark: SparkSession, folder: str) -> DataFrame:
             *(F.sum(value).alias(f"{name}_sum") for name, value in measures.items()),
             *(F.count(value).alias(f"{name}_count") for name, value in measures.items()),
         )
-        .cube(*LABELS)
-        .agg(
-            F.sum("fact_rows").alias("fact_rows"),
-            *(
-                F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count")).alias(f"avg_{name}")
-                for name in measures
-            ),
-            F.count_distinct("zone_version").alias("zone_versions"),
-        )
-        .fillna("ALL", LABELS)
     )
+    means = (F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count")).alias(f"avg_{name}") for name in measures)
+    return subtotals(
+        sums,
+        "cube",
+        LABELS,
+        or_else(F.sum("fact_rows"), 0).alias("fact_rows"),
+        *means,
+        F.count_distinct("zone_version").alias("zone_versions"),
+    ).fillna("ALL", LABELS)

@@ -71,6 +71,10 @@ def log_changes(
     return MergeCounts(counts.get["inserts"], counts.get["updates"])
 
 
+def last_change_date(history: DataFrame) -> date:
+    return history.agg(F.max("valid_from")).first()[0] or date.min
+
+
 def merge_dimension(
     warehouse: Warehouse, dimension: str, staged: DataFrame, run_date: date
 ) -> MergeCounts:
@@ -82,6 +86,8 @@ def merge_dimension(
     table, version_id = HISTORIES[dimension], id_column(dimension)
     with warehouse.log.run("DIMENSION_HISTORY") as run, warehouse.atomic():
         stored = warehouse.read(table)
+        if run_date < last_change_date(stored):
+            raise ValueError(f"{table.name} already has versions from after {run_date}")
         changes = detect_changes(stored.where(is_current()), staged.drop(version_id))
         changes = number_rows(changes, ["business_key"], version_id, greatest_id(stored, version_id))
         counts = log_changes(warehouse, dimension, changes, run_date)
@@ -136,10 +142,12 @@ def scd2_zone_merge(
 ) -> DataFrame:
     """Merge the zone staging of each run date into the zone history.
 
-    The last run sees all indicators. Earlier ones, which catch up, see what was known before them.
+    The last run sees all indicators. Earlier ones, which catch up, see what was known before them,
+    and are skipped if the history has moved past them.
     """
     inputs, warehouse = Inputs(spark, folder), Warehouse.at(spark, output)
-    for run_date in sorted(run_dates):
+    reached = last_change_date(warehouse.read(HISTORIES["bidding_zone"]))
+    for run_date in sorted(day for day in run_dates if day >= reached):
         profiles = profiles_known_on(inputs, run_date if run_date < max(run_dates) else None)
         staged = zone_versions(inputs.read("bidding_zones"), profiles)
         merge_dimension(warehouse, "bidding_zone", staged, run_date)

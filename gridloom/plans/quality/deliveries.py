@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridloom.functions.times import micros, micros_between, month_start
+from gridloom.functions.values import or_else
 from gridloom.operators.joins import union_all
+from gridloom.operators.reshape import subtotals
 from gridloom.plans.series import READING_KEY
 from gridloom.sources.inputs import Inputs
 from gridloom.sources.market_xml import read_points
@@ -117,8 +119,11 @@ def distinct_reading_estimates(spark: SparkSession, folder: str) -> DataFrame:
     # A sketch that was never merged estimates from the order of its input. Uniting it with itself
     # leaves an estimate that depends on the set of keys alone.
     estimate = F.hll_sketch_estimate(F.hll_union("sketch", "sketch"))
-    return (
-        monthly.rollup("country_code", "arrival_month")
-        .agg(F.sum("deliveries").alias("deliveries"), F.hll_union_agg("sketch").alias("sketch"))
-        .select("country_code", "arrival_month", "deliveries", estimate.alias("distinct_keys"))
+    totals = subtotals(
+        monthly,
+        "rollup",
+        ["country_code", "arrival_month"],
+        or_else(F.sum("deliveries"), 0).alias("deliveries"),
+        F.hll_union_agg("sketch").alias("sketch"),
     )
+    return totals.withColumn("distinct_keys", estimate).drop("sketch")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from datetime import datetime
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gridloom.functions.parsing import evaluated_once, parse_instant, parse_number
 from gridloom.functions.times import instant, minutes_between
-from gridloom.functions.values import first_match, or_else
+from gridloom.functions.values import first_match
 from gridloom.sources.inputs import spread
 
 # Every leaf is text, so that one unreadable value costs its point and not the document.
@@ -39,6 +40,11 @@ _MISC = r"(?:\s++|<!--.*?-->|<\?(?!xml\s).*?\?>)*+"
 _PROLOG = rf"\uFEFF?(?:<\?xml\s.*?\?>)?+{_MISC}(?:<!DOCTYPE[^\[>]*+(?:\[.*?\]\s*)?>{_MISC})?+"
 _OUTLINE = rf"(?s)\A{_PROLOG}<([^\s<>/!?]++)(?:[^<>]*/>|([\s>].*)</\1\s*>){_MISC}\z"
 
+# Spark matches elements to the schema in any case, but in XML <point> is not a <Point>. This finds
+# the start of such look-alike tags, so that they can be given another name.
+_KNOWN = "|".join(map(re.escape, re.findall(r"([\w.]+)`?:? (?:array|struct|string)", DOCUMENT_SCHEMA)))
+_LOOK_ALIKE = rf"</?+(?:[^\s<>/:]++:)?+(?!(?:{_KNOWN})[\s/>])(?=(?i:{_KNOWN})[\s/>])"
+
 
 def parse_documents(documents: DataFrame) -> DataFrame:
     """Parse each ``body`` once. No document fails the job, and every document keeps its row.
@@ -49,8 +55,9 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     body = F.col("body")
     # The XML parser ignores whatever follows the root element. Under another name the root can
     # only end at the last tag, so two documents in one body are noticed too.
-    content = F.nullif(F.regexp_extract(body, _OUTLINE, 2), F.lit(""))
-    renamed = F.concat(F.lit("<_root"), or_else(content, ">"), F.lit("</_root>"))
+    content = F.regexp_replace(F.regexp_extract(body, _OUTLINE, 2), _LOOK_ALIKE, "$0_")
+    # The extra '>' ends the start tag of a root without content, and is harmless text otherwise.
+    renamed = F.concat(F.lit("<_root"), content, F.lit(" ></_root>"))
     outcome = F.struct(
         F.regexp_extract(body, _OUTLINE, 1).alias("root"),
         F.from_xml(renamed, DOCUMENT_SCHEMA, _XML_OPTIONS).alias("tree"),
