@@ -7,9 +7,9 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NUMBER = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
+_NUMBER = r"\A[\d.eE+-]++\z"
 _DATE = r"\A\d{4}-\d\d-\d\d\z"
-_DATE_TIME = r"\A(\d{4}-\d\d-\d\d[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)(?:Z|([+-]\d\d:\d\d))?\z"
+_DATE_TIME = r"\A(\d{4}-\d\d-\d\d[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)(?:Z|[+-]\d\d:\d\d)?\z"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -27,8 +27,9 @@ def parse_date(text: Column) -> Column:
 def parse_instant(text: Column) -> Column:
     """An ISO 8601 date and time as UTC. Seconds and the offset are optional."""
     local = F.regexp_extract(text, _DATE_TIME, 1).try_cast("timestamp_ntz")
-    offset = F.regexp_extract(text, _DATE_TIME, 2)
-    return F.when(offset == "", local).otherwise(local - offset.try_cast("interval hour to minute"))
+    has_offset = F.substring(text, -6, 1).isin("+", "-")
+    offset = F.substring(text, -6, 6).try_cast("interval hour to minute")
+    return F.when(has_offset, local - offset).otherwise(local)
 
 
 def parse_json(text: Column, schema: str) -> Column:

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from gridloom.functions.values import all_of
 
+_GRID_STRIPES = 16
+
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name; a column that a table lacks is null on its rows."""
@@ -54,3 +56,14 @@ def asof_join(
     until = F.lead(since).over(Window.partitionBy(*key).orderBy(since))
     applies = (F.col(since) <= at) & (F.col("_until").isNull() | (at < F.col("_until")))
     return interval_join(rows, versions.withColumn("_until", until), key, applies).drop("_until")
+
+
+def grid(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """Every row under every label, for reports in which a combination without data must show.
+
+    The labels are dealt into stripes and each row visits every stripe. That makes it an equi-join,
+    for which neither side has to fit into memory.
+    """
+    striped = labels.withColumn("_stripe", F.pmod(F.hash(*labels.columns), F.lit(_GRID_STRIPES)))
+    visits = rows.withColumn("_stripe", F.explode(F.sequence(F.lit(0), F.lit(_GRID_STRIPES - 1))))
+    return visits.join(striped, "_stripe").drop("_stripe")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gridloom.functions.values import first_match
 from gridloom.operators.joins import null_safe_join
 from gridloom.operators.numbering import greatest_id, number_rows
-from gridloom.sources.scratch import materialize
+from gridloom.sources.scratch import cached
 from gridloom.sources.warehouse import Table, Warehouse
 
 INSERTED = "inserted"
@@ -70,11 +70,11 @@ def append_missing(warehouse: Warehouse, table: Table, rows: DataFrame) -> int:
 
     Only the keys of the time partitions that the rows fall into are read.
     """
-    periods = None
-    if table.time_column and warehouse.exists(table):
-        rows = materialize(table.conform(rows))
-        periods = warehouse.periods_of(rows, table.time_column)
-    return warehouse.append(table, missing_rows(rows, warehouse.read(table, periods), table.key))
+    if not (table.time_column and warehouse.exists(table)):
+        return warehouse.append(table, missing_rows(rows, warehouse.read(table), table.key))
+    with cached(table.conform(rows)) as offered:
+        stored = warehouse.read(table, warehouse.periods_of(offered, table.time_column))
+        return warehouse.append(table, missing_rows(offered, stored, table.key))
 
 
 def append_numbered(warehouse: Warehouse, table: Table, rows: DataFrame, id_column: str) -> int:
@@ -96,10 +96,9 @@ def rewrite_touched(
     """
     if not (table.time_column and warehouse.exists(table)):
         return warehouse.replace(table, apply(warehouse.read(table), changes))
-    changes = materialize(changes)
-    periods = warehouse.periods_of(changes, table.time_column)
-    rows = apply(warehouse.read(table, periods), changes)
-    return warehouse.replace_partitions(table, rows, periods)
+    with cached(changes):
+        periods = warehouse.periods_of(changes, table.time_column)
+        return warehouse.replace_partitions(table, apply(warehouse.read(table, periods), changes), periods)
 
 
 def upsert(

@@ -84,6 +84,18 @@ def negative_price_episodes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def daily_curves(prices: DataFrame) -> DataFrame:
+    """One row per zone and day, with a ``curve`` that is equal where the (ts, quantity) pairs are.
+
+    The curve is the number of pairs and 192 bits of their hashes, so no list of them is gathered.
+    """
+    pair = ("ts", F.col("quantity") + 0.0)
+    hashes = (F.bit_xor(F.xxhash64(F.lit(seed), *pair)).alias(f"hash_{seed}") for seed in range(3))
+    return prices.groupBy("zone_code", F.to_date("ts").alias("day")).agg(
+        F.struct(F.count("*").alias("points"), *hashes).alias("curve")
+    )
+
+
 def price_coupling_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The groups of zones that clear at a common price in a month, directly or through others.
 
@@ -91,12 +103,8 @@ def price_coupling_groups(spark: SparkSession, folder: str) -> DataFrame:
     a curve shared by n zones gives n links.
     """
     prices = current_feed(Inputs(spark, folder).read("energy_readings"), PRICE)
-    curves = materialize(
-        prices.groupBy("zone_code", F.to_date("ts").alias("day"))
-        .agg(F.sort_array(F.collect_list(F.struct("ts", "quantity"))).alias("curve"))
-        .select(month_start("day").alias("month_start"), "zone_code", "curve")
-    )
-    complete = curves.where(F.size("curve") >= MIN_CURVE_POINTS)
+    curves = materialize(daily_curves(prices).withColumn("month_start", month_start("day")))
+    complete = curves.where(F.col("curve.points") >= MIN_CURVE_POINTS)
     links = complete.join(complete.groupBy("curve").agg(F.min("zone_code").alias("hub")), "curve")
     roots = component_roots(links, ["month_start"], "zone_code", "hub")
     sizes = roots.groupBy("month_start", F.col("root").alias("group_zone")).count()

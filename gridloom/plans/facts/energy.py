@@ -16,9 +16,10 @@ from gridloom.functions.energy import (
     forecast_deviation,
     is_feed,
 )
+from gridloom.functions.times import instant
 from gridloom.functions.values import first_match, or_else, percentage, ratio
 from gridloom.operators.dedupe import last_per_key
-from gridloom.operators.joins import asof_join
+from gridloom.operators.joins import asof_join, null_safe_join
 from gridloom.plans.series import current_feed, current_readings, loads_and_forecasts
 from gridloom.sources.inputs import Inputs
 from gridloom.sources.warehouse import Output, Table, Warehouse
@@ -84,22 +85,20 @@ def with_derived_metrics(energy: DataFrame) -> DataFrame:
     """Add forecast deviation, renewable share and capacity factor to rolled-up rows.
 
     The greatest output that a zone's type ever had stands in for its capacity. It is aggregated and
-    joined back, since a window would put the whole series into one task.
+    joined back, since a window would put the whole series into one task. The join is null-safe so
+    that Spark infers no filter for one side only, and both sides share the shuffles below them.
     """
     amount, plant = F.col("generation_amount"), ["zone_code", "generation_type"]
     capacities = energy.groupBy(*plant).agg(F.max(amount).alias("capacity"))
     share = percentage(amount, F.sum(amount).over(Window.partitionBy("ts", "zone_code")))
     is_renewable = F.col("generation_type").isin(*RENEWABLE_TYPES)
     deviation = forecast_deviation(F.col("actual_consumption"), F.col("forecasted_consumption"))
-    return (
-        energy.withColumn("renewable_percentage", or_else(F.when(is_renewable, share), 0.0))
-        .join(capacities, plant, "left")
-        .select(
-            *energy.columns,
-            deviation.alias("consumption_deviation"),
-            "renewable_percentage",
-            ratio(amount, F.col("capacity")).alias("capacity_factor"),
-        )
+    shared = energy.withColumn("renewable_percentage", or_else(F.when(is_renewable, share), 0.0))
+    return null_safe_join(shared, capacities, plant, "left").select(
+        *energy.columns,
+        deviation.alias("consumption_deviation"),
+        "renewable_percentage",
+        ratio(amount, F.col("capacity")).alias("capacity_factor"),
     )
 
 
@@ -122,14 +121,31 @@ def with_per_capita(rows: DataFrame, values: DataFrame) -> DataFrame:
     return peopled.withColumn("per_capita_consumption", F.col("actual_consumption") / F.col("population"))
 
 
+def write_energy_sample(warehouse: Warehouse, readings: DataFrame) -> None:
+    """Store the first rolled-up rows in key order.
+
+    The key starts with the time, and each time gives a row unless all its readings were withdrawn.
+    So the earliest times nearly always suffice, and the scan skips the files that hold later ones.
+    """
+
+    def write_from(rows: DataFrame) -> int:
+        first_rows = roll_up(current_readings(rows)).orderBy(*ENERGY_KEY).limit(SAMPLE_ROWS)
+        return warehouse.replace(ENERGY_SAMPLE, first_rows)
+
+    times = readings.where(is_feed(*ENERGY_FEEDS)).select("ts").distinct().orderBy("ts").take(SAMPLE_ROWS)
+    with warehouse.atomic():
+        if not times or write_from(readings.where(F.col("ts") <= instant(times[-1]["ts"]))) < SAMPLE_ROWS:
+            write_from(readings)
+
+
 def energy_rollup(spark: SparkSession, folder: str, output: Output = None) -> DataFrame:
     """Roll load, forecast and generation up to one row per time, zone and generation type.
 
     The first rows are also written as CSV, for a quick look.
     """
-    energy = roll_up(current_readings(Inputs(spark, folder).read("energy_readings")))
-    Warehouse.at(spark, output).replace(ENERGY_SAMPLE, energy.orderBy(*ENERGY_KEY).limit(SAMPLE_ROWS))
-    return energy
+    readings = Inputs(spark, folder).read("energy_readings")
+    write_energy_sample(Warehouse.at(spark, output), readings)
+    return roll_up(current_readings(readings))
 
 
 def energy_derived_metrics(spark: SparkSession, folder: str) -> DataFrame:

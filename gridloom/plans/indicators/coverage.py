@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridloom.functions.economy import DATASETS, HALF_YEARS, PRICE_DATASET
 from gridloom.functions.values import first_match, or_else, percentage
 from gridloom.operators.dedupe import last_per_key
-from gridloom.operators.joins import union_all
+from gridloom.operators.joins import grid, union_all
 from gridloom.plans.indicators.profiles import read_profiles, usable_values
 from gridloom.sources.inputs import Inputs
 from gridloom.sources.scratch import materialize
@@ -33,22 +33,14 @@ OVERALL_GRADES = ((80, "EXCELLENT"), (60, "GOOD"), (40, "FAIR"))
 def indicator_period_grid(
     spark: SparkSession, folder: str, first_year: int = 2020, last_year: int = 2024
 ) -> DataFrame:
-    """Complete the indicators to a grid of datasets, countries and periods, so that gaps show.
-
-    Each country unfolds the short list of dataset names in its own row.
-    """
+    """Complete the indicators to a grid of datasets, countries and periods, so that gaps show."""
     values = Inputs(spark, folder).read("indicator_values")
     years = [str(year) for year in range(first_year, last_year + 1)]
     half_years = [year + half for year in years for half in HALF_YEARS]
     periods = F.when(F.col("dataset_name") == PRICE_DATASET, F.lit(half_years)).otherwise(F.lit(years))
-    grid = (
-        values.select("country_code")
-        .dropna()
-        .distinct()
-        .withColumn("dataset_name", F.explode(values.agg(F.collect_set("dataset_name")).scalar()))
-        .withColumn("time_period", F.explode(periods))
-    )
-    return grid.join(last_per_key(values, CELL, "value_id"), CELL, "left").select(
+    countries, datasets = (values.select(name).dropna().distinct() for name in ("country_code", "dataset_name"))
+    cells = grid(countries, datasets).withColumn("time_period", F.explode(periods))
+    return cells.join(last_per_key(values, CELL, "value_id"), CELL, "left").select(
         *CELL, "value", F.col("value_id").isNull().alias("is_skeleton")
     )
 

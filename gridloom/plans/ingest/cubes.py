@@ -15,6 +15,7 @@ from gridloom.functions.parsing import evaluated_once
 from gridloom.functions.values import first_match
 from gridloom.operators.dedupe import first_per_key
 from gridloom.sources.inputs import Inputs
+from gridloom.sources.scratch import cached
 from gridloom.sources.stat_cubes import GEO, TIME, entry_count, read_cells
 from gridloom.sources.warehouse import Output, Table, Warehouse
 
@@ -51,8 +52,7 @@ def indicator_rows(cubes: DataFrame, zones: DataFrame) -> DataFrame:
 
 def stage_indicators(warehouse: Warehouse, cubes: DataFrame, zones: DataFrame) -> None:
     """Replace the raw indicators and the list of requests for which every source failed."""
-    with warehouse.log.run("INDICATOR_EXTRACTION") as run, warehouse.atomic():
-        best = best_sources(cubes)
+    with warehouse.log.run("INDICATOR_EXTRACTION") as run, cached(best_sources(cubes)) as best:
         written = warehouse.replace_all(
             {
                 STAGED_INDICATORS: indicator_rows(best.where("is_usable"), zones),

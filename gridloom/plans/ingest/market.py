@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.sources.inputs import Inputs
-from gridloom.sources.market_xml import element_counts, explode_points, parse_documents, rejection
-from gridloom.sources.scratch import materialize
+from gridloom.sources.market_xml import element_counts, parse_documents, read_points_and_rejects, rejection
+from gridloom.sources.scratch import cached
 from gridloom.sources.warehouse import Output, Table, Warehouse
 
 # Each feed is a folder of its own, which ``warehouse.read(STAGED_MARKET, [feed])`` reads alone.
@@ -29,17 +32,12 @@ REJECTED_DOCUMENTS = Table(
 )
 
 
-def split_documents(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+@contextmanager
+def split_documents(documents: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
     """The points, and the documents that give none, from a single parse of the bodies."""
-    is_rejected = F.size("points") == 0
-    details = [value.alias(name) for name, value in rejection().items()]
-    parsed = materialize(
-        parse_documents(documents)
-        .withColumn("rejection", F.when(is_rejected, F.struct(*details, "body")))
-        .drop("body", "root_name", "series", "reasons")
-    )
-    rejects = parsed.where(F.col("rejection.reason").isNotNull())
-    return explode_points(parsed), rejects.select("doc_id", "zone_code", "data_type", "rejection.*")
+    with cached(read_points_and_rejects(documents)) as rows:
+        rejects = rows.where(F.col("ts").isNull()).select("doc_id", "zone_code", "data_type", "rejection.*")
+        yield rows.where(F.col("ts").isNotNull()).drop("rejection"), rejects
 
 
 def with_zone_lineage(points: DataFrame, zones: DataFrame) -> DataFrame:
@@ -49,8 +47,7 @@ def with_zone_lineage(points: DataFrame, zones: DataFrame) -> DataFrame:
 
 def stage_market(warehouse: Warehouse, documents: DataFrame, zones: DataFrame) -> None:
     """Replace the staged points, their CSV backup and the table of rejected documents."""
-    with warehouse.log.run("ENERGY_EXTRACTION") as run, warehouse.atomic():
-        points, rejects = split_documents(documents)
+    with warehouse.log.run("ENERGY_EXTRACTION") as run, split_documents(documents) as (points, rejects):
         staged = with_zone_lineage(points, zones)
         written = warehouse.replace_all(
             {STAGED_MARKET: staged, MARKET_BACKUP: staged, REJECTED_DOCUMENTS: rejects}

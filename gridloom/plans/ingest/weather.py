@@ -11,7 +11,8 @@ from gridloom.functions.weather import (
     estimated_radiation,
     weather_condition,
 )
-from gridloom.sources.inputs import Inputs
+from gridloom.sources.inputs import Inputs, spread
+from gridloom.sources.scratch import cached
 from gridloom.sources.warehouse import Output, Table, Warehouse
 from gridloom.sources.weather_json import read_days, read_hours, unusable_responses
 
@@ -74,25 +75,24 @@ def derived_weather(*source: str) -> dict[str, Column]:
 def weather_rows(responses: DataFrame, sites: DataFrame) -> DataFrame:
     """The staged form of every hour in the responses."""
     # Shuffling whole responses costs less than shuffling their hours for the daily range.
-    hours = read_hours(responses.repartition("response_id"))
-    return _with_site(hours.withColumns(derived_weather("response_id")), sites)
+    hours = read_hours(spread(responses, "response_id", always=True))
+    return STAGED_WEATHER.conform(_with_site(hours.withColumns(derived_weather("response_id")), sites))
 
 
 def climate_rows(responses: DataFrame, sites: DataFrame) -> DataFrame:
     """The staged form of every day in the responses."""
-    return _with_site(read_days(responses).withColumns(degree_days(F.col("temperature_mean"))), sites)
+    days = read_days(responses).withColumns(degree_days(F.col("temperature_mean")))
+    return STAGED_CLIMATE.conform(_with_site(days, sites))
 
 
 def stage_weather(warehouse: Warehouse, responses: DataFrame, sites: DataFrame) -> None:
-    with warehouse.log.run("WEATHER_EXTRACTION") as run:
-        rows = weather_rows(responses, sites)
+    with warehouse.log.run("WEATHER_EXTRACTION") as run, cached(weather_rows(responses, sites)) as rows:
         warehouse.replace(WEATHER_BACKUP, rows)
         run.records = warehouse.replace(STAGED_WEATHER, rows)
 
 
 def stage_climate(warehouse: Warehouse, responses: DataFrame, sites: DataFrame) -> None:
-    with warehouse.log.run("CLIMATE_EXTRACTION") as run:
-        rows = climate_rows(responses, sites)
+    with warehouse.log.run("CLIMATE_EXTRACTION") as run, cached(climate_rows(responses, sites)) as rows:
         warehouse.replace(CLIMATE_BACKUP, rows)
         run.records = warehouse.replace(STAGED_CLIMATE, rows)
 
@@ -132,13 +132,13 @@ def weather_schema_evolution(spark: SparkSession, folder: str, output: Output =
         name: F.when(F.col(f"has_{name}"), F.col(name)).otherwise(default)
         for name, default in ABSENT_ARRAY_DEFAULTS.items()
     }
-    hours = (
-        read_hours(Inputs(spark, folder).read("weather_responses"))
+    parsed = (
+        read_hours(spread(Inputs(spark, folder).read("weather_responses"), "response_id"))
         .withColumns({**defaults, "layout": F.when(F.col("has_measured_radiation"), 2).otherwise(1)})
         .withColumnRenamed("measured_radiation", "solar_radiation")
     )
     is_measured = F.col("layout") == 2
-    with warehouse.atomic():
+    with cached(HOURS_WITH_RADIATION.conform(parsed)) as hours, warehouse.atomic():
         warehouse.replace(HOURS_WITHOUT_RADIATION, hours.where(~is_measured))
         warehouse.append(HOURS_WITH_RADIATION, hours.where(is_measured))
     estimate = estimated_radiation(F.col("cloud_cover"))

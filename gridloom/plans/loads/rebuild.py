@@ -61,7 +61,7 @@ SRC_INDICATORS = Table(
     value double
     """,
 )
-FACTS = Table("fact_energy_weather", f"{_LOADED}, {FACT_SCHEMA}")
+FACTS = Table("fact_energy_weather", f"{_LOADED}, {FACT_SCHEMA}", time_column="ts")
 
 TYPED_FACTS = Table(
     "fact_energy_weather_typed",

@@ -15,6 +15,7 @@ from gridloom.functions.values import sum_of
 from gridloom.plans.series import current_feed
 from gridloom.sources.inputs import Inputs
 from gridloom.sources.literals import literal_table
+from gridloom.sources.scratch import cached
 from gridloom.sources.warehouse import Output, Table, Warehouse
 
 SHAPE_CENTRES = Table("model_load_shape_centres", "cluster int, centre array<double>")
@@ -41,15 +42,35 @@ def daily_shapes(readings: DataFrame) -> DataFrame:
     )
 
 
-def find_centres(shapes: DataFrame, clusters: int) -> list[list[float]]:
-    """The centres of the cheapest run, in sorted order; fewer if there are fewer distinct shapes."""
+def find_centres(shapes: DataFrame, clusters: int) -> DataFrame:
+    """The centres of the cheapest run, numbered in sorted order; fewer if there are fewer shapes."""
     if shapes.count() == 0:
-        return []
+        return _centre_table(shapes.sparkSession, [])
     vectors = shapes.select(array_to_vector(F.col("shape")).alias("features"))
-    starts = [KMeans(k=clusters, seed=seed, maxIter=MAX_ITERATIONS) for seed in range(STARTS)]
+    # The block solver fails when a start finds fewer distinct shapes than clusters.
+    starts = [KMeans(k=clusters, seed=seed, maxIter=MAX_ITERATIONS, solver="row") for seed in range(STARTS)]
     models = run_together(shapes.sparkSession, [partial(start.fit, vectors) for start in starts])
     best = min(models, key=lambda model: model.summary.trainingCost)
-    return sorted(centre.tolist() for centre in best.clusterCenters())
+    return fill_empty_clusters(shapes, [centre.tolist() for centre in best.clusterCenters()], clusters)
+
+
+def fill_empty_clusters(shapes: DataFrame, centres: list[list[float]], clusters: int) -> DataFrame:
+    """Replace each missing or unused centre by the shape that is farthest from its own.
+
+    A start draws its centres at random, so it can miss a rare shape among many equal ones.
+    """
+    while True:
+        used = (
+            assign_shapes(shapes, _centre_table(shapes.sparkSession, centres))
+            .groupBy("centre")
+            .agg(F.max(F.struct("distance", "shape")).alias("farthest"))
+            .collect()
+        )
+        centres = [cluster["centre"] for cluster in used]
+        distance, shape = max(cluster["farthest"] for cluster in used)
+        if len(centres) == clusters or distance == 0:
+            return _centre_table(shapes.sparkSession, centres)
+        centres.append(shape)
 
 
 def assign_shapes(shapes: DataFrame, centres: DataFrame) -> DataFrame:
@@ -74,17 +95,16 @@ def load_shape_clusters(
     """Cluster the daily load curves of all zones into typical shapes, whatever a zone's size."""
     warehouse = Warehouse.at(spark, output)
     # The starts are drawn by partition and position. Fixing both makes them the same in every run.
-    shapes = (
+    placed = (
         daily_shapes(Inputs(spark, folder).read("energy_readings"))
         .repartition(spark.sparkContext.defaultParallelism, "zone_code", "load_date")
         .sortWithinPartitions("zone_code", "load_date")
-        .persist()
     )
-    try:
-        centres = literal_table(spark, SHAPE_CENTRES.schema, enumerate(find_centres(shapes, clusters)))
-        with warehouse.atomic():
-            warehouse.replace(SHAPE_CENTRES, centres)
-            warehouse.replace(SHAPE_CLUSTERS, assign_shapes(shapes, warehouse.read(SHAPE_CENTRES)))
-    finally:
-        shapes.unpersist()
+    with cached(placed) as shapes, warehouse.atomic():
+        warehouse.replace(SHAPE_CENTRES, find_centres(shapes, clusters))
+        warehouse.replace(SHAPE_CLUSTERS, assign_shapes(shapes, warehouse.read(SHAPE_CENTRES)))
     return warehouse.read(SHAPE_CLUSTERS)
+
+
+def _centre_table(spark: SparkSession, centres: list[list[float]]) -> DataFrame:
+    return literal_table(spark, SHAPE_CENTRES.schema, enumerate(sorted(centres)))

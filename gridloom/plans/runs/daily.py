@@ -20,7 +20,7 @@ from gridloom.plans.facts.market import (
 from gridloom.plans.loads.backfill import first_document_last_point
 from gridloom.plans.loads.incremental import FIRST_RUN_DAYS
 from gridloom.plans.series import READING_KEY
-from gridloom.sources.inputs import Inputs
+from gridloom.sources.inputs import Inputs, spread
 from gridloom.sources.market_xml import read_points
 from gridloom.sources.warehouse import Output, Table, Warehouse
 from gridloom.sources.weather_json import read_hours
@@ -63,7 +63,7 @@ def update_market_facts(inputs: Inputs, warehouse: Warehouse, dates: DateRange)
             firsts = first_readings(points, first_document_last_point())
             energy.records = append_missing(warehouse, KEYED_POINTS, firsts)
         with warehouse.log.run("WEATHER_EXTRACTION") as weather:
-            hours = read_hours(inputs.read("weather_responses")).where(in_range)
+            hours = read_hours(spread(inputs.read("weather_responses"), "response_id")).where(in_range)
             firsts = first_hours(hours, F.struct("response_id", "entry_no"))
             weather.records = append_missing(warehouse, KEYED_HOURS, firsts)
         merge_market_facts(

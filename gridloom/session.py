@@ -15,6 +15,12 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs a later aggregation its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let the last shuffle of a cached batch shrink to its data, or each append would leave tiny files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A task writes a few time partitions side by side rather than sorting its rows by them.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # The series compress to a few bytes per row, so a megabyte is already worth a task.
+    "spark.sql.files.openCostInBytes": "1m",
     # Recording a Python call site for every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

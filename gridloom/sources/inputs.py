@@ -103,13 +103,14 @@ class Inputs:
         return reader.parquet(f"{self.folder}/{{{table}.parquet}}")
 
 
-def spread(documents: DataFrame, id_column: str) -> DataFrame:
+def spread(documents: DataFrame, id_column: str, always: bool = False) -> DataFrame:
     """Give every core a share of documents that are costly to parse.
 
     Documents compress so well that a small scan can hold a lot of work. Inputs that already have a
-    split per core are left alone, so large ones are never shuffled.
+    split per core are left alone, unless ``always`` asks to have them partitioned by their id.
     """
     cores = documents.sparkSession.sparkContext.defaultParallelism
-    if documents.rdd.getNumPartitions() >= cores:
+    splits = documents.rdd.getNumPartitions()
+    if splits >= cores and not always:
         return documents
-    return documents.repartition(cores, id_column)
+    return documents.repartition(max(cores, splits), id_column)

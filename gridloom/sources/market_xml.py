@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gridloom.functions.parsing import evaluated_once, parse_instant, parse_number
 from gridloom.functions.times import instant, minutes_between
-from gridloom.functions.values import first_match
+from gridloom.functions.values import first_match, or_else
 from gridloom.sources.inputs import spread
 
 # Every leaf is text, so that one unreadable value costs its point and not the document.
@@ -29,42 +29,49 @@ DOCUMENT_SCHEMA = """
     Reason array<struct<code: string, text: string>>,
     _corrupt_record string
 """
+DOCUMENT_COLUMNS = ("doc_id", "zone_code", "data_type", "fetched_at")
 REFUSAL_ROOT = "Acknowledgement_MarketDocument"
 DEFAULT_RESOLUTION_MINUTES = 60
 
 _XML_OPTIONS = {"mode": "PERMISSIVE", "ignoreNamespace": "true", "excludeAttribute": "true"}
 
-# The outline of a well-formed document: one root element (group 1 is its name, group 2 what follows
-# the name up to the end tag), with only a declaration, a doctype, comments and instructions around.
+# The outline of a well-formed document: one root element, with only a declaration, a doctype,
+# comments and instructions around. Group 1 is the root's name, group 2 the rest up to its end tag.
 _MISC = r"(?:\s++|<!--.*?-->|<\?(?!xml\s).*?\?>)*+"
 _PROLOG = rf"\uFEFF?(?:<\?xml\s.*?\?>)?+{_MISC}(?:<!DOCTYPE[^\[>]*+(?:\[.*?\]\s*)?>{_MISC})?+"
-_OUTLINE = rf"(?s)\A{_PROLOG}<([^\s<>/!?]++)(?:[^<>]*/>|([\s>].*)</\1\s*>){_MISC}\z"
+_ROOT_NAME = rf"(?s)\A{_PROLOG}<([^\s<>/!?]++)"
+_FILLED_ROOT = rf"{_ROOT_NAME}([\s>].*)</\1\s*>{_MISC}\z"
+_EMPTY_ROOT = rf"{_ROOT_NAME}[^<>]*/>{_MISC}\z"
 
 # Spark matches elements to the schema in any case, but in XML <point> is not a <Point>. This finds
-# the start of such look-alike tags, so that they can be given another name.
+# the start of such look-alike tags, so that they can be renamed. It first skips the commonest tags.
 _KNOWN = "|".join(map(re.escape, re.findall(r"([\w.]+)`?:? (?:array|struct|string)", DOCUMENT_SCHEMA)))
-_LOOK_ALIKE = rf"</?+(?:[^\s<>/:]++:)?+(?!(?:{_KNOWN})[\s/>])(?=(?i:{_KNOWN})[\s/>])"
+_LOOK_ALIKE = (
+    r"</?+(?!Point>|position>|quantity>)"
+    rf"(?:[^\s<>/:]++:)?+(?!(?:{_KNOWN})[\s/>])(?=(?i:{_KNOWN})[\s/>])"
+)
 
 
 def parse_documents(documents: DataFrame) -> DataFrame:
     """Parse each ``body`` once. No document fails the job, and every document keeps its row.
 
-    Adds ``root_name`` (null unless the body is well-formed XML), ``series`` and ``reasons`` as
-    they were written, and ``points``: the usable points in document order.
+    Adds ``root_name``, which is null unless the body is well-formed XML, and the lists ``series``
+    and ``reasons`` as they were written.
     """
-    body = F.col("body")
-    # The XML parser ignores whatever follows the root element. Under another name the root can
-    # only end at the last tag, so two documents in one body are noticed too.
-    content = F.regexp_replace(F.regexp_extract(body, _OUTLINE, 2), _LOOK_ALIKE, "$0_")
-    # The extra '>' ends the start tag of a root without content, and is harmless text otherwise.
-    renamed = F.concat(F.lit("<_root"), content, F.lit(" ></_root>"))
+    body, content = F.col("body"), F.col("content")
+    # The XML parser ignores whatever follows the root element. Under another name the root can only
+    # end at the last tag, so two documents in one body are noticed too. The extra '>' ends the start
+    # tag of a root without content, and is harmless text otherwise.
+    renamed = F.concat(F.lit("<_root"), F.regexp_replace(content, _LOOK_ALIKE, "$0_"), F.lit(" ></_root>"))
+    has_one_root = (content != "") | body.rlike(_EMPTY_ROOT)
     outcome = F.struct(
-        F.regexp_extract(body, _OUTLINE, 1).alias("root"),
+        F.when(has_one_root, F.regexp_extract(body, _ROOT_NAME, 1)).alias("root"),
         F.from_xml(renamed, DOCUMENT_SCHEMA, _XML_OPTIONS).alias("tree"),
     )
-    well_formed = (F.col("xml.root") != "") & F.col("xml.tree._corrupt_record").isNull()
+    well_formed = F.col("xml.root").isNotNull() & F.col("xml.tree._corrupt_record").isNull()
     return (
         spread(documents, "doc_id")
+        .withColumn("content", F.regexp_extract(body, _FILLED_ROOT, 2))
         .withColumn("xml", evaluated_once(outcome))
         .withColumns(
             {
@@ -73,21 +80,25 @@ def parse_documents(documents: DataFrame) -> DataFrame:
                 "reasons": _or_none(F.when(well_formed, F.col("xml.tree.Reason"))),
             }
         )
-        .withColumn("points", _flat_map(F.col("series"), _series_points))
-        .drop("xml")
+        .drop("content", "xml")
     )
 
 
-def explode_points(parsed: DataFrame) -> DataFrame:
-    """One row per usable point of parsed documents; ``point_no`` is its place in the document."""
-    document = ["doc_id", "zone_code", "data_type", "fetched_at"]
-    # The outer form keeps the optimizer from adding a size check that builds the points twice.
-    points = parsed.select(*document, F.posexplode_outer("points").alias("point_no", "point"))
-    return points.where(F.col("point_no").isNotNull()).select(*document, "point_no", "point.*")
+def read_points(documents: DataFrame) -> DataFrame:
+    """One row per point that has a time and a value. ``point_no`` rises in document order."""
+    return _unfold(parse_documents(documents), _periods()).where(F.col("ts").isNotNull())
 
 
-def read_points(documents: DataFrame) -> DataFrame:
-    return explode_points(parse_documents(documents))
+def read_points_and_rejects(documents: DataFrame) -> DataFrame:
+    """The rows of :func:`read_points`, and one with a ``rejection`` for each document without any."""
+    details = F.struct(*(value.alias(name) for name, value in rejection().items()), "body")
+    judged = (
+        parse_documents(documents)
+        .withColumn("periods", _periods())
+        .withColumn("rejection", F.when(~F.exists("periods", _has_usable_point), details))
+    )
+    rows = _unfold(judged, F.when(F.col("rejection").isNull(), F.col("periods")), "rejection")
+    return rows.where(F.col("ts").isNotNull() | F.col("rejection").isNotNull())
 
 
 def element_counts() -> dict[str, Column]:
@@ -106,7 +117,7 @@ def rejection() -> dict[str, Column]:
     """Why a parsed document has no points, and what a refusal says for itself."""
     has_series = F.size("series") > 0
     is_refusal = ~has_series & (F.col("root_name") == REFUSAL_ROOT)
-    is_blank = ~F.coalesce(F.col("body").rlike(r"(?U)\S"), F.lit(False))
+    is_blank = ~or_else(F.col("body").rlike(r"(?U)\S"), False)
     first_reason = F.when(is_refusal, F.get("reasons", 0))
     reason = first_match(
         [
@@ -125,65 +136,75 @@ def rejection() -> dict[str, Column]:
     }
 
 
-def _or_none(elements: Column) -> Column:
-    """An absent list of elements is a list of none."""
-    return F.coalesce(elements, F.array())
-
-
-def _flat_map(elements: Column, expand: Callable[[Column], Column]) -> Column:
-    return F.flatten(F.transform(elements, expand))
-
-
-def _text(element: Column) -> Column:
-    return F.when(element != "", element)
-
-
-def _resolution_minutes(resolution: Column) -> Column:
-    def amount(unit: str) -> Column:
-        return _text(F.regexp_extract(resolution, rf"\APT(\d+){unit}\z", 1)).try_cast("double")
-
-    return F.coalesce(amount("M"), amount("H") * 60, F.lit(DEFAULT_RESOLUTION_MINUTES))
+def _unfold(parsed: DataFrame, periods: Column, *kept: str) -> DataFrame:
+    """At least one row per document; ``ts`` is null on those that aren't usable points."""
+    return (
+        parsed.select(*DOCUMENT_COLUMNS, *kept, F.posexplode_outer(periods).alias("period_no", "period"))
+        .select("*", "period.header", "period.points")
+        .select("*", F.posexplode_outer("points").alias("place", "written"))
+        .withColumn("point", evaluated_once(_place(F.col("header"), F.col("written"))))
+        .select(
+            *DOCUMENT_COLUMNS,
+            *kept,
+            (F.shiftleft(F.col("period_no").cast("long"), 32) + F.col("place")).alias("point_no"),
+            "header.bidding_zone",
+            "header.generation_type",
+            "point.*",
+        )
+    )
 
 
-def _series_points(series: Column) -> Column:
-    """The usable points of a series. What the points of a period share is worked out first."""
-    zone = F.coalesce(_text(series["outBiddingZone_Domain.mRID"]), _text(series["in_Domain.mRID"]))
+def _periods() -> Column:
+    """The periods of a parsed document: their ``points``, and a ``header`` with what these share."""
 
-    def read_period(period: Column) -> Column:
+    def describe(series: Column, period: Column) -> Column:
+        zone = F.coalesce(_text(series["outBiddingZone_Domain.mRID"]), _text(series["in_Domain.mRID"]))
         start = parse_instant(period["timeInterval"]["start"])
-        return F.struct(
+        header = F.struct(
             zone.alias("bidding_zone"),
             _text(series["MktPSRType"]["psrType"]).alias("generation_type"),
             start.alias("start"),
             _resolution_minutes(period["resolution"]).alias("step"),
             minutes_between(start, instant(datetime.min)).alias("least_offset"),
             minutes_between(start, instant(datetime.max)).alias("greatest_offset"),
-            F.transform(_or_none(period["Point"]), _read_point).alias("points"),
         )
+        return F.struct(header.alias("header"), _or_none(period["Point"]).alias("points"))
+
+    def periods_of(series: Column) -> Column:
+        return F.transform(_or_none(series["Period"]), lambda period: describe(series, period))
 
-    return _flat_map(F.transform(_or_none(series["Period"]), read_period), _period_points)
+    return _flat_map(F.col("series"), periods_of)
 
 
-def _read_point(point: Column) -> Column:
+def _place(header: Column, point: Column) -> Column:
+    """The ``ts`` and ``quantity`` of a point; null if it lacks either."""
     value = F.coalesce(parse_number(point["quantity"]), parse_number(point["price.amount"]))
-    return F.struct(point["position"].try_cast("long").alias("position"), value.alias("value"))
+    offset = (point["position"].try_cast("long") - 1.0) * header["step"]
+    # An absurd position would leave the calendar and make the addition overflow.
+    in_calendar = offset.between(header["least_offset"], header["greatest_offset"])
+    ts = F.timestamp_add("MINUTE", offset.cast("long"), header["start"])
+    return F.when(value.isNotNull() & in_calendar, F.struct(ts.alias("ts"), value.alias("quantity")))
 
 
-def _period_points(period: Column) -> Column:
-    def offset(point: Column) -> Column:
-        return (point["position"] - 1.0) * period["step"]
+def _has_usable_point(period: Column) -> Column:
+    return F.exists(period["points"], lambda point: _place(period["header"], point).isNotNull())
 
-    def is_usable(point: Column) -> Column:
-        # An absurd position would leave the calendar and make the addition overflow.
-        in_calendar = offset(point).between(period["least_offset"], period["greatest_offset"])
-        return point["value"].isNotNull() & in_calendar
 
-    def place(point: Column) -> Column:
-        return F.struct(
-            period["bidding_zone"].alias("bidding_zone"),
-            period["generation_type"].alias("generation_type"),
-            F.timestamp_add("MINUTE", offset(point).cast("long"), period["start"]).alias("ts"),
-            point["value"].alias("quantity"),
-        )
+def _resolution_minutes(resolution: Column) -> Column:
+    def amount(unit: str) -> Column:
+        return _text(F.regexp_extract(resolution, rf"\APT(\d+){unit}\z", 1)).try_cast("double")
+
+    return F.coalesce(amount("M"), amount("H") * 60, F.lit(DEFAULT_RESOLUTION_MINUTES))
 
-    return F.transform(F.filter(period["points"], is_usable), place)
+
+def _or_none(elements: Column) -> Column:
+    """An absent list of elements is a list of none."""
+    return F.coalesce(elements, F.array())
+
+
+def _flat_map(elements: Column, expand: Callable[[Column], Column]) -> Column:
+    return F.flatten(F.transform(elements, expand))
+
+
+def _text(element: Column) -> Column:
+    return F.when(element != "", element)

@@ -1,9 +1,11 @@
-"""Working space on shared storage, for intermediate results that must outlive an executor."""
+"""Keeping intermediate results, in ways that survive the loss of an executor."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,3 +43,17 @@ def materialize(rows: DataFrame, split_by: str | None = None) -> DataFrame:
     path = scratch_path(spark, "step")
     rows.write.parquet(path, partitionBy=split_by)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute the rows once for all the writes of a block, and leave nothing behind.
+
+    The lineage stays, so whatever a lost executor held is computed again.
+    """
+    rows.persist()
+    try:
+        rows.count()
+        yield rows
+    finally:
+        rows.unpersist()

@@ -2,7 +2,7 @@
 
 A cube names its dimensions in ``id`` and their lengths in ``size``. A key of its sparse ``value``
 object is either the row-major position of a cell or the cell's codes separated by colons. Cells are
-decoded inside the cube's own row, so reading needs no shuffle.
+decoded inside the cube's own row, so finding their codes needs no join.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.functions.parsing import evaluated_once, parse_json, parse_number
+from gridloom.sources.inputs import spread
 
 CUBE_SCHEMA = """
     id array<string>,
@@ -67,7 +68,8 @@ def read_cells(cubes: DataFrame) -> DataFrame:
     for step in (locate, decode, name_axes, label):
         cells = F.transform(cells, step)
     return (
-        cubes.withColumn("cube", evaluated_once(parse_json(F.col("body"), CUBE_SCHEMA)))
+        spread(cubes, "cube_id")
+        .withColumn("cube", evaluated_once(parse_json(F.col("body"), CUBE_SCHEMA)))
         .withColumns({"axes": _axes(F.col("cube")), "cell_count": _product(F.col("cube.size"))})
         .select(*kept, F.inline(cells))
     )

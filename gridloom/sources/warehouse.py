@@ -4,8 +4,8 @@ Spark's overwrite mode deletes a table before it writes the new one, and it cann
 that the same plan reads. So every write goes to a folder of its own, and counts once the empty
 marker of its unit of work exists::
 
-    <root>/<table>/<serial>.<mode>.<unit>/[part=<partition>/]<files>
-    <root>/_published/<unit>.<label>
+    <root>/<table>/<serial>.<mode>.<label>.<attempt>/[part=<partition>/]<files>
+    <root>/_published/<label>/<attempt>
 
 Nothing is ever changed or deleted. A table has one writer at a time and any number of readers.
 """
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from gridloom.concurrency import run_together
 from gridloom.functions.times import DateRange
+from gridloom.functions.values import or_else
 from gridloom.sources.files import Folder
 from gridloom.sources.formats import read_options, write_options
 from gridloom.sources.literals import cast_sql, empty_table, struct_type
@@ -35,6 +36,7 @@ _PART = "part"
 
 # How many characters of yyyy-MM-dd name a partition of each length.
 _PERIOD_WIDTHS = {"month": 7, "day": 10}
+_UNDATED = "0000-00-00"
 
 
 @dataclass(frozen=True)
@@ -81,6 +83,8 @@ class Warehouse:
         self._period_width = _PERIOD_WIDTHS[period]
         self._markers = self.root / "_published"
         self._open_unit: str | None = None
+        # A published write never changes, so a long-running stream looks at each of them once.
+        self._published_writes: dict[tuple[str, bool], dict[str, Folder]] = {}
 
     @classmethod
     def at(cls, spark: SparkSession, output: Output) -> Warehouse:
@@ -98,10 +102,11 @@ class Warehouse:
         if self._open_unit:
             yield
             return
-        self._open_unit = uuid.uuid4().hex
+        attempt = uuid.uuid4().hex
+        self._open_unit = f"{label}.{attempt}"
         try:
             yield
-            self._markers.add_file(f"{self._open_unit}.{label}")
+            (self._markers / label).add_file(attempt)
         finally:
             self._open_unit = None
 
@@ -109,7 +114,7 @@ class Warehouse:
         """Do ``work`` atomically, unless work with this label has been published before."""
         if self._open_unit:
             raise RuntimeError(f"'{label}' cannot be published from inside another unit of work")
-        if label not in self._published().values():
+        if not (self._markers / label).names():
             with self.atomic(label):
                 work()
 
@@ -130,6 +135,10 @@ class Warehouse:
         """Make ``rows``, which lie within ``periods``, all that these time partitions hold."""
         return self._write(table, rows, _PATCH, periods)
 
+    def compact(self, table: Table) -> int:
+        """Rewrite a table that many small writes have built as a single one."""
+        return self.replace(table, self.read(table))
+
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """The table as it is now; later writes don't change the result. An absent one is empty."""
         paths = self.locations(table, partitions)
@@ -168,31 +177,33 @@ class Warehouse:
         return sorted(period for (period,) in periods.collect())
 
     def _period_name(self, time_column: str) -> Column:
-        return F.substring(F.to_date(time_column).cast("string"), 1, self._period_width)
-
-    def _published(self) -> dict[str, str]:
-        """The label of every published unit of work."""
-        return dict(name.split(".", 1) for name in self._markers.names())
-
-    def _live_writes(self, table: Table) -> Iterator[tuple[str, Folder]]:
-        """The visible writes, from the newest back to the last replacement of the whole table."""
-        visible = {*self._published(), self._open_unit}
-        for name in reversed((self.root / table.name).names()):
-            _, mode, unit = name.split(".")
-            if unit in visible:
-                yield mode, self.root / table.name / name
-                if mode == _REPLACE:
-                    return
+        day = or_else(F.to_date(time_column).cast("string"), _UNDATED)
+        return F.substring(day, 1, self._period_width)
 
     def _live_folders(self, table: Table) -> Iterator[tuple[str, Folder]]:
         """The data folders that no later write has superseded, with their partition names."""
         superseded: set[str] = set()
-        for mode, write in self._live_writes(table):
-            folders = self._partition_folders(table, write)
+        for name in reversed((self.root / table.name).names()):
+            _, mode, unit = name.split(".", 2)
+            folders = self._visible_folders(table, self.root / table.name / name, unit)
+            if folders is None:
+                continue
             yield from (item for item in folders.items() if item[0] not in superseded)
+            if mode == _REPLACE:
+                return
             if mode == _PATCH:
                 superseded.update(folders)
 
+    def _visible_folders(self, table: Table, write: Folder, unit: str) -> dict[str, Folder] | None:
+        """The partitions of a write; None unless it is published or part of the open unit."""
+        if unit == self._open_unit:
+            return self._partition_folders(table, write)
+        label, attempt = unit.rsplit(".", 1)
+        key = (write.path, table.is_partitioned)
+        if key not in self._published_writes and (self._markers / label / attempt).exists():
+            self._published_writes[key] = self._partition_folders(table, write)
+        return self._published_writes.get(key)
+
     def _partition_folders(self, table: Table, write: Folder) -> dict[str, Folder]:
         if not table.is_partitioned:
             return {"": write}

@@ -56,10 +56,10 @@ def store_latest_points(warehouse: Warehouse, documents: DataFrame) -> None:
 
         return age(offered) > age(stored)
 
-    points, rejects = split_documents(documents)
-    latest = last_per_key(points, READING_KEY, F.struct("fetched_at", "doc_id", "point_no"))
-    upsert(warehouse, LATEST_POINTS, LATEST_POINTS.conform(latest), when=is_newer)
-    warehouse.append(STREAM_REJECTS, rejects)
+    with split_documents(documents) as (points, rejects):
+        latest = last_per_key(points, READING_KEY, F.struct("fetched_at", "doc_id", "point_no"))
+        upsert(warehouse, LATEST_POINTS, LATEST_POINTS.conform(latest), when=is_newer)
+        warehouse.append(STREAM_REJECTS, rejects)
 
 
 def stream_reading_ingest(

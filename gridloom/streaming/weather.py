@@ -15,6 +15,7 @@ from gridloom.functions.times import epoch_micros, micros
 from gridloom.functions.weather import degree_days, plausible_temperature, weather_condition
 from gridloom.operators.dedupe import last_per_key
 from gridloom.sources.inputs import Inputs
+from gridloom.sources.scratch import cached
 from gridloom.sources.warehouse import Output, Table, Warehouse
 from gridloom.streaming.runner import CATCH_UP, Pace, run_batches
 
@@ -41,7 +42,16 @@ EPISODES = Table(
     "stream_weather_episodes",
     """
     country_code string, weather_condition string, start_ts timestamp_ntz, end_ts timestamp_ntz,
-    sites array<string>, max_precipitation double, max_wind_speed double
+    sites bigint, max_precipitation double, max_wind_speed double
+    """,
+    time_column="end_ts",
+)
+# One row per episode and site, so that a site counts once when two episodes are united.
+EPISODE_SITES = Table(
+    "stream_weather_episode_sites",
+    """
+    country_code string, weather_condition string, start_ts timestamp_ntz, end_ts timestamp_ntz,
+    subzone_code string, max_precipitation double, max_wind_speed double
     """,
     time_column="end_ts",
 )
@@ -50,6 +60,8 @@ MAX_DELAY = timedelta(hours=48)
 EPISODE_CONDITIONS = ("Snow", "Rain", "Windy")
 EPISODE_GAP = timedelta(minutes=150)
 SPELL = ["country_code", "weather_condition"]
+EPISODE = [*SPELL, "start_ts", "end_ts"]
+EPISODE_PEAKS = ("max_precipitation", "max_wind_speed")
 
 
 def is_too_late() -> Column:
@@ -92,19 +104,14 @@ def store_daily_weather(warehouse: Warehouse, observations: DataFrame) -> None:
 
 
 def episode_pieces(observations: DataFrame) -> DataFrame:
-    """The observations of rain, snow and wind, reduced to one piece per slot of one gap's length.
-
-    Rows in the same slot always belong to the same episode. So a country has fewer than ten pieces
-    per day and condition, however many rows it sends.
-    """
+    """The observations of rain, snow and wind, reduced to one piece per site and slot."""
     return (
         observations.withColumn("weather_condition", weather_condition())
         .where(~is_too_late() & F.col("weather_condition").isin(*EPISODE_CONDITIONS))
-        .groupBy(*SPELL, F.floor(epoch_micros(F.col("ts")) / micros(EPISODE_GAP)).alias("slot"))
+        .groupBy(*SPELL, "subzone_code", _slot("ts").alias("slot"))
         .agg(
             F.min("ts").alias("start_ts"),
             F.max("ts").alias("end_ts"),
-            F.collect_set("subzone_code").alias("sites"),
             F.max("precipitation").alias("max_precipitation"),
             F.max("wind_speed").alias("max_wind_speed"),
         )
@@ -113,30 +120,42 @@ def episode_pieces(observations: DataFrame) -> DataFrame:
 
 
 def unite_episodes(pieces: DataFrame) -> DataFrame:
-    """Unite the pieces and episodes that overlap or are less than a gap apart."""
-    in_order = Window.partitionBy(*SPELL).orderBy("start_ts", "end_ts")
-    reached = F.max("end_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = reached.isNull() | (F.col("start_ts") >= reached + F.lit(EPISODE_GAP))
-    return (
-        pieces.withColumn("opening", F.when(opens, F.col("start_ts")))
+    """One row per episode and site, from pieces that overlap or are less than a gap apart.
+
+    Only the slots are put in order. A country has fewer than ten per day and condition, however many
+    sites and rows it has.
+    """
+    slotted = pieces.withColumn("slot", _slot("start_ts"))
+    in_order = Window.partitionBy(*SPELL).orderBy("slot")
+    reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = reached.isNull() | (F.col("first") >= reached + F.lit(EPISODE_GAP))
+    slots = (
+        slotted.groupBy(*SPELL, "slot")
+        .agg(F.min("start_ts").alias("first"), F.max("end_ts").alias("last"))
+        .withColumn("opening", F.when(opens, F.col("first")))
         .withColumn("start_ts", F.max("opening").over(in_order))
-        .groupBy(*SPELL, "start_ts")
-        .agg(
-            F.array_distinct(F.flatten(F.collect_list("sites"))).alias("sites"),
-            *(F.max(name).alias(name) for name in ("end_ts", "max_precipitation", "max_wind_speed")),
-        )
+        .withColumn("end_ts", F.max("last").over(Window.partitionBy(*SPELL, "start_ts")))
+    )
+    return (
+        slotted.drop("start_ts", "end_ts")
+        .join(slots, [*SPELL, "slot"])
+        .groupBy(*EPISODE, "subzone_code")
+        .agg(*_peaks())
     )
 
 
 def store_episodes(warehouse: Warehouse, observations: DataFrame) -> None:
     """Unite a batch with the stored episodes that end late enough to reach it."""
-    pieces = episode_pieces(observations)
-    edges = F.array(F.col("start_ts") - F.lit(EPISODE_GAP), "end_ts")
-    touched = warehouse.periods_of(pieces.select(F.explode(edges).alias("ts")), "ts")
-    if touched:
+    with cached(episode_pieces(observations)) as pieces:
+        edges = F.array(F.col("start_ts") - F.lit(EPISODE_GAP), "end_ts")
+        touched = warehouse.periods_of(pieces.select(F.explode(edges).alias("ts")), "ts")
+        if not touched:
+            return
         periods = {*touched, *(name for name in warehouse.partitions(EPISODES) if name >= touched[0])}
-        episodes = unite_episodes(warehouse.read(EPISODES, periods).unionByName(pieces))
-        warehouse.replace_partitions(EPISODES, episodes, periods)
+        united = unite_episodes(warehouse.read(EPISODE_SITES, periods).unionByName(pieces))
+        warehouse.replace_partitions(EPISODE_SITES, united, periods)
+    by_episode = warehouse.read(EPISODE_SITES, periods).groupBy(*EPISODE)
+    warehouse.replace_partitions(EPISODES, by_episode.agg(F.count("*").alias("sites"), *_peaks()), periods)
 
 
 def stream_daily_weather(
@@ -156,4 +175,13 @@ def stream_weather_episodes(
     warehouse = Warehouse.at(spark, output)
     observations = Inputs(spark, folder).stream("weather_hourly", pace.files_per_batch)
     run_batches(warehouse, EPISODES.name, observations, store_episodes, pace)
-    return warehouse.read(EPISODES).withColumn("sites", F.size("sites").cast("long"))
+    return warehouse.read(EPISODES)
+
+
+def _slot(ts: str) -> Column:
+    """Time cut into lengths of one gap. Rows in the same slot always belong to the same episode."""
+    return F.floor(epoch_micros(F.col(ts)) / micros(EPISODE_GAP))
+
+
+def _peaks() -> list[Column]:
+    return [F.max(name).alias(name) for name in EPISODE_PEAKS]
