@@ -28,7 +28,12 @@ from gridloom.plans.analytics.weather_response import (
     weather_normalised_load,
 )
 from gridloom.plans.dimensions.calendar import dim_date_build, observed_time_dimension
-from gridloom.plans.dimensions.history import scd2_change_log, scd2_profile_history, scd2_zone_merge
+from gridloom.plans.dimensions.history import (
+    dimension_history_run,
+    scd2_change_log,
+    scd2_profile_history,
+    scd2_zone_merge,
+)
 from gridloom.plans.dimensions.keys import dimension_key_extension, zone_version_lookup
 from gridloom.plans.dimensions.staging import dimension_staging_run
 from gridloom.plans.dimensions.zones import (
@@ -88,7 +93,12 @@ from gridloom.plans.quality.gaps import series_gaps, weather_gap_fill
 from gridloom.plans.quality.integrity import fact_orphan_keys, fact_repair, fact_validate_repair
 from gridloom.plans.quality.nulls import dimension_null_proofing, fact_null_proofing
 from gridloom.plans.quality.outliers import clipped_series_baseline, load_anomalies
-from gridloom.plans.quality.staging import column_type_profile, staging_null_counts, staging_summary
+from gridloom.plans.quality.staging import (
+    column_type_profile,
+    staging_null_counts,
+    staging_summary,
+    staging_table_counts,
+)
 from gridloom.plans.runs.daily import daily_update_run
 from gridloom.plans.runs.full import full_warehouse_run
 from gridloom.plans.runs.process_log import overlap_guard_audit, process_runs
@@ -132,6 +142,7 @@ AREAS = {
     "Dimensions": (
         dim_date_build,
         observed_time_dimension,
+        dimension_history_run,
         scd2_zone_merge,
         scd2_change_log,
         scd2_profile_history,
@@ -181,6 +192,7 @@ AREAS = {
         column_type_profile,
         staging_null_counts,
         staging_summary,
+        staging_table_counts,
     ),
     "Analytics": (
         forecast_accuracy,

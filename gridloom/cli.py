@@ -15,7 +15,7 @@ from typing import Any, get_type_hints
 from pyspark.sql import DataFrame, SparkSession
 
 from gridloom.catalog import AREAS, JOBS
-from gridloom.functions.times import DateRange
+from gridloom.functions.times import DateRange, utc_now
 from gridloom.session import build_session
 from gridloom.sources.warehouse import Warehouse
 from gridloom.streaming.runner import Pace
@@ -42,37 +42,50 @@ OPTION_TYPES: dict[Any, tuple[Callable[[str], Any], str]] = {
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job."""
     listing = "\n\n".join(
         f"{area}:\n" + "\n".join(f"  {job.__name__:<28}{inspect.getdoc(job).splitlines()[0]}" for job in jobs)
         for area, jobs in AREAS.items()
     )
-    parser = argparse.ArgumentParser(
-        prog="gridloom", epilog=listing, formatter_class=argparse.RawDescriptionHelpFormatter
-    )
+    raw = argparse.RawDescriptionHelpFormatter
+    parser = argparse.ArgumentParser(prog="gridloom", epilog=listing, formatter_class=raw)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():
-        _add_options(commands.add_parser(name, description=inspect.getdoc(job)), job)
+        _add_options(commands.add_parser(name, description=inspect.getdoc(job), formatter_class=raw), job)
     return parser
 
 
 def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
-    command.add_argument("--input", required=True, help="the folder with the input tables")
-    command.add_argument("--result", help="a new folder for the result; without it a sample is shown")
+    add = command.add_argument
+    add("--input", required=True, help="the folder with the input tables")
+    add("--result", help="a new folder for the result; without it the first rows are shown")
     hints = get_type_hints(job)
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
         if name == "output":
-            command.add_argument("--output", required=True, help="the warehouse folder")
-            command.add_argument("--period", choices=("month", "day"), default="month", help="partition length")
+            add("--output", required=True, help="the warehouse folder")
+            add("--period", choices=("month", "day"), default="month", help="the length of time partitions")
         elif name == "pace":
-            command.add_argument("--files-per-batch", type=int, metavar="N")
-            command.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '5 minutes'")
+            add("--files-per-batch", type=int, metavar="N", help="default: all that are waiting")
+            add("--every", metavar="INTERVAL", help="keep running, and look for files e.g. every '5 minutes'")
         else:
-            read, shape = next(how for kind, how in OPTION_TYPES.items() if hints[name] in (kind, kind | None))
-            flag = f"--{name.replace('_', '-')}"
-            command.add_argument(flag, type=read, metavar=shape, default=parameter.default, help="default: %(default)s")
+            read, shape = _option_type(hints[name])
+            flag, default = f"--{name.replace('_', '-')}", _option_default(parameter)
+            add(flag, type=read, metavar=shape, default=default, help="default: %(default)s")
+
+
+def _option_type(hint: Any) -> tuple[Callable[[str], Any], str]:
+    return next(how for kind, how in OPTION_TYPES.items() if hint in (kind, kind | None))
+
+
+def _option_default(parameter: inspect.Parameter) -> Any:
+    """In Python the run dates have fixed defaults, for repeatable results. A scheduled run means now."""
+    now = utc_now().replace(microsecond=0)
+    present = {"run_time": now, "run_date": now.date(), "run_dates": [now.date()]}
+    return parameter.default and present.get(parameter.name, parameter.default)
 
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Start the job that the parsed arguments name, and write or show its result."""
     options = dict(vars(arguments))
     job, folder, result_folder = JOBS[options.pop("job")], options.pop("input"), options.pop("result")
     if "output" in options:

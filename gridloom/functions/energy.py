@@ -28,6 +28,11 @@ def is_generation_of(*types: str) -> Column:
     return is_feed(GENERATION) & F.col("generation_type").isin(*types)
 
 
+def type_of_generation() -> Column:
+    """The ``generation_type`` on generation rows, and null on those of feeds where it means nothing."""
+    return F.when(is_feed(GENERATION), F.col("generation_type"))
+
+
 def feed_quantity(data_type: str) -> Column:
     """The quantity on the rows of one feed, and null on all others."""
     return F.when(is_feed(data_type), F.col("quantity"))

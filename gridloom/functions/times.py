@@ -37,7 +37,10 @@ def micros(span: timedelta) -> int:
 
 
 def micros_between(start: Column, end: Column) -> Column:
-    return ((end - start).cast("decimal(18,6)") * 1_000_000).cast("long")
+    """The exact distance. An interval casts to whole seconds, so its rest is scaled up first."""
+    seconds = seconds_between(start, end)
+    rest = end - start - F.lit(timedelta(seconds=1)) * seconds
+    return seconds * 1_000_000 + (rest * 1_000_000).cast("long")
 
 
 def epoch_micros(ts: Column) -> Column:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gridloom.functions.values import all_of, count_true, first_match
+from gridloom.functions.values import first_match, sum_of
 
 DEGREE_DAY_BASE = 18.0
 TEMPERATURE_LIMIT = 80.0
@@ -78,19 +81,24 @@ def plausible_temperature(temperature: Column) -> Column:
     return F.when(~is_extreme_temperature(temperature), temperature)
 
 
-def _fits_band(key: int) -> Column:
-    ranges = zip(BAND_MEASURES, WEATHER_BANDS[key])
-    return all_of(F.col(measure).between(low, high) for measure, (low, high) in ranges)
+def fitting_bands() -> Column:
+    """The bands that contain a row's measures, as a number in which band n is the nth bit.
 
+    The bands are a fixed handful, so the range lookup needs no join. They share most of their
+    ranges, each of which is tested once.
+    """
 
-def weather_band() -> Column:
-    """The lowest band that contains the row's measures.
+    def allowed_by(place: int, measure: str) -> Column:
+        bands_of_range: Counter[tuple[float, float]] = Counter()
+        for key, ranges in WEATHER_BANDS.items():
+            bands_of_range[ranges[place]] += 1 << (key - 1)
+        fits = F.col(measure).between
+        return sum_of(F.when(fits(*span), bits).otherwise(0) for span, bits in bands_of_range.items())
 
-    The bands are a fixed handful, so the range lookup is an expression and needs no join.
-    """
-    return first_match(((_fits_band(key), key) for key in WEATHER_BANDS), DEFAULT_BAND)
+    allowed = (allowed_by(place, measure) for place, measure in enumerate(BAND_MEASURES))
+    return reduce(lambda left, right: left.bitwiseAND(right), allowed)
 
 
-def matching_bands() -> Column:
-    """How many bands contain the row's measures; neighbouring bands share their borders."""
-    return count_true(_fits_band(key) for key in WEATHER_BANDS)
+def lowest_band(bands: Column) -> Column:
+    """The least key among :func:`fitting_bands`, whose borders overlap; the default without any."""
+    return F.when(bands == 0, DEFAULT_BAND).otherwise(F.bit_count(bands.bitwiseXOR(bands - 1)))

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridloom.operators.joins import join_back
 from gridloom.sources.scratch import materialize
 
 
@@ -37,14 +38,14 @@ def _least_roots(links: DataFrame, scope: Sequence[str]) -> DataFrame:
 def _large_star(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Move every link from its root on to that root's own least root."""
     above = _least_roots(links, scope).withColumnRenamed("node", "root")
-    moved = links.join(above, [*scope, "root"], "left")
+    moved = join_back(links, above, [*scope, "root"])
     return moved.select(*scope, "node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Leave each node only its least root, and link its other roots to that one."""
     node = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    joined = links.join(_least_roots(links, scope), [*scope, "node"])
+    joined = join_back(links, _least_roots(links, scope), [*scope, "node"])
     return joined.select(*scope, node.alias("node"), F.col("least").alias("root")).distinct()
 
 

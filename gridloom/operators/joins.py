@@ -12,8 +12,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridloom.functions.values import all_of
-
 _GRID_STRIPES = 16
 
 
@@ -22,27 +20,37 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
 
 
-def null_safe_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    """Join on columns of the same names, with null matching null. The key appears once."""
+def null_safe_join(
+    left: DataFrame, right: DataFrame, key: Sequence[str], how: str, *more: Column
+) -> DataFrame:
+    """Join on columns of the same names, null matching null, and on ``more``. The key appears once."""
     theirs = {name: f"_right_{name}" for name in key}
-    matches = all_of(F.col(name).eqNullSafe(F.col(other)) for name, other in theirs.items())
-    joined = left.join(right.withColumnsRenamed(theirs), matches, how)
+    matches = [F.col(name).eqNullSafe(F.col(other)) for name, other in theirs.items()]
+    joined = left.join(right.withColumnsRenamed(theirs), [*matches, *more], how)
     if how in ("full", "right"):
         joined = joined.withColumns({name: F.coalesce(name, theirs[name]) for name in key})
     return joined.drop(*theirs.values())
 
 
+def join_back(rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
+    """Give each row what ``summary``, an aggregation by ``key``, says about its key.
+
+    A plain join would run in the tasks that finish the aggregation, where Spark can neither measure
+    the summary nor split a hot key. Null-safe keys get a shuffle of their own, which allows both.
+    They also imply no filter, so two sides that stem from the same rows share the shuffles below.
+    """
+    return null_safe_join(rows, summary, key, how)
+
+
 def interval_join(
     rows: DataFrame, versions: DataFrame, key: Sequence[str], contains: Column
 ) -> DataFrame:
     """Give each row the version of its key for which ``contains`` holds, or nulls.
 
-    The key makes it an equi-join. A key's intervals must not overlap, so no row is multiplied.
+    The key makes it an equi-join, and a hot one is split as in :func:`join_back`. A key's intervals
+    must not overlap, so no row is multiplied.
     """
-    theirs = {name: f"_version_{name}" for name in key}
-    matches = all_of(F.col(name) == F.col(other) for name, other in theirs.items())
-    joined = rows.join(versions.withColumnsRenamed(theirs), matches & contains, "left")
-    return joined.drop(*theirs.values())
+    return null_safe_join(rows, versions, key, "left", contains)
 
 
 def asof_join(

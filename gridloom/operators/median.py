@@ -29,7 +29,8 @@ def exact_median(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
     middle_buckets = (
         bucketed.groupBy(*key, "bucket")
         .count()
-        .withColumns({"total": F.sum(size).over(group), "below": F.sum(size).over(group.orderBy("bucket")) - size})
+        .withColumn("total", F.sum(size).over(group))
+        .withColumn("below", F.sum(size).over(group.orderBy("bucket")) - size)
         .where(holds_middle)
         .drop("count")
     )

@@ -32,7 +32,7 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0
         "_range int, _shift bigint",
         [(number, first - serial) for (number, _, serial), first in zip(ranges, firsts)],
     )
-    return placed.join(F.broadcast(shifts), "_range").select(
+    return placed.join(shifts, "_range", "left").select(
         (F.col("_serial") + F.col("_shift")).alias(name), *rows.columns
     )
 

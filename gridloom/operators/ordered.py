@@ -15,11 +15,21 @@ from pyspark.sql import functions as F
 
 from gridloom.functions.times import epoch_micros, micros
 from gridloom.functions.values import or_else, ratio
+from gridloom.sources.scratch import materialize
 
 # With blocks this many times the reach of a window, about 3% of the rows are shuffled twice.
 _REACHES_PER_BLOCK = 32
 
 
+def with_even_blocks(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number blocks of about equal size along ``order``, for rows that may all fall on one day.
+
+    The blocks are the ranges of a distributed sort. They are written out, because a recomputed sort
+    could choose other ranges.
+    """
+    return materialize(rows.repartitionByRange(*order).withColumn(name, F.spark_partition_id()))
+
+
 def with_earlier(
     rows: DataFrame,
     key: Sequence[str],

@@ -7,6 +7,7 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, DoubleType, StructField
 
 from gridloom.sources.literals import cast_sql, literal_table, struct_type
 
@@ -36,19 +37,22 @@ def fit_by_name(rows: DataFrame, schema: str) -> DataFrame:
 
     :func:`misfit_columns` finds beforehand the values that their new type cannot hold.
     """
-    present = set(rows.columns)
-    return rows.selectExpr(
-        *(cast_sql(f"`{field.name}`" if field.name in present else "NULL", field) for field in struct_type(schema))
-    )
+    sources = {name: f"`{name}`" for name in rows.columns}
+    fields = struct_type(schema)
+    return rows.selectExpr(*(cast_sql(sources.get(field.name, "NULL"), field) for field in fields))
 
 
 def misfit_columns(rows: DataFrame, schema: str) -> Column:
     """The names, joined by commas, of a row's values that their type in ``schema`` cannot hold."""
 
-    def misfit(name: str, data_type: str) -> Column:
-        return F.when(F.col(name).isNotNull() & F.col(name).try_cast(data_type).isNull(), name)
-
-    own_types = dict(rows.dtypes)
-    targets = {field.name: field.dataType.simpleString() for field in struct_type(schema)}
-    changed = [name for name in targets if own_types.get(name, targets[name]) != targets[name]]
-    return F.concat_ws(",", *(misfit(name, targets[name]) for name in changed))
+    def misfit(field: StructField) -> Column:
+        value, target = F.col(field.name), field.dataType
+        is_suspect = value.isNotNull()
+        if isinstance(target, DecimalType) and isinstance(own_types[field.name], DoubleType):
+            # This conversion is slow, and only a value near the limit can fail it.
+            is_suspect = F.abs(value) > 10.0 ** (target.precision - target.scale) / 4
+        return F.when(is_suspect & value.try_cast(target).isNull(), field.name)
+
+    own_types = {field.name: field.dataType for field in rows.schema}
+    shared = [field for field in struct_type(schema) if field.name in own_types]
+    return F.concat_ws(",", *(misfit(field) for field in shared if field.dataType != own_types[field.name]))

@@ -19,7 +19,12 @@ WATTS_PER_MEGAWATT = 1_000_000
 
 
 def forecast_accuracy(spark: SparkSession, folder: str) -> DataFrame:
-    """Score the day-ahead load forecast per zone and month, in peak and off-peak hours."""
+    """Score the day-ahead load forecast per zone and month, in peak and off-peak hours.
+
+    A load above zero is compared with the forecast for the same time. ``mae`` and ``rmse`` are in MW;
+    ``bias_percentage``, which is positive where forecasts run high, and ``mape`` are in percent of the
+    load.
+    """
     actual, forecast = F.col("actual_load"), F.col("forecasted_load")
     error, deviation = forecast - actual, forecast_deviation(actual, forecast)
     return (
@@ -41,7 +46,11 @@ def forecast_accuracy(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_profile_by_day_type(spark: SparkSession, folder: str) -> DataFrame:
-    """Each zone's typical load by local hour, on workdays, weekends and holidays."""
+    """Build each zone's typical load curve by local hour, for workdays, weekends and holidays.
+
+    Demand follows the local clock, so times are converted to the zone's time zone first. The exact
+    median stands beside the mean, which faulty readings can distort.
+    """
     inputs = Inputs(spark, folder)
     slot = ["zone_code", "day_type", "local_hour"]
     loads = (
@@ -61,10 +70,10 @@ def load_profile_by_day_type(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def country_peak_loads(spark: SparkSession, folder: str, peaks: int = 10) -> DataFrame:
-    """Each country's highest zone loads of the month, with the temperature at the time.
+    """List each country's highest zone loads of the month, with the temperature at the time.
 
-    Spark applies the limit on the rank in every task before the shuffle, so a large country sends
-    only its local peaks.
+    Ties go to the earlier time. Spark applies the limit on the rank in every task before the shuffle,
+    so a large country sends only its local peaks.
     """
     inputs = Inputs(spark, folder)
     month = Window.partitionBy("country_code", "month_start")
@@ -80,7 +89,11 @@ def country_peak_loads(spark: SparkSession, folder: str, peaks: int = 10) -> Dat
 
 
 def demand_by_income_class(spark: SparkSession, folder: str) -> DataFrame:
-    """Compare the load per inhabitant across the socio-economic classes of countries."""
+    """Compare the load per inhabitant across the socio-economic classes of countries.
+
+    A country's load in a year is the sum of its zones' mean loads. Its class and population are those
+    of its latest profile with a population, up to that year. Countries without one are 'Unknown'.
+    """
     inputs = Inputs(spark, folder)
     country_loads = (
         current_feed(inputs.read("energy_readings"), ACTUAL_LOAD)

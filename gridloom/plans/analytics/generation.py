@@ -30,7 +30,11 @@ WIND_BIN_WIDTH = 5
 
 
 def daily_zone_energy(spark: SparkSession, folder: str) -> DataFrame:
-    """Turn readings of any resolution into MWh per zone and local calendar day."""
+    """Turn readings of any resolution into MWh per zone and local calendar day.
+
+    Power is averaged per hour before it is summed, so quarter-hourly and hourly zones can be compared.
+    Missing hours are not filled; ``load_hours`` tells how complete a day is.
+    """
     inputs = Inputs(spark, folder)
     readings = inputs.read("energy_readings").where(is_feed(ACTUAL_LOAD, GENERATION))
     local_date = F.to_date(local_time(F.col("hour_start"), F.col("timezone")))
@@ -53,7 +57,11 @@ def daily_zone_energy(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def generation_mix_monthly(spark: SparkSession, folder: str) -> DataFrame:
-    """Each country's monthly generation by category, with its share and the change of that share."""
+    """Report each country's monthly generation by category, with its share and the change of that share.
+
+    The categories are those of the generation type dimension, and 'Unknown' for types that it lacks.
+    The change is in percentage points against the calendar month before.
+    """
     inputs = Inputs(spark, folder)
     current = current_readings(inputs.read("energy_readings").where(is_feed(GENERATION)))
     types = members(inputs.read("dimension_keys"), "generation_type")
@@ -75,7 +83,11 @@ def generation_mix_monthly(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def residual_load(spark: SparkSession, folder: str) -> DataFrame:
-    """The hourly load that is left after wind and solar, its ramp and its 24-hour mean."""
+    """Compute the hourly load that is left after wind and solar, its ramp and its 24-hour mean.
+
+    This is what the other plants have to cover, and the ramp is how fast they must follow. It is
+    negative in hours of surplus.
+    """
     is_variable = is_generation_of(SOLAR_TYPE, *WIND_TYPES)
     readings = Inputs(spark, folder).read("energy_readings").where(is_feed(ACTUAL_LOAD) | is_variable)
 
@@ -105,7 +117,11 @@ def residual_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def wind_power_curve(spark: SparkSession, folder: str) -> DataFrame:
-    """Each zone's wind generation by the strongest wind in its country, in bins of 5 km/h."""
+    """Relate each zone's wind generation to the strongest wind in its country, in bins of 5 km/h.
+
+    The capacity factor sets a bin's mean output against the greatest that the zone's type ever had,
+    which makes fleets of different sizes comparable.
+    """
     inputs = Inputs(spark, folder)
     plant = ["zone_code", "generation_type"]
     current = current_readings(inputs.read("energy_readings").where(is_generation_of(*WIND_TYPES)))

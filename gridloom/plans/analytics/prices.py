@@ -4,15 +4,23 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridloom.functions.energy import ACTUAL_LOAD, GENERATION, PRICE, is_feed
+from gridloom.functions.energy import (
+    ACTUAL_LOAD,
+    GENERATION,
+    PRICE,
+    feed_quantity,
+    is_feed,
+    type_of_generation,
+)
 from gridloom.functions.times import month_start
 from gridloom.functions.values import or_else, ratio
 from gridloom.operators.components import component_roots
+from gridloom.operators.joins import join_back
 from gridloom.operators.ordered import with_earlier, with_previous
-from gridloom.plans.series import current_feed, current_readings, hourly_means
+from gridloom.plans.series import SERIES, current_feed, current_readings, hourly_means
 from gridloom.sources.inputs import Inputs
 from gridloom.sources.scratch import materialize
 
@@ -24,34 +32,41 @@ MIN_CURVE_POINTS = 24
 
 
 def capture_prices(spark: SparkSession, folder: str) -> DataFrame:
-    """The price that each generation type earned per zone and month, against the plain average."""
-    readings = Inputs(spark, folder).read("energy_readings")
-    month = month_start("hour_start").alias("month_start")
-
-    def hourly(feed: str, *key: str) -> DataFrame:
-        return hourly_means(current_readings(readings.where(is_feed(feed))), "zone_code", *key)
-
-    prices = hourly(PRICE).withColumnRenamed("quantity", "price")
-    base_prices = prices.groupBy("zone_code", month).agg(F.avg("price").alias("base_price"))
-    earnings = (
-        hourly(GENERATION, "generation_type")
-        .join(prices, ["zone_code", "hour_start"])
-        .groupBy("zone_code", "generation_type", month)
+    """Compute the price that each generation type earned per zone and month, against the plain average.
+
+    Hourly energy is valued at the hour's price, and hours without a price are left out. A
+    ``capture_rate`` below 1 means that the type produces when electricity is cheap.
+    """
+    readings = Inputs(spark, folder).read("energy_readings").where(is_feed(GENERATION, PRICE))
+    current = current_readings(readings).withColumn("generation_type", type_of_generation())
+    # Both windows hold one row per type and one for the price.
+    hour = Window.partitionBy("hour_start", "day", "zone_code")
+    month = Window.partitionBy("month_start", "zone_code")
+    price = F.col("price")
+    return (
+        hourly_means(current, *SERIES)
+        .withColumn("price", F.max(feed_quantity(PRICE)).over(hour))
+        .where(price.isNotNull())
+        .groupBy(*SERIES, month_start("hour_start").alias("month_start"))
         .agg(
             F.sum("quantity").alias("generation_mwh"),
-            F.sum(F.col("quantity") * F.col("price")).alias("revenue"),
+            F.sum(F.col("quantity") * price).alias("revenue"),
+            F.avg(feed_quantity(PRICE)).alias("mean_price"),
         )
         .withColumn("capture_price", ratio(F.col("revenue"), F.col("generation_mwh")))
-    )
-    return (
-        earnings.join(base_prices, ["zone_code", "month_start"])
-        .select(*earnings.columns, "base_price")
+        .withColumn("base_price", F.max("mean_price").over(month))
         .withColumn("capture_rate", ratio(F.col("capture_price"), F.col("base_price")))
+        .where(is_feed(GENERATION))
+        .drop("data_type", "mean_price")
     )
 
 
 def load_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate load-duration and price quantiles per country and month, from mergeable sketches."""
+    """Estimate load-duration and price quantiles per country and month, from mergeable sketches.
+
+    Count, least and greatest are exact. The quantiles are within 0.05% of their rank, and need no sort
+    of a country's readings.
+    """
     estimates = F.percentile_approx("quantity", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
         current_feed(Inputs(spark, folder).read("energy_readings"), ACTUAL_LOAD, PRICE)
@@ -66,7 +81,11 @@ def load_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def negative_price_episodes(spark: SparkSession, folder: str) -> DataFrame:
-    """The unbroken stretches of negative prices in each zone, however long they last."""
+    """Find the unbroken stretches of negative prices in each zone, which mark a surplus of power.
+
+    An episode ends at a price of zero or more, or where the next price is over an hour away. It may run
+    past midnight and month ends.
+    """
     prices = current_feed(Inputs(spark, folder).read("energy_readings"), PRICE)
     negatives = with_previous(prices, ["zone_code"], "ts", MAX_EPISODE_STEP, ["quantity"]).where(
         F.col("quantity") < 0
@@ -97,15 +116,18 @@ def daily_curves(prices: DataFrame) -> DataFrame:
 
 
 def price_coupling_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """The groups of zones that clear at a common price in a month, directly or through others.
+    """Find the groups of zones that clear at a common price in a month, directly or through others.
+
+    Two zones are linked if they have the same prices at the same times on a day with at least 24 of
+    them. A group is named after its least zone, and an unlinked zone is a group of one.
 
-    Zones with the same curve on a day are linked to the least of them rather than to each other, so
-    a curve shared by n zones gives n links.
+    Zones that share a curve are linked to the least of them rather than to each other, so a curve
+    shared by n zones gives n links.
     """
     prices = current_feed(Inputs(spark, folder).read("energy_readings"), PRICE)
     curves = materialize(daily_curves(prices).withColumn("month_start", month_start("day")))
     complete = curves.where(F.col("curve.points") >= MIN_CURVE_POINTS)
-    links = complete.join(complete.groupBy("curve").agg(F.min("zone_code").alias("hub")), "curve")
+    links = join_back(complete, complete.groupBy("curve").agg(F.min("zone_code").alias("hub")), ["curve"])
     roots = component_roots(links, ["month_start"], "zone_code", "hub")
     sizes = roots.groupBy("month_start", F.col("root").alias("group_zone")).count()
     return (

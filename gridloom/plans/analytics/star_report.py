@@ -16,9 +16,10 @@ LABELS = ["month", "category", "severity"]
 
 
 def star_rollup_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Generation and temperature by month, category and weather severity, with all subtotals.
+    """Report generation and temperature by month, category and weather severity, with all subtotals.
 
-    The facts are first reduced to sums per labels and zone, so the cube multiplies only those.
+    A label reads 'Unknown' where an id doesn't resolve, and 'ALL' where it is summed over. The facts
+    are first reduced to sums per labels and zone, so the cube multiplies only those.
     """
     inputs = Inputs(spark, folder)
     keys = inputs.read("dimension_keys")
@@ -46,7 +47,9 @@ def star_rollup_report(spark: SparkSession, folder: str) -> DataFrame:
             *(F.count(value).alias(f"{name}_count") for name, value in measures.items()),
         )
     )
-    means = (F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count")).alias(f"avg_{name}") for name in measures)
+    means = (
+        F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count")).alias(f"avg_{name}") for name in measures
+    )
     return subtotals(
         sums,
         "cube",

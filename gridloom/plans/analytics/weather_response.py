@@ -9,6 +9,7 @@ from gridloom.functions.energy import ACTUAL_LOAD, forecast_deviation
 from gridloom.functions.times import hour_start
 from gridloom.functions.weather import degree_days, heating_degrees, weather_condition
 from gridloom.operators.huber import fit_huber_lines
+from gridloom.operators.joins import join_back
 from gridloom.plans.series import (
     COUNTRY_HOUR,
     current_climate,
@@ -31,7 +32,11 @@ LOSS_TOLERANCE = 1e-4
 
 
 def degree_day_demand(spark: SparkSession, folder: str) -> DataFrame:
-    """Each zone's daily load beside its country's degree days, summed since the last 1 July."""
+    """Set each zone's daily load beside its country's degree days, summed over the heating year.
+
+    Degree days are worked out per site and then averaged. ``heating_to_date`` starts anew on 1 July, so
+    that a winter is never cut in two.
+    """
     inputs = Inputs(spark, folder)
     site_degrees = degree_days(F.col("temperature_mean"))
     country_days = (
@@ -55,7 +60,11 @@ def degree_day_demand(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_by_weather_condition(spark: SparkSession, folder: str) -> DataFrame:
-    """Load and forecast error under each weather condition, as seen by a country's first site."""
+    """Compare each zone's load and forecast error under every weather condition.
+
+    A load takes the condition at the start of its hour from the country's reporting site with the least
+    code, and 'Unknown' if no site reported.
+    """
     inputs = Inputs(spark, folder)
     conditions = (
         current_weather(inputs.read("weather_hourly"))
@@ -79,7 +88,11 @@ def load_by_weather_condition(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weather_normalised_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Restate each zone's daily load at its average weather, by its response to heating degrees."""
+    """Restate each zone's daily load at its average weather, so that cold and mild days can be compared.
+
+    ``mw_per_degree`` is the least-squares slope of the zone's load on heating degrees. A day's load is
+    corrected by that much for each degree by which it was colder or milder than usual.
+    """
     inputs = Inputs(spark, folder)
     loads = loads_with_temperature(inputs.read("energy_readings"), inputs.read("weather_hourly"))
     heating = heating_degrees(F.col("temperature_avg"))
@@ -99,7 +112,11 @@ def weather_normalised_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def robust_temperature_slope(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit each zone's load against temperature with a loss that faulty readings barely move."""
+    """Fit each zone's load against temperature with a loss that faulty readings barely move.
+
+    The Huber loss turns from square to linear at a tenth of the zone's mean load. Zones with fewer than
+    24 readings, or with hardly any change of temperature, get no line.
+    """
     inputs = Inputs(spark, folder)
     loads = loads_with_temperature(inputs.read("energy_readings"), inputs.read("weather_hourly"))
     points = loads.select("zone_code", F.col("temperature_avg").alias("x"), F.col("quantity").alias("y"))
@@ -113,4 +130,5 @@ def robust_temperature_slope(spark: SparkSession, folder: str) -> DataFrame:
         .where((F.col("points") >= MIN_FIT_POINTS) & (F.col("span") > MIN_TEMPERATURE_SPAN))
         .where(F.col("delta") > 0)
     )
-    return fit_huber_lines(points.join(zones, "zone_code"), ["zone_code", "points"], LOSS_TOLERANCE)
+    fitted = join_back(points, zones, ["zone_code"], "inner")
+    return fit_huber_lines(fitted, ["zone_code", "points"], LOSS_TOLERANCE)

@@ -41,19 +41,23 @@ def years_around(run_date: date) -> DateRange:
 
 
 def dates_in(spark: SparkSession, dates: DateRange) -> DataFrame:
+    """One ``full_date`` per day of the range."""
     days = F.sequence(F.lit(dates.first), F.lit(dates.last))
     return spark.range(1, numPartitions=1).select(F.explode(days).alias("full_date"))
 
 
 def full_hours(spark: SparkSession) -> DataFrame:
+    """One ``minute_of_day`` per full hour."""
     return spark.range(0, 24 * 60, 60, numPartitions=1).select(F.col("id").alias("minute_of_day"))
 
 
 def dates_of(rows: DataFrame) -> DataFrame:
+    """The distinct dates of ``ts``, as ``full_date``."""
     return rows.select(F.to_date("ts").alias("full_date")).distinct()
 
 
 def times_of(rows: DataFrame) -> DataFrame:
+    """The distinct clock times of ``ts``, as ``minute_of_day``."""
     return rows.select(time_id("ts").alias("minute_of_day")).distinct()
 
 
@@ -101,7 +105,11 @@ def add_instants(warehouse: Warehouse, *tables: DataFrame) -> int:
 
 
 def dim_date_build(spark: SparkSession, folder: str) -> DataFrame:
-    """The calendar, with seasons, holidays and school days, for three years around the last reading."""
+    """Build the calendar, with seasons, holidays and school days, around the latest reading.
+
+    One row per date of that reading's year, the year before and the year after, so that both history
+    and forecasts find their dates. A school day is neither a weekend nor a holiday.
+    """
     year = F.col("latest_year")
     days = F.sequence(
         F.make_date(year - 1, F.lit(1), F.lit(1)), F.make_date(year + 1, F.lit(12), F.lit(31))
@@ -116,7 +124,11 @@ def dim_date_build(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def observed_time_dimension(spark: SparkSession, folder: str, output: Output = None) -> DataFrame:
-    """Keep a dimension of all instants that occur in the staged energy and weather data."""
+    """Keep a dimension of all instants that occur in the staged energy and weather data.
+
+    Each instant gets its date and time keys, calendar parts, day period and peak flag, all in UTC. Only
+    the instants that the stored table lacks are added.
+    """
     inputs, warehouse = Inputs(spark, folder), Warehouse.at(spark, output)
     add_instants(warehouse, inputs.read("energy_readings"), inputs.read("weather_hourly"))
     return warehouse.read(DIM_INSTANT)

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gridloom.concurrency import run_together
 from gridloom.functions.economy import is_year
 from gridloom.functions.times import instant
 from gridloom.functions.values import business_key, or_else
+from gridloom.operators.joins import union_all
 from gridloom.operators.merge import MergeCounts
 from gridloom.operators.numbering import greatest_id, number_rows
 from gridloom.operators.versions import (
@@ -23,11 +26,12 @@ from gridloom.operators.versions import (
     detect_changes,
     is_current,
 )
+from gridloom.plans.dimensions.staging import versioned_dimensions
 from gridloom.plans.dimensions.zones import VALIDITY, ZONE_MEASURES, profile_versions, zone_versions
 from gridloom.plans.indicators.profiles import integrate
 from gridloom.plans.star import DIMENSIONS, id_column
 from gridloom.sources.inputs import Inputs
-from gridloom.sources.scratch import materialize
+from gridloom.sources.scratch import cached, materialize
 from gridloom.sources.warehouse import Output, Table, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -53,6 +57,7 @@ REPLAYED_HISTORY = Table(
 REPLAYED_RUNS = Table("history_profile_runs", "run_date date, inserts bigint, updates bigint")
 
 REPLAYED_DATASETS = ("population", "gdp_per_capita", "unemployment_rate", "energy_poverty")
+RUN_DATES = (date(2024, 1, 1), date(2024, 8, 1))
 
 
 def log_changes(
@@ -72,6 +77,7 @@ def log_changes(
 
 
 def last_change_date(history: DataFrame) -> date:
+    """The date of the newest version; the least of all dates for an empty history."""
     return history.agg(F.max("valid_from")).first()[0] or date.min
 
 
@@ -134,21 +140,47 @@ def profiles_known_on(inputs: Inputs, day: date | None) -> DataFrame:
     return integrate(values, inputs.read("bidding_zones"))
 
 
+def due_runs(
+    inputs: Inputs, history: DataFrame, run_dates: Sequence[date]
+) -> Iterator[tuple[date, DataFrame]]:
+    """The run dates that the history has not moved past, each with the profiles that its run sees.
+
+    The last run sees all indicators. Earlier ones, which catch up, see what was known before them.
+    """
+    reached = last_change_date(history)
+    for run_date in sorted(day for day in run_dates if day >= reached):
+        yield run_date, profiles_known_on(inputs, run_date if run_date < max(run_dates) else None)
+
+
+def dimension_history_run(
+    spark: SparkSession, folder: str, output: Output = None, run_dates: Sequence[date] = RUN_DATES
+) -> DataFrame:
+    """Merge all three versioned dimensions into their histories, and count what each run changed.
+
+    The zones, weather zones and profiles of a run date are published together. Returns the inserts
+    and updates per dimension and run date, from the stored change log.
+    """
+    inputs, warehouse = Inputs(spark, folder), Warehouse.at(spark, output)
+    stored = union_all(warehouse.read(table).select("valid_from") for table in HISTORIES.values())
+    for run_date, known in due_runs(inputs, stored, run_dates):
+        with cached(known) as profiles, warehouse.atomic():
+            staged = versioned_dimensions(inputs.read("bidding_zones"), profiles, run_date)
+            merges = [partial(merge_dimension, warehouse, name, staged[name], run_date) for name in HISTORIES]
+            run_together(spark, merges)
+    return warehouse.read(CHANGE_LOG).groupBy("dimension_name", "change_date").agg(*change_counts())
+
+
 def scd2_zone_merge(
-    spark: SparkSession,
-    folder: str,
-    output: Output = None,
-    run_dates: Sequence[date] = (date(2024, 1, 1), date(2024, 8, 1)),
+    spark: SparkSession, folder: str, output: Output = None, run_dates: Sequence[date] = RUN_DATES
 ) -> DataFrame:
-    """Merge the zone staging of each run date into the zone history.
+    """Merge the zone staging of each run date into the zone history, and return all versions.
 
-    The last run sees all indicators. Earlier ones, which catch up, see what was known before them,
-    and are skipped if the history has moved past them.
+    A new business key opens a version on the run date. A changed figure closes the current version on
+    that date and opens another. Keys that are unchanged or no longer staged stay as they are, and a
+    version keeps its id for good. Every change is logged with its hashes.
     """
     inputs, warehouse = Inputs(spark, folder), Warehouse.at(spark, output)
-    reached = last_change_date(warehouse.read(HISTORIES["bidding_zone"]))
-    for run_date in sorted(day for day in run_dates if day >= reached):
-        profiles = profiles_known_on(inputs, run_date if run_date < max(run_dates) else None)
+    for run_date, profiles in due_runs(inputs, warehouse.read(HISTORIES["bidding_zone"]), run_dates):
         staged = zone_versions(inputs.read("bidding_zones"), profiles)
         merge_dimension(warehouse, "bidding_zone", staged, run_date)
     return warehouse.read(HISTORIES["bidding_zone"]).select(
@@ -165,10 +197,15 @@ def scd2_change_log(
     spark: SparkSession,
     folder: str,
     output: Output = None,
-    last_run_date: date = date(2024, 1, 1),
-    run_date: date = date(2024, 8, 1),
+    last_run_date: date = RUN_DATES[0],
+    run_date: date = RUN_DATES[1],
 ) -> DataFrame:
-    """Log the profiles that are new or changed since the last run, with their old and new hashes."""
+    """Log the profiles that are new or changed since the last run, with their old and new hashes.
+
+    The profiles as they were known before ``last_run_date`` are compared with those from all
+    indicators. Only figures and heating type count as changes, not validity. Each row also carries the
+    run's totals, and the same pair of dates is logged only once.
+    """
     inputs, warehouse = Inputs(spark, folder), Warehouse.at(spark, output)
     zones = inputs.read("bidding_zones")
     known = profile_versions(profiles_known_on(inputs, last_run_date), zones)
@@ -187,7 +224,12 @@ def scd2_change_log(
 
 
 def scd2_profile_history(spark: SparkSession, folder: str, output: Output = None) -> DataFrame:
-    """Replay all daily extractions into a history that shows when each figure was revised."""
+    """Replay all daily extractions into a history that shows when each figure was revised.
+
+    A country-year gets a version on every date on which its population, income, unemployment or energy
+    poverty changed; a missing figure reads as 0. The inserts and updates of each date are stored beside
+    the history.
+    """
     warehouse = Warehouse.at(spark, output)
     values = Inputs(spark, folder).read("indicator_values")
     with warehouse.atomic():

@@ -16,7 +16,7 @@ from gridloom.functions.energy import ACTUAL_LOAD, is_feed
 from gridloom.functions.parsing import parse_date
 from gridloom.functions.values import or_else
 from gridloom.operators.dedupe import last_per_key
-from gridloom.operators.joins import asof_join, interval_join, union_all
+from gridloom.operators.joins import asof_join, interval_join, join_back, union_all
 from gridloom.operators.merge import missing_rows
 from gridloom.operators.numbering import greatest_id, number_rows
 from gridloom.operators.versions import with_yearly_validity
@@ -36,6 +36,7 @@ NATURAL_KEY = ["dimension_name", "natural_key"]
 
 
 def members(keys: DataFrame, dimension: str) -> DataFrame:
+    """The rows of ``keys`` that belong to one dimension."""
     return keys.where(F.col("dimension_name") == dimension)
 
 
@@ -61,7 +62,7 @@ def with_member_ids(rows: DataFrame, keys: DataFrame, *dimensions: str) -> DataF
     for dimension in dimensions:
         name = id_column(dimension)
         row_key, member_key = _lookup_keys(dimension)
-        listed = members(keys, dimension).withColumn("_key", member_key)
+        listed = members(keys, dimension).withColumn("_key", member_key).dropna(subset="_key")
         rows = rows.withColumn("_key", row_key)
         if dimension in YEARLY_DIMENSIONS:
             versions = (
@@ -71,7 +72,7 @@ def with_member_ids(rows: DataFrame, keys: DataFrame, *dimensions: str) -> DataF
             )
             rows = asof_join(rows, versions, ["_key"], F.year("ts"), "_since")
         else:
-            rows = rows.join(listed.groupBy("_key").agg(F.max("member_id").alias(name)), "_key", "left")
+            rows = join_back(rows, listed.groupBy("_key").agg(F.max("member_id").alias(name)), ["_key"])
         rows = rows.withColumn(name, or_else(name, UNKNOWN_ID)).drop("_key", "_since")
     return rows
 

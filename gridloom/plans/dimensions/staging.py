@@ -46,6 +46,18 @@ def build_dimensions(
     if observed is not None:
         days = days.union(calendar.dates_of(observed)).distinct()
         times = times.union(calendar.times_of(observed)).distinct()
+    built = {
+        "date": calendar.describe_dates(days),
+        "time": calendar.describe_times(times, first_id=1),
+        "generation_type": generation_types(spark),
+        "weather_condition": weather_conditions(spark),
+        **versioned_dimensions(zones, profiles, run_date),
+    }
+    return {name: built[name] for name in DIMENSIONS}
+
+
+def versioned_dimensions(zones: DataFrame, profiles: DataFrame, run_date: date) -> dict[str, DataFrame]:
+    """The rows of the three dimensions that have a business key, a row hash and a validity."""
 
     def with_id(rows: DataFrame, dimension: str) -> DataFrame:
         return rows.withColumn(id_column(dimension), hashed_id("business_key"))
@@ -53,12 +65,8 @@ def build_dimensions(
     bidding_zones = with_id(zone_versions(zones, profiles), "bidding_zone")
     current_ids = bidding_zones.where(is_current()).select("zone_code", "bidding_zone_id")
     return {
-        "date": calendar.describe_dates(days),
-        "time": calendar.describe_times(times, first_id=1),
         "bidding_zone": bidding_zones,
         "weather_zone": with_id(weather_zones(zones, current_ids, run_date), "weather_zone"),
-        "generation_type": generation_types(spark),
-        "weather_condition": weather_conditions(spark),
         "socioeconomic_profile": with_id(profile_versions(profiles, zones), "socioeconomic_profile"),
     }
 
@@ -79,6 +87,7 @@ def count_members(dimensions: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def read_staged_dimensions(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The seven staging tables by dimension name."""
     return {name: warehouse.read(table) for name, table in STAGED_DIMENSIONS.items()}
 
 
@@ -101,7 +110,11 @@ def dimension_staging_run(
     run_date: date = date(2024, 1, 1),
     dates: DateRange | None = None,
 ) -> DataFrame:
-    """Build and stage all seven dimensions, and report what was written."""
+    """Build and stage all seven dimensions, and report what was written.
+
+    Returns the rows, current rows and distinct ids of each table. The calendar covers ``dates``, by
+    default three years around the run date.
+    """
     inputs, warehouse = Inputs(spark, folder), Warehouse.at(spark, output)
     profiles = materialize(read_profiles(inputs))
     stage_dimensions(warehouse, build_dimensions(inputs.read("bidding_zones"), profiles, run_date, dates))

@@ -110,7 +110,12 @@ def weather_zones(zones: DataFrame, zone_ids: DataFrame, valid_from: date) -> Da
 
 
 def dim_zone_versions(spark: SparkSession, folder: str) -> DataFrame:
-    """The zone dimension, with one version per indicator year and gapless validity."""
+    """Build the zone dimension, with one version per indicator year and gapless validity.
+
+    A version carries its country's figures for that year, with 0 for missing ones, and applies from the
+    following January, when they are known. A zone without indicators gets one version that applies from
+    2020.
+    """
     inputs = Inputs(spark, folder)
     return zone_versions(inputs.read("bidding_zones"), read_profiles(inputs)).select(
         "business_key",
@@ -126,14 +131,22 @@ def dim_zone_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_profile_versions(spark: SparkSession, folder: str) -> DataFrame:
-    """The profile dimension, in which a year's figures apply from the following January."""
+    """Build the profile dimension, in which a year's figures apply from the following January.
+
+    One version per country and year, attached to a single zone of the country so that several zones
+    don't multiply it. Countries without zones are left out, and missing figures are 0.
+    """
     inputs = Inputs(spark, folder)
     versions = profile_versions(read_profiles(inputs), inputs.read("bidding_zones"))
     return versions.drop("natural_key", "row_hash")
 
 
 def dim_weather_zone_build(spark: SparkSession, folder: str) -> DataFrame:
-    """The weather zone dimension, numbered by zone code and linked to each zone's latest version."""
+    """Build the weather zone dimension, linked to the latest version of each bidding zone.
+
+    One row per zone, numbered from 1 in the order of the zone codes, plus the unknown member 0. A zone
+    without a registered version is linked to member 0.
+    """
     inputs = Inputs(spark, folder)
     zone_ids = latest_zone_ids(inputs.read("dimension_keys"))
     described = weather_zones(inputs.read("bidding_zones"), zone_ids, FIRST_VALID_DATE)

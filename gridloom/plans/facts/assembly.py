@@ -35,12 +35,18 @@ def assemble_facts(
 
 
 def stage_facts(warehouse: Warehouse, facts: DataFrame) -> None:
+    """Replace the staged facts, and log the run."""
     with warehouse.log.run("FACT_PROCESSING") as run:
         run.records = warehouse.replace(STAGED_FACTS, facts)
 
 
 def fact_build(spark: SparkSession, folder: str, output: Output = None) -> DataFrame:
-    """Build the fact table from staging: energy, weather per site, measures and seven keys."""
+    """Build the fact table from staging: energy, weather per site, measures and seven keys.
+
+    There is one fact per time, zone, generation type and weather site of the zone's country. Energy
+    rows without weather stay once, so the job also runs without the weather tables. Consumption repeats
+    over types and sites, and must not simply be summed. Missing measures and ids are 0.
+    """
     inputs, warehouse = Inputs(spark, folder), Warehouse.at(spark, output)
     facts = assemble_facts(
         current_readings(inputs.read("energy_readings")),

@@ -19,7 +19,7 @@ from gridloom.functions.energy import (
 from gridloom.functions.times import instant
 from gridloom.functions.values import first_match, or_else, percentage, ratio
 from gridloom.operators.dedupe import last_per_key
-from gridloom.operators.joins import asof_join, null_safe_join
+from gridloom.operators.joins import asof_join, join_back
 from gridloom.plans.series import current_feed, current_readings, loads_and_forecasts
 from gridloom.sources.inputs import Inputs
 from gridloom.sources.warehouse import Output, Table, Warehouse
@@ -85,8 +85,7 @@ def with_derived_metrics(energy: DataFrame) -> DataFrame:
     """Add forecast deviation, renewable share and capacity factor to rolled-up rows.
 
     The greatest output that a zone's type ever had stands in for its capacity. It is aggregated and
-    joined back, since a window would put the whole series into one task. The join is null-safe so
-    that Spark infers no filter for one side only, and both sides share the shuffles below them.
+    joined back, since a window would put the whole series into one task.
     """
     amount, plant = F.col("generation_amount"), ["zone_code", "generation_type"]
     capacities = energy.groupBy(*plant).agg(F.max(amount).alias("capacity"))
@@ -94,7 +93,7 @@ def with_derived_metrics(energy: DataFrame) -> DataFrame:
     is_renewable = F.col("generation_type").isin(*RENEWABLE_TYPES)
     deviation = forecast_deviation(F.col("actual_consumption"), F.col("forecasted_consumption"))
     shared = energy.withColumn("renewable_percentage", or_else(F.when(is_renewable, share), 0.0))
-    return null_safe_join(shared, capacities, plant, "left").select(
+    return join_back(shared, capacities, plant).select(
         *energy.columns,
         deviation.alias("consumption_deviation"),
         "renewable_percentage",
@@ -141,7 +140,8 @@ def write_energy_sample(warehouse: Warehouse, readings: DataFrame) -> None:
 def energy_rollup(spark: SparkSession, folder: str, output: Output = None) -> DataFrame:
     """Roll load, forecast and generation up to one row per time, zone and generation type.
 
-    The first rows are also written as CSV, for a quick look.
+    The last delivery of each reading counts, so repeats change nothing. The first hundred rows are also
+    written as CSV, for a quick look.
     """
     readings = Inputs(spark, folder).read("energy_readings")
     write_energy_sample(Warehouse.at(spark, output), readings)
@@ -149,13 +149,22 @@ def energy_rollup(spark: SparkSession, folder: str, output: Output = None) -> Da
 
 
 def energy_derived_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """The rolled-up energy rows with forecast deviation, renewable share and capacity factor."""
+    """Add forecast deviation, renewable share and capacity factor to the rolled-up energy rows.
+
+    The deviation is in percent of the actual load. The share is a renewable type's part of its zone's
+    generation at that time, and 0 for other types. The capacity factor sets the output against the
+    greatest that the zone's type ever had.
+    """
     readings = Inputs(spark, folder).read("energy_readings")
     return with_derived_metrics(roll_up(current_readings(readings)))
 
 
 def load_forecast_alignment(spark: SparkSession, folder: str) -> DataFrame:
-    """Actual and forecast load on the union of their times, with the sides that delivered."""
+    """Line up actual and forecast load on the union of their times.
+
+    ``sides`` tells which of the two delivered a reading, even one without a quantity. Nothing is
+    interpolated, so the result shows where either feed has holes.
+    """
     sides = first_match(
         [(~F.col("has_forecast"), "actual_only"), (~F.col("has_actual"), "forecast_only")], "both"
     )
@@ -165,7 +174,11 @@ def load_forecast_alignment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def per_capita_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Each load per inhabitant of its country, never by a population of a later year."""
+    """Divide each load by the population of its country, so that countries can be compared.
+
+    A load takes the latest population known for its year, and never one of a later year. Without any it
+    stays, with nulls.
+    """
     inputs = Inputs(spark, folder)
     loads = current_feed(inputs.read("energy_readings"), ACTUAL_LOAD).select(
         "zone_code", "ts", "country_code", F.col("quantity").alias("actual_consumption")
@@ -174,7 +187,11 @@ def per_capita_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def generation_wide_export(spark: SparkSession, folder: str, output: Output = None) -> DataFrame:
-    """Publish generation as CSV with one row per zone and time and one column per fuel."""
+    """Publish generation as CSV with one row per zone and time and one column per fuel.
+
+    Unknown and missing types count as 'other', so a row's columns add up to the zone's whole
+    generation. A fuel without readings is null.
+    """
     warehouse = Warehouse.at(spark, output)
     readings = Inputs(spark, folder).read("energy_readings").where(is_feed(GENERATION))
     fuels = ((F.col("generation_type").isin(*types), fuel) for fuel, types in FUELS.items())

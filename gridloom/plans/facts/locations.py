@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gridloom.concurrency import run_together
 from gridloom.functions.energy import ACTUAL_LOAD, PRICE, feed_quantity, is_feed
-from gridloom.functions.weather import BAND_MEASURES, WEATHER_BANDS, weather_band
+from gridloom.functions.weather import BAND_MEASURES, WEATHER_BANDS, fitting_bands, lowest_band
 from gridloom.operators.joins import union_all
 from gridloom.operators.merge import append_missing, append_numbered
 from gridloom.plans.dimensions.calendar import add_instants
@@ -58,17 +58,24 @@ def location_facts(market: DataFrame, weather: DataFrame, sites: DataFrame) -> D
     return (
         country_times.join(sites.select("country_code", "subzone_code"), "country_code")
         .join(current_weather(weather.drop("country_code")), ["ts", "subzone_code"], "left")
-        .withColumn("weather_key", weather_band())
+        .withColumn("bands", fitting_bands())
+        .withColumn("weather_key", lowest_band(F.col("bands")))
     )
 
 
 def weather_bands(spark: SparkSession) -> DataFrame:
+    """The band dimension: the least and greatest value of each measure per ``weather_key``."""
     rows = [(key, *chain.from_iterable(ranges)) for key, ranges in WEATHER_BANDS.items()]
     return literal_table(spark, DIM_WEATHER_BAND.schema, rows)
 
 
 def location_fact_load(spark: SparkSession, folder: str, output: Output = None) -> DataFrame:
-    """Add the location facts, times, sites and weather bands that are not stored yet."""
+    """Load a fact per weather site and time, with national load and price beside the local weather.
+
+    A site gets a row for every time at which its country has a load, a price or weather. Load and price
+    are means over all of the country's deliveries. Only the facts, times, sites and weather bands that
+    are not stored yet are added.
+    """
     inputs, warehouse = Inputs(spark, folder), Warehouse.at(spark, output)
     market = inputs.read("energy_readings").where(is_feed(ACTUAL_LOAD, PRICE))
     weather, sites = inputs.read("weather_hourly"), inputs.read("weather_sites")

@@ -15,7 +15,15 @@ from pyspark.sql import functions as F
 
 from gridloom.concurrency import run_together
 from gridloom.functions.calendar import date_id, time_id
-from gridloom.functions.energy import ACTUAL_LOAD, FORECAST, GENERATION, PRICE, feed_quantity, is_feed
+from gridloom.functions.energy import (
+    ACTUAL_LOAD,
+    FORECAST,
+    GENERATION,
+    PRICE,
+    feed_quantity,
+    is_feed,
+    type_of_generation,
+)
 from gridloom.functions.times import ALL_DATES, DateRange, hour_start
 from gridloom.functions.values import all_of
 from gridloom.operators.dedupe import first_per_key
@@ -64,8 +72,7 @@ class Catalogues:
 
 def first_readings(deliveries: DataFrame, order: Column | str) -> DataFrame:
     """The first delivery of each reading. Only generation is told apart by type."""
-    typed = deliveries.withColumn("generation_type", F.when(is_feed(GENERATION), F.col("generation_type")))
-    return first_per_key(typed, READING_KEY, order)
+    return first_per_key(deliveries.withColumn("generation_type", type_of_generation()), READING_KEY, order)
 
 
 def first_hours(observations: DataFrame, order: Column | str) -> DataFrame:
@@ -160,8 +167,12 @@ def fact_merge_run(
 ) -> DataFrame:
     """Merge staged load, generation and prices into the market facts.
 
-    Covers ``dates``. Given a ``run_date`` instead, it is the daily load of the week up to that
-    date; given neither, it covers everything.
+    The first delivery of each reading counts, for listed zones and generation types. Loads are inserted
+    with their country's temperature, generation is upserted, and a price is set on all rows of its zone
+    and time. Unseen dates, times and zones join their dimensions. If anything fails, no table changes.
+
+    Covers ``dates``. Given a ``run_date`` instead, it is the daily load of the week up to that date.
+    Given neither, it covers everything.
     """
     inputs, warehouse = Inputs(spark, folder), Warehouse.at(spark, output)
     dates = dates or (DateRange.up_to(run_date, DAILY_LOOKBACK_DAYS) if run_date else ALL_DATES)

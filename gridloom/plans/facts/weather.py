@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridloom.functions.weather import degree_days, matching_bands, weather_band
+from gridloom.functions.weather import degree_days, fitting_bands, lowest_band
 from gridloom.plans.ingest.weather import derived_weather
 from gridloom.plans.series import (
     current_climate,
@@ -48,13 +48,21 @@ def enrich_weather(weather: DataFrame, climate: DataFrame) -> DataFrame:
 
 
 def weather_enrichment(spark: SparkSession, folder: str) -> DataFrame:
-    """The current hourly weather with everything that the facts derive from it."""
+    """Add condition, radiation, daily temperature range and degree days to the current hourly weather.
+
+    One row per site and time, with its measures as they were last delivered, even absurd ones. The
+    degree days come from the site's daily climate row, and are null without one.
+    """
     inputs = Inputs(spark, folder)
     return enrich_weather(inputs.read("weather_hourly"), inputs.read("climate_daily"))
 
 
 def country_weather_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Every current reading with its country's mean weather of the hour, without multiplying rows."""
+    """Give every current reading its country's mean weather of the hour.
+
+    The sites are averaged before the join, so no reading is multiplied, and quarter-hours share their
+    hour's weather. ``weather_rows`` tells how many observations the means rest on.
+    """
     inputs = Inputs(spark, folder)
     reading = ("reading_id", "zone_code", "country_code", "data_type", "generation_type", "ts", "quantity")
     measures = ("weather_rows", "temperature_avg", "wind_speed", "cloud_cover", "precipitation")
@@ -67,10 +75,15 @@ def country_weather_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weather_band_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    """Each observation's weather band, and how many bands would have fitted."""
+    """Assign each observation the first band whose four ranges all contain it.
+
+    The bands span temperature, humidity, precipitation and wind. They overlap at their borders and
+    leave gaps, so ``matching_bands`` tells how many fitted. Without any the key is 1.
+    """
     return (
         Inputs(spark, folder)
         .read("weather_hourly")
-        .withColumns({"weather_key": weather_band(), "matching_bands": matching_bands()})
+        .withColumn("bands", fitting_bands())
+        .withColumns({"weather_key": lowest_band(F.col("bands")), "matching_bands": F.bit_count("bands")})
         .select("obs_id", "subzone_code", "ts", "weather_key", "matching_bands")
     )

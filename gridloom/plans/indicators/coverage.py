@@ -33,12 +33,17 @@ OVERALL_GRADES = ((80, "EXCELLENT"), (60, "GOOD"), (40, "FAIR"))
 def indicator_period_grid(
     spark: SparkSession, folder: str, first_year: int = 2020, last_year: int = 2024
 ) -> DataFrame:
-    """Complete the indicators to a grid of datasets, countries and periods, so that gaps show."""
+    """Complete the indicators to a grid of datasets, countries and periods, so that gaps show.
+
+    Prices have half-years and all other datasets years. A cell holds its last extracted value.
+    ``is_skeleton`` tells a cell that was never extracted from one that was extracted as null.
+    """
     values = Inputs(spark, folder).read("indicator_values")
     years = [str(year) for year in range(first_year, last_year + 1)]
     half_years = [year + half for year in years for half in HALF_YEARS]
     periods = F.when(F.col("dataset_name") == PRICE_DATASET, F.lit(half_years)).otherwise(F.lit(years))
-    countries, datasets = (values.select(name).dropna().distinct() for name in ("country_code", "dataset_name"))
+    countries = values.select("country_code").dropna().distinct()
+    datasets = values.select("dataset_name").dropna().distinct()
     cells = grid(countries, datasets).withColumn("time_period", F.explode(periods))
     return cells.join(last_per_key(values, CELL, "value_id"), CELL, "left").select(
         *CELL, "value", F.col("value_id").isNull().alias("is_skeleton")
@@ -46,7 +51,11 @@ def indicator_period_grid(
 
 
 def latest_indicator_values(spark: SparkSession, folder: str) -> DataFrame:
-    """The most recent period of every indicator and country, with its value even if that is null."""
+    """Find the most recent period and value of every indicator for each country.
+
+    A null value doesn't fall back to an older period, so a series that has dried up is seen as such.
+    ``periods`` counts how many periods the series has.
+    """
     cells = last_per_key(usable_values(Inputs(spark, folder).read("indicator_values")), CELL, "value_id")
     latest = ("time_period", "value", "country_name", "value_id")
     return cells.groupBy("dataset_name", "country_code").agg(
@@ -58,7 +67,9 @@ def latest_indicator_values(spark: SparkSession, folder: str) -> DataFrame:
 def indicator_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Grade each dataset per country by its share of values, and each country by its datasets.
 
-    The rows without a country grade the whole table.
+    A dataset is GOOD if at least half of its rows have a value, POOR if some do, NO_DATA if none does
+    and EMPTY without rows. The overall grade follows the share of datasets with any value. The rows
+    without a country grade the whole table.
     """
     values = Inputs(spark, folder).read("indicator_values")
 
@@ -106,7 +117,11 @@ def summarise_quality(profiles: DataFrame) -> DataFrame:
 
 
 def profile_quality_summary(spark: SparkSession, folder: str, output: Output = None) -> DataFrame:
-    """Summarise how complete the profiles are overall, per country and per score, also as JSON."""
+    """Summarise how complete the profiles are overall, per country and per score, also as JSON.
+
+    A profile counts as complete with at least ten of its eleven figures. Each level covers all
+    profiles, so their counts can be checked against each other.
+    """
     warehouse = Warehouse.at(spark, output)
     profiles = read_profiles(Inputs(spark, folder))
     scores = materialize(profiles.select("country_code", "data_year", "data_quality_score"))

@@ -13,7 +13,11 @@ INDICATOR_EXPORT = Table(
 
 
 def indicator_csv_export(spark: SparkSession, folder: str, output: Output = None) -> DataFrame:
-    """Export the indicators as one CSV folder per dataset, and return what the files hold."""
+    """Export the indicators as one CSV folder per dataset, and return what the files hold.
+
+    Nothing is lost on the way: quotes, line breaks and padding survive, numbers and times keep their
+    precision, and null stays apart from the empty string. A new export replaces the earlier one.
+    """
     warehouse = Warehouse.at(spark, output)
     warehouse.replace(INDICATOR_EXPORT, Inputs(spark, folder).read("indicator_values"))
     return warehouse.read(INDICATOR_EXPORT)

@@ -138,6 +138,7 @@ def repair_profiles(profiles: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def read_profiles(inputs: Inputs) -> DataFrame:
+    """The integrated profiles of an input folder."""
     return integrate(inputs.read("indicator_values"), inputs.read("bidding_zones"))
 
 
@@ -149,14 +150,24 @@ def stage_profiles(warehouse: Warehouse, profiles: DataFrame) -> None:
 
 
 def indicator_integration(spark: SparkSession, folder: str, output: Output = None) -> DataFrame:
-    """Integrate the eleven indicator datasets into one scored profile per country and year."""
+    """Integrate the eleven indicator datasets into one scored profile per country and year.
+
+    The last extraction of a cell counts, and half-year prices are averaged. A country has a heating
+    type if its latest heating statistic has a value. ``data_quality_score`` is the number of figures
+    present. The profiles are staged and exported as CSV.
+    """
     warehouse = Warehouse.at(spark, output)
     stage_profiles(warehouse, read_profiles(Inputs(spark, folder)))
     return warehouse.read(PROFILES)
 
 
 def profile_repair_and_classes(spark: SparkSession, folder: str) -> DataFrame:
-    """Complete the profiles from country defaults and estimates, and class them by income."""
+    """Complete the profiles from country defaults and estimates, and class them by income.
+
+    Impossible household sizes and sector shares are discarded first. Gaps then take the country's
+    default from the zone catalogue, and energy poverty is estimated from income. ``filled_count`` tells
+    how many of a profile's values are such stand-ins.
+    """
     inputs = Inputs(spark, folder)
     return repair_profiles(read_profiles(inputs), inputs.read("bidding_zones")).select(
         "country_code",

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from gridloom.functions.parsing import evaluated_once
 from gridloom.functions.values import first_match
 from gridloom.operators.dedupe import first_per_key
+from gridloom.operators.joins import join_back
 from gridloom.sources.inputs import Inputs
 from gridloom.sources.scratch import cached
 from gridloom.sources.stat_cubes import GEO, TIME, entry_count, read_cells
@@ -65,14 +66,23 @@ def stage_indicators(warehouse: Warehouse, cubes: DataFrame, zones: DataFrame) -
 
 
 def indicator_ingest(spark: SparkSession, folder: str, output: Output = None) -> DataFrame:
-    """Stage country, period and value from the first non-empty cube of every request."""
+    """Stage country, period and value from the first non-empty cube of every request.
+
+    Only countries with a bidding zone are kept, which also drops unions and other aggregates. Cells
+    that differ in a further dimension, such as the unit, all stay. Requests for which no source had
+    values are listed in a table of their own.
+    """
     inputs, warehouse = Inputs(spark, folder), Warehouse.at(spark, output)
     stage_indicators(warehouse, inputs.read("indicator_cubes"), inputs.read("bidding_zones"))
     return warehouse.read(STAGED_INDICATORS)
 
 
 def indicator_source_choice(spark: SparkSession, folder: str) -> DataFrame:
-    """Show which source answered each request and how many failed before it."""
+    """Show which source answered each request and how many failed before it.
+
+    One row per request, whose ``outcome`` is 'primary', 'fallback' or 'failed'. Many fallbacks are the
+    first sign that a preferred source has changed.
+    """
     cubes = Inputs(spark, folder).read("indicator_cubes")
     chosen = best_sources(cubes).where("is_usable").select(
         "request_id", _order_tried().alias("chosen"), F.col("entry_count").cast("long")
@@ -83,7 +93,7 @@ def indicator_source_choice(spark: SparkSession, folder: str) -> DataFrame:
         "fallback",
     )
     return (
-        cubes.join(chosen, "request_id", "left")
+        join_back(cubes, chosen, ["request_id"])
         .groupBy("request_id")
         .agg(
             F.count("*").alias("alternatives"),
@@ -97,7 +107,11 @@ def indicator_source_choice(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cube_cells(spark: SparkSession, folder: str) -> DataFrame:
-    """Decode every positional cell of every cube in all its dimensions, such as unit and age."""
+    """Decode every positional cell of every cube in all its dimensions, such as unit and age.
+
+    Staging keeps only country and period, so this is where to look when it holds several values for one
+    cell. ``other_codes`` lists the further dimensions by name, as 'age=TOTAL;unit=PC'.
+    """
     others = F.filter("coordinates", lambda axis: ~axis["name"].isin(GEO, TIME))
     written = F.transform(
         F.sort_array(others), lambda axis: F.concat(axis["name"], F.lit("="), axis["code"])

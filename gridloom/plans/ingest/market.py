@@ -58,7 +58,9 @@ def stage_market(warehouse: Warehouse, documents: DataFrame, zones: DataFrame) -
 def market_ingest(spark: SparkSession, folder: str, output: Output = None) -> DataFrame:
     """Stage every point of the landed market documents, with the zone that it was fetched for.
 
-    Repeated points and documents all stay; each later load has its own rule for choosing.
+    A point's time follows from the start and resolution of its own period. Points without a readable
+    position or value are skipped, and documents that give no point at all are set aside. Repeated
+    points and documents all stay, since each later load has its own rule for choosing.
     """
     inputs, warehouse = Inputs(spark, folder), Warehouse.at(spark, output)
     stage_market(warehouse, inputs.read("market_documents"), inputs.read("bidding_zones"))
@@ -66,7 +68,11 @@ def market_ingest(spark: SparkSession, folder: str, output: Output = None) -> Da
 
 
 def market_document_rejects(spark: SparkSession, folder: str, output: Output = None) -> DataFrame:
-    """Set aside the documents that hold no series: empty, malformed, refused or without content."""
+    """Set aside the documents that hold no series: empty, malformed, refused or without content.
+
+    The stored table keeps their bodies for inspection. For a refusal, the result also has the number of
+    reasons that the market gave, and the code and text of the first.
+    """
     warehouse = Warehouse.at(spark, output)
     parsed = parse_documents(Inputs(spark, folder).read("market_documents"))
     warehouse.replace(REJECTED_DOCUMENTS, parsed.where(F.size("series") == 0).withColumns(rejection()))
@@ -74,7 +80,11 @@ def market_document_rejects(spark: SparkSession, folder: str, output: Output = N
 
 
 def market_document_census(spark: SparkSession, folder: str) -> DataFrame:
-    """Count series, periods and points per feed and root element, to notice a changed layout."""
+    """Count series, periods and points per feed and root element, to notice a changed layout.
+
+    Elements count whether they are usable or not. Bodies that aren't well-formed XML are counted under
+    a null root.
+    """
     counts = element_counts()
     return (
         parse_documents(Inputs(spark, folder).read("market_documents"))

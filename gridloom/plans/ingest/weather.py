@@ -86,37 +86,52 @@ def climate_rows(responses: DataFrame, sites: DataFrame) -> DataFrame:
 
 
 def stage_weather(warehouse: Warehouse, responses: DataFrame, sites: DataFrame) -> None:
+    """Back up the hours of the responses as CSV, and then make them the staged weather."""
     with warehouse.log.run("WEATHER_EXTRACTION") as run, cached(weather_rows(responses, sites)) as rows:
         warehouse.replace(WEATHER_BACKUP, rows)
         run.records = warehouse.replace(STAGED_WEATHER, rows)
 
 
 def stage_climate(warehouse: Warehouse, responses: DataFrame, sites: DataFrame) -> None:
+    """Back up the days of the responses as CSV, and then make them the staged climate."""
     with warehouse.log.run("CLIMATE_EXTRACTION") as run, cached(climate_rows(responses, sites)) as rows:
         warehouse.replace(CLIMATE_BACKUP, rows)
         run.records = warehouse.replace(STAGED_CLIMATE, rows)
 
 
 def set_aside_responses(warehouse: Warehouse, responses: DataFrame) -> None:
+    """Replace the table of responses that give no rows."""
     warehouse.replace(REJECTED_RESPONSES, unusable_responses(responses))
 
 
 def weather_ingest(spark: SparkSession, folder: str, output: Output = None) -> DataFrame:
-    """Stage the landed hourly weather with its condition, daily range and estimated radiation."""
+    """Stage the landed hourly weather with its condition, daily range and estimated radiation.
+
+    One row per response and readable hour, repeats included. The daily range spans the hours of the
+    same response. A broken response gives no rows, and a short or absent array gives nulls.
+    """
     inputs, warehouse = Inputs(spark, folder), Warehouse.at(spark, output)
     stage_weather(warehouse, inputs.read("weather_responses"), inputs.read("weather_sites"))
     return warehouse.read(STAGED_WEATHER).drop("entry_no")
 
 
 def climate_ingest(spark: SparkSession, folder: str, output: Output = None) -> DataFrame:
-    """Stage the landed daily temperatures with their heating and cooling degree days."""
+    """Stage the landed daily temperatures with their heating and cooling degree days.
+
+    One row per response and readable date, repeats included. Degree days measure how far the day's mean
+    lies below or above 18 °C, and so how much heating or cooling it calls for.
+    """
     inputs, warehouse = Inputs(spark, folder), Warehouse.at(spark, output)
     stage_climate(warehouse, inputs.read("weather_responses"), inputs.read("weather_sites"))
     return warehouse.read(STAGED_CLIMATE).drop("entry_no")
 
 
 def weather_response_rejects(spark: SparkSession, folder: str, output: Output = None) -> DataFrame:
-    """Set aside the weather responses that give no rows, so that their sites are fetched again."""
+    """Set aside the weather responses that give no rows, so that their sites are fetched again.
+
+    The ``reason`` is 'empty', 'malformed', 'error' or 'no_times'. ``detail`` is the provider's own
+    explanation, if it gave one. The stored table also keeps the bodies.
+    """
     warehouse = Warehouse.at(spark, output)
     set_aside_responses(warehouse, Inputs(spark, folder).read("weather_responses"))
     return warehouse.read(REJECTED_RESPONSES).drop("body")
@@ -125,7 +140,8 @@ def weather_response_rejects(spark: SparkSession, folder: str, output: Output =
 def weather_schema_evolution(spark: SparkSession, folder: str, output: Output = None) -> DataFrame:
     """Load responses without and with measured radiation into one table that gains the column.
 
-    The earlier files are not rewritten; their radiation is estimated when the table is read.
+    The earlier files are not rewritten; their radiation is estimated when the table is read. A measure
+    takes its default only if the response has no array for it, while a gap in an array stays null.
     """
     warehouse = Warehouse.at(spark, output)
     defaults = {

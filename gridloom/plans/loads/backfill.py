@@ -96,7 +96,12 @@ def historical_backfill(
     dates: DateRange = FIVE_YEARS,
     batch_days: int = BATCH_DAYS,
 ) -> DataFrame:
-    """Backfill the market history from landed documents, for all or one feed and all or one zone."""
+    """Backfill the market history from landed documents, for all or one feed and all or one zone.
+
+    Points are stored under their zone's short code. The first document to deliver a key keeps it, and
+    stored keys are skipped. Each batch of days is published on its own, so a restart keeps the finished
+    ones, and the batch length doesn't change the result.
+    """
     inputs, warehouse = Inputs(spark, folder), Warehouse.at(spark, output)
     documents = inputs.read("market_documents")
     if data_type:
@@ -108,7 +113,11 @@ def historical_backfill(
 
 
 def short_zone_codes(spark: SparkSession, folder: str) -> DataFrame:
-    """Each staged zone's short code. Zones that share one would be mixed up in the history."""
+    """Give each staged zone its short code, and reveal the codes that several zones share.
+
+    The code comes from the catalogue, else from the letters of the area code, else it is the zone code
+    itself. Zones that share one would be mixed up in the market history.
+    """
     inputs = Inputs(spark, folder)
     counted = inputs.read("energy_readings").groupBy("zone_code").agg(F.count("*").alias("readings"))
     coded = with_short_code(counted, inputs.read("bidding_zones"))

@@ -13,12 +13,13 @@ from gridloom.functions.parsing import parse_date
 from gridloom.functions.times import instant
 from gridloom.functions.values import or_else
 from gridloom.operators.dedupe import first_per_key
-from gridloom.operators.joins import union_all
+from gridloom.operators.joins import join_back, union_all
 from gridloom.operators.numbering import greatest_id
 from gridloom.plans.dimensions.keys import members
 from gridloom.plans.loads.backfill import BATCH_DAYS, LoadCounts
-from gridloom.plans.series import READING_KEY
+from gridloom.plans.series import FEED, READING_KEY
 from gridloom.sources.inputs import Inputs
+from gridloom.sources.scratch import cached
 from gridloom.sources.warehouse import Output, Table, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -42,7 +43,8 @@ FIRST_RUN_DAYS = 30
 
 
 def high_water_marks(readings: DataFrame) -> DataFrame:
-    return readings.groupBy("zone_code", "data_type").agg(F.max("ts").alias("high_water_mark"))
+    """The greatest ``ts`` of each zone and feed."""
+    return readings.groupBy(*FEED).agg(F.max("ts").alias("high_water_mark"))
 
 
 def append_after_marks(
@@ -50,12 +52,10 @@ def append_after_marks(
 ) -> LoadCounts:
     """Append the first delivery of each reading that is newer than its feed's stored mark."""
     mark = F.col("high_water_mark")
-    with warehouse.log.run("INCREMENTAL_LOAD") as run:
-        newer = (
-            offered.where(F.col("ts") >= instant(not_before))
-            .join(high_water_marks(warehouse.read(LOADED_READINGS)), ["zone_code", "data_type"], "left")
-            .where(mark.isNull() | (F.col("ts") > mark))
-        )
+    marks = high_water_marks(warehouse.read(LOADED_READINGS))
+    with warehouse.log.run("INCREMENTAL_LOAD") as run, cached(marks):
+        recent = offered.where(F.col("ts") >= instant(not_before))
+        newer = join_back(recent, marks, FEED).where(mark.isNull() | (F.col("ts") > mark))
         rows = first_per_key(newer, READING_KEY, "reading_id").withColumn("load_no", F.lit(load_no))
         run.records = warehouse.append(LOADED_READINGS, rows)
     counts = LoadCounts(run.records, offered.count() - run.records)
@@ -82,7 +82,11 @@ def incremental_load(
 
 
 def fetch_plan(spark: SparkSession, folder: str, run_time: datetime = datetime(2024, 8, 1)) -> DataFrame:
-    """The batches still to be fetched for every zone and feed, from its mark up to the run time."""
+    """Plan the batches still to be fetched for every zone and feed, from its mark up to the run time.
+
+    Fetching resumes an hour after the feed's latest reading, but never more than a year back. The
+    batches are thirty days long, include their start and exclude their end.
+    """
     inputs = Inputs(spark, folder)
     marks = [
         F.struct(
@@ -132,7 +136,11 @@ def last_fact_dates(facts: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def pending_run_window(spark: SparkSession, folder: str, run_date: date = date(2024, 7, 1)) -> DataFrame:
-    """Each zone's next run window, from its last fact date, and the readings that wait in it."""
+    """Work out each zone's next run window, and count the staged readings that wait in it.
+
+    The window runs from the zone's last fact date through the run date. For a zone without facts it
+    starts thirty days back.
+    """
     inputs = Inputs(spark, folder)
     last_dates = last_fact_dates(inputs.read("staged_facts"), inputs.read("dimension_keys"))
     window = {

@@ -139,7 +139,12 @@ def reconcile(warehouse: Warehouse, staged: Mapping[Table, DataFrame]) -> DataFr
 
 
 def warehouse_rebuild(spark: SparkSession, folder: str, output: Output = None) -> DataFrame:
-    """Recreate dimensions, source copies and facts from staging, and reconcile their row counts."""
+    """Recreate dimensions, source copies and facts from staging, and reconcile their row counts.
+
+    Columns are matched by name, every dimension gets its unknown member, and null ids in the facts
+    point to it. An absent staging table counts as empty. Returns, for each of the fourteen tables, the
+    rows staged, the rows read back, and those that are or use member 0.
+    """
     inputs, warehouse = Inputs(spark, folder), Warehouse.at(spark, output)
     keys, facts = inputs.read_or_empty("dimension_keys"), inputs.read_or_empty("staged_facts")
     dimensions = {
@@ -153,7 +158,12 @@ def warehouse_rebuild(spark: SparkSession, folder: str, output: Output = None) -
 
 
 def fact_typed_load(spark: SparkSession, folder: str, output: Output = None) -> DataFrame:
-    """Load staged facts into the decimal-typed table. Rows that overflow it are set aside whole."""
+    """Load staged facts into the decimal-typed table, and set aside the rows that overflow it.
+
+    Columns are matched by name, and halves are rounded away from zero. A row with a value that its
+    column cannot hold is rejected whole, with the names of those columns, rather than loaded with a
+    null.
+    """
     warehouse = Warehouse.at(spark, output)
     facts = Inputs(spark, folder).read("staged_facts")
     checked = facts.withColumn("overflowing_columns", misfit_columns(facts, TYPED_FACTS.schema))

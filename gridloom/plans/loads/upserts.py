@@ -45,7 +45,8 @@ class Upsert:
 def upsert_generation(warehouse: Warehouse, readings: DataFrame) -> Upsert:
     """Store the last delivery of each generation reading in a batch, even a null quantity."""
     latest = last_per_key(readings.where(is_feed(GENERATION)), GENERATION_AMOUNTS.key, "reading_id")
-    source = latest.select(*GENERATION_AMOUNTS.key, "reading_id", F.col("quantity").alias("generation_amount"))
+    amount = F.col("quantity").alias("generation_amount")
+    source = latest.select(*GENERATION_AMOUNTS.key, "reading_id", amount)
     return _audited_upsert(warehouse, "GENERATION_UPSERT", source, GENERATION_AMOUNTS.key)
 
 
@@ -58,7 +59,11 @@ def upsert_prices(warehouse: Warehouse, readings: DataFrame) -> Upsert:
 
 
 def revision_load(spark: SparkSession, folder: str, output: Output = None) -> DataFrame:
-    """Upsert the folder's generation and then its prices into the stored generation amounts."""
+    """Upsert the folder's generation and then its prices into the stored generation amounts.
+
+    Here the last delivery of a reading replaces what was stored, even with null. This is the load for
+    corrections, which the append-only loads leave out. Both merges are published together.
+    """
     warehouse = Warehouse.at(spark, output)
     readings = Inputs(spark, folder).read("energy_readings")
     with warehouse.atomic():

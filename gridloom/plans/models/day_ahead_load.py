@@ -55,6 +55,7 @@ def load_history(readings: DataFrame, weather: DataFrame) -> DataFrame:
 
 
 def train_load_model(warehouse: Warehouse, history: DataFrame) -> None:
+    """Store each zone's usual loads, and the weights that explain the departures from them."""
     with warehouse.atomic():
         warehouse.replace(USUAL_LOADS, usual_by_hour(history, ZONE, ["load", "heating", "cooling"]))
         target = _departure(F.col("load"))
@@ -75,7 +76,12 @@ def predict_load(warehouse: Warehouse, history: DataFrame) -> DataFrame:
 def day_ahead_load_model(
     spark: SparkSession, folder: str, output: Output = None, train_before: datetime = TRAIN_BEFORE
 ) -> DataFrame:
-    """Learn load from calendar, weather and earlier load, and score the later readings."""
+    """Learn load from calendar, weather and earlier load, and score the later readings.
+
+    The model is trained on the readings before ``train_before``, stored, and read back for scoring. Its
+    inputs hold no load younger than 24 hours. Its error is reported beside that of the zone's mean for
+    the hour of day.
+    """
     inputs, warehouse = Inputs(spark, folder), Warehouse.at(spark, output)
     history = materialize(load_history(inputs.read("energy_readings"), inputs.read("weather_hourly")))
     is_training = F.col("ts") < instant(train_before)

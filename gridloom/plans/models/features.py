@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -29,15 +29,16 @@ def usual_by_hour(rows: DataFrame, key: Sequence[str], measures: Sequence[str])
         *(F.avg(name).alias(name) for name in measures),
         *(F.count(name).alias(f"{name}_count") for name in measures),
     )
-    overall = [
-        F.try_divide(F.sum(F.col(name) * F.col(f"{name}_count")), F.sum(f"{name}_count")).alias(f"mean_{name}")
-        for name in measures
-    ]
+
+    def overall(name: str) -> Column:
+        count = F.col(f"{name}_count")
+        return F.try_divide(F.sum(F.col(name) * count), F.sum(count)).alias(f"mean_{name}")
+
     seen = F.map_from_entries(F.collect_list(F.struct("hour", F.struct(*measures))))
     in_hour = F.try_element_at("seen", F.col("hour"))
     return (
         hours.groupBy(*key)
-        .agg(seen.alias("seen"), *overall)
+        .agg(seen.alias("seen"), *map(overall, measures))
         .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
         .withColumns({f"usual_{name}": F.coalesce(in_hour[name], f"mean_{name}") for name in measures})
         .drop("seen")

@@ -51,7 +51,7 @@ PROBABILITY_DECIMALS = 8
 
 def price_history(readings: DataFrame, weather: DataFrame) -> DataFrame:
     """Each current price with the load forecast, the weather, and price and wind of the day before."""
-    forecasts = current_feed(readings, FORECAST).select("zone_code", "ts", F.col("quantity").alias("forecast"))
+    forecasts = current_feed(readings, FORECAST).selectExpr("zone_code", "ts", "quantity AS forecast")
     prices = with_country_weather(
         current_feed(readings, PRICE), weather, "temperature_avg", "wind_speed", "cloud_cover"
     ).select(
@@ -67,6 +67,7 @@ def price_history(readings: DataFrame, weather: DataFrame) -> DataFrame:
 
 
 def train_price_model(warehouse: Warehouse, history: DataFrame) -> None:
+    """Store what is usual in each zone, and the weights of the regression over all zones."""
     measures = ["price", "forecast", "wind", "clouds", "heating"]
     with warehouse.atomic():
         warehouse.replace(USUAL_MARKET, usual_by_hour(history, ZONE, measures))
@@ -94,7 +95,11 @@ def area_under_roc(risks: DataFrame) -> float | None:
 def high_price_classifier(
     spark: SparkSession, folder: str, output: Output = None, train_before: datetime = TRAIN_BEFORE
 ) -> DataFrame:
-    """Learn the risk of a price above 120 from forecast load and weather, and score later prices."""
+    """Learn the risk of a price above 120 from forecast load and weather, and score later prices.
+
+    The model is trained on the prices before ``train_before``, stored, and read back for scoring. Its
+    inputs hold no price younger than 24 hours. The area under its ROC curve is reported.
+    """
     inputs, warehouse = Inputs(spark, folder), Warehouse.at(spark, output)
     history = materialize(price_history(inputs.read("energy_readings"), inputs.read("weather_hourly")))
     is_training = F.col("ts") < instant(train_before)

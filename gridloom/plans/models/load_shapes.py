@@ -38,7 +38,8 @@ def daily_shapes(readings: DataFrame) -> DataFrame:
         .groupBy("zone_code", F.to_date("ts").alias("load_date"))
         .agg(F.array(*hourly).alias("means"), (sum_of(hourly) / 24).alias("level"))
         .where(F.col("level").isNotNull() & (F.array_min("means") > 0))
-        .select("zone_code", "load_date", F.transform("means", lambda mean: mean / F.col("level")).alias("shape"))
+        .withColumn("shape", F.transform("means", lambda mean: mean / F.col("level")))
+        .select("zone_code", "load_date", "shape")
     )
 
 
@@ -77,22 +78,25 @@ def assign_shapes(shapes: DataFrame, centres: DataFrame) -> DataFrame:
     """Add the ``cluster``, ``distance`` and ``centre`` of each shape's nearest centre."""
 
     def measured(candidate: Column) -> Column:
-        squares = F.zip_with("shape", candidate["centre"], lambda own, other: (own - other) * (own - other))
+        cluster, centre = candidate["cluster"], candidate["centre"]
+        squares = F.zip_with("shape", centre, lambda own, other: (own - other) * (own - other))
         distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-        return F.struct(
-            distance.alias("distance"), candidate["cluster"].alias("cluster"), candidate["centre"].alias("centre")
-        )
+        return F.struct(distance.alias("distance"), cluster.alias("cluster"), centre.alias("centre"))
 
-    return (
-        shapes.withColumn("candidates", centres.agg(F.collect_list(F.struct("cluster", "centre"))).scalar())
-        .select(*shapes.columns, F.inline(F.array(F.array_min(F.transform("candidates", measured)))))
-    )
+    candidates = centres.agg(F.collect_list(F.struct("cluster", "centre"))).scalar()
+    nearest = F.array_min(F.transform("candidates", measured))
+    return shapes.withColumn("candidates", candidates).select(*shapes.columns, F.inline(F.array(nearest)))
 
 
 def load_shape_clusters(
     spark: SparkSession, folder: str, output: Output = None, clusters: int = 4
 ) -> DataFrame:
-    """Cluster the daily load curves of all zones into typical shapes, whatever a zone's size."""
+    """Cluster the daily load curves of all zones into typical shapes, whatever a zone's size.
+
+    A day's shape is its 24 hourly loads over their mean; incomplete days are left out. Each zone-day
+    gets its nearest centre and the distance to it, which is large on unusual days. The centres are
+    stored.
+    """
     warehouse = Warehouse.at(spark, output)
     # The starts are drawn by partition and position. Fixing both makes them the same in every run.
     placed = (

@@ -58,6 +58,7 @@ def output_history(readings: DataFrame, weather: DataFrame) -> DataFrame:
 
 
 def train_output_model(warehouse: Warehouse, history: DataFrame) -> None:
+    """Store each plant's usual output, and the weights that explain its output from the weather."""
     with warehouse.atomic():
         warehouse.replace(USUAL_OUTPUT, usual_by_hour(history, PLANT, ["output"]))
         target = ratio(F.col("output"), F.col("mean_output"))
@@ -78,15 +79,20 @@ def predict_output(warehouse: Warehouse, history: DataFrame) -> DataFrame:
 def renewable_output_model(
     spark: SparkSession, folder: str, output: Output = None, train_before: datetime = TRAIN_BEFORE
 ) -> DataFrame:
-    """Learn wind and solar output from the weather, and score the later readings."""
+    """Learn wind and solar output from the weather, and score the later readings.
+
+    The model is trained on the readings before ``train_before``, stored, and read back for scoring, for
+    which it sees no output at all. Its error is reported beside that of each series' mean.
+    """
     inputs, warehouse = Inputs(spark, folder), Warehouse.at(spark, output)
     history = materialize(output_history(inputs.read("energy_readings"), inputs.read("weather_hourly")))
     is_training = F.col("ts") < instant(train_before)
     train_output_model(warehouse, history.where(is_training))
+    scored = predict_output(warehouse, history.where(~is_training))
     store_predictions(
         warehouse,
         OUTPUT_PREDICTIONS,
-        predict_output(warehouse, history.where(~is_training)).withColumnRenamed("output", "actual_generation"),
+        scored.withColumnRenamed("output", "actual_generation"),
         "actual_generation",
         "predicted_generation",
         baseline=F.col("mean_output"),

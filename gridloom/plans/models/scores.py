@@ -22,6 +22,7 @@ PREDICTION_DECIMALS = 4
 
 
 def report_scores(warehouse: Warehouse, model: str, scores: Mapping[str, float | None]) -> None:
+    """Append a model's scores to the stored ones, and log them."""
     rows = [(model, metric, value) for metric, value in scores.items()]
     warehouse.append(MODEL_SCORES, literal_table(warehouse.spark, MODEL_SCORES.schema, rows))
     logger.info("%s: %s", model, dict(scores))

@@ -19,7 +19,7 @@ LATE_AFTER = timedelta(hours=24)
 # Quantities that differ by less than this are the same figure, written to two decimals.
 TOLERANCE = 0.005
 # Ids are unique, so this bounds the deliveries of one key that a task has to sort.
-IDS_PER_BLOCK = 2**22
+IDS_PER_BLOCK = 2**18
 # 2^16 registers put the standard error of a distinct count at 0.4%.
 SKETCH_BITS = 16
 
@@ -70,14 +70,20 @@ def audit_deliveries(readings: DataFrame, ids_per_block: int = IDS_PER_BLOCK) ->
 
 
 def delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Measure per zone and feed how many readings came twice, were revised or came late."""
+    """Measure per zone and feed how many readings came twice, were revised or came late.
+
+    A further delivery of a reading is a repeat if its quantity equals the one before, and otherwise a
+    revision. A reading is late if it first arrived more than a day after its time. The figures tell how
+    long a feed takes to settle.
+    """
     return audit_deliveries(Inputs(spark, folder).read("energy_readings"))
 
 
 def document_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Compare the latest landed points with the current staged readings, per zone, feed and day.
 
-    Both sides are stacked, so that one aggregation picks each side's winner and lines them up.
+    Every reading counts once: as equal, changed, only landed or only staged. Both sides are stacked, so
+    that one aggregation picks each side's winner and lines them up.
     """
     inputs = Inputs(spark, folder)
     points = read_points(inputs.read("market_documents")).withColumn("place", F.struct("doc_id", "point_no"))

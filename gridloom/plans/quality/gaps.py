@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gridloom.functions.times import clock_hours_between, hour_start, micros, micros_between, minutes_between
 from gridloom.functions.weather import plausible_temperature
 from gridloom.operators.dedupe import first_per_key, last_per_key
-from gridloom.operators.joins import null_safe_join
+from gridloom.operators.joins import join_back
 from gridloom.operators.ordered import with_earlier, with_previous
 from gridloom.plans.series import READING_KEY, SERIES
 from gridloom.sources.inputs import Inputs
@@ -38,7 +38,7 @@ def find_gaps(readings: DataFrame) -> DataFrame:
     )
     steps_apart = micros_between(before, after) / (F.col("step_minutes") * micros(timedelta(minutes=1)))
     return (
-        null_safe_join(steps, usual, SERIES, "inner")
+        join_back(steps, usual, SERIES)
         .where(steps_apart > 1)
         .select(*SERIES, before, after, "step_minutes", (F.ceil(steps_apart) - 1).alias("missing_points"))
     )
@@ -89,10 +89,18 @@ def _all_hours(hours: DataFrame) -> DataFrame:
 
 
 def series_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    """Find the holes in every energy series, so that they can be fetched again."""
+    """Find the holes in every energy series, so that they can be fetched again.
+
+    Each series is judged by its own most frequent step. A hole is reported with the times on both sides
+    of it and the number of points that are missing between them.
+    """
     return find_gaps(Inputs(spark, folder).read("energy_readings"))
 
 
 def weather_gap_fill(spark: SparkSession, folder: str) -> DataFrame:
-    """Complete each site's hourly temperatures, interpolating across gaps of up to twelve hours."""
+    """Complete each site's hourly temperatures, interpolating across gaps of up to twelve hours.
+
+    Every hour between a site's first and last row is 'observed', 'interpolated' or 'missing'.
+    Impossible temperatures count as gaps. Nothing is extrapolated or borrowed from other sites.
+    """
     return fill_temperatures(Inputs(spark, folder).read("weather_hourly"))

@@ -90,20 +90,33 @@ def orphan_keys(facts: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def fact_orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """List every id in the staged facts that its dimension lacks, with the rows affected."""
+    """List every id in the staged facts that its dimension lacks, with the rows affected.
+
+    ``found_in`` names the dimension that does have a member of that number, which points to a loader
+    that mixed up its columns.
+    """
     inputs = Inputs(spark, folder)
     return orphan_keys(inputs.read("staged_facts"), inputs.read("dimension_keys"))
 
 
 def fact_repair(spark: SparkSession, folder: str, output: Output = None) -> DataFrame:
-    """Write the repaired facts, and return their ids, temperature and number of repairs."""
+    """Write the repaired facts, and return their ids, temperature and number of repairs.
+
+    Orphaned ids, and nulls in the four required ones, point to the unknown member afterwards.
+    Temperatures beyond ±80 °C become null. No row is dropped, and no other column changes.
+    """
     inputs, warehouse = Inputs(spark, folder), Warehouse.at(spark, output)
     warehouse.replace(REPAIRED_FACTS, repair(inputs.read("staged_facts"), inputs.read("dimension_keys")))
     return warehouse.read(REPAIRED_FACTS).select("fact_id", *FACT_IDS, "temperature_avg", "repairs")
 
 
 def fact_validate_repair(spark: SparkSession, folder: str, output: Output = None) -> DataFrame:
-    """Validate the staged facts, repair them if a check finds rows, and validate what was written."""
+    """Validate the staged facts, repair them if a check finds rows, and validate what was written.
+
+    Returns the offending rows before and after for twelve checks: orphans in seven ids, unknown members
+    in the four required ones, and extreme temperatures. A repaired orphan is an unknown member, so
+    those counts grow.
+    """
     inputs, warehouse = Inputs(spark, folder), Warehouse.at(spark, output)
     facts, keys = inputs.read("staged_facts"), inputs.read("dimension_keys")
     with warehouse.log.run("DATA_CLEANING") as run:

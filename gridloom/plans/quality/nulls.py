@@ -81,7 +81,11 @@ def registered_members(keys: DataFrame, dimension: str, built: DataFrame) -> Dat
 
 
 def fact_null_proofing(spark: SparkSession, folder: str, output: Output = None) -> DataFrame:
-    """Publish the staged facts with each column's stand-in for its nulls; nothing else changes."""
+    """Publish the staged facts with each column's stand-in for its nulls; nothing else changes.
+
+    Ids and energy amounts become 0, and weather measures an impossible number such as -99.99. The
+    replaced nulls are reported per column, and the table is published only if none is left.
+    """
     warehouse = Warehouse.at(spark, output)
     publish_without_nulls(warehouse, {NULL_FREE_FACTS: Inputs(spark, folder).read("staged_facts")})
     return warehouse.read(NULL_FREE_FACTS)

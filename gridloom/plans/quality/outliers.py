@@ -21,7 +21,11 @@ CLIPPING_SIGMAS = 3.5
 
 
 def load_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    """Flag the loads that lie more than four standard deviations from their zone's preceding week."""
+    """Flag the loads that lie more than four standard deviations from their zone's preceding week.
+
+    That week must hold at least 24 readings which are not all equal. Only earlier readings count, so a
+    verdict doesn't change when later ones arrive.
+    """
     loads = current_feed(Inputs(spark, folder).read("energy_readings"), ACTUAL_LOAD)
     history = F.col("history")
     return (
@@ -39,7 +43,11 @@ def load_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clipped_series_baseline(spark: SparkSession, folder: str) -> DataFrame:
-    """The normal level and spread of every series, after removing outliers until none is left."""
+    """Estimate the normal level and spread of every series, by removing outliers until none is left.
+
+    A few tripled readings inflate a plain standard deviation enough to hide smaller faults. So values
+    more than 3.5 deviations from the mean are removed, and both are computed again from the rest.
+    """
     current = current_readings(Inputs(spark, folder).read("energy_readings"))
     return sigma_clip(current, SERIES, "quantity", CLIPPING_SIGMAS).withColumnsRenamed(
         {"mean": "mean_quantity", "stddev": "stddev_quantity"}

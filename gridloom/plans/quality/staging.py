@@ -9,7 +9,7 @@ from pyspark.sql.types import IntegralType, StringType, StructField
 from gridloom.functions.values import first_match, or_else, percentage
 from gridloom.operators.joins import union_all
 from gridloom.operators.profiling import null_counts, profile_columns
-from gridloom.sources.inputs import Inputs
+from gridloom.sources.inputs import SCHEMAS, Inputs
 
 STAGED_SERIES = ("energy_readings", "weather_hourly", "climate_daily", "indicator_values")
 
@@ -47,15 +47,38 @@ def suggest_type(field: StructField) -> dict[str, Column]:
     }
 
 
+def staging_table_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the rows of every input table and tell which ones are absent, as a check before a load.
+
+    An absent table has a count of 0 and doesn't fail the job.
+    """
+    inputs = Inputs(spark, folder)
+    return union_all(
+        inputs.read_or_empty(name).agg(
+            F.lit(name).alias("table_name"),
+            F.lit(inputs.has(name)).alias("is_present"),
+            F.count("*").alias("row_count"),
+        )
+        for name in SCHEMAS
+    )
+
+
 def column_type_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Suggest for every staged column the narrowest database type that holds its values."""
+    """Suggest for every staged column the narrowest database type that holds its values.
+
+    Integers are sized by their greatest value and texts by their greatest length, for those who copy
+    the tables into a relational database.
+    """
     inputs = Inputs(spark, folder)
     tables = {name: inputs.read(name) for name in (*STAGED_SERIES, "process_events")}
     return profile_columns(tables, suggest_type)
 
 
 def staging_null_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Count the nulls in every column of every staging table."""
+    """Count the nulls in every column of every staging table.
+
+    Each table is read once. Empty strings, zeros and stand-in numbers are values, not nulls.
+    """
     inputs = Inputs(spark, folder)
     counts = null_counts({name: inputs.read(name) for name in (*STAGED_SERIES, "staged_facts")})
     return counts.withColumns(
@@ -67,7 +90,11 @@ def staging_null_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def staging_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows, sources and time range of what was staged, per table, country and series type."""
+    """Summarise what was staged per table, country and series type: rows, sources and time range.
+
+    Repeats count as rows. A source is a zone or a weather site, so a country that lost one shows at a
+    glance.
+    """
     inputs = Inputs(spark, folder)
 
     def feed(table: str, source: str, time: str, value: str, *kinds: str) -> DataFrame:

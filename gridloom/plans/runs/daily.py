@@ -84,8 +84,12 @@ def daily_update_run(
 ) -> DataFrame:
     """Bring the market facts up to date from landed responses, and summarise them per zone and day.
 
-    Covers ``dates``. Given a ``run_date`` instead, it continues from the last fact date; given
-    neither, it covers everything.
+    Points and weather hours are staged under their keys, where the first response to deliver a key
+    keeps it. The staged rows are then merged into the facts as in ``fact_merge_run``. A failed stage
+    stops the later ones, and running again neither loses nor doubles rows.
+
+    Covers ``dates``. Given a ``run_date`` instead, it continues from the last fact date, or from thirty
+    days back if there are no facts. Given neither, it covers everything.
     """
     warehouse = Warehouse.at(spark, output)
     dates = dates or (run_window(warehouse, run_date) if run_date else ALL_DATES)

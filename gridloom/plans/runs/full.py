@@ -172,7 +172,15 @@ def daily_totals(facts: DataFrame) -> DataFrame:
 def full_warehouse_run(
     spark: SparkSession, folder: str, output: Output = None, run_time: datetime = datetime(2024, 8, 1)
 ) -> DataFrame:
-    """Load the whole star schema from landed responses, and summarise its facts per zone and day."""
+    """Load the whole star schema from landed responses, and summarise its facts per zone and day.
+
+    Stages all responses, builds the seven dimensions and the facts, and publishes them with the source
+    copies once no null is left and every key resolves. Zones and sites that the catalogues don't list
+    stay in staging.
+
+    The load refuses to start while another one is open. Started again with the same ``run_time``, it
+    resumes after its last finished stage; a new load needs a new run time.
+    """
     warehouse = Warehouse.at(spark, output)
     FullLoad(Inputs(spark, folder), warehouse, run_time).run()
     return daily_totals(warehouse.read(FACTS))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridloom.functions.times import clock_hours_between, instant, seconds_between
 from gridloom.functions.values import or_else
-from gridloom.operators.ordered import with_earlier
+from gridloom.operators.ordered import with_earlier, with_even_blocks
 from gridloom.sources.inputs import Inputs
 from gridloom.sources.run_log import RUNNING
 from gridloom.sources.warehouse import Output, Table, Warehouse
@@ -40,13 +40,14 @@ def pair_events(events: DataFrame) -> DataFrame:
     That is bracket matching, done without a stack. Count up at each start and down at each close:
     a close then belongs to the last start before it that reached the level which it leaves.
     """
-    job, day = ["process_name", "country_code"], F.to_date("logged_at")
+    job, block = ["process_name", "country_code"], F.col("block")
+    blocked = with_even_blocks(events, [*job, *_EVENT_ORDER], "block")
     step = F.when(_is_start(), 1).otherwise(-1)
-    levelled = with_earlier(events, job, _EVENT_ORDER, day, depth=(F.sum, step)).withColumn(
+    levelled = with_earlier(blocked, job, _EVENT_ORDER, block, depth=(F.sum, step)).withColumn(
         "level", or_else("depth", 0) + _is_start().cast("int")
     )
     own_start = F.when(_is_start(), _event())
-    matched = with_earlier(levelled, [*job, "level"], _EVENT_ORDER, day, start=(F.max, own_start))
+    matched = with_earlier(levelled, [*job, "level"], _EVENT_ORDER, block, start=(F.max, own_start))
     outcome = F.struct("status", "records_processed", "error_message")
     return (
         matched.withColumn("start", F.coalesce(own_start, "start"))
@@ -77,18 +78,29 @@ def refuse_overlap(events: DataFrame, run_time: datetime) -> None:
 
 
 def process_runs(spark: SparkSession, folder: str, output: Output = None) -> DataFrame:
-    """Build the process log, with each run's outcome and duration, from the jobs' log calls."""
+    """Build the process log, with each run's outcome and duration, from the jobs' log calls.
+
+    Log calls carry no run id, so a closing call is taken to end the latest open run of its process and
+    country. One that finds nothing open is ignored, and a run that was never closed stays RUNNING
+    without an end.
+    """
     warehouse = Warehouse.at(spark, output)
     warehouse.replace(PROCESS_LOG, pair_events(Inputs(spark, folder).read("process_events")))
     return warehouse.read(PROCESS_LOG)
 
 
 def overlap_guard_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Decide for every logged start of the full load whether the guard should have refused it."""
+    """Decide for every logged start of the full load whether the guard should have refused it.
+
+    A start is refused if the country's previous start was not closed in between and lies fewer than two
+    clock hours back. Refused starts point to loads that may have written over each other.
+    """
     events = Inputs(spark, folder).read("process_events").where(F.col("process_name") == FULL_LOAD)
+    order = ["country_code", *_EVENT_ORDER]
+    blocked = with_even_blocks(events.select(*order, "status"), order, "block")
     verdict = _guard(F.col("logged_at"))
     return (
-        with_earlier(events, ["country_code"], _EVENT_ORDER, F.to_date("logged_at"), **_last_events())
+        with_earlier(blocked, ["country_code"], _EVENT_ORDER, F.col("block"), **_last_events())
         .where(_is_start())
         .withColumns(verdict)
         .select("event_id", "country_code", F.col("logged_at").alias("start_time"), *verdict)

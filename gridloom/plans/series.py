@@ -13,8 +13,10 @@ from gridloom.functions.energy import ACTUAL_LOAD, FORECAST, is_feed
 from gridloom.functions.times import hour_start
 from gridloom.functions.weather import plausible_temperature
 from gridloom.operators.dedupe import last_per_key
+from gridloom.operators.joins import join_back
 
-SERIES = ("zone_code", "data_type", "generation_type")
+FEED = ("zone_code", "data_type")
+SERIES = (*FEED, "generation_type")
 READING_KEY = ("ts", *SERIES)
 COUNTRY_HOUR = ["country_code", "hour_start"]
 
@@ -55,9 +57,16 @@ def loads_and_forecasts(readings: DataFrame) -> DataFrame:
 
 
 def hourly_means(current: DataFrame, *key: str) -> DataFrame:
-    """The mean ``quantity`` per key and UTC hour. For power in MW that is the energy in MWh."""
-    return current.groupBy(*key, hour_start("ts").alias("hour_start")).agg(
-        F.avg("quantity").alias("quantity")
+    """The mean ``quantity`` per key and UTC hour. For power in MW that is the energy in MWh.
+
+    The key includes the zone. The hours of a zone and ``day`` stay together, so whatever sums them
+    up afterwards has shrunk to a few rows per day before it is shuffled.
+    """
+    return (
+        current.withColumn("day", F.to_date("ts"))
+        .repartition("day", "zone_code")
+        .groupBy(*key, "day", hour_start("ts").alias("hour_start"))
+        .agg(F.avg("quantity").alias("quantity"))
     )
 
 
@@ -93,7 +102,7 @@ def with_country_weather(rows: DataFrame, weather: DataFrame, *measures: str) ->
     The hour is part of the join key, which spreads a large country over all tasks.
     """
     hours = country_weather(weather).select(*COUNTRY_HOUR, *measures)
-    return rows.withColumn("hour_start", hour_start("ts")).join(hours, COUNTRY_HOUR, "left")
+    return join_back(rows.withColumn("hour_start", hour_start("ts")), hours, COUNTRY_HOUR)
 
 
 def loads_with_temperature(readings: DataFrame, weather: DataFrame) -> DataFrame:

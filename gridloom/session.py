@@ -19,8 +19,10 @@ SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A task writes a few time partitions side by side rather than sorting its rows by them.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
-    # The series compress to a few bytes per row, so a megabyte is already worth a task.
+    # The series compress to a few bytes per row. So a megabyte of them is already worth a task, and
+    # their size on disk alone would make millions of rows look small enough to broadcast.
     "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.sources.fileCompressionFactor": "4",
     # Recording a Python call site for every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.sql import DataFrame
+
 _FULL_PRECISION = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 # RFC 4180 with a header. A null is an empty field; the empty string is a pair of quotes.
@@ -21,15 +23,18 @@ _CSV = {
 CSV_ROWS_PER_FILE = 2_000_000
 
 
-def write_options(file_format: str) -> dict[str, str]:
+def write_options(file_format: str, rows: DataFrame) -> dict[str, str]:
+    """The options for writing ``rows`` as 'csv', 'json' or 'parquet'."""
     if file_format == "csv":
         return {**_CSV, "maxRecordsPerFile": str(CSV_ROWS_PER_FILE)}
     if file_format == "json":
         return {**_FULL_PRECISION, "ignoreNullFields": "false"}
-    return {}
+    # Measurements have too many different values for a dictionary to repay the time that it takes.
+    return {f"parquet.enable.dictionary#{name}": "false" for name, kind in rows.dtypes if kind == "double"}
 
 
 def read_options(file_format: str) -> dict[str, str]:
+    """The options for reading what was written with :func:`write_options`."""
     if file_format == "csv":
         # Spark reads empty fields as null, and also quoted ones that equal the null marker. A
         # marker that occurs in no file lets the quoted empty string through.

@@ -85,14 +85,15 @@ class Inputs:
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
+    def has(self, table: str) -> bool:
+        return Folder(self.spark, self.path(table)).exists()
+
     def read(self, table: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
 
     def read_or_empty(self, table: str) -> DataFrame:
         """For tables that a job can do without: an absent one has no rows."""
-        if Folder(self.spark, self.path(table)).exists():
-            return self.read(table)
-        return empty_table(self.spark, SCHEMAS[table])
+        return self.read(table) if self.has(table) else empty_table(self.spark, SCHEMAS[table])
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """The table's files, oldest first. Without a limit, a batch takes all that are waiting."""

@@ -9,6 +9,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridloom.sources.formats import write_options
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -41,7 +43,7 @@ def materialize(rows: DataFrame, split_by: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "step")
-    rows.write.parquet(path, partitionBy=split_by)
+    rows.write.options(**write_options("parquet", rows)).parquet(path, partitionBy=split_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 

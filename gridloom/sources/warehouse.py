@@ -4,7 +4,7 @@ Spark's overwrite mode deletes a table before it writes the new one, and it cann
 that the same plan reads. So every write goes to a folder of its own, and counts once the empty
 marker of its unit of work exists::
 
-    <root>/<table>/<serial>.<mode>.<label>.<attempt>/[part=<partition>/]<files>
+    <root>/<table>/<serial>.<mode>.<label>.<attempt>/[<partition>/]<files>
     <root>/_published/<label>/<attempt>
 
 Nothing is ever changed or deleted. A table has one writer at a time and any number of readers.
@@ -17,13 +17,15 @@ from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
+from threading import Lock
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.concurrency import run_together
-from gridloom.functions.times import DateRange
+from gridloom.functions.defaults import EARLIEST_DATE
+from gridloom.functions.times import DateRange, month_start
 from gridloom.functions.values import or_else
 from gridloom.sources.files import Folder
 from gridloom.sources.formats import read_options, write_options
@@ -32,11 +34,9 @@ from gridloom.sources.run_log import RunLog
 from gridloom.sources.scratch import scratch_path
 
 _REPLACE, _APPEND, _PATCH = "replace", "append", "patch"
-_PART = "part"
 
-# How many characters of yyyy-MM-dd name a partition of each length.
-_PERIOD_WIDTHS = {"month": 7, "day": 10}
-_UNDATED = "0000-00-00"
+# The first date of the time partition that a timestamp falls into, by the length of the partitions.
+_PERIOD_STARTS = {"month": month_start, "day": F.to_date}
 
 
 @dataclass(frozen=True)
@@ -80,9 +80,10 @@ class Warehouse:
         self.root = Folder(spark, root)
         self.log = RunLog(self.root / "run_log")
         self._period = period
-        self._period_width = _PERIOD_WIDTHS[period]
+        self._period_start = _PERIOD_STARTS[period]
         self._markers = self.root / "_published"
         self._open_unit: str | None = None
+        self._numbering = Lock()
         # A published write never changes, so a long-running stream looks at each of them once.
         self._published_writes: dict[tuple[str, bool], dict[str, Folder]] = {}
 
@@ -152,8 +153,8 @@ class Warehouse:
 
     def read_dates(self, table: Table, dates: DateRange) -> DataFrame:
         """The rows of a time-partitioned table within ``dates``; other partitions aren't listed."""
-        first, last = (day.isoformat()[: self._period_width] for day in (dates.first, dates.last))
-        periods = [period for period in self.partitions(table) if first <= period <= last]
+        first = dates.first.replace(day=1) if self._period == "month" else dates.first
+        periods = [period for period in self.partitions(table) if str(first) <= period <= str(dates.last)]
         return self.read(table, periods).where(dates.contains(F.col(table.time_column)))
 
     def exists(self, table: Table) -> bool:
@@ -173,12 +174,15 @@ class Warehouse:
 
     def periods_of(self, rows: DataFrame, time_column: str) -> list[str]:
         """The names of the time partitions that rows fall into; the calendar bounds their number."""
-        periods = rows.select(self._period_name(time_column)).distinct()
-        return sorted(period for (period,) in periods.collect())
+        periods = rows.select(self._period_of(time_column)).distinct()
+        return sorted(str(period) for (period,) in periods.collect())
 
-    def _period_name(self, time_column: str) -> Column:
-        day = or_else(F.to_date(time_column).cast("string"), _UNDATED)
-        return F.substring(day, 1, self._period_width)
+    def _period_of(self, time_column: str) -> Column:
+        """A time partition is named by its first date; rows without a time go to the earliest."""
+        return or_else(self._period_start(time_column), EARLIEST_DATE)
+
+    def _partition_column(self, table: Table) -> str:
+        return f"of_{table.split_by or self._period}"
 
     def _live_folders(self, table: Table) -> Iterator[tuple[str, Folder]]:
         """The data folders that no later write has superseded, with their partition names."""
@@ -207,42 +211,44 @@ class Warehouse:
     def _partition_folders(self, table: Table, write: Folder) -> dict[str, Folder]:
         if not table.is_partitioned:
             return {"": write}
-        folders = {
-            unquote(name.removeprefix(f"{_PART}=")): write / name
-            for name in write.names()
-            if name.startswith(f"{_PART}=")
-        }
-        if table.time_column and any(len(name) != self._period_width for name in folders):
-            raise ValueError(f"{table.name} is not partitioned by {self._period}")
+        folders = {}
+        for name in write.names():
+            column, _, value = name.partition("=")
+            if column == self._partition_column(table):
+                folders[unquote(value)] = write / name
+            elif value:
+                raise ValueError(f"{table.name} is not partitioned by {table.split_by or self._period}")
         return folders
 
-    def _write(
-        self, table: Table, rows: DataFrame, mode: str, periods: Collection[str] = ()
-    ) -> int:
-        rows = table.conform(rows)
+    def _write(self, table: Table, rows: DataFrame, mode: str, periods: Collection[str] = ()) -> int:
+        rows, partition = table.conform(rows), self._partition_column(table)
         if table.split_by:
-            rows = rows.withColumn(_PART, F.col(table.split_by))
+            rows = rows.withColumn(partition, F.col(table.split_by))
         elif table.time_column:
-            rows = rows.withColumn(_PART, self._period_name(table.time_column))
+            rows = rows.withColumn(partition, self._period_of(table.time_column))
             if self._period == "day":
                 # Otherwise a load that spans years would leave one file per task and day.
-                rows = rows.hint("rebalance", _PART)
+                rows = rows.hint("rebalance", partition)
         written = Observation()
-        writer = rows.observe(written, F.count("*").alias("rows")).write
+        writer = rows.observe(written, F.count("*").alias("rows")).write.mode("append")
         if table.is_partitioned:
-            writer = writer.partitionBy(_PART)
+            writer = writer.partitionBy(partition)
         with self.atomic():
             folder = self._next_folder(table, mode)
-            writer.options(**write_options(table.file_format)).save(folder.path, table.file_format)
+            writer.options(**write_options(table.file_format, rows)).save(folder.path, table.file_format)
             # A partition that is left without rows must still supersede its earlier content.
             for period in periods:
-                (folder / f"{_PART}={period}").create()
+                (folder / f"{partition}={period}").create()
         return written.get["rows"]
 
     def _next_folder(self, table: Table, mode: str) -> Folder:
-        earlier = (self.root / table.name).names()
-        serial = int(earlier[-1].split(".")[0]) + 1 if earlier else 1
-        return self.root / table.name / f"{serial:09d}.{mode}.{self._open_unit}"
+        """A new, empty folder. Steps that run side by side may append to the same table."""
+        with self._numbering:
+            earlier = (self.root / table.name).names()
+            serial = int(earlier[-1].split(".")[0]) + 1 if earlier else 1
+            folder = self.root / table.name / f"{serial:09d}.{mode}.{self._open_unit}"
+            folder.create()
+        return folder
 
 
 Output = Warehouse | str | None

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.functions.energy import ACTUAL_LOAD, FORECAST, forecast_deviation, is_feed
@@ -18,39 +18,45 @@ ALERT_PERCENTAGE = 5
 MAX_DELIVERY_OFFSET = timedelta(hours=48)
 # How far out of arrival order the input files may be.
 ARRIVAL_DISORDER = "48 hours"
-# Over how many state partitions the deliveries of one zone and time are spread.
-SALTS = 4
+# Into how many parts the loads, and the forecasts, of one zone and time are split.
+SALTS = 2
 
 
 def forecast_alerts(readings: DataFrame, salts: int = SALTS) -> DataFrame:
     """One row per delivered load and delivered forecast of its zone and time that differ by over 5%.
 
     Two deliveries for the same time arrive at most twice the allowed offset apart. Saying so in the
-    join lets Spark drop old state without ever losing a pair.
+    join lets Spark drop old state without ever losing a pair. Each delivery has one salt of its own
+    and goes to every salt of the other side, so a reading that floods either side is split.
     """
     offset = F.lit(MAX_DELIVERY_OFFSET)
-    timely = readings.where(
-        F.col("quantity").isNotNull() & F.col("created_at").between(F.col("ts") - offset, F.col("ts") + offset)
-    )
+    is_timely = F.col("created_at").between(F.col("ts") - offset, F.col("ts") + offset)
+    timely = readings.where(F.col("quantity").isNotNull() & is_timely)
 
-    def side(name: str, rows: DataFrame) -> DataFrame:
-        # A watermark needs a timestamp with a zone.
-        arrival = F.timestamp_micros(epoch_micros(F.col("created_at"))).alias("arrival")
-        columns = rows.select("reading_id", "zone_code", "ts", "quantity", "salt", arrival)
-        return columns.withWatermark("arrival", ARRIVAL_DISORDER).alias(name)
+    def side(name: str, belongs: Column) -> DataFrame:
+        rows = timely.where(belongs).select(
+            "reading_id",
+            "zone_code",
+            "ts",
+            "quantity",
+            # A watermark needs a timestamp with a zone.
+            F.timestamp_micros(epoch_micros(F.col("created_at"))).alias("arrival"),
+            F.pmod(F.hash("reading_id"), F.lit(salts)).alias("own_salt"),
+            F.explode(F.lit(list(range(salts)))).alias("other_salt"),
+        )
+        return rows.withWatermark("arrival", ARRIVAL_DISORDER).alias(name)
 
-    loads = timely.where(is_feed(ACTUAL_LOAD) & (F.col("quantity") > 0)).withColumn(
-        "salt", F.pmod(F.hash("reading_id"), F.lit(salts))
-    )
-    forecasts = timely.where(is_feed(FORECAST)).withColumn("salt", F.explode(F.lit(list(range(salts)))))
     apart, arrival = F.lit(2 * MAX_DELIVERY_OFFSET), F.col("actual.arrival")
     is_pair = [
-        *(F.col(f"actual.{name}") == F.col(f"forecast.{name}") for name in ("zone_code", "ts", "salt")),
+        F.col("actual.zone_code") == F.col("forecast.zone_code"),
+        F.col("actual.ts") == F.col("forecast.ts"),
+        F.col("actual.own_salt") == F.col("forecast.other_salt"),
+        F.col("actual.other_salt") == F.col("forecast.own_salt"),
         F.col("forecast.arrival").between(arrival - apart, arrival + apart),
     ]
     return (
-        side("actual", loads)
-        .join(side("forecast", forecasts), is_pair)
+        side("actual", is_feed(ACTUAL_LOAD) & (F.col("quantity") > 0))
+        .join(side("forecast", is_feed(FORECAST)), is_pair)
         .select(
             F.col("actual.reading_id").alias("actual_id"),
             F.col("forecast.reading_id").alias("forecast_id"),
@@ -68,7 +74,11 @@ def forecast_alerts(readings: DataFrame, salts: int = SALTS) -> DataFrame:
 def stream_forecast_alerts(
     spark: SparkSession, folder: str, output: Output = None, pace: Pace = CATCH_UP, salts: int = SALTS
 ) -> DataFrame:
-    """Match arriving loads with their forecasts, and store an alert for each large deviation."""
+    """Match arriving loads with their forecasts, and store an alert for each deviation above 5%.
+
+    Either may come first, and every delivery of a load is matched with every delivery of its forecast.
+    Deliveries more than two days from the time that they describe are ignored.
+    """
     readings = Inputs(spark, folder).stream("energy_readings", pace.files_per_batch)
     alerts = forecast_alerts(readings, salts)
     return run_to_files(Warehouse.at(spark, output), "stream_forecast_alerts", alerts, pace)

@@ -46,10 +46,13 @@ READING_DIMENSIONS = ("date", "time", "bidding_zone", "weather_zone", "generatio
 
 
 def store_first_readings(warehouse: Warehouse, readings: DataFrame) -> None:
+    """Append the first delivery of each reading in a batch, unless the reading is stored."""
     append_missing(warehouse, FIRST_READINGS, first_per_key(readings, READING_KEY, "reading_id"))
 
 
 def store_latest_points(warehouse: Warehouse, documents: DataFrame) -> None:
+    """Upsert the points of a batch where they were fetched later than the stored ones."""
+
     def is_newer(stored: Column, offered: Column) -> Column:
         def age(row: Column) -> Column:
             return F.struct(row["fetched_at"], row["doc_id"])
@@ -65,7 +68,11 @@ def store_latest_points(warehouse: Warehouse, documents: DataFrame) -> None:
 def stream_reading_ingest(
     spark: SparkSession, folder: str, output: Output = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Append the first delivery of every reading, however late it or its repeats arrive."""
+    """Append the first delivery of every reading, however late it or its repeats arrive.
+
+    The files are expected in the order of their reading ids. Stored rows never change, so revisions are
+    skipped like repeats.
+    """
     warehouse = Warehouse.at(spark, output)
     readings = Inputs(spark, folder).stream("energy_readings", pace.files_per_batch)
     run_batches(warehouse, FIRST_READINGS.name, readings, store_first_readings, pace)
@@ -75,7 +82,11 @@ def stream_reading_ingest(
 def stream_document_ingest(
     spark: SparkSession, folder: str, output: Output = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Parse market documents as they land, and keep each point's value from the latest fetch."""
+    """Parse market documents as they land, and keep each point's value from the latest fetch.
+
+    The fetch time decides and not the arrival, so an old document that lands late overwrites nothing.
+    Documents without points are set aside and never stop the stream.
+    """
     warehouse = Warehouse.at(spark, output)
     documents = Inputs(spark, folder).stream("market_documents", pace.files_per_batch)
     run_batches(warehouse, LATEST_POINTS.name, documents, store_latest_points, pace)
@@ -85,7 +96,11 @@ def stream_document_ingest(
 def stream_fact_keys(
     spark: SparkSession, folder: str, output: Output = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Give every arriving reading its dimension keys, and append it to a fact table."""
+    """Give every arriving reading its dimension keys, and append it to a fact table.
+
+    Every delivery gives one row, repeats and nulls included. A key that the dimensions lack is 0, and
+    generation without a type counts as 'other'.
+    """
     inputs = Inputs(spark, folder)
     typed = inputs.stream("energy_readings", pace.files_per_batch).withColumn(
         "generation_type", F.coalesce("generation_type", F.when(is_feed(GENERATION), OTHER_TYPE))

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.functions.times import minutes_between
-from gridloom.operators.joins import union_all
+from gridloom.operators.joins import join_back, union_all
 from gridloom.operators.ordered import with_earlier
+from gridloom.plans.series import FEED
 from gridloom.sources.inputs import Inputs
 from gridloom.sources.warehouse import Output, Table, Warehouse
 from gridloom.streaming.runner import CATCH_UP, Pace, run_batches
@@ -24,27 +25,29 @@ MARKS = Table(
     """,
 )
 
-FEED = ["zone_code", "data_type"]
-
 
 def advance_marks(marks: DataFrame, readings: DataFrame) -> DataFrame:
-    """The marks after a batch, in which nothing arrived before its feed's last stored arrival.
-
-    A reading is behind if an earlier arrival had already reached its ``ts``. The stored marks take
-    part as two arrivals, so the batch is judged as if the whole history were at hand.
-    """
-    ts, mark, last_arrival = F.col("ts"), F.col("mark"), F.col("last_arrival")
-    history = [
-        marks.select(*FEED, arrival.alias("created_at"), F.col(reached).alias("ts"))
-        for arrival, reached in (
-            (last_arrival - F.lit(timedelta(microseconds=1)), "earlier_mark"),
-            (last_arrival, "high_water_mark"),
+    """The marks after a batch, in which nothing may have arrived before its feed's last arrival."""
+    stored_arrival = F.max(F.when(F.col("first_arrival").isNull(), F.col("last_arrival")))
+    disorder = F.raise_error(F.format_string("readings of %s, %s are not in arrival order", *FEED))
+    count = F.when(F.min("first_arrival") < stored_arrival, disorder).otherwise(F.sum("readings"))
+    greatest = ("high_water_mark", "last_arrival", "max_minutes_behind", "earlier_mark")
+    return (
+        union_all([marks, _judge_batch(marks, readings)])
+        .groupBy(*FEED)
+        .agg(
+            count.alias("readings"),
+            F.sum("behind_mark").alias("behind_mark"),
+            *(F.max(name).alias(name) for name in greatest),
         )
-    ]
-    arrivals = union_all([readings, *history]).groupBy(*FEED, "created_at").agg(F.max(ts).alias("ts"))
-    met = with_earlier(arrivals, FEED, ["created_at"], F.to_date("created_at"), mark=(F.max, ts))
-    batch = (
-        readings.join(met.drop("ts"), [*FEED, "created_at"])
+    )
+
+
+def _judge_batch(marks: DataFrame, readings: DataFrame) -> DataFrame:
+    """A batch's own figures. A reading is behind if an earlier arrival had reached its ``ts``."""
+    ts, mark = F.col("ts"), F.col("mark")
+    return (
+        join_back(readings, _marks_on_arrival(marks, readings), [*FEED, "created_at"])
         .groupBy(*FEED)
         .agg(
             F.count("*").alias("readings"),
@@ -56,24 +59,37 @@ def advance_marks(marks: DataFrame, readings: DataFrame) -> DataFrame:
             F.max(mark).alias("earlier_mark"),
         )
     )
-    stored_arrival = F.max(F.when(F.col("first_arrival").isNull(), last_arrival))
-    disorder = F.raise_error(F.format_string("readings of %s, %s are not in arrival order", *FEED))
-    greatest = ("high_water_mark", "last_arrival", "max_minutes_behind", "earlier_mark")
-    return union_all([marks, batch]).groupBy(*FEED).agg(
-        F.when(F.min("first_arrival") < stored_arrival, disorder).otherwise(F.sum("readings")).alias("readings"),
-        F.sum("behind_mark").alias("behind_mark"),
-        *(F.max(name).alias(name) for name in greatest),
-    )
+
+
+def _marks_on_arrival(marks: DataFrame, readings: DataFrame) -> DataFrame:
+    """The ``mark`` that each feed had just before each ``created_at``.
+
+    The stored marks take part as two arrivals, which stand for the whole history.
+    """
+    last_arrival = F.col("last_arrival")
+    reached = {"earlier_mark": last_arrival - F.lit(timedelta.resolution), "high_water_mark": last_arrival}
+    history = [
+        marks.select(*FEED, arrival.alias("created_at"), F.col(mark).alias("ts"))
+        for mark, arrival in reached.items()
+    ]
+    arrivals = union_all([readings, *history]).groupBy(*FEED, "created_at").agg(F.max("ts").alias("ts"))
+    day = F.to_date("created_at")
+    return with_earlier(arrivals, FEED, ["created_at"], day, mark=(F.max, F.col("ts"))).drop("ts")
 
 
 def store_marks(warehouse: Warehouse, readings: DataFrame) -> None:
+    """Advance the stored marks by a batch."""
     warehouse.replace(MARKS, advance_marks(warehouse.read(MARKS), readings))
 
 
 def stream_high_water_marks(
     spark: SparkSession, folder: str, output: Output = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Track the high-water mark of every zone and feed, and count the readings that come behind it."""
+    """Track the high-water mark of every zone and feed, and count the readings that come behind it.
+
+    Those are the readings that an incremental load would miss. The files must come in the order of
+    their rows' arrival; the job stops rather than count wrongly if they don't.
+    """
     warehouse = Warehouse.at(spark, output)
     readings = Inputs(spark, folder).stream("energy_readings", pace.files_per_batch)
     run_batches(warehouse, MARKS.name, readings, store_marks, pace)

@@ -161,7 +161,11 @@ def store_episodes(warehouse: Warehouse, observations: DataFrame) -> None:
 def stream_daily_weather(
     spark: SparkSession, folder: str, output: Output = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep each site's daily temperature range and degree days current as observations arrive."""
+    """Keep each site's daily temperature range and degree days current as observations arrive.
+
+    The last delivery of an observation counts, unless it came more than two days late; such rows are
+    counted and ignored. Impossible temperatures are left out.
+    """
     warehouse = Warehouse.at(spark, output)
     observations = Inputs(spark, folder).stream("weather_hourly", pace.files_per_batch)
     run_batches(warehouse, DAILY_WEATHER.name, observations, store_daily_weather, pace)
@@ -171,7 +175,11 @@ def stream_daily_weather(
 def stream_weather_episodes(
     spark: SparkSession, folder: str, output: Output = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Group arriving rain, snow and wind into episodes per country; a late row may unite two."""
+    """Group arriving rain, snow and wind into episodes per country.
+
+    An episode lasts while its observations are less than 150 minutes apart, and a delayed one may unite
+    two episodes. Rows that came more than two days late are ignored.
+    """
     warehouse = Warehouse.at(spark, output)
     observations = Inputs(spark, folder).stream("weather_hourly", pace.files_per_batch)
     run_batches(warehouse, EPISODES.name, observations, store_episodes, pace)

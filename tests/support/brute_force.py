@@ -55,7 +55,9 @@ def market_points(documents: Iterable[dict]) -> list[dict]:
             }
             for period in series.findall("Period"):
                 for ts, quantity in _period_values(period):
-                    points.append({**document, **described, "ts": ts, "quantity": quantity, "place": len(points)})
+                    points.append(
+                        {**document, **described, "ts": ts, "quantity": quantity, "place": len(points)}
+                    )
     return points
 
 

@@ -8,6 +8,7 @@ values sit exactly on the thresholds of the rules.
 from __future__ import annotations
 
 import json
+import re
 from datetime import datetime, timedelta
 from itertools import product
 from random import Random
@@ -22,7 +23,9 @@ SITES = ("AA-1", "AA-2", "BB-1", "BB-2", "EE-1")
 TYPES = (None, "B01", "B04", "B10", "B16", "b16", "B18", "B19", "B19 ", "B20", "B25")
 FEEDS = ("actual_load", "forecast", "generation", "price")
 # The turn of the year, the daylight-saving changes of two continents, and the turn of the heating year.
-STARTS = [at(day) for day in ("2022-12-31", "2023-10-28", "2023-12-31", "2024-03-09", "2024-03-30", "2024-06-30")]
+STARTS = [
+    at(day) for day in ("2022-12-31", "2023-10-28", "2023-12-31", "2024-03-09", "2024-03-30", "2024-06-30")
+]
 
 MEASURES = {
     "temperature_avg": (None, -80.5, -80.0, -3.5, 0.0, 10.0, 18.0, 20.0, 31.255, 80.0, 999.995),
@@ -72,7 +75,9 @@ def _measures(chance: Random) -> dict:
 
 def _zones() -> list[dict]:
     return [
-        rows.zone("10YAA-N", "AA", timezone="Europe/Oslo", heating_type="", default_service=71.0, short_code="bb"),
+        rows.zone(
+            "10YAA-N", "AA", timezone="Europe/Oslo", heating_type="", default_service=71.0, short_code="bb"
+        ),
         rows.zone("10YAA-S", "AA", timezone="Asia/Kolkata", heating_type="Oil", climate_zone="None"),
         rows.zone("10Y9B", "BB", default_household=3.0, elevation_avg=-4.0),
         rows.zone("É ", "DD", timezone="Atlantic/Azores", heating_type="Wood"),
@@ -111,7 +116,7 @@ def _readings(chance: Random) -> list[dict]:
                 "zone_code": zone_code,
                 "country_code": _mostly(chance, COUNTRY_OF[zone_code], "AA", "BB"),
                 "data_type": feed,
-                "generation_type": chance.choice(TYPES) if feed == "generation" else _mostly(chance, None, "B16"),
+                "generation_type": _type(chance, feed),
                 "quantity": _quantity(chance, feed),
                 "created_at": ts + _delay(chance),
             }
@@ -129,9 +134,15 @@ def _readings(chance: Random) -> list[dict]:
     return [{**reading, "reading_id": reading_id} for reading_id, reading in zip(ids, readings)]
 
 
+def _type(chance: Random, feed: str) -> str | None:
+    return chance.choice(TYPES) if feed == "generation" else _mostly(chance, None, "B16")
+
+
 def _quantity(chance: Random, feed: str) -> float | None:
     usual = chance.randrange(-100, 140) if feed == "price" else chance.randrange(9000, 11000) / 100
-    return float(usual) * 40 if chance.random() < 0.01 else _mostly(chance, float(usual), None, 0.0, -5.0, 100.0, 105.0)
+    if chance.random() < 0.01:
+        return float(usual) * 40
+    return _mostly(chance, float(usual), None, 0.0, -5.0, 100.0, 105.0)
 
 
 def _weather(chance: Random) -> list[dict]:
@@ -139,7 +150,9 @@ def _weather(chance: Random) -> list[dict]:
     for obs_id in chance.sample(range(10**6), 1300):
         ts, code = _time(chance), chance.choice(SITES)
         place = {"subzone_code": code, "country_code": _mostly(chance, code[:2], "AA", "DD")}
-        observations.append(rows.observation(obs_id, ts, created_at=ts + _delay(chance), **place, **_measures(chance)))
+        observations.append(
+            rows.observation(obs_id, ts, created_at=ts + _delay(chance), **place, **_measures(chance))
+        )
     return observations
 
 
@@ -164,7 +177,9 @@ def _indicators(chance: Random) -> list[dict]:
             value_id,
             _mostly(chance, chance.choice(DATASETS), None, "", "Population", "a/b*[c]"),
             _mostly(chance, chance.choice(periods), None, " 2021", "2022-Q3", "2023\n", "2019-S2"),
-            chance.choice([None, 0.0, -1.0, 0.1, 4.9, 5.0, 8.0, 10.0, 100.0, 100.1, 15e3, 25e3, 3e4, 4e4, 41e3]),
+            chance.choice(
+                [None, 0.0, -1.0, 0.1, 4.9, 5.0, 8.0, 10.0, 100.0, 100.1, 15e3, 25e3, 3e4, 4e4, 41e3]
+            ),
             country_code=_mostly(chance, chance.choice(["AA", "BB", "CC"]), None, "DD", "aa", "EU"),
             country_name=chance.choice([None, "", " padded ", 'say "a,b"', "two\r\nlines", "\\N", "Ñandú 🌍"]),
             extracted_at=_time(chance) + timedelta(microseconds=value_id),
@@ -206,7 +221,10 @@ def _series(chance: Random, feed: str) -> str:
     def period() -> str:
         start = f"{_time(chance):%Y-%m-%dT%H:%M}"
         points = [
-            (_mostly(chance, place, None, 1, 0, " 2 ", "1.5"), _mostly(chance, chance.randrange(500) / 4, None, "N/A", "\n7 ", "NaN", "-1e2"))
+            (
+                _mostly(chance, place, None, 1, 0, " 2 ", "1.5"),
+                _mostly(chance, chance.randrange(500) / 4, None, "N/A", "\n7 ", "NaN", "-1e2"),
+            )
             for place in range(1, 9)
         ]
         return rows.period(
@@ -216,25 +234,34 @@ def _series(chance: Random, feed: str) -> str:
             "price.amount" if feed == "price" else "quantity",
         )
 
-    domains = ['<in_Domain.mRID codingScheme="A01"> in </in_Domain.mRID>', element("outBiddingZone_Domain.mRID", "out")]
+    domains = [
+        '<in_Domain.mRID codingScheme="A01"> in </in_Domain.mRID>',
+        element("outBiddingZone_Domain.mRID", "out"),
+    ]
     return rows.series(
         *chance.sample(domains, chance.randrange(3)),
         *(period() for _ in range(_mostly(chance, 1, 0, 3))),
-        psr_type=chance.choice(TYPES) if feed == "generation" else _mostly(chance, None, "B16"),
+        psr_type=_type(chance, feed),
     )
 
 
 def _documents(chance: Random) -> list[dict]:
-    reasons = [element("Reason", element("code", 999), element("text", " a &amp; b ")), element("Reason", element("code", "B1"))]
+    reasons = [
+        element("Reason", element("code", 999), element("text", " a &amp; b ")),
+        element("Reason", element("code", "B1")),
+    ]
     whole = rows.hourly_xml("2024-01-01T00:00Z", 1, 2)
-    prefixed = whole.replace("</", "\0").replace("<", "<m:").replace("\0", "</m:").replace("m:?", "?").replace("xmlns", "xmlns:m")
+    prefixed = re.sub(r"(</?)(?=\w)", r"\1m:", whole).replace("xmlns", "xmlns:m")
     unusual = [
         *(None, "", " \n", "no markup", "<html><body>503</body></html>", "<empty/>", "<empty/>tail"),
         *(whole[:-9], whole + "tail", whole + whole, " " + whole, whole + "<!-- done -->", prefixed),
         whole.replace("<Period>", "<Period>&unknown;"),
         whole.replace("TimeSeries", "timeseries"),
         rows.market_xml("<TimeSeries/>"),
-        *(rows.market_xml(*given, root="Acknowledgement_MarketDocument") for given in (reasons, reasons[1:], [])),
+        *(
+            rows.market_xml(*given, root="Acknowledgement_MarketDocument")
+            for given in (reasons, reasons[1:], [])
+        ),
     ]
     documents = [rows.document(doc_id, body, zone_code="10Y9B") for doc_id, body in enumerate(unusual)]
     for doc_id in chance.sample(range(100, 1000), 160):
@@ -263,27 +290,57 @@ def _responses(chance: Random) -> list[dict]:
         present = {name: measure for name, measure in arrays.items() if chance.random() < 0.7}
         return {
             "time": times,
-            **{name: chance.choices(MEASURES[measure], k=_mostly(chance, 12, 0, 5, 15)) for name, measure in present.items()},
+            **{
+                name: chance.choices(MEASURES[measure], k=_mostly(chance, 12, 0, 5, 15))
+                for name, measure in present.items()
+            },
         }
 
-    bodies = [{"hourly": section("%Y-%m-%dT%H:%M", spellings), "daily": section("%Y-%m-%d", daily)} for _ in range(60)]
+    bodies = [
+        {"hourly": section("%Y-%m-%dT%H:%M", spellings), "daily": section("%Y-%m-%d", daily)}
+        for _ in range(60)
+    ]
     whole = json.dumps(bodies[0])
-    bodies += [None, "", whole[:-20], whole + " tail", "[]", {"error": True, "reason": "made up"}, {"hourly": {}}]
+    bodies += [
+        None,
+        "",
+        whole[:-20],
+        whole + " tail",
+        "[]",
+        {"error": True, "reason": "made up"},
+        {"hourly": {}},
+    ]
     return [rows.response(number, body, chance.choice(SITES)) for number, body in enumerate(bodies)]
 
 
 def _cubes(chance: Random) -> list[dict]:
     def body() -> dict:
-        axes = [("geo", ["EU", "AA", "BB", "DD"]), ("time", ["2021", "2023", "2023-S1"]), ("unit", ["a", "b"]), ("unit2", ["x"])]
+        axes = [
+            ("geo", ["EU", "AA", "BB", "DD"]),
+            ("time", ["2021", "2023", "2023-S1"]),
+            ("unit", ["a", "b"]),
+            ("unit2", ["x"]),
+        ]
         chance.shuffle(axes)
         keys = [*map(str, range(26)), "007", "9" * 30, "-1", "total", "a:AA:2021", "2023:BB:AA", "AA:1999"]
         value = {key: chance.choice([None, 3, 0.25, 5e6]) for key in chance.sample(keys, 14)}
         return rows.cube_json(dict(axes), value, status=dict.fromkeys(chance.sample(keys, 8), "p"))
 
-    failures = [None, json.dumps(body())[:-5], {"error": "made up"}, rows.cube_json({"geo": [], "time": ["2021"]}, {})]
+    failures = [
+        None,
+        json.dumps(body())[:-5],
+        {"error": "made up"},
+        rows.cube_json({"geo": [], "time": ["2021"]}, {}),
+    ]
     bodies = [*(body() for _ in range(20)), *failures * 4, rows.cube_json({"unit": ["a"]}, {"0": None})]
     chance.shuffle(bodies)
     return [
-        rows.cube(number, text, request_id=chance.randrange(18), source_rank=chance.randrange(2), dataset_name=chance.choice(DATASETS[:2]))
+        rows.cube(
+            number,
+            text,
+            request_id=chance.randrange(18),
+            source_rank=chance.randrange(2),
+            dataset_name=chance.choice(DATASETS[:2]),
+        )
         for number, text in enumerate(bodies)
     ]

@@ -21,10 +21,19 @@ def generation(reading_id: int, ts: str, quantity: float | None, code: str | Non
 
 def observation(obs_id: int, ts: str | datetime, **more: object) -> dict:
     ts = at(ts) if isinstance(ts, str) else ts
-    return {"obs_id": obs_id, "ts": ts, "subzone_code": "AA-1", "country_code": "AA", "created_at": ts, **more}
+    return {
+        "obs_id": obs_id,
+        "ts": ts,
+        "subzone_code": "AA-1",
+        "country_code": "AA",
+        "created_at": ts,
+        **more,
+    }
 
 
-def indicator(value_id: int, dataset: str | None, period: str | None, value: float | None, **more: object) -> dict:
+def indicator(
+    value_id: int, dataset: str | None, period: str | None, value: float | None, **more: object
+) -> dict:
     cell = {"dataset_name": dataset, "country_code": "AA", "time_period": period, "value": value}
     return {"value_id": value_id, **cell, "extracted_at": at("2023-12-01"), **more}
 
@@ -54,7 +63,12 @@ def document(doc_id: int, body: str | None, **more: object) -> dict:
 
 def response(response_id: int, body: Mapping | str | None, subzone_code: str = "AA-1") -> dict:
     text = json.dumps(body) if isinstance(body, Mapping) else body
-    return {"response_id": response_id, "subzone_code": subzone_code, "body": text, "fetched_at": at("2024-01-02")}
+    return {
+        "response_id": response_id,
+        "subzone_code": subzone_code,
+        "body": text,
+        "fetched_at": at("2024-01-02"),
+    }
 
 
 def cube(cube_id: int, body: Mapping | str | None, **more: object) -> dict:
@@ -68,8 +82,12 @@ def element(name: str, *content: object) -> str:
     return "" if content == (None,) else f"<{name}>{''.join(map(str, content))}</{name}>"
 
 
-def period(start: str | None, points: Sequence[tuple], resolution: str | None = "PT60M", value: str = "quantity") -> str:
-    entries = (element("Point", element("position", place), element(value, amount)) for place, amount in points)
+def period(
+    start: str | None, points: Sequence[tuple], resolution: str | None = "PT60M", value: str = "quantity"
+) -> str:
+    entries = (
+        element("Point", element("position", place), element(value, amount)) for place, amount in points
+    )
     interval = element("timeInterval", element("start", start))
     return element("Period", interval, element("resolution", resolution), *entries)
 

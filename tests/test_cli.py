@@ -1,7 +1,11 @@
+from datetime import timedelta
+from pathlib import Path
+
 import pytest
 
 from gridloom.catalog import JOBS
 from gridloom.cli import build_parser, run
+from gridloom.functions.times import utc_now
 from tests.support import rows
 from tests.support.tables import values
 
@@ -11,12 +15,22 @@ def test_the_help_lists_every_job():
     assert all(name in text for name in JOBS)
 
 
+def test_the_readme_lists_every_job():
+    text = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"`{name}`" not in text] == []
+
+
+def test_a_scheduled_load_runs_for_the_present():
+    arguments = build_parser().parse_args("full_warehouse_run --input in --output out".split())
+    assert abs(utc_now() - arguments.run_time) < timedelta(minutes=1)
+
+
 def test_options_reach_the_job(spark, inputs, tmp_path):
     inputs.write(market_documents=[rows.document(1, rows.hourly_xml("2024-01-01T23:00Z", 1, 2))])
     command = f"historical_backfill --input {inputs.path} --output {tmp_path}/out --result {tmp_path}/result"
     run(spark, build_parser().parse_args(f"{command} --period day --dates 2024-01-02..2024-01-09".split()))
     assert values(spark.read.parquet(f"{tmp_path}/result"), "quantity") == [2]
-    assert list(tmp_path.glob("out/staging_market_history/*/part=2024-01-02"))
+    assert list(tmp_path.glob("out/staging_market_history/*/of_day=2024-01-02"))
 
 
 def test_a_stream_shows_its_result(spark, inputs, tmp_path, capsys):

@@ -11,6 +11,7 @@ from gridloom.plans.dimensions import history, staging, zones
 from gridloom.plans.dimensions.keys import dimension_key_extension
 from gridloom.plans.indicators.profiles import read_profiles
 from gridloom.sources.inputs import Inputs
+from tests.support import rows
 from tests.support.failures import Stopped, stop
 from tests.support.rows import at
 from tests.support.tables import assert_same_rows, logged, pick, records, values
@@ -40,8 +41,12 @@ def test_two_merges_close_exactly_the_changed_zones(spark, tables, warehouse):
         for key, row in after.items()
         if key not in before or any(row[name] != before[key][name] for name in zones.ZONE_MEASURES)
     }
-    current, closed = {"valid_to": END_OF_TIME, "is_current": "Yes"}, {"valid_to": SECOND_RUN, "is_current": "No"}
-    expected = [{**row, "valid_from": FIRST_RUN, **(closed if key in opened else current)} for key, row in before.items()]
+    current = {"valid_to": END_OF_TIME, "is_current": "Yes"}
+    closed = {"valid_to": SECOND_RUN, "is_current": "No"}
+    expected = [
+        {**row, "valid_from": FIRST_RUN, **(closed if key in opened else current)}
+        for key, row in before.items()
+    ]
     expected += [{**after[key], "valid_from": SECOND_RUN, **current} for key in opened]
 
     versions = history.scd2_zone_merge(spark, tables.path, warehouse)
@@ -56,18 +61,45 @@ def test_two_merges_close_exactly_the_changed_zones(spark, tables, warehouse):
     assert_same_rows(history.scd2_zone_merge(spark, tables.path, warehouse), records(versions))
 
 
+def test_all_versioned_dimensions_are_merged_together(spark, inputs, warehouse):
+    later = {"extracted_at": at("2024-05-01")}
+    inputs.write(
+        bidding_zones=[rows.zone("A1", "AA"), rows.zone("A2", "AA"), rows.zone("B1", "BB")],
+        indicator_values=[
+            rows.indicator(1, "population", "2022", 100),
+            rows.indicator(2, "population", "2022", 101, **later),
+            rows.indicator(3, "population", "2023", 102, **later),
+        ],
+    )
+    # The revision updates 2022. The new year adds versions, to which the weather zones then point.
+    expected = [
+        ("bidding_zone", FIRST_RUN, 3, 0),
+        ("bidding_zone", SECOND_RUN, 2, 2),
+        ("socioeconomic_profile", FIRST_RUN, 1, 0),
+        ("socioeconomic_profile", SECOND_RUN, 1, 1),
+        ("weather_zone", FIRST_RUN, 3, 0),
+        ("weather_zone", SECOND_RUN, 0, 2),
+    ]
+    for _ in range(2):
+        report = history.dimension_history_run(spark, inputs.path, warehouse)
+        assert values(report, *report.columns) == expected
+
+
 def test_a_repeated_or_failed_merge_changes_nothing(spark, odd, warehouse, monkeypatch):
     inputs = Inputs(spark, odd.path)
     staged = zones.profile_versions(read_profiles(inputs), inputs.read("bidding_zones"))
     history.merge_dimension(warehouse, "socioeconomic_profile", staged, FIRST_RUN)
     stored = records(warehouse.read(history.HISTORIES["socioeconomic_profile"]))
 
-    assert history.merge_dimension(warehouse, "socioeconomic_profile", staged, SECOND_RUN) == MergeCounts(0, 0)
+    repeated = history.merge_dimension(warehouse, "socioeconomic_profile", staged, SECOND_RUN)
+    assert repeated == MergeCounts(0, 0)
     with pytest.raises(ValueError, match="from after 2023-12-31"):
         history.merge_dimension(warehouse, "socioeconomic_profile", staged, date(2023, 12, 31))
     monkeypatch.setattr(history, "apply_changes", stop)
     with pytest.raises(Stopped):
-        history.merge_dimension(warehouse, "socioeconomic_profile", staged.withColumn("row_hash", F.lit("x")), SECOND_RUN)
+        history.merge_dimension(
+            warehouse, "socioeconomic_profile", staged.withColumn("row_hash", F.lit("x")), SECOND_RUN
+        )
 
     assert_same_rows(warehouse.read(history.HISTORIES["socioeconomic_profile"]), stored)
     assert warehouse.read(history.CHANGE_LOG).count() == len(stored)
@@ -77,7 +109,9 @@ def test_profile_changes_are_logged_once(spark, tables, warehouse):
     before, after = before_and_after(tables, "dim_profile_versions")
     tracked = [*zones.PROFILE_MEASURES, "primary_heating_type"]
     inserts = set(after) - set(before)
-    updates = {key for key in after if key in before and pick([after[key]], tracked) != pick([before[key]], tracked)}
+    updates = {
+        key for key in after if key in before and pick([after[key]], tracked) != pick([before[key]], tracked)
+    }
 
     history.scd2_change_log(spark, tables.path, warehouse)
     changes = records(history.scd2_change_log(spark, tables.path, warehouse))
@@ -107,13 +141,19 @@ def test_all_seven_dimensions_are_staged(spark, tables, warehouse):
     assert values(report, *report.columns) == [(*line, line[1]) for line in expected]
     for members in staging.read_staged_dimensions(warehouse).values():
         assert min(values(members, members.columns[0])) > 0
-    assert logged(warehouse, "DIMENSION_PROCESSING")[-1]["records_processed"] == sum(line[1] for line in expected)
+    closing = logged(warehouse, "DIMENSION_PROCESSING")[-1]
+    assert closing["records_processed"] == sum(line[1] for line in expected)
 
 
 def test_the_calendar_can_be_given_a_range(spark, odd, warehouse):
-    staging.dimension_staging_run(spark, odd.path, warehouse, dates=DateRange(date(2024, 4, 30), date(2024, 5, 1)))
+    staging.dimension_staging_run(
+        spark, odd.path, warehouse, dates=DateRange(date(2024, 4, 30), date(2024, 5, 1))
+    )
     days = warehouse.read(staging.STAGED_DIMENSIONS["date"])
-    assert values(days, "date_id", "holiday_name", "is_school_day") == [(20240430, "", "Yes"), (20240501, "Labour Day", "No")]
+    assert values(days, "date_id", "holiday_name", "is_school_day") == [
+        (20240430, "", "Yes"),
+        (20240501, "Labour Day", "No"),
+    ]
 
 
 def test_members_that_share_an_id_are_not_staged(spark, odd, warehouse, monkeypatch):

@@ -11,9 +11,10 @@ from gridloom.plans.analytics.prices import QUANTILES, load_price_quantiles
 from gridloom.plans.analytics.weather_response import robust_temperature_slope
 from gridloom.plans.models.day_ahead_load import day_ahead_load_model
 from gridloom.plans.models.high_price import high_price_classifier
-from gridloom.plans.models.load_shapes import SHAPE_CENTRES, load_shape_clusters
+from gridloom.plans.models.load_shapes import SHAPE_CENTRES, fill_empty_clusters, load_shape_clusters
 from gridloom.plans.models.renewable_output import renewable_output_model
 from gridloom.plans.models.scores import MODEL_SCORES, TRAIN_BEFORE
+from gridloom.sources.literals import literal_table
 from tests.support import brute_force, rows
 from tests.support.rows import at
 from tests.support.tables import assert_same_rows, records, values
@@ -44,7 +45,8 @@ def test_quantiles_lie_within_half_a_percent_of_their_rank(spark, tables):
     assert len(estimates) == len(groups)
     for row in estimates:
         ranked = sorted(reading["quantity"] for reading in groups[tuple(row.values())[:3]])
-        assert (row["readings"], row["min_quantity"], row["max_quantity"]) == (len(ranked), ranked[0], ranked[-1])
+        assert row["readings"] == len(ranked)
+        assert (row["min_quantity"], row["max_quantity"]) == (ranked[0], ranked[-1])
         for name, share in QUANTILES.items():
             low = max(math.floor((share - 0.005) * len(ranked)), 1)
             high = min(math.ceil((share + 0.005) * len(ranked) + 1), len(ranked))
@@ -52,7 +54,8 @@ def test_quantiles_lie_within_half_a_percent_of_their_rank(spark, tables):
 
 
 def test_temperature_slopes_are_within_a_thousandth_of_the_least_loss(spark, tables):
-    points = with_weather(tables, pd.DataFrame(tables.expected("current_loads"))).dropna(subset="temperature_avg")
+    loads = pd.DataFrame(tables.expected("current_loads"))
+    points = with_weather(tables, loads).dropna(subset="temperature_avg")
     zones = {
         code: (zone.temperature_avg.to_numpy(), zone.quantity.to_numpy())
         for code, zone in points.groupby("zone_code")
@@ -63,14 +66,19 @@ def test_temperature_slopes_are_within_a_thousandth_of_the_least_loss(spark, tab
     for line in lines:
         x, y = zones[line["zone_code"]]
         assert (line["points"], line["delta"]) == (len(y), pytest.approx(np.abs(y).mean() / 10))
-        assert line["mean_loss"] == pytest.approx(brute_force.huber_loss(y - line["intercept"] - line["slope"] * x, line["delta"]))
+        assert line["mean_loss"] == pytest.approx(
+            brute_force.huber_loss(y - line["intercept"] - line["slope"] * x, line["delta"])
+        )
         assert line["mean_loss"] <= brute_force.least_huber_loss(x, y, line["delta"]) * 1.001 + 1e-20
 
 
 def test_the_load_model_beats_the_hourly_mean(spark, sample, warehouse):
     loads = pd.DataFrame(sample.expected("current_loads")).assign(hour=lambda rows: rows.ts.dt.hour)
-    means = loads[loads.ts < TRAIN_BEFORE].groupby(["zone_code", "hour"]).quantity.mean().reset_index(name="baseline")
-    result = scored(day_ahead_load_model(spark, sample.path, warehouse), loads[loads.ts >= TRAIN_BEFORE].merge(means))
+    training = loads[loads.ts < TRAIN_BEFORE]
+    means = training.groupby(["zone_code", "hour"]).quantity.mean().reset_index(name="baseline")
+    result = scored(
+        day_ahead_load_model(spark, sample.path, warehouse), loads[loads.ts >= TRAIN_BEFORE].merge(means)
+    )
     errors = {
         "model_mae": (result.predicted_load - result.quantity).abs().mean(),
         "baseline_mae": (result.baseline - result.quantity).abs().mean(),
@@ -99,7 +107,8 @@ def test_the_price_model_ranks_high_prices_first(spark, sample, warehouse):
     later = feeds[(feeds.data_type == "price") & (feeds.ts >= TRAIN_BEFORE)]
     result = scored(high_price_classifier(spark, sample.path, warehouse), later)
     assert result.is_high.equals(result.quantity > 120)
-    high, normal = result.probability[result.is_high].to_numpy(), result.probability[~result.is_high].to_numpy()
+    high = result.probability[result.is_high].to_numpy()
+    normal = result.probability[~result.is_high].to_numpy()
     area = (high[:, None] > normal).mean()
     assert area > 0.8
     assert reported(warehouse) == pytest.approx({"area_under_roc": area}, abs=0.01)
@@ -114,21 +123,29 @@ def test_the_price_model_ranks_high_prices_first(spark, sample, warehouse):
     ],
     ids=["load", "renewables", "prices"],
 )
-def test_predictions_are_in_range_and_blind_to_the_future(spark, odd, inputs, job, lowest, highest, blind_for):
+def test_predictions_are_in_range_and_blind_to_the_future(
+    spark, odd, inputs, job, lowest, highest, blind_for
+):
     changed_from = at("2024-01-01 03:00")
 
     def altered(reading):
         is_hidden = reading["ts"] >= changed_from and reading["data_type"] != "forecast"
-        return {**reading, "quantity": reading["quantity"] * 1.2} if is_hidden and reading["quantity"] else reading
+        if is_hidden and reading["quantity"]:
+            return {**reading, "quantity": reading["quantity"] * 1.2}
+        return reading
 
     def predictions(folder):
         result = job(spark, folder)
         return records(result.drop(result.columns[-2]).withColumnRenamed(result.columns[-1], "prediction"))
 
-    inputs.write(energy_readings=map(altered, odd.rows("energy_readings")), weather_hourly=odd.rows("weather_hourly"))
+    inputs.write(
+        energy_readings=map(altered, odd.rows("energy_readings")), weather_hourly=odd.rows("weather_hourly")
+    )
     before, after = predictions(odd.path), predictions(inputs.path)
     assert all(math.isfinite(row["prediction"]) and lowest <= row["prediction"] <= highest for row in before)
-    assert_same_rows(*([row for row in run if row["ts"] < changed_from + blind_for] for run in (after, before)))
+    assert_same_rows(
+        *([row for row in run if row["ts"] < changed_from + blind_for] for run in (after, before))
+    )
 
 
 def least_kmeans_cost(shapes, starts):
@@ -156,13 +173,26 @@ def test_load_shapes_are_clustered_as_well_as_by_ten_random_starts(spark, sample
     distances = np.linalg.norm(shapes[:, None] - centres, axis=2)
     assert list(result.index) == list(hourly.index)
     assert list(result.cluster) == list(distances.argmin(axis=1)) and set(result.cluster) == {0, 1, 2, 3}
-    assert np.allclose(result.distance, distances.min(axis=1)) and np.allclose(list(result.centre), centres[result.cluster])
+    assert np.allclose(result.distance, distances.min(axis=1))
+    assert np.allclose(list(result.centre), centres[result.cluster])
     assert (result.distance**2).sum() <= 1.1 * least_kmeans_cost(shapes, starts=10)
-    assert_same_rows(load_shape_clusters(spark, sample.path).drop("centre"), records(clustered.drop("centre")))
+    assert_same_rows(
+        load_shape_clusters(spark, sample.path).drop("centre"), records(clustered.drop("centre"))
+    )
 
 
 def test_fewer_shapes_than_clusters_are_their_own_centres(spark, inputs):
     start = at("2024-01-01")
-    inputs.write(energy_readings=[rows.reading(hour, start + timedelta(hours=hour), 5.0 + max(hour, 48)) for hour in range(72)])
+    inputs.write(
+        energy_readings=[
+            rows.reading(hour, start + timedelta(hours=hour), 5.0 + max(hour, 48)) for hour in range(72)
+        ]
+    )
     found = values(load_shape_clusters(spark, inputs.path), "cluster", "distance")
     assert found == [(0, pytest.approx(0)), (1, pytest.approx(0)), (1, pytest.approx(0))]
+
+
+def test_rare_shapes_fill_the_clusters_that_a_start_left_empty(spark):
+    shapes = literal_table(spark, "shape array<double>", [([1.0],)] * 50 + [([1.001],), ([5.0],)])
+    centres = fill_empty_clusters(shapes, [[1.0], [99.0]], clusters=3)
+    assert values(centres, "cluster", "centre") == [(0, [1.0]), (1, [1.001]), (2, [5.0])]

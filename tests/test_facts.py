@@ -1,4 +1,4 @@
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
@@ -23,7 +23,11 @@ def test_facts_are_built_without_weather_tables(spark, odd, inputs, warehouse):
 def test_shares_do_not_depend_on_the_number_of_sites(spark, inputs):
     noon = "2024-01-01 12:00"
     inputs.write(
-        energy_readings=[rows.generation(1, noon, 30, "B16"), rows.generation(2, noon, 50, "B10"), rows.generation(3, noon, 20, None)],
+        energy_readings=[
+            rows.generation(1, noon, 30, "B16"),
+            rows.generation(2, noon, 50, "B10"),
+            rows.generation(3, noon, 20, None),
+        ],
         weather_hourly=[rows.observation(number, noon, subzone_code=f"AA-{number}") for number in range(2)],
     )
     shares = values(fact_build(spark, inputs.path), "generation_type", "renewable_percentage")
@@ -35,6 +39,14 @@ def test_the_energy_sample_holds_the_first_rows(spark, odd, warehouse):
     assert values(warehouse.read(energy.ENERGY_SAMPLE), *energy.ENERGY_KEY) == rolled[:100]
 
 
+def test_the_energy_sample_looks_past_withdrawn_readings(spark, inputs, warehouse):
+    times = [at("2024-01-01") + timedelta(hours=hour) for hour in range(150)]
+    delivered = [rows.reading(number, ts, 1.0) for number, ts in enumerate(times)]
+    withdrawn = [rows.reading(1000 + number, ts, None) for number, ts in enumerate(times[:20])]
+    energy.energy_rollup(spark, inputs.add("energy_readings", delivered + withdrawn).path, warehouse)
+    assert values(warehouse.read(energy.ENERGY_SAMPLE), "ts") == times[20:120]
+
+
 def test_merging_again_changes_nothing(spark, odd, warehouse):
     dimensions = (market.MARKET_DATES, market.MARKET_TIMES, market.MARKET_ZONES)
     market.fact_merge_run(spark, odd.path, warehouse)
@@ -65,7 +77,8 @@ def test_later_merges_keep_loads_and_revise_generation_and_prices(spark, inputs,
         rows.reading(4, second, 200),
     ]
     facts = market.fact_merge_run(spark, inputs.add("energy_readings", revisions).path, warehouse)
-    assert values(facts, "ts", "generation_type", "actual_consumption", "generation_amount", "electricity_price") == [
+    measures = ("actual_consumption", "generation_amount", "electricity_price")
+    assert values(facts, "ts", "generation_type", *measures) == [
         (at(first), None, 100, None, 40),
         (at(first), "B16", None, None, 40),
         (at(second), None, 200, None, 50),
@@ -74,8 +87,12 @@ def test_later_merges_keep_loads_and_revise_generation_and_prices(spark, inputs,
 
 def test_the_daily_merge_covers_the_week_up_to_the_run_date(spark, inputs):
     times = ["2024-01-02 23:59", "2024-01-03 00:00", "2024-01-10 23:59", "2024-01-11 00:00"]
-    inputs.write(bidding_zones=[rows.zone()], energy_readings=[rows.reading(*numbered, 1) for numbered in enumerate(times)])
-    assert values(market.fact_merge_run(spark, inputs.path, run_date=date(2024, 1, 10)), "date_id") == [20240103, 20240110]
+    inputs.write(
+        bidding_zones=[rows.zone()],
+        energy_readings=[rows.reading(*numbered, 1) for numbered in enumerate(times)],
+    )
+    facts = market.fact_merge_run(spark, inputs.path, run_date=date(2024, 1, 10))
+    assert values(facts, "date_id") == [20240103, 20240110]
 
 
 def test_a_failed_merge_leaves_no_table_changed(spark, odd, warehouse, monkeypatch):
@@ -90,11 +107,14 @@ def test_location_facts_are_appended_once_and_their_keys_resolve(spark, odd, war
     facts = locations.location_fact_load(spark, odd.path, warehouse)
     expected = odd.expected("location_fact_load")
     assert_same_rows(facts, expected)
-    assert [event["records_processed"] for event in logged(warehouse, "LOCATION_FACT_LOAD")[1::2]] == [len(expected), 0]
+    closings = logged(warehouse, "LOCATION_FACT_LOAD")[1::2]
+    assert [event["records_processed"] for event in closings] == [len(expected), 0]
     for table in (DIM_INSTANT, locations.DIM_LOCATION, locations.DIM_WEATHER_BAND):
         assert facts.join(warehouse.read(table), list(table.key)).count() == len(expected)
 
 
 def test_instants_are_stored_once(spark, odd, warehouse):
     observed_time_dimension(spark, odd.path, warehouse)
-    assert_same_rows(observed_time_dimension(spark, odd.path, warehouse), odd.expected("observed_time_dimension"))
+    assert_same_rows(
+        observed_time_dimension(spark, odd.path, warehouse), odd.expected("observed_time_dimension")
+    )

@@ -33,13 +33,21 @@ def test_published_figures_for_2020_give_the_known_profiles(spark, inputs):
         # Only the presence of this figure matters; its value is made up for the test.
         ("heating_systems", "2020"): (1.0, None),
     }
-    cells = [(*cell, value, country) for cell, pair in figures.items() for country, value in zip(("CZ", "PL"), pair)]
+    cells = [
+        (*cell, value, country)
+        for cell, pair in figures.items()
+        for country, value in zip(("CZ", "PL"), pair)
+    ]
     inputs.write(
-        indicator_values=[rows.indicator(number, *cell, country_code=country) for number, (*cell, country) in enumerate(cells)],
+        indicator_values=[
+            rows.indicator(number, *cell, country_code=country)
+            for number, (*cell, country) in enumerate(cells)
+        ],
         bidding_zones=[rows.zone("10YCZ", "CZ", heating_type="District Heating")],
     )
     profiles = indicator_integration(spark, inputs.path)
-    assert values(profiles, "country_code", "electricity_price_avg", "primary_heating_type", "data_quality_score") == [
+    derived = ("electricity_price_avg", "primary_heating_type", "data_quality_score")
+    assert values(profiles, "country_code", *derived) == [
         ("CZ", pytest.approx(0.1302), "District Heating", 11),
         ("PL", pytest.approx(0.09395), None, 9),
     ]
@@ -55,13 +63,18 @@ def test_profiles_are_exported_in_order(spark, odd, warehouse):
 def test_each_dataset_has_its_own_csv_folder_and_a_rerun_replaces_it(spark, odd, warehouse):
     indicator_csv_export(spark, odd.path, warehouse)
     source = odd.rows("indicator_values")
-    assert sorted(records(indicator_csv_export(spark, odd.path, warehouse)), key=lambda row: row["value_id"]) == source
-    folders = [{row["dataset_name"] for row in csv_rows(folder)} for folder in warehouse.locations(INDICATOR_EXPORT)]
+    exported = records(indicator_csv_export(spark, odd.path, warehouse))
+    assert sorted(exported, key=lambda row: row["value_id"]) == source
+    folders = [
+        {row["dataset_name"] for row in csv_rows(folder)} for folder in warehouse.locations(INDICATOR_EXPORT)
+    ]
     assert sorted(name for (name,) in folders) == sorted({row["dataset_name"] or "" for row in source})
 
 
 def test_the_quality_summary_is_written_as_json(spark, odd, warehouse):
     profile_quality_summary(spark, odd.path, warehouse)
     (folder,) = warehouse.locations(QUALITY_SUMMARY)
-    written = [json.loads(line) for file in Path(folder).glob("*.json") for line in file.read_text().splitlines()]
+    written = [
+        json.loads(line) for file in Path(folder).glob("*.json") for line in file.read_text().splitlines()
+    ]
     assert_same_rows(written, odd.expected("profile_quality_summary"))

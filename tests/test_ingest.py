@@ -63,14 +63,21 @@ def test_rejects_match_a_tree_walk(spark, tables):
             reason = "no_series"
         else:
             continue
-        said = {f"reason_{part}": brute_force.text(reasons[0], part) if reasons else None for part in ("code", "text")}
+        said = {
+            f"reason_{part}": brute_force.text(reasons[0], part) if reasons else None
+            for part in ("code", "text")
+        }
         expected.append({**document, "reason": reason, "reason_count": len(reasons), **said})
     rejects = market.market_document_rejects(spark, tables.path)
     assert_same_rows(rejects, pick(expected, rejects.columns))
 
 
 def test_census_matches_a_tree_walk(spark, tables):
-    paths = {"series_count": "TimeSeries", "period_count": "TimeSeries/Period", "point_count": "TimeSeries/Period/Point"}
+    paths = {
+        "series_count": "TimeSeries",
+        "period_count": "TimeSeries/Period",
+        "point_count": "TimeSeries/Period/Point",
+    }
     counted = []
     for document in tables.rows("market_documents"):
         root = brute_force.xml_root(document["body"])
@@ -105,10 +112,17 @@ def test_weather_staging_is_backed_up_and_logged(spark, odd, warehouse, job, bac
 
 def test_unusable_weather_responses_are_set_aside_with_a_reason(spark, inputs):
     # The broken bodies are made up for the test.
-    bodies = [None, " ", '{"hourly": {"ti', {"error": True, "reason": "no such site"}, {"hourly": {"time": ["soon"]}}]
+    bodies = [
+        None,
+        " ",
+        '{"hourly": {"ti',
+        {"error": True, "reason": "no such site"},
+        {"hourly": {"time": ["soon"]}},
+    ]
     bodies += [{"daily": {"time": ["2024-01-01"]}}, {"hourly": {"time": [None, "2024-01-01T00:00"]}}]
     inputs.write(weather_responses=[rows.response(number, body) for number, body in enumerate(bodies)])
-    assert values(weather.weather_response_rejects(spark, inputs.path), "response_id", "reason", "detail") == [
+    rejects = weather.weather_response_rejects(spark, inputs.path)
+    assert values(rejects, "response_id", "reason", "detail") == [
         (0, "empty", None),
         (1, "empty", None),
         (2, "malformed", None),
@@ -118,15 +132,23 @@ def test_unusable_weather_responses_are_set_aside_with_a_reason(spark, inputs):
 
 
 def test_an_unreadable_entry_costs_only_itself(spark, inputs):
-    hourly = {"time": ["2024-01-01T00:00", "2024-01-01T01:00"], "temperature_2m": ["warm", 2], "cloudcover": 7}
+    hourly = {
+        "time": ["2024-01-01T00:00", "2024-01-01T01:00"],
+        "temperature_2m": ["warm", 2],
+        "cloudcover": 7,
+    }
     inputs.write(weather_responses=[rows.response(1, {"hourly": hourly})])
-    assert values(weather.weather_ingest(spark, inputs.path), "temperature_avg", "cloud_cover") == [(None, None), (2.0, None)]
+    assert values(weather.weather_ingest(spark, inputs.path), "temperature_avg", "cloud_cover") == [
+        (None, None),
+        (2.0, None),
+    ]
 
 
 def test_only_the_second_layout_stores_a_radiation_column(spark, odd, warehouse):
     weather.weather_schema_evolution(spark, odd.path, warehouse)
     newer, older = warehouse.locations(weather.HOURS_WITH_RADIATION)
-    assert set(spark.read.parquet(newer).columns) - set(spark.read.parquet(older).columns) == {"solar_radiation"}
+    added = set(spark.read.parquet(newer).columns) - set(spark.read.parquet(older).columns)
+    assert added == {"solar_radiation"}
 
 
 def test_cube_cells_match_a_full_listing(spark, tables):
@@ -162,15 +184,28 @@ def test_indicators_come_from_the_first_cube_with_values(spark, tables, warehous
         for key, codes in (brute_force.positional_cells(content) | brute_force.named_cells(content)).items():
             if codes.get("geo") in countries and codes["time"]:
                 labels, value = content["dimension"]["geo"]["category"]["label"], content["value"][key]
-                cell = {"cell_key": key, "time_period": codes["time"], "value": None if value is None else float(value)}
-                expected.append({**cube, **cell, "country_code": codes["geo"], "country_name": labels.get(codes["geo"], codes["geo"])})
+                cell = {
+                    "cell_key": key,
+                    "time_period": codes["time"],
+                    "value": None if value is None else float(value),
+                }
+                expected.append(
+                    {
+                        **cube,
+                        **cell,
+                        "country_code": codes["geo"],
+                        "country_name": labels.get(codes["geo"], codes["geo"]),
+                    }
+                )
     staged = cubes.indicator_ingest(spark, tables.path, warehouse)
     assert_same_rows(staged, pick(expected, staged.columns))
     assert values(warehouse.read(cubes.FAILED_REQUESTS), "request_id") == sorted(failed) != []
 
 
 def test_any_wide_feed_is_unpivoted(spark):
-    feed = literal_table(spark, "site string, `Fossil Gas` double, `Hydro.Run` int", [("a", 0.0, None), ("b", -1.5, 2)])
+    feed = literal_table(
+        spark, "site string, `Fossil Gas` double, `Hydro.Run` int", [("a", 0.0, None), ("b", -1.5, 2)]
+    )
     assert values(unpivot_generation(feed, ["site"]), "site", "production_type", "generation") == [
         ("a", "Fossil Gas", 0.0),
         ("b", "Fossil Gas", -1.5),

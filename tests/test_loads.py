@@ -18,16 +18,25 @@ from tests.support.tables import assert_same_rows, logged, pick, values
 def expected_history(tables):
     listed = {zone["zone_code"]: zone["short_code"] for zone in tables.rows("bidding_zones")}
     points = [
-        {**point, "short_code": listed.get(point["zone_code"], re.sub(r"^10Y([A-Za-z]{2}).*-.*", r"\1", point["zone_code"]))}
+        {
+            **point,
+            "short_code": listed.get(
+                point["zone_code"], re.sub(r"^10Y([A-Za-z]{2}).*-.*", r"\1", point["zone_code"])
+            ),
+        }
         for point in brute_force.market_points(tables.rows("market_documents"))
     ]
-    firsts = brute_force.winners(points, backfill.MARKET_HISTORY.key, lambda point: (-point["doc_id"], point["place"]))
+    firsts = brute_force.winners(
+        points, backfill.MARKET_HISTORY.key, lambda point: (-point["doc_id"], point["place"])
+    )
     return pick(firsts, backfill.MARKET_HISTORY.columns)
 
 
 @pytest.mark.parametrize("batch_days", [7, 30])
 def test_the_backfill_keeps_the_first_document_of_each_key(spark, tables, batch_days):
-    assert_same_rows(backfill.historical_backfill(spark, tables.path, batch_days=batch_days), expected_history(tables))
+    assert_same_rows(
+        backfill.historical_backfill(spark, tables.path, batch_days=batch_days), expected_history(tables)
+    )
 
 
 def test_a_stopped_backfill_keeps_its_batches_and_completes_the_rest(spark, odd, warehouse, monkeypatch):
@@ -38,7 +47,9 @@ def test_a_stopped_backfill_keeps_its_batches_and_completes_the_rest(spark, odd,
     kept = warehouse.read(backfill.MARKET_HISTORY).count()
     assert 0 < kept < len(expected)
 
-    counts = backfill.backfill(warehouse, read("market_documents"), read("bidding_zones"), backfill.FIVE_YEARS)
+    counts = backfill.backfill(
+        warehouse, read("market_documents"), read("bidding_zones"), backfill.FIVE_YEARS
+    )
 
     assert counts.inserted == len(expected) - kept
     assert counts.inserted + counts.skipped == len(brute_force.market_points(odd.rows("market_documents")))
@@ -47,15 +58,25 @@ def test_a_stopped_backfill_keeps_its_batches_and_completes_the_rest(spark, odd,
 
 def test_the_backfill_can_be_narrowed(spark, inputs):
     body = rows.hourly_xml("2024-01-01T22:00Z", 1, 2, 3)
-    inputs.write(market_documents=[rows.document(1, body, zone_code="B"), rows.document(2, body, data_type="price"), rows.document(3, body)])
+    inputs.write(
+        market_documents=[
+            rows.document(1, body, zone_code="B"),
+            rows.document(2, body, data_type="price"),
+            rows.document(3, body),
+        ]
+    )
     day = DateRange(date(2024, 1, 1), date(2024, 1, 1))
-    loaded = backfill.historical_backfill(spark, inputs.path, data_type="actual_load", zone_code="A", dates=day)
+    loaded = backfill.historical_backfill(
+        spark, inputs.path, data_type="actual_load", zone_code="A", dates=day
+    )
     assert values(loaded, "doc_id", "quantity") == [(3, 1), (3, 2)]
 
 
 def test_repeating_an_incremental_load_appends_nothing(spark, odd, warehouse):
     incremental.incremental_load(spark, odd.path, warehouse)
-    assert_same_rows(incremental.incremental_load(spark, odd.path, warehouse), odd.expected("incremental_load"))
+    assert_same_rows(
+        incremental.incremental_load(spark, odd.path, warehouse), odd.expected("incremental_load")
+    )
     assert logged(warehouse, "INCREMENTAL_LOAD")[-1]["records_processed"] == 0
 
 
@@ -64,12 +85,25 @@ def test_upserts_report_what_they_did_to_every_row(spark, warehouse):
         return spark.createDataFrame(readings, SCHEMAS["energy_readings"])
 
     january, march = "2024-01-01", "2024-03-01"
-    upserts.upsert_generation(warehouse, batch(rows.generation(1, january, 1.0, "B16"), rows.generation(2, march, 2.0, None)))
-    revised = upserts.upsert_generation(warehouse, batch(rows.generation(3, march, None, None), rows.generation(4, march, 4.0, "B16")))
+    upserts.upsert_generation(
+        warehouse, batch(rows.generation(1, january, 1.0, "B16"), rows.generation(2, march, 2.0, None))
+    )
+    revised = upserts.upsert_generation(
+        warehouse, batch(rows.generation(3, march, None, None), rows.generation(4, march, 4.0, "B16"))
+    )
     assert revised.counts == MergeCounts(inserted=1, updated=1)
-    assert values(revised.rows, "reading_id", "generation_amount", "action") == [(1, 1.0, "kept"), (3, None, "updated"), (4, 4.0, "inserted")]
+    assert values(revised.rows, "reading_id", "generation_amount", "action") == [
+        (1, 1.0, "kept"),
+        (3, None, "updated"),
+        (4, 4.0, "inserted"),
+    ]
 
-    upserts.upsert_prices(warehouse, batch(rows.reading(5, january, 50.0, data_type="price"), rows.reading(6, march, 60.0, data_type="price")))
+    upserts.upsert_prices(
+        warehouse,
+        batch(
+            rows.reading(5, january, 50.0, data_type="price"), rows.reading(6, march, 60.0, data_type="price")
+        ),
+    )
     repriced = upserts.upsert_prices(warehouse, batch(rows.reading(7, march, None, data_type="price")))
     assert values(repriced.rows, "ts", "previous_price", "electricity_price", "action") == [
         (at(january), 50.0, 50.0, "kept"),
@@ -82,9 +116,11 @@ def test_a_rebuild_replaces_everything_and_numbers_its_rows(spark, odd, warehous
     assert_same_rows(rebuild.warehouse_rebuild(spark, odd.path, warehouse), odd.expected("warehouse_rebuild"))
     for table in (rebuild.FACTS, rebuild.SRC_WEATHER):
         loaded = warehouse.read(table)
-        assert loaded.where("row_id > 0 AND loaded_at IS NOT NULL").select("row_id").distinct().count() == loaded.count()
+        stamped = loaded.where("row_id > 0 AND loaded_at IS NOT NULL")
+        assert stamped.select("row_id").distinct().count() == loaded.count()
         assert set(values(loaded, "solar_radiation")) == {None}
-    assert values(warehouse.read(DIM_GENERATION_TYPE).where("generation_type_id = 0"), "type_name") == ["Unknown"]
+    unknown = warehouse.read(DIM_GENERATION_TYPE).where("generation_type_id = 0")
+    assert values(unknown, "type_name") == ["Unknown"]
 
 
 def test_absent_staging_tables_count_as_empty(spark, inputs):
@@ -102,7 +138,11 @@ def test_a_rebuild_that_stops_before_the_facts_publishes_nothing(spark, odd, war
 
 def test_typed_facts_round_halves_away_from_zero_and_reject_overflows(spark, inputs, warehouse):
     temperatures = [1.005, -2.675, 999.994, 999.995, -1000.0, None]
-    inputs.write(staged_facts=[{"fact_id": number, "temperature_avg": value} for number, value in enumerate(temperatures)])
+    inputs.write(
+        staged_facts=[
+            {"fact_id": number, "temperature_avg": value} for number, value in enumerate(temperatures)
+        ]
+    )
     loaded = values(rebuild.fact_typed_load(spark, inputs.path, warehouse), "temperature_avg")
     assert loaded == [None, Decimal("-2.68"), Decimal("1.01"), Decimal("999.99")]
     rejected = values(warehouse.read(rebuild.OVERFLOWING_FACTS), "fact_id", "overflowing_columns")

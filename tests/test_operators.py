@@ -2,6 +2,7 @@
 
 import statistics
 from datetime import timedelta
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -13,11 +14,11 @@ from gridloom.operators.clipping import sigma_clip
 from gridloom.operators.components import component_roots
 from gridloom.operators.dedupe import first_per_key, last_per_key
 from gridloom.operators.huber import fit_huber_lines
-from gridloom.operators.joins import asof_join
+from gridloom.operators.joins import asof_join, grid
 from gridloom.operators.median import exact_median
 from gridloom.operators.merge import merge
 from gridloom.operators.numbering import number_rows
-from gridloom.operators.ordered import with_earlier, with_previous, with_trailing_moments
+from gridloom.operators.ordered import with_earlier, with_even_blocks, with_previous, with_trailing_moments
 from gridloom.operators.ridge import fit_ridge
 from gridloom.sources.literals import literal_table
 from tests.support import brute_force
@@ -30,7 +31,11 @@ def series(spark):
     """Irregular series with long holes. One key is null, and one has most of the rows."""
     chance = Random(3)
     rows = [
-        (key, at("1969-12-20") + timedelta(minutes=30 * step), chance.choice([-1, 1]) * chance.paretovariate(1.5) // 0.25)
+        (
+            key,
+            at("1969-12-20") + timedelta(minutes=30 * step),
+            chance.choice([-1, 1]) * chance.paretovariate(1.5) // 0.25,
+        )
         for key, size in (("hot", 900), (None, 60), ("pair", 2), ("single", 1))
         for step in chance.sample(range(2000), size)
     ]
@@ -44,7 +49,9 @@ def test_a_null_value_can_win_its_key(spark):
 
 
 def test_an_asof_join_never_looks_ahead(spark):
-    rows = literal_table(spark, "key string, year int", [("a", 2019), ("a", 2020), ("a", 2022), ("a", 2030), ("b", 2030)])
+    rows = literal_table(
+        spark, "key string, year int", [("a", 2019), ("a", 2020), ("a", 2022), ("a", 2030), ("b", 2030)]
+    )
     versions = literal_table(spark, "key string, since int", [("a", 2020), ("a", 2023)])
     assert values(asof_join(rows, versions, ["key"], F.col("year"), "since"), "key", "year", "since") == [
         ("a", 2019, None),
@@ -55,6 +62,18 @@ def test_an_asof_join_never_looks_ahead(spark):
     ]
 
 
+def test_a_grid_holds_every_combination_once(spark):
+    filled = grid(spark.range(3).toDF("row"), spark.range(40).toDF("label"))
+    assert values(filled, "row", "label") == list(product(range(3), range(40)))
+
+
+def test_even_blocks_split_a_single_key_and_follow_its_order(spark):
+    rows = spark.range(300_000).select(F.lit("hot").alias("key"), F.md5(F.hex("id")).alias("code"))
+    blocks = with_even_blocks(rows, ["key", "code"], "block").toArrow().sort_by("code")["block"].to_numpy()
+    assert (np.diff(blocks) >= 0).all()
+    assert np.bincount(blocks).max() < len(blocks) / 3
+
+
 def test_a_merge_updates_only_the_offered_columns_and_only_where_allowed(spark):
     target = literal_table(spark, "key int, own string, level int", [(1, "a", 5), (1, "b", 9), (2, "c", 1)])
     source = literal_table(spark, "key int, level int", [(1, 7), (3, 7)])
@@ -77,7 +96,9 @@ def test_rows_are_numbered_in_order_across_partitions(spark):
 def test_earlier_aggregates_equal_a_plain_window(series):
     earlier = Window.partitionBy("key").orderBy("ts").rowsBetween(Window.unboundedPreceding, -1)
     plain = series.withColumns({"total": F.sum("value").over(earlier), "last": F.max("ts").over(earlier)})
-    blocked = with_earlier(series, ["key"], ["ts"], F.to_date("ts"), total=(F.sum, F.col("value")), last=(F.max, F.col("ts")))
+    blocked = with_earlier(
+        series, ["key"], ["ts"], F.to_date("ts"), total=(F.sum, F.col("value")), last=(F.max, F.col("ts"))
+    )
     assert_same_rows(blocked, records(plain))
 
 
@@ -91,7 +112,11 @@ def test_the_previous_row_is_found_across_blocks(series):
 def test_trailing_moments_equal_a_recount_for_every_row(series):
     span, rows, expected = timedelta(hours=30), records(series), []
     for row in rows:
-        seen = [other["value"] for other in rows if other["key"] == row["key"] and row["ts"] - span <= other["ts"] < row["ts"]]
+        seen = [
+            other["value"]
+            for other in rows
+            if other["key"] == row["key"] and row["ts"] - span <= other["ts"] < row["ts"]
+        ]
         moments = {
             "count": len(seen),
             "mean": statistics.fmean(seen) if seen else None,
@@ -138,7 +163,9 @@ def test_huber_lines_reach_the_least_loss(spark, max_small_group):
     assert sorted(line["key"] for line in lines) == ["exact", "faulty"]
     for line in lines:
         x, y = groups[line["key"]]
-        assert line["mean_loss"] == pytest.approx(brute_force.huber_loss(y - line["intercept"] - line["slope"] * x, 100))
+        assert line["mean_loss"] == pytest.approx(
+            brute_force.huber_loss(y - line["intercept"] - line["slope"] * x, 100)
+        )
         assert line["mean_loss"] <= brute_force.least_huber_loss(x, y, 100) * 1.0001 + 1e-12
 
 
@@ -147,12 +174,19 @@ def test_ridge_weights_equal_the_closed_form(spark):
     x = np.c_[np.ones(50), chance.normal(size=50), np.zeros(50)]
     y = x @ [1, 2, 3] + chance.normal(size=50)
     rows = literal_table(spark, "key int, x double, y double", [(1, *point) for point in zip(x[:, 1], y)])
-    (weights,) = values(fit_ridge(rows, ["key"], [F.lit(1.0), F.col("x"), F.lit(0.0)], F.col("y"), 0.5), "weights")
+    (weights,) = values(
+        fit_ridge(rows, ["key"], [F.lit(1.0), F.col("x"), F.lit(0.0)], F.col("y"), 0.5), "weights"
+    )
     assert weights == pytest.approx(np.linalg.solve(x.T @ x + 0.5 * np.eye(3), x.T @ y))
 
 
 def test_components_are_found_along_a_long_shuffled_chain(spark):
     chain = Random(4).sample(range(10, 210), 200)
-    edges = [("a", *link) for link in zip(chain, chain[1:])] + [("a", 2, 1), ("a", 1, 2), ("a", 3, 3), ("b", 11, 12)]
+    edges = [("a", *link) for link in zip(chain, chain[1:])]
+    edges += [("a", 2, 1), ("a", 1, 2), ("a", 3, 3), ("b", 11, 12)]
     roots = component_roots(literal_table(spark, "graph string, u int, v int", edges), ["graph"], "u", "v")
-    assert values(roots, "graph", "node", "root") == [("a", 2, 1), *(("a", node, 10) for node in range(11, 210)), ("b", 12, 11)]
+    assert values(roots, "graph", "node", "root") == [
+        ("a", 2, 1),
+        *(("a", node, 10) for node in range(11, 210)),
+        ("b", 12, 11),
+    ]

@@ -29,6 +29,7 @@ ROWS_WITHOUT_INPUT = {
     "indicator_coverage": 11,
     "profile_quality_summary": 1,
     "staging_null_counts": 54,
+    "staging_table_counts": 12,
     "star_rollup_report": 1,
     "warehouse_rebuild": 14,
 }

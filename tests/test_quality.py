@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gridloom.plans.quality import deliveries, integrity, nulls
 from gridloom.plans.quality.outliers import clipped_series_baseline
-from gridloom.plans.quality.staging import column_type_profile
+from gridloom.plans.quality.staging import column_type_profile, staging_table_counts
 from gridloom.plans.series import SERIES
 from gridloom.plans.star import DIMENSIONS
 from gridloom.sources.inputs import Inputs
@@ -29,7 +29,9 @@ def test_sound_facts_are_written_without_a_repair(spark, inputs, warehouse, monk
     required = ["date", "time", "bidding_zone", "weather_zone"]
     inputs.write(
         dimension_keys=[rows.member(number, name, "key") for number, name in enumerate(required, start=1)],
-        staged_facts=[{"fact_id": 1, **{f"{name}_id": number for number, name in enumerate(required, start=1)}}],
+        staged_facts=[
+            {"fact_id": 1, **{f"{name}_id": number for number, name in enumerate(required, start=1)}}
+        ],
     )
     monkeypatch.setattr(integrity, "repair", stop)
     report = integrity.fact_validate_repair(spark, inputs.path, warehouse)
@@ -53,7 +55,9 @@ def test_every_kind_of_column_gets_its_stand_in(spark, warehouse):
         "seen timestamp_ntz": at("1900-01-01"),
     }
     table = Table("kinds", ", ".join(stand_ins))
-    nulls.publish_without_nulls(warehouse, {table: literal_table(spark, table.schema, [[None] * len(stand_ins)])})
+    nulls.publish_without_nulls(
+        warehouse, {table: literal_table(spark, table.schema, [[None] * len(stand_ins)])}
+    )
     assert values(warehouse.read(table), *table.columns) == [tuple(stand_ins.values())]
     assert set(values(warehouse.read(nulls.REPLACED_NULLS), "nulls_replaced")) == {1}
 
@@ -78,10 +82,17 @@ def test_null_proofed_dimensions_keep_every_member(spark, tables, warehouse):
     listed = brute_force.grouped(tables.rows("dimension_keys"), "dimension_name")
     for name, table in DIMENSIONS.items():
         members = records(warehouse.read(table))
-        assert sorted(member[f"{name}_id"] for member in members) == sorted({0, *(key["member_id"] for key in listed[(name,)])})
+        ids = {0, *(key["member_id"] for key in listed[(name,)])}
+        assert sorted(member[f"{name}_id"] for member in members) == sorted(ids)
         assert all(None not in member.values() for member in members)
 
 
+def test_absent_tables_are_told_from_empty_ones(spark, inputs):
+    inputs.add("bidding_zones", [rows.zone()]).add("weather_sites", [])
+    counts = staging_table_counts(spark, inputs.path)
+    assert values(counts, "is_present", "row_count") == [(False, 0)] * 10 + [(True, 0), (True, 1)]
+
+
 def test_column_types_follow_the_values(spark, inputs):
     inputs.write(
         energy_readings=[rows.reading(127, "2024-01-01", 1.0, zone_code="🌍" * 51)],
@@ -89,7 +100,10 @@ def test_column_types_follow_the_values(spark, inputs):
         indicator_values=[rows.indicator(2**15, None, None, None, country_name="x ")],
         process_events=[rows.event(-5, "2024-01-01", "FAILED", error_message="x" * 501)],
     )
-    profile = {row["column_name"]: tuple(row.values())[2:] for row in records(column_type_profile(spark, inputs.path))}
+    profile = {
+        row["column_name"]: tuple(row.values())[2:]
+        for row in records(column_type_profile(spark, inputs.path))
+    }
     expected = {
         "reading_id": (127, None, "TINYINT"),
         "event_id": (-5, None, "TINYINT"),
@@ -117,9 +131,15 @@ def test_the_delivery_audit_does_not_depend_on_its_blocks(spark, odd, ids_per_bl
 def test_reconciliation_counts_every_key_once(spark, tables):
     def quantities(found, rank):
         latest = brute_force.winners(found, brute_force.READING, rank)
-        return {tuple(row[name] for name in brute_force.READING): row["quantity"] for row in latest if row["quantity"] is not None}
-
-    landed = quantities(brute_force.market_points(tables.rows("market_documents")), lambda row: (row["doc_id"], row["place"]))
+        return {
+            tuple(row[name] for name in brute_force.READING): row["quantity"]
+            for row in latest
+            if row["quantity"] is not None
+        }
+
+    landed = quantities(
+        brute_force.market_points(tables.rows("market_documents")), lambda row: (row["doc_id"], row["place"])
+    )
     staged = quantities(tables.rows("energy_readings"), lambda row: row["reading_id"])
     keys = [{"day": (key[0], key[1], key[3].date()), "key": key} for key in landed | staged]
     expected = []
@@ -128,7 +148,9 @@ def test_reconciliation_counts_every_key_once(spark, tables):
         differences = [abs(landed[key] - staged[key]) for key in own if key in landed and key in staged]
         changes = [difference for difference in differences if difference >= 0.005]
         one_sided = [sum(key not in side for key in own) for side in (staged, landed)]
-        expected.append((*day, len(differences) - len(changes), len(changes), *one_sided, max(changes, default=None)))
+        expected.append(
+            (*day, len(differences) - len(changes), len(changes), *one_sided, max(changes, default=None))
+        )
     result = deliveries.document_reconciliation(spark, tables.path)
     assert values(result, *result.columns) == sorted(expected)
 
@@ -142,7 +164,9 @@ def test_distinct_estimates_are_close_and_ignore_repeats(spark, tables, inputs):
         """
     )
     result = deliveries.distinct_reading_estimates(spark, tables.path)
-    expected = [(*tuple(row.values())[:3], pytest.approx(row["distinct_keys"], rel=0.02, abs=1)) for row in exact]
+    expected = [
+        (*tuple(row.values())[:3], pytest.approx(row["distinct_keys"], rel=0.02, abs=1)) for row in exact
+    ]
     assert values(result, *result.columns) == expected
 
     readings = tables.rows("energy_readings")
@@ -153,8 +177,8 @@ def test_distinct_estimates_are_close_and_ignore_repeats(spark, tables, inputs):
 
 def test_baselines_match_clipping_by_hand(spark, tables):
     result = clipped_series_baseline(spark, tables.path)
-    expected = [
-        dict(zip(result.columns, (*series, *brute_force.clip([row["quantity"] for row in group], 3.5).values())))
-        for series, group in brute_force.grouped(tables.expected("current_readings"), *SERIES).items()
-    ]
+    expected = []
+    for series, group in brute_force.grouped(tables.expected("current_readings"), *SERIES).items():
+        clipped = brute_force.clip([row["quantity"] for row in group], 3.5)
+        expected.append(dict(zip(result.columns, (*series, *clipped.values()))))
     assert_same_rows(result, expected)

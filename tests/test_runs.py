@@ -27,7 +27,9 @@ def test_runs_match_a_stack(spark, tables):
         for event in sorted(events, key=lambda event: (event["logged_at"], event["event_id"])):
             if event["status"] == "RUNNING":
                 unfinished = {"end_time": None, "duration_seconds": None}
-                open_runs.append({**event, "run_id": event["event_id"], "start_time": event["logged_at"], **unfinished})
+                open_runs.append(
+                    {**event, "run_id": event["event_id"], "start_time": event["logged_at"], **unfinished}
+                )
                 expected.append(open_runs[-1])
             elif open_runs:
                 run = open_runs.pop()
@@ -69,12 +71,23 @@ def test_a_full_load_is_refused_while_another_is_open(spark, odd, warehouse):
 
 def expected_full_summary(tables):
     countries = {zone["zone_code"]: zone["country_code"] for zone in tables.rows("bidding_zones")}
-    points = [point for point in brute_force.market_points(tables.rows("market_documents")) if point["zone_code"] in countries]
+    points = [
+        point
+        for point in brute_force.market_points(tables.rows("market_documents"))
+        if point["zone_code"] in countries
+    ]
     readings = []
     for number, group in enumerate(brute_force.grouped(points, *brute_force.READING).values()):
         last_document = max(point["doc_id"] for point in group)
         total = sum(point["quantity"] for point in group if point["doc_id"] == last_document)
-        readings.append({**group[0], "reading_id": number, "quantity": total, "country_code": countries[group[0]["zone_code"]]})
+        readings.append(
+            {
+                **group[0],
+                "reading_id": number,
+                "quantity": total,
+                "country_code": countries[group[0]["zone_code"]],
+            }
+        )
     return tables.sql(
         f"""
         WITH moments AS (
@@ -105,7 +118,12 @@ def test_the_full_load_publishes_a_sound_star(spark, tables, warehouse):
         ids, used = members[f"{name}_id"].to_pylist(), set(facts[f"{name}_id"].to_pylist())
         assert not any(column.null_count for column in members.columns)
         assert len(ids) == len(set(ids)) and {0} < used | {0} <= set(ids)
-    for table in (*rebuild.SRC_FEEDS.values(), rebuild.SRC_WEATHER, rebuild.SRC_CLIMATE, rebuild.SRC_INDICATORS):
+    for table in (
+        *rebuild.SRC_FEEDS.values(),
+        rebuild.SRC_WEATHER,
+        rebuild.SRC_CLIMATE,
+        rebuild.SRC_INDICATORS,
+    ):
         assert not warehouse.read(table).isEmpty()
 
 
@@ -127,7 +145,9 @@ def test_a_stopped_full_load_resumes_and_a_finished_one_stays(spark, odd, wareho
 
 def test_facts_with_unresolved_keys_are_not_published(spark, odd, warehouse, monkeypatch):
     build = full.assemble_facts
-    monkeypatch.setattr(full, "assemble_facts", lambda *tables: build(*tables).replace(0, -1, "weather_condition_id"))
+    monkeypatch.setattr(
+        full, "assemble_facts", lambda *tables: build(*tables).replace(0, -1, "weather_condition_id")
+    )
     with pytest.raises(full.UnresolvedKeys, match="weather_condition_id -1"):
         full.full_warehouse_run(spark, odd.path, warehouse)
     assert not warehouse.exists(rebuild.FACTS)
@@ -166,7 +186,9 @@ def test_the_daily_load_can_be_repeated(spark, tables, warehouse):
 
 def test_the_daily_load_continues_from_the_last_fact_date(spark, inputs, warehouse):
     days = ["2023-12-10", "2023-12-11", "2024-01-05", "2024-03-01"]
-    documents = [rows.document(number, rows.hourly_xml(f"{day}T00:00Z", 1)) for number, day in enumerate(days)]
+    documents = [
+        rows.document(number, rows.hourly_xml(f"{day}T00:00Z", 1)) for number, day in enumerate(days)
+    ]
     inputs.write(bidding_zones=[rows.zone()], market_documents=documents)
     first = daily.daily_update_run(spark, inputs.path, warehouse, run_date=date(2024, 1, 10))
     assert values(first, "date_id") == [20231211, 20240105]

@@ -18,7 +18,10 @@ FILE_BY_FILE = Pace(files_per_batch=1)
 
 def in_files(table_rows, order, files=4):
     """The rows in the order of a column, or shuffled without one, cut into files."""
-    ordered = sorted(table_rows, key=lambda row: row[order]) if order else Random(1).sample(table_rows, len(table_rows))
+    if order:
+        ordered = sorted(table_rows, key=lambda row: row[order])
+    else:
+        ordered = Random(1).sample(table_rows, len(table_rows))
     return list(batched(ordered, -(-len(ordered) // files)))
 
 
@@ -55,8 +58,10 @@ def test_a_batch_that_was_stopped_counts_once(spark, odd, inputs, warehouse, mon
 
 
 def test_equal_arrivals_in_different_batches_are_not_behind_each_other(spark, inputs):
-    for number, (ts, arrival) in enumerate([("03:00", "09:00"), ("08:00", "10:00"), ("05:00", "10:00"), ("02:30", "10:00")]):
-        inputs.add("energy_readings", [rows.reading(number, f"2024-01-01 {ts}", 1, created_at=at(f"2024-01-01 {arrival}"))])
+    deliveries = [("03:00", "09:00"), ("08:00", "10:00"), ("05:00", "10:00"), ("02:30", "10:00")]
+    for number, (ts, arrival) in enumerate(deliveries):
+        reading = rows.reading(number, f"2024-01-01 {ts}", 1, created_at=at(f"2024-01-01 {arrival}"))
+        inputs.add("energy_readings", [reading])
     result = marks.stream_high_water_marks(spark, inputs.path, pace=FILE_BY_FILE)
     assert values(result, "readings", "behind_mark", "max_minutes_behind") == [(4, 1, 30)]
 
@@ -73,7 +78,9 @@ def test_the_latest_fetch_wins_in_any_order_of_arrival(spark, tables, inputs, wa
     for file in in_files(documents, None, files=3):
         result = ingest.stream_document_ingest(spark, inputs.add("market_documents", file).path, warehouse)
     points = brute_force.market_points(documents)
-    latest = brute_force.winners(points, brute_force.READING, lambda point: (point["fetched_at"], point["doc_id"], point["place"]))
+    latest = brute_force.winners(
+        points, brute_force.READING, lambda point: (point["fetched_at"], point["doc_id"], point["place"])
+    )
     assert_same_rows(result, pick(latest, result.columns))
     unused = {document["doc_id"] for document in documents} - {point["doc_id"] for point in points}
     assert values(warehouse.read(ingest.STREAM_REJECTS), "doc_id") == sorted(unused)
@@ -91,9 +98,12 @@ def test_a_revision_can_withdraw_a_day_and_late_rows_are_counted(spark, inputs,
 
 
 def test_a_delayed_row_unites_two_episodes_across_partitions(spark, inputs):
-    for number, ts in enumerate(["2024-02-01 03:00", "2024-01-31 23:00", "2024-02-01 05:30", "2024-02-01 01:00"]):
-        inputs.add("weather_hourly", [rows.observation(number, ts, wind_speed=60.0, subzone_code=f"AA-{number % 2}")])
-    assert values(weather.stream_weather_episodes(spark, inputs.path, pace=FILE_BY_FILE), "start_ts", "end_ts", "sites") == [
+    times = ["2024-02-01 03:00", "2024-01-31 23:00", "2024-02-01 05:30", "2024-02-01 01:00"]
+    for number, ts in enumerate(times):
+        gust = rows.observation(number, ts, wind_speed=60.0, subzone_code=f"AA-{number % 2}")
+        inputs.add("weather_hourly", [gust])
+    episodes = weather.stream_weather_episodes(spark, inputs.path, pace=FILE_BY_FILE)
+    assert values(episodes, "start_ts", "end_ts", "sites") == [
         (at("2024-01-31 23:00"), at("2024-02-01 03:00"), 2),
         (at("2024-02-01 05:30"), at("2024-02-01 05:30"), 1),
     ]

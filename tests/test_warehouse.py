@@ -1,4 +1,5 @@
 from datetime import date
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -6,10 +7,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from gridloom.concurrency import run_together
 from gridloom.functions.times import DateRange
 from gridloom.operators.merge import MergeCounts, append_missing, append_numbered, upsert
 from gridloom.sources.literals import literal_table
-from gridloom.sources.scratch import materialize, shared_folder
+from gridloom.sources.scratch import cached, materialize, shared_folder
 from gridloom.sources.warehouse import Table, Warehouse
 from tests.support.rows import at
 from tests.support.tables import logged, values
@@ -79,7 +81,12 @@ def test_an_upsert_matches_null_keys_and_rewrites_only_what_it_touches(warehouse
     counts = upsert(warehouse, LEVELS, levels((FEBRUARY, None, None), (MARCH, None, 4.0)))
 
     assert counts == MergeCounts(inserted=1, updated=1)
-    assert stored(warehouse) == [(JANUARY, None, 1.0), (FEBRUARY, None, None), (FEBRUARY, "a", 3.0), (MARCH, None, 4.0)]
+    assert stored(warehouse) == [
+        (JANUARY, None, 1.0),
+        (FEBRUARY, None, None),
+        (FEBRUARY, "a", 3.0),
+        (MARCH, None, 4.0),
+    ]
     assert warehouse.locations(LEVELS, january) == untouched
     assert upsert(warehouse, LEVELS, levels()) == MergeCounts(0, 0)
 
@@ -115,6 +122,30 @@ def test_the_partition_length_cannot_change(spark, tmp_path, levels):
         upsert(Warehouse(spark, str(tmp_path), "month"), LEVELS, levels((JANUARY, "a", 2.0)))
 
 
+def test_rows_without_a_time_are_kept(warehouse, levels):
+    warehouse.replace(LEVELS, levels((None, "a", 1.0), (JANUARY, "a", 2.0)))
+    assert upsert(warehouse, LEVELS, levels((None, "a", 3.0))) == MergeCounts(inserted=0, updated=1)
+    assert stored(warehouse) == [(None, "a", 3.0), (JANUARY, "a", 2.0)]
+
+
+def test_appends_made_side_by_side_all_count_and_can_be_compacted(spark, warehouse, levels):
+    rows = [(JANUARY, kind, 1.0) for kind in "abcd"]
+    with warehouse.atomic():
+        run_together(spark, [partial(warehouse.append, LEVELS, levels(row)) for row in rows])
+    assert len(warehouse.locations(LEVELS)) == 4
+    warehouse.compact(LEVELS)
+    assert len(warehouse.locations(LEVELS)) == 1
+    assert stored(warehouse) == rows
+
+
+def test_a_reader_sees_a_write_once_it_is_published(spark, tmp_path, levels):
+    writer, reader = Warehouse(spark, str(tmp_path)), Warehouse(spark, str(tmp_path))
+    with writer.atomic():
+        writer.append(LEVELS, levels((JANUARY, "a", 1.0)))
+        assert stored(reader) == []
+    assert stored(reader) == [(JANUARY, "a", 1.0)]
+
+
 def test_no_write_removes_a_file(warehouse, levels):
     warehouse.replace(LEVELS, levels((JANUARY, "a", 1.0)))
     files = set(Path(warehouse.root.path).rglob("*"))
@@ -135,6 +166,13 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_cached_rows_are_released_even_after_a_failure(spark):
+    with pytest.raises(ValueError), cached(spark.range(3)) as rows:
+        assert rows.storageLevel.useDisk
+        raise ValueError
+    assert not rows.storageLevel.useDisk
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
