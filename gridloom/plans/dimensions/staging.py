@@ -91,16 +91,17 @@ def read_staged_dimensions(warehouse: Warehouse) -> dict[str, DataFrame]:
     return {name: warehouse.read(table) for name, table in STAGED_DIMENSIONS.items()}
 
 
-def stage_dimensions(warehouse: Warehouse, dimensions: Mapping[str, DataFrame]) -> None:
-    """Replace the seven staging tables together, unless two members of one share an id."""
-    with warehouse.log.run("DIMENSION_PROCESSING") as run, warehouse.atomic():
-        written = warehouse.replace_all(
-            {STAGED_DIMENSIONS[name]: rows for name, rows in dimensions.items()}
-        )
-        run.records = sum(written.values())
+def stage_dimensions(warehouse: Warehouse, dimensions: Mapping[str, DataFrame]) -> int:
+    """Replace the seven staging tables together, unless two members of one share an id.
+
+    Returns the number of members.
+    """
+    with warehouse.atomic():
+        written = warehouse.replace_all({STAGED_DIMENSIONS[name]: rows for name, rows in dimensions.items()})
         ids = keys_of(read_staged_dimensions(warehouse)).select("dimension_name", "member_id")
-        if ids.distinct().count() != run.records:
+        if ids.distinct().count() != sum(written.values()):
             raise ValueError("two members of a dimension have the same id")
+    return sum(written.values())
 
 
 def dimension_staging_run(
@@ -116,6 +117,8 @@ def dimension_staging_run(
     default three years around the run date.
     """
     inputs, warehouse = Inputs(spark, folder), Warehouse.at(spark, output)
-    profiles = materialize(read_profiles(inputs))
-    stage_dimensions(warehouse, build_dimensions(inputs.read("bidding_zones"), profiles, run_date, dates))
+    with warehouse.log.run("DIMENSION_PROCESSING") as run:
+        profiles = materialize(read_profiles(inputs))
+        dimensions = build_dimensions(inputs.read("bidding_zones"), profiles, run_date, dates)
+        run.records = stage_dimensions(warehouse, dimensions)
     return count_members(read_staged_dimensions(warehouse))

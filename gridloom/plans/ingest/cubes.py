@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.functions.parsing import evaluated_once
-from gridloom.functions.values import first_match
+from gridloom.functions.values import first_match, or_else
 from gridloom.operators.dedupe import first_per_key
 from gridloom.operators.joins import join_back
-from gridloom.sources.inputs import Inputs
+from gridloom.sources.inputs import SCHEMAS, Inputs
 from gridloom.sources.scratch import cached
 from gridloom.sources.stat_cubes import GEO, TIME, entry_count, read_cells
 from gridloom.sources.warehouse import Output, Table, Warehouse
@@ -30,13 +30,18 @@ STAGED_INDICATORS = Table(
     """,
 )
 FAILED_REQUESTS = Table("failed_indicator_requests", "request_id bigint, dataset_name string")
+REJECTED_CUBES = Table("rejected_indicator_cubes", SCHEMAS["indicator_cubes"])
 
 
-def best_sources(cubes: DataFrame) -> DataFrame:
-    """One cube per request: the first with values (``is_usable``), or else just the first."""
+def rate_cubes(cubes: DataFrame) -> DataFrame:
+    """Add each cube's ``entry_count``, and whether it ``is_usable``: valid JSON with an entry."""
     counted = cubes.withColumn("entry_count", evaluated_once(entry_count(F.col("body"))))
-    rated = counted.withColumn("is_usable", F.coalesce(F.col("entry_count") > 0, F.lit(False)))
-    return first_per_key(rated, ["request_id"], F.struct(~F.col("is_usable"), _order_tried()))
+    return counted.withColumn("is_usable", or_else(F.col("entry_count") > 0, False))
+
+
+def best_sources(cubes: DataFrame) -> DataFrame:
+    """One rated cube per request: the first usable one, or else just the first."""
+    return first_per_key(rate_cubes(cubes), ["request_id"], F.struct(~F.col("is_usable"), _order_tried()))
 
 
 def indicator_rows(cubes: DataFrame, zones: DataFrame) -> DataFrame:
@@ -51,15 +56,18 @@ def indicator_rows(cubes: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def stage_indicators(warehouse: Warehouse, cubes: DataFrame, zones: DataFrame) -> None:
-    """Replace the raw indicators and the list of requests for which every source failed."""
-    with warehouse.log.run("INDICATOR_EXTRACTION") as run, cached(best_sources(cubes)) as best:
-        written = warehouse.replace_all(
-            {
-                STAGED_INDICATORS: indicator_rows(best.where("is_usable"), zones),
-                FAILED_REQUESTS: best.where(~F.col("is_usable")),
-            }
-        )
+def stage_indicators(inputs: Inputs, warehouse: Warehouse) -> None:
+    """Replace the raw indicators, the unusable cubes and the requests for which every source failed."""
+    with warehouse.log.run("INDICATOR_EXTRACTION") as run:
+        cubes, zones = inputs.read("indicator_cubes"), inputs.read("bidding_zones")
+        with cached(best_sources(cubes)) as best:
+            written = warehouse.replace_all(
+                {
+                    STAGED_INDICATORS: indicator_rows(best.where("is_usable"), zones),
+                    FAILED_REQUESTS: best.where(~F.col("is_usable")),
+                    REJECTED_CUBES: rate_cubes(cubes).where(~F.col("is_usable")),
+                }
+            )
         run.records = written[STAGED_INDICATORS]
     if failed := written[FAILED_REQUESTS]:
         logger.warning("no source had values for %d requests; see %s", failed, FAILED_REQUESTS.name)
@@ -72,8 +80,8 @@ def indicator_ingest(spark: SparkSession, folder: str, output: Output = None) ->
     that differ in a further dimension, such as the unit, all stay. Requests for which no source had
     values are listed in a table of their own.
     """
-    inputs, warehouse = Inputs(spark, folder), Warehouse.at(spark, output)
-    stage_indicators(warehouse, inputs.read("indicator_cubes"), inputs.read("bidding_zones"))
+    warehouse = Warehouse.at(spark, output)
+    stage_indicators(Inputs(spark, folder), warehouse)
     return warehouse.read(STAGED_INDICATORS)
 
 

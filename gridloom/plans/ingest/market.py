@@ -45,14 +45,15 @@ def with_zone_lineage(points: DataFrame, zones: DataFrame) -> DataFrame:
     return points.join(zones.select("zone_code", "zone_name", "country_code"), "zone_code", "left")
 
 
-def stage_market(warehouse: Warehouse, documents: DataFrame, zones: DataFrame) -> None:
+def stage_market(inputs: Inputs, warehouse: Warehouse) -> None:
     """Replace the staged points, their CSV backup and the table of rejected documents."""
-    with warehouse.log.run("ENERGY_EXTRACTION") as run, split_documents(documents) as (points, rejects):
-        staged = with_zone_lineage(points, zones)
-        written = warehouse.replace_all(
-            {STAGED_MARKET: staged, MARKET_BACKUP: staged, REJECTED_DOCUMENTS: rejects}
-        )
-        run.records = written[STAGED_MARKET]
+    with (
+        warehouse.log.run("ENERGY_EXTRACTION") as run,
+        split_documents(inputs.read("market_documents")) as (points, rejects),
+    ):
+        staged = with_zone_lineage(points, inputs.read("bidding_zones"))
+        tables = {STAGED_MARKET: staged, MARKET_BACKUP: staged, REJECTED_DOCUMENTS: rejects}
+        run.records = warehouse.replace_all(tables)[STAGED_MARKET]
 
 
 def market_ingest(spark: SparkSession, folder: str, output: Output = None) -> DataFrame:
@@ -62,8 +63,8 @@ def market_ingest(spark: SparkSession, folder: str, output: Output = None) -> Da
     position or value are skipped, and documents that give no point at all are set aside. Repeated
     points and documents all stay, since each later load has its own rule for choosing.
     """
-    inputs, warehouse = Inputs(spark, folder), Warehouse.at(spark, output)
-    stage_market(warehouse, inputs.read("market_documents"), inputs.read("bidding_zones"))
+    warehouse = Warehouse.at(spark, output)
+    stage_market(Inputs(spark, folder), warehouse)
     return warehouse.read(STAGED_MARKET)
 
 

@@ -76,32 +76,31 @@ def weather_rows(responses: DataFrame, sites: DataFrame) -> DataFrame:
     """The staged form of every hour in the responses."""
     # Shuffling whole responses costs less than shuffling their hours for the daily range.
     hours = read_hours(spread(responses, "response_id", always=True))
-    return STAGED_WEATHER.conform(_with_site(hours.withColumns(derived_weather("response_id")), sites))
+    return _with_site(hours.withColumns(derived_weather("response_id")), sites)
 
 
 def climate_rows(responses: DataFrame, sites: DataFrame) -> DataFrame:
     """The staged form of every day in the responses."""
-    days = read_days(responses).withColumns(degree_days(F.col("temperature_mean")))
-    return STAGED_CLIMATE.conform(_with_site(days, sites))
+    return _with_site(read_days(responses).withColumns(degree_days(F.col("temperature_mean"))), sites)
 
 
-def stage_weather(warehouse: Warehouse, responses: DataFrame, sites: DataFrame) -> None:
+def stage_weather(inputs: Inputs, warehouse: Warehouse) -> None:
     """Back up the hours of the responses as CSV, and then make them the staged weather."""
-    with warehouse.log.run("WEATHER_EXTRACTION") as run, cached(weather_rows(responses, sites)) as rows:
-        warehouse.replace(WEATHER_BACKUP, rows)
-        run.records = warehouse.replace(STAGED_WEATHER, rows)
+    with warehouse.log.run("WEATHER_EXTRACTION") as run:
+        rows = weather_rows(inputs.read("weather_responses"), inputs.read("weather_sites"))
+        run.records = _back_up_and_stage(warehouse, WEATHER_BACKUP, STAGED_WEATHER, rows)
 
 
-def stage_climate(warehouse: Warehouse, responses: DataFrame, sites: DataFrame) -> None:
+def stage_climate(inputs: Inputs, warehouse: Warehouse) -> None:
     """Back up the days of the responses as CSV, and then make them the staged climate."""
-    with warehouse.log.run("CLIMATE_EXTRACTION") as run, cached(climate_rows(responses, sites)) as rows:
-        warehouse.replace(CLIMATE_BACKUP, rows)
-        run.records = warehouse.replace(STAGED_CLIMATE, rows)
+    with warehouse.log.run("CLIMATE_EXTRACTION") as run:
+        rows = climate_rows(inputs.read("weather_responses"), inputs.read("weather_sites"))
+        run.records = _back_up_and_stage(warehouse, CLIMATE_BACKUP, STAGED_CLIMATE, rows)
 
 
-def set_aside_responses(warehouse: Warehouse, responses: DataFrame) -> None:
+def set_aside_responses(inputs: Inputs, warehouse: Warehouse) -> None:
     """Replace the table of responses that give no rows."""
-    warehouse.replace(REJECTED_RESPONSES, unusable_responses(responses))
+    warehouse.replace(REJECTED_RESPONSES, unusable_responses(inputs.read("weather_responses")))
 
 
 def weather_ingest(spark: SparkSession, folder: str, output: Output = None) -> DataFrame:
@@ -110,8 +109,8 @@ def weather_ingest(spark: SparkSession, folder: str, output: Output = None) -> D
     One row per response and readable hour, repeats included. The daily range spans the hours of the
     same response. A broken response gives no rows, and a short or absent array gives nulls.
     """
-    inputs, warehouse = Inputs(spark, folder), Warehouse.at(spark, output)
-    stage_weather(warehouse, inputs.read("weather_responses"), inputs.read("weather_sites"))
+    warehouse = Warehouse.at(spark, output)
+    stage_weather(Inputs(spark, folder), warehouse)
     return warehouse.read(STAGED_WEATHER).drop("entry_no")
 
 
@@ -121,8 +120,8 @@ def climate_ingest(spark: SparkSession, folder: str, output: Output = None) -> D
     One row per response and readable date, repeats included. Degree days measure how far the day's mean
     lies below or above 18 °C, and so how much heating or cooling it calls for.
     """
-    inputs, warehouse = Inputs(spark, folder), Warehouse.at(spark, output)
-    stage_climate(warehouse, inputs.read("weather_responses"), inputs.read("weather_sites"))
+    warehouse = Warehouse.at(spark, output)
+    stage_climate(Inputs(spark, folder), warehouse)
     return warehouse.read(STAGED_CLIMATE).drop("entry_no")
 
 
@@ -133,7 +132,7 @@ def weather_response_rejects(spark: SparkSession, folder: str, output: Output =
     explanation, if it gave one. The stored table also keeps the bodies.
     """
     warehouse = Warehouse.at(spark, output)
-    set_aside_responses(warehouse, Inputs(spark, folder).read("weather_responses"))
+    set_aside_responses(Inputs(spark, folder), warehouse)
     return warehouse.read(REJECTED_RESPONSES).drop("body")
 
 
@@ -163,6 +162,12 @@ def weather_schema_evolution(spark: SparkSession, folder: str, output: Output =
     )
 
 
+def _back_up_and_stage(warehouse: Warehouse, backup: Table, staging: Table, rows: DataFrame) -> int:
+    with cached(staging.conform(rows)) as parsed:
+        warehouse.replace(backup, parsed)
+        return warehouse.replace(staging, parsed)
+
+
 def _with_site(rows: DataFrame, sites: DataFrame) -> DataFrame:
     names = sites.select("subzone_code", "subzone_name", "country_code")
     return rows.join(names, "subzone_code", "left")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gridloom.functions.energy import ACTUAL_LOAD, GENERATION, PRICE, is_feed
 from gridloom.functions.parsing import parse_date
-from gridloom.functions.times import instant
+from gridloom.functions.times import DateRange, instant
 from gridloom.functions.values import or_else
 from gridloom.operators.dedupe import first_per_key
 from gridloom.operators.joins import join_back, union_all
@@ -52,7 +52,8 @@ def append_after_marks(
 ) -> LoadCounts:
     """Append the first delivery of each reading that is newer than its feed's stored mark."""
     mark = F.col("high_water_mark")
-    marks = high_water_marks(warehouse.read(LOADED_READINGS))
+    # An older mark could hold back no row, so the older partitions aren't read.
+    marks = high_water_marks(warehouse.read_dates(LOADED_READINGS, DateRange(not_before.date(), date.max)))
     with warehouse.log.run("INCREMENTAL_LOAD") as run, cached(marks):
         recent = offered.where(F.col("ts") >= instant(not_before))
         newer = join_back(recent, marks, FEED).where(mark.isNull() | (F.col("ts") > mark))

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridloom.functions.times import ALL_DATES, DateRange
+from gridloom.functions.times import ALL_DATES, DateRange, instant
 from gridloom.functions.values import or_else
 from gridloom.operators.merge import append_missing
 from gridloom.plans.facts.market import (
@@ -54,16 +54,23 @@ def run_window(warehouse: Warehouse, run_date: date) -> DateRange:
     return DateRange(min(last_date, run_date), run_date)
 
 
-def update_market_facts(inputs: Inputs, warehouse: Warehouse, dates: DateRange) -> None:
+def update_market_facts(
+    inputs: Inputs, warehouse: Warehouse, dates: DateRange, fetched_since: datetime | None = None
+) -> None:
     """Stage what is new within ``dates`` and merge it. Every stage can be repeated safely."""
+
+    def landed(table: str) -> DataFrame:
+        responses = inputs.read(table)
+        return responses.where(F.col("fetched_at") >= instant(fetched_since)) if fetched_since else responses
+
     in_range = dates.contains(F.col("ts"))
     with warehouse.log.run("DAILY_UPDATE") as update:
         with warehouse.log.run("ENERGY_EXTRACTION") as energy:
-            points = read_points(inputs.read("market_documents")).where(in_range)
+            points = read_points(landed("market_documents")).where(in_range)
             firsts = first_readings(points, first_document_last_point())
             energy.records = append_missing(warehouse, KEYED_POINTS, firsts)
         with warehouse.log.run("WEATHER_EXTRACTION") as weather:
-            hours = read_hours(spread(inputs.read("weather_responses"), "response_id")).where(in_range)
+            hours = read_hours(spread(landed("weather_responses"), "response_id")).where(in_range)
             firsts = first_hours(hours, F.struct("response_id", "entry_no"))
             weather.records = append_missing(warehouse, KEYED_HOURS, firsts)
         merge_market_facts(
@@ -81,6 +88,7 @@ def daily_update_run(
     output: Output = None,
     run_date: date | None = None,
     dates: DateRange | None = None,
+    fetched_since: datetime | None = None,
 ) -> DataFrame:
     """Bring the market facts up to date from landed responses, and summarise them per zone and day.
 
@@ -90,10 +98,13 @@ def daily_update_run(
 
     Covers ``dates``. Given a ``run_date`` instead, it continues from the last fact date, or from thirty
     days back if there are no facts. Given neither, it covers everything.
+
+    Only its body tells which dates a response covers. ``fetched_since`` spares a scheduled run from
+    parsing the responses that earlier runs have dealt with.
     """
     warehouse = Warehouse.at(spark, output)
     dates = dates or (run_window(warehouse, run_date) if run_date else ALL_DATES)
-    update_market_facts(Inputs(spark, folder), warehouse, dates)
+    update_market_facts(Inputs(spark, folder), warehouse, dates, fetched_since)
     return (
         warehouse.read(MARKET_FACTS)
         .groupBy("zone_code", "date_id")

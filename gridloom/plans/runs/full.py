@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from gridloom.functions.times import instant
 from gridloom.operators.dedupe import last_per_key
 from gridloom.plans.dimensions.keys import keys_of
 from gridloom.plans.dimensions.staging import build_dimensions, read_staged_dimensions, stage_dimensions
-from gridloom.plans.facts.assembly import STAGED_FACTS, assemble_facts, stage_facts
+from gridloom.plans.facts.assembly import STAGED_FACTS, assemble_facts
 from gridloom.plans.facts.weather import enrich_weather
 from gridloom.plans.indicators.profiles import PROFILES, integrate, stage_profiles
 from gridloom.plans.ingest.cubes import STAGED_INDICATORS, stage_indicators
@@ -62,48 +63,31 @@ class FullLoad:
 
     def ingest(self) -> None:
         """Stage the three kinds of response, which don't depend on each other."""
-        warehouse, read = self.warehouse, self.inputs.read
-        zones, sites, responses = read("bidding_zones"), read("weather_sites"), read("weather_responses")
-
-        def indicators() -> None:
-            stage_indicators(warehouse, read("indicator_cubes"), zones)
-            stage_profiles(warehouse, integrate(self._indicators(), zones))
-
-        self._together(
-            lambda: stage_market(warehouse, read("market_documents"), zones),
-            indicators,
-            lambda: stage_weather(warehouse, responses, sites),
-            lambda: stage_climate(warehouse, responses, sites),
-            lambda: set_aside_responses(warehouse, responses),
-        )
+        steps = (stage_market, stage_weather, stage_climate, set_aside_responses)
+        self._together(self._stage_profiles, *(partial(step, self.inputs, self.warehouse) for step in steps))
 
     def build_dimensions(self) -> None:
-        dimensions = build_dimensions(
-            self.inputs.read("bidding_zones"),
-            self.warehouse.read(PROFILES),
-            self.run_time.date(),
-            observed=self._located(STAGED_MARKET),
-        )
-        stage_dimensions(self.warehouse, dimensions)
+        """Stage the dimensions, with a calendar and a clock that cover every staged point."""
+        with self.warehouse.log.run("DIMENSION_PROCESSING") as run:
+            dimensions = build_dimensions(
+                self.inputs.read("bidding_zones"),
+                self.warehouse.read(PROFILES),
+                self.run_time.date(),
+                observed=self._located(STAGED_MARKET),
+            )
+            run.records = stage_dimensions(self.warehouse, dimensions)
 
     def build_facts(self) -> None:
-        """Of overlapping fetches the last one counts. A document's points for one time add up."""
-        per_document = (
-            self._located(STAGED_MARKET)
-            .groupBy(*READING_KEY, "country_code", "doc_id")
-            .agg(F.sum("quantity").alias("quantity"))
-        )
+        """Stage the facts. Of overlapping fetches, the last one counts."""
         delivery = F.struct("response_id", "entry_no")
-        facts = assemble_facts(
-            last_per_key(per_document, [*READING_KEY, "country_code"], "doc_id"),
-            enrich_weather(
+        with self.warehouse.log.run("FACT_PROCESSING") as run:
+            weather = enrich_weather(
                 self._located(STAGED_WEATHER).withColumn("obs_id", delivery),
                 self._located(STAGED_CLIMATE).withColumn("climate_id", delivery),
-            ),
-            self._indicators(),
-            keys_of(read_staged_dimensions(self.warehouse)),
-        )
-        stage_facts(self.warehouse, facts)
+            )
+            keys = keys_of(read_staged_dimensions(self.warehouse))
+            facts = assemble_facts(self._current_points(), weather, self._indicators(), keys)
+            run.records = self.warehouse.replace(STAGED_FACTS, facts)
 
     def publish(self) -> None:
         """Write the source copies and the star. Readers see neither unless every check passes."""
@@ -117,6 +101,16 @@ class FullLoad:
             if orphan := orphan_keys(facts, keys).first():
                 raise UnresolvedKeys(f"no member has the {orphan['key_column']} {orphan['key_value']}")
 
+    def _stage_profiles(self) -> None:
+        stage_indicators(self.inputs, self.warehouse)
+        stage_profiles(self.warehouse, integrate(self._indicators(), self.inputs.read("bidding_zones")))
+
+    def _current_points(self) -> DataFrame:
+        """One quantity per series and time: the sum of the points that its last document has for it."""
+        key = [*READING_KEY, "country_code"]
+        sums = self._located(STAGED_MARKET).groupBy(*key, "doc_id").agg(F.sum("quantity").alias("quantity"))
+        return last_per_key(sums, key, "doc_id")
+
     def _copy_sources(self) -> None:
         located = map(self._located, (STAGED_MARKET, STAGED_WEATHER, STAGED_CLIMATE))
         copies = source_copies(*located, self.warehouse.read(STAGED_INDICATORS))

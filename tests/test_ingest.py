@@ -200,6 +200,9 @@ def test_indicators_come_from_the_first_cube_with_values(spark, tables, warehous
     staged = cubes.indicator_ingest(spark, tables.path, warehouse)
     assert_same_rows(staged, pick(expected, staged.columns))
     assert values(warehouse.read(cubes.FAILED_REQUESTS), "request_id") == sorted(failed) != []
+    landed = tables.rows("indicator_cubes")
+    unusable = [cube for cube in landed if not brute_force.cube_content(cube["body"]).get("value")]
+    assert_same_rows(warehouse.read(cubes.REJECTED_CUBES), unusable)
 
 
 def test_any_wide_feed_is_unpivoted(spark):

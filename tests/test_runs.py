@@ -1,7 +1,9 @@
 from datetime import date, timedelta
 
 import pytest
+from pyspark.errors import AnalysisException
 
+from gridloom.catalog import JOBS
 from gridloom.functions.times import DateRange
 from gridloom.plans.facts.assembly import STAGED_FACTS
 from gridloom.plans.facts.market import MARKET_FACTS
@@ -20,6 +22,26 @@ def statuses(warehouse, process_name):
     return [event["status"] for event in logged(warehouse, process_name)]
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "market_ingest",
+        "weather_ingest",
+        "climate_ingest",
+        "indicator_ingest",
+        "dimension_staging_run",
+        "fact_build",
+        "fact_validate_repair",
+    ],
+)
+def test_a_missing_input_is_logged_as_a_failed_run(spark, inputs, warehouse, name):
+    with pytest.raises(AnalysisException):
+        JOBS[name](spark, inputs.path, warehouse)
+    started, failed = records(warehouse.log.events().orderBy("event_id"))
+    assert (started["status"], failed["status"]) == ("RUNNING", "FAILED")
+    assert "PATH_NOT_FOUND" in failed["error_message"]
+
+
 def test_runs_match_a_stack(spark, tables):
     expected = []
     for events in brute_force.grouped(tables.rows("process_events"), "process_name", "country_code").values():
@@ -197,6 +219,16 @@ def test_the_daily_load_continues_from_the_last_fact_date(spark, inputs, warehou
     assert values(second, "date_id") == [20231211, 20240105, 20240301]
 
 
+def test_the_daily_load_can_skip_older_fetches(spark, inputs):
+    documents = [
+        rows.document(day, rows.hourly_xml(f"2024-01-0{day}T00:00Z", 1), fetched_at=at(f"2024-01-0{day}"))
+        for day in (1, 2)
+    ]
+    inputs.write(bidding_zones=[rows.zone()], market_documents=documents)
+    summary = daily.daily_update_run(spark, inputs.path, fetched_since=at("2024-01-02"))
+    assert values(summary, "date_id") == [20240102]
+
+
 def test_a_failed_daily_stage_stops_the_later_ones(spark, odd, warehouse, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(daily, "read_hours", stop)
