@@ -92,7 +92,7 @@ class DateRange:
         ]
 
     def contains(self, ts: Column) -> Column:
-        """A predicate on the bare column, so that it is pushed down to the scan."""
+        """Whether a timestamp falls on one of the dates."""
         return ts.between(
             instant(self.first), instant(datetime.combine(self.last, datetime.max.time()))
         )

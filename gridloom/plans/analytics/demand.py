@@ -9,7 +9,7 @@ from gridloom.functions.calendar import day_type, is_peak_hour
 from gridloom.functions.economy import profile_class
 from gridloom.functions.energy import ACTUAL_LOAD, forecast_deviation
 from gridloom.functions.times import local_time, month_start
-from gridloom.operators.joins import asof_join
+from gridloom.operators.joins import asof_join, join_back
 from gridloom.operators.median import exact_median
 from gridloom.plans.indicators.profiles import read_profiles
 from gridloom.plans.series import current_feed, loads_and_forecasts, with_country_weather
@@ -64,7 +64,7 @@ def load_profile_by_day_type(spark: SparkSession, folder: str) -> DataFrame:
         F.avg("quantity").alias("avg_load"),
         F.max("quantity").alias("max_load"),
     )
-    return levels.join(exact_median(loads, slot, "quantity"), slot).select(
+    return join_back(levels, exact_median(loads, slot, "quantity"), slot).select(
         *slot, "readings", "avg_load", F.col("median").alias("median_load"), "max_load"
     )
 

@@ -16,12 +16,11 @@ from gridloom.functions.energy import (
     forecast_deviation,
     is_feed,
 )
-from gridloom.functions.times import instant
 from gridloom.functions.values import first_match, or_else, percentage, ratio
 from gridloom.operators.dedupe import last_per_key
 from gridloom.operators.joins import asof_join, join_back
 from gridloom.plans.series import current_feed, current_readings, loads_and_forecasts
-from gridloom.sources.inputs import Inputs
+from gridloom.sources.inputs import Inputs, narrowed
 from gridloom.sources.warehouse import Output, Table, Warehouse
 
 ENERGY_FEEDS = (ACTUAL_LOAD, FORECAST, GENERATION)
@@ -124,16 +123,18 @@ def write_energy_sample(warehouse: Warehouse, readings: DataFrame) -> None:
     """Store the first rolled-up rows in key order.
 
     The key starts with the time, and each time gives a row unless all its readings were withdrawn.
-    So the earliest times nearly always suffice, and the scan skips the files that hold later ones.
+    So the earliest times nearly always suffice, and only their readings are rolled up.
     """
 
     def write_from(rows: DataFrame) -> int:
         first_rows = roll_up(current_readings(rows)).orderBy(*ENERGY_KEY).limit(SAMPLE_ROWS)
         return warehouse.replace(ENERGY_SAMPLE, first_rows)
 
-    times = readings.where(is_feed(*ENERGY_FEEDS)).select("ts").distinct().orderBy("ts").take(SAMPLE_ROWS)
+    times = readings.where(is_feed(*ENERGY_FEEDS)).select("ts").distinct().orderBy("ts").limit(SAMPLE_ROWS)
+    (last_time,) = times.agg(F.max("ts").cast("string")).first()
+    earliest = narrowed(readings, F.col("ts") <= F.lit(last_time).cast("timestamp_ntz"), "reading_id")
     with warehouse.atomic():
-        if not times or write_from(readings.where(F.col("ts") <= instant(times[-1]["ts"]))) < SAMPLE_ROWS:
+        if write_from(earliest) < SAMPLE_ROWS:
             write_from(readings)
 
 

@@ -24,7 +24,7 @@ from gridloom.functions.energy import (
     is_feed,
     type_of_generation,
 )
-from gridloom.functions.times import ALL_DATES, DateRange, hour_start
+from gridloom.functions.times import DateRange, hour_start
 from gridloom.functions.values import all_of
 from gridloom.operators.dedupe import first_per_key
 from gridloom.operators.merge import append_missing, append_numbered, merge, rewrite_touched
@@ -32,7 +32,7 @@ from gridloom.plans.dimensions import calendar
 from gridloom.plans.dimensions.keys import members
 from gridloom.plans.series import READING_KEY
 from gridloom.plans.star import DIM_DATE, DIM_TIME
-from gridloom.sources.inputs import Inputs
+from gridloom.sources.inputs import Inputs, narrowed
 from gridloom.sources.warehouse import Output, Table, Warehouse
 
 MARKET_FACTS = Table(
@@ -175,9 +175,14 @@ def fact_merge_run(
     Given neither, it covers everything.
     """
     inputs, warehouse = Inputs(spark, folder), Warehouse.at(spark, output)
-    dates = dates or (DateRange.up_to(run_date, DAILY_LOOKBACK_DAYS) if run_date else ALL_DATES)
-    in_range = dates.contains(F.col("ts"))
-    readings = first_readings(inputs.read("energy_readings").where(in_range), "reading_id")
-    hours = first_hours(inputs.read("weather_hourly").where(in_range), "obs_id")
-    merge_market_facts(warehouse, readings, hours, Catalogues.read(inputs))
+    readings, weather = inputs.read("energy_readings"), inputs.read("weather_hourly")
+    if dates or run_date:
+        in_range = (dates or DateRange.up_to(run_date, DAILY_LOOKBACK_DAYS)).contains(F.col("ts"))
+        readings, weather = narrowed(readings, in_range, "reading_id"), narrowed(weather, in_range, "obs_id")
+    merge_market_facts(
+        warehouse,
+        first_readings(readings, "reading_id"),
+        first_hours(weather, "obs_id"),
+        Catalogues.read(inputs),
+    )
     return warehouse.read(MARKET_FACTS)

@@ -18,7 +18,7 @@ from gridloom.operators.numbering import greatest_id
 from gridloom.plans.dimensions.keys import members
 from gridloom.plans.loads.backfill import BATCH_DAYS, LoadCounts
 from gridloom.plans.series import FEED, READING_KEY
-from gridloom.sources.inputs import Inputs
+from gridloom.sources.inputs import Inputs, narrowed
 from gridloom.sources.scratch import cached
 from gridloom.sources.warehouse import Output, Table, Warehouse
 
@@ -78,7 +78,8 @@ def incremental_load(
     if not warehouse.exists(LOADED_READINGS):
         append_after_marks(warehouse, readings.where(is_earlier), load_no=1)
     load_no = max(greatest_id(warehouse.read(LOADED_READINGS), "load_no"), 1) + 1
-    append_after_marks(warehouse, readings.where(~is_earlier), load_no, since - MAX_LOOKBACK)
+    offered = narrowed(readings, ~is_earlier, "reading_id")
+    append_after_marks(warehouse, offered, load_no, since - MAX_LOOKBACK)
     return warehouse.read(LOADED_READINGS)
 
 

@@ -19,7 +19,7 @@ MAX_INTERPOLATED_SPAN = timedelta(hours=12)
 
 
 def find_gaps(readings: DataFrame) -> DataFrame:
-    """The places where a series skips times, judged by its own most frequent step."""
+    """The places where a series skips times, measured by its own most frequent step."""
     steps = (
         with_earlier(
             readings.where(F.col("quantity").isNotNull()).select(*READING_KEY).distinct(),
@@ -91,7 +91,7 @@ def _all_hours(hours: DataFrame) -> DataFrame:
 def series_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Find the holes in every energy series, so that they can be fetched again.
 
-    Each series is judged by its own most frequent step. A hole is reported with the times on both sides
+    Each series is measured by its own most frequent step. A hole is reported with the times on both sides
     of it and the number of points that are missing between them.
     """
     return find_gaps(Inputs(spark, folder).read("energy_readings"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -62,13 +62,20 @@ def publish_without_nulls(warehouse: Warehouse, tables: Mapping[Table, DataFrame
 
 
 def require_no_nulls(tables: Mapping[str, DataFrame]) -> None:
-    """Raise if any table has a null. Parquet's statistics answer this without reading the rows."""
-    offending = union_all(
-        rows.where(" OR ".join(f"`{column}` IS NULL" for column in rows.columns)).select(
-            F.lit(name).alias("table_name")
-        )
-        for name, rows in tables.items()
-    )
+    """Raise if any table has a null.
+
+    Parquet's statistics answer this without reading the rows, except for timestamps without a zone.
+    Those are searched on their own, so that they don't make Spark read all other columns too.
+    """
+
+    def searches(name: str, rows: DataFrame) -> Iterator[DataFrame]:
+        times = [column for column, kind in rows.dtypes if kind == "timestamp_ntz"]
+        others = [column for column in rows.columns if column not in times]
+        for columns in filter(None, (times, others)):
+            has_null = " OR ".join(f"`{column}` IS NULL" for column in columns)
+            yield rows.where(has_null).select(F.lit(name).alias("table_name"))
+
+    offending = union_all(search for name, rows in tables.items() for search in searches(name, rows))
     if names := sorted(name for (name,) in offending.distinct().collect()):
         raise NullsRemain(f"nulls remain in {', '.join(names)}")
 

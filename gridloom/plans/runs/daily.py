@@ -20,7 +20,7 @@ from gridloom.plans.facts.market import (
 from gridloom.plans.loads.backfill import first_document_last_point
 from gridloom.plans.loads.incremental import FIRST_RUN_DAYS
 from gridloom.plans.series import READING_KEY
-from gridloom.sources.inputs import Inputs, spread
+from gridloom.sources.inputs import Inputs, narrowed, spread
 from gridloom.sources.market_xml import read_points
 from gridloom.sources.warehouse import Output, Table, Warehouse
 from gridloom.sources.weather_json import read_hours
@@ -59,18 +59,20 @@ def update_market_facts(
 ) -> None:
     """Stage what is new within ``dates`` and merge it. Every stage can be repeated safely."""
 
-    def landed(table: str) -> DataFrame:
-        responses = inputs.read(table)
-        return responses.where(F.col("fetched_at") >= instant(fetched_since)) if fetched_since else responses
+    def landed(table: str, id_column: str) -> DataFrame:
+        if not fetched_since:
+            return inputs.read(table)
+        return narrowed(inputs.read(table), F.col("fetched_at") >= instant(fetched_since), id_column)
 
     in_range = dates.contains(F.col("ts"))
     with warehouse.log.run("DAILY_UPDATE") as update:
         with warehouse.log.run("ENERGY_EXTRACTION") as energy:
-            points = read_points(landed("market_documents")).where(in_range)
+            points = read_points(landed("market_documents", "doc_id")).where(in_range)
             firsts = first_readings(points, first_document_last_point())
             energy.records = append_missing(warehouse, KEYED_POINTS, firsts)
         with warehouse.log.run("WEATHER_EXTRACTION") as weather:
-            hours = read_hours(spread(landed("weather_responses"), "response_id")).where(in_range)
+            responses = spread(landed("weather_responses", "response_id"), "response_id")
+            hours = read_hours(responses).where(in_range)
             firsts = first_hours(hours, F.struct("response_id", "entry_no"))
             weather.records = append_missing(warehouse, KEYED_HOURS, firsts)
         merge_market_facts(

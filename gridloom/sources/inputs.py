@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridloom.sources.files import Folder
 from gridloom.sources.literals import empty_table
@@ -104,6 +105,17 @@ class Inputs:
         return reader.parquet(f"{self.folder}/{{{table}.parquet}}")
 
 
+def narrowed(rows: DataFrame, condition: Column, id_column: str) -> DataFrame:
+    """The rows that meet a condition on their times, such that later scans skip most of the others.
+
+    Spark cannot skip Parquet row groups by timestamps without a zone. It can by ids, which rise with
+    time, so one pass over the id and time columns finds the range of ids that holds the rows.
+    """
+    matching = rows.where(condition)
+    least, greatest = matching.agg(F.min(id_column), F.max(id_column)).first()
+    return matching.where(F.col(id_column).between(least, greatest))
+
+
 def spread(documents: DataFrame, id_column: str, always: bool = False) -> DataFrame:
     """Give every core a share of documents that are costly to parse.
 

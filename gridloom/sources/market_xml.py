@@ -92,12 +92,12 @@ def read_points(documents: DataFrame) -> DataFrame:
 def read_points_and_rejects(documents: DataFrame) -> DataFrame:
     """The rows of :func:`read_points`, and one with a ``rejection`` for each document without any."""
     details = F.struct(*(value.alias(name) for name, value in rejection().items()), "body")
-    judged = (
+    screened = (
         parse_documents(documents)
         .withColumn("periods", _periods())
         .withColumn("rejection", F.when(~F.exists("periods", _has_usable_point), details))
     )
-    rows = _unfold(judged, F.when(F.col("rejection").isNull(), F.col("periods")), "rejection")
+    rows = _unfold(screened, F.when(F.col("rejection").isNull(), F.col("periods")), "rejection")
     return rows.where(F.col("ts").isNotNull() | F.col("rejection").isNotNull())
 
 

@@ -33,7 +33,7 @@ def advance_marks(marks: DataFrame, readings: DataFrame) -> DataFrame:
     count = F.when(F.min("first_arrival") < stored_arrival, disorder).otherwise(F.sum("readings"))
     greatest = ("high_water_mark", "last_arrival", "max_minutes_behind", "earlier_mark")
     return (
-        union_all([marks, _judge_batch(marks, readings)])
+        union_all([marks, _batch_figures(marks, readings)])
         .groupBy(*FEED)
         .agg(
             count.alias("readings"),
@@ -43,7 +43,7 @@ def advance_marks(marks: DataFrame, readings: DataFrame) -> DataFrame:
     )
 
 
-def _judge_batch(marks: DataFrame, readings: DataFrame) -> DataFrame:
+def _batch_figures(marks: DataFrame, readings: DataFrame) -> DataFrame:
     """A batch's own figures. A reading is behind if an earlier arrival had reached its ``ts``."""
     ts, mark = F.col("ts"), F.col("mark")
     return (

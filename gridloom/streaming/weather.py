@@ -1,6 +1,6 @@
 """Daily temperatures and weather episodes, kept current as observations arrive.
 
-Lateness is judged by each row's own arrival time and not by a watermark, so the results don't depend
+Lateness is told by each row's own arrival time and not by a watermark, so the results don't depend
 on how the stream is cut into batches, and the last days need nothing after them to be complete.
 """
 

@@ -76,6 +76,12 @@ def test_a_table_that_still_has_nulls_is_not_published(spark, odd, warehouse, mo
     assert not warehouse.exists(nulls.NULL_FREE_FACTS)
 
 
+@pytest.mark.parametrize("row", [(None, 1), (at("2024-01-01"), None)])
+def test_a_single_null_is_found_in_a_column_of_any_type(spark, row):
+    with pytest.raises(nulls.NullsRemain, match="levels"):
+        nulls.require_no_nulls({"levels": literal_table(spark, "ts timestamp_ntz, level int", [row])})
+
+
 def test_null_proofed_dimensions_keep_every_member(spark, tables, warehouse):
     report = nulls.dimension_null_proofing(spark, tables.path, warehouse)
     assert sum(values(report, "nulls_replaced")) > 0

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from gridloom.catalog import JOBS
 from gridloom.operators.joins import asof_join, join_back
+from gridloom.sources.inputs import Inputs, narrowed
+from tests.support.rows import reading
+from tests.support.tables import values
 
 READ_ONLY_JOBS = [name for name, job in JOBS.items() if "output" not in inspect.signature(job).parameters]
 
@@ -52,6 +55,16 @@ def test_feeds_and_columns_are_chosen_in_the_scan(spark, sample):
     assert not re.search("created_at|country_code|generation_type", text)
 
 
+def test_a_condition_on_times_reaches_the_scan_as_a_range_of_ids(spark, inputs):
+    years = {1: 2022, 2: 2024, 3: 2023, 4: 2024, 5: 2023}
+    inputs.add("energy_readings", [reading(number, f"{year}-01-01", 1) for number, year in years.items()])
+    readings = Inputs(spark, inputs.path).read("energy_readings")
+    recent = narrowed(readings, F.year("ts") == 2024, "reading_id")
+    assert "GreaterThanOrEqual(reading_id,2), LessThanOrEqual(reading_id,4)" in plan(recent)
+    assert values(recent, "reading_id") == [2, 4]
+    assert narrowed(readings, F.year("ts") == 2025, "reading_id").isEmpty()
+
+
 def test_peaks_are_cut_before_the_shuffle(spark, sample):
     assert re.search(r"row_number\(\), 10, Partial", plan(JOBS["country_peak_loads"](spark, sample.path)))
 
