@@ -15,7 +15,8 @@ def spark(tmp_path_factory):
     """A session far from UTC, so that every test also shows that its time zone doesn't matter."""
     session = build_session(
         "gridloom-tests",
-        "local[*]",
+        # A failed task gets a second attempt, as on a cluster.
+        "local[*, 2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",

@@ -1,10 +1,13 @@
-"""Stopping a job half-way."""
+"""Stopping a job, or its tasks, half-way."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from itertools import count
 
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+
 
 class Stopped(Exception):
     pass
@@ -25,3 +28,14 @@ def stop_after(calls: int, function: Callable) -> Callable:
         return result
 
     return counted
+
+
+def lost_once(rows: DataFrame) -> DataFrame:
+    """The same rows, but each task dies after handing them on, and succeeds at its second attempt."""
+
+    def hand_on(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost by the test")
+
+    return rows.mapInArrow(hand_on, rows.schema)

@@ -13,6 +13,7 @@ from gridloom.operators.merge import MergeCounts, append_missing, append_numbere
 from gridloom.sources.literals import literal_table
 from gridloom.sources.scratch import cached, materialize, shared_folder
 from gridloom.sources.warehouse import Table, Warehouse
+from tests.support.failures import lost_once
 from tests.support.rows import at
 from tests.support.tables import logged, values
 
@@ -57,6 +58,13 @@ def test_a_failed_write_changes_nothing(warehouse, levels):
     assert stored(warehouse) == [(JANUARY, "a", 1.0), (JANUARY, "b", 2.0)]
 
 
+def test_tasks_that_are_lost_and_repeated_neither_lose_nor_double_rows(warehouse, levels):
+    rows = [(ts, kind, 1.0) for ts in (JANUARY, MARCH) for kind in "abcdef"]
+    assert warehouse.append(LEVELS, lost_once(levels(*rows[:8]))) == 8
+    assert upsert(warehouse, LEVELS, lost_once(levels(*rows[5:]))) == MergeCounts(inserted=4, updated=3)
+    assert stored(warehouse) == rows
+
+
 def test_a_unit_of_work_is_published_whole_or_not_at_all(spark, warehouse, levels):
     with pytest.raises(KeyboardInterrupt), warehouse.atomic():
         warehouse.append(LEVELS, levels((JANUARY, "a", 1.0)))
