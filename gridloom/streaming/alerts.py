@@ -78,6 +78,9 @@ def stream_forecast_alerts(
 
     Either may come first, and every delivery of a load is matched with every delivery of its forecast.
     Deliveries more than two days from the time that they describe are ignored.
+
+    The files must come within two days of their rows' arrival order, since older state is dropped.
+    Choose more ``salts`` before the first start if a feed floods single readings with copies.
     """
     readings = Inputs(spark, folder).stream("energy_readings", pace.files_per_batch)
     alerts = forecast_alerts(readings, salts)

@@ -1,3 +1,5 @@
+"""The command line, and the list of jobs that users see."""
+
 from datetime import timedelta
 from pathlib import Path
 

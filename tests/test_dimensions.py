@@ -1,3 +1,5 @@
+"""Building, numbering and versioning the dimensions."""
+
 import re
 from datetime import date
 

@@ -1,3 +1,5 @@
+"""Assembling and merging facts, beyond what their SQL states."""
+
 from datetime import date, timedelta
 
 import pytest

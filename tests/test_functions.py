@@ -1,3 +1,5 @@
+"""The column expressions, on the values at their edges."""
+
 from datetime import timedelta
 from itertools import product
 

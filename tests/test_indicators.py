@@ -1,3 +1,5 @@
+"""The integrated profiles and the files that are exported from the indicators."""
+
 import csv
 import json
 from pathlib import Path

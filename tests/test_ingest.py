@@ -1,3 +1,5 @@
+"""Reading landed documents, against plain walks through their XML and JSON."""
+
 import pytest
 
 from gridloom.plans.ingest import cubes, market, weather

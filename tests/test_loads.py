@@ -1,3 +1,5 @@
+"""Backfills, incremental loads, upserts and rebuilds, also when stopped or repeated."""
+
 import re
 from datetime import date
 from decimal import Decimal

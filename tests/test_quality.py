@@ -1,3 +1,5 @@
+"""The checks, repairs and profiles of staged data."""
+
 from datetime import date
 
 import pytest

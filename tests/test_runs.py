@@ -1,3 +1,5 @@
+"""The full and daily loads from end to end, their log and the overlap guard."""
+
 from datetime import date, timedelta
 
 import pytest

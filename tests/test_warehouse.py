@@ -1,3 +1,5 @@
+"""Stored tables under failures, repeats and concurrent steps."""
+
 from datetime import date
 from functools import partial
 from pathlib import Path
