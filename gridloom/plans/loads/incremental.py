@@ -53,8 +53,8 @@ def append_after_marks(
     """Append the first delivery of each reading that is newer than its feed's stored mark."""
     mark = F.col("high_water_mark")
     # An older mark could hold back no row, so the older partitions aren't read.
-    marks = high_water_marks(warehouse.read_dates(LOADED_READINGS, DateRange(not_before.date(), date.max)))
-    with warehouse.log.run("INCREMENTAL_LOAD") as run, cached(marks):
+    stored = warehouse.read_dates(LOADED_READINGS, DateRange(not_before.date(), date.max))
+    with warehouse.log.run("INCREMENTAL_LOAD") as run, cached(high_water_marks(stored)) as marks:
         recent = offered.where(F.col("ts") >= instant(not_before))
         newer = join_back(recent, marks, FEED).where(mark.isNull() | (F.col("ts") > mark))
         rows = first_per_key(newer, READING_KEY, "reading_id").withColumn("load_no", F.lit(load_no))

@@ -55,7 +55,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """
     rows.persist()
     try:
-        rows.count()
-        yield rows
+        # The limit lets the optimizer drop the joins against an empty result.
+        yield rows if rows.count() else rows.limit(0)
     finally:
         rows.unpersist()

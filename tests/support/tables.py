@@ -42,9 +42,11 @@ class InputFolder:
         folder = Path(self.path, f"{table}.parquet")
         folder.mkdir(parents=True, exist_ok=True)
         number = len(list(folder.iterdir()))
-        file = folder / f"part-{number:03d}.parquet"
+        # Spark ignores hidden files, so a running stream never sees half of this one.
+        file = folder / ".landing"
         pq.write_table(pa.Table.from_pylist(list(rows), arrow_schema(table)), file)
         os.utime(file, (file.stat().st_atime, file.stat().st_mtime + number))
+        file.rename(folder / f"part-{number:03d}.parquet")
         return self
 
     def write(self, **tables: Iterable[Mapping]) -> InputFolder:

@@ -3,6 +3,7 @@
 import pytest
 
 from gridloom.catalog import JOBS
+from gridloom.sources.warehouse import Warehouse
 from tests.support.tables import STATEMENTS, InputFolder, assert_same_rows, records
 
 
@@ -13,6 +14,14 @@ def test_job_matches_its_sql(spark, tables, name):
     assert_same_rows(JOBS[name](spark, tables.path), expected)
 
 
+@pytest.mark.parametrize(
+    "name", ["incremental_load", "revision_load", "stream_daily_weather", "stream_weather_episodes"]
+)
+def test_partitions_of_a_day_give_the_same_result(spark, odd, tmp_path, name):
+    warehouse = Warehouse(spark, str(tmp_path), period="day")
+    assert_same_rows(JOBS[name](spark, odd.path, warehouse), odd.expected(name))
+
+
 @pytest.fixture(scope="module")
 def empty(tmp_path_factory):
     return InputFolder(tmp_path_factory.mktemp("empty")).write()

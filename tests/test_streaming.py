@@ -1,5 +1,7 @@
 """The streams give the result of one big batch, however they are cut, stopped and restarted."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from itertools import batched
 from random import Random
 
@@ -57,6 +59,22 @@ def test_a_batch_that_was_stopped_counts_once(spark, odd, inputs, warehouse, mon
     assert_same_rows(resumed, odd.expected("stream_high_water_marks"))
 
 
+def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, inputs, warehouse):
+    inputs.add("energy_readings", [rows.reading(1, "2024-01-01", 1)])
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(ingest.stream_reading_ingest, spark, inputs.path, warehouse, Pace(every="1 second"))
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            inputs.add("energy_readings", [rows.reading(2, "2024-01-02", 1)])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert values(job.result(), "reading_id") == [1, 2]
+
+
 def test_equal_arrivals_in_different_batches_are_not_behind_each_other(spark, inputs):
     deliveries = [("03:00", "09:00"), ("08:00", "10:00"), ("05:00", "10:00"), ("02:30", "10:00")]
     for number, (ts, arrival) in enumerate(deliveries):
