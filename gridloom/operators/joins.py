@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 _GRID_STRIPES = 16
 
+BROADCAST_ROWS = 500_000
+
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name; a column that a table lacks is null on its rows."""
@@ -75,3 +77,8 @@ def grid(rows: DataFrame, labels: DataFrame) -> DataFrame:
     striped = labels.withColumn("_stripe", F.pmod(F.hash(*labels.columns), F.lit(_GRID_STRIPES)))
     visits = rows.withColumn("_stripe", F.explode(F.sequence(F.lit(0), F.lit(_GRID_STRIPES - 1))))
     return visits.join(striped, "_stripe").drop("_stripe")
+
+
+def broadcast_if_few(rows: DataFrame, at_most: int) -> DataFrame:
+    """Broadcast narrow rows of which there are known to be few; leave any others to a shuffled join."""
+    return F.broadcast(rows) if at_most <= BROADCAST_ROWS else rows

@@ -34,7 +34,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/gridloom-{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, split_by: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, split_by: str | None = None, codec: str | None = None) -> DataFrame:
     """Compute the rows once and continue from a Parquet copy in the shared folder.
 
     This cuts the lineage in a way that survives the loss of any executor. Unlike a checkpoint, the
@@ -43,7 +43,7 @@ def materialize(rows: DataFrame, split_by: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "step")
-    rows.write.options(**write_options("parquet", rows)).parquet(path, partitionBy=split_by)
+    rows.write.options(**write_options("parquet", rows)).parquet(path, partitionBy=split_by, compression=codec)
     return spark.read.schema(rows.schema).parquet(path)
 
 
