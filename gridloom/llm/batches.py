@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 Batches = Iterable[pa.RecordBatch]
 
 SLICE_BYTES = 4 << 20
+ROWS_PER_BATCH = 256
 
 
 def slices(batches: Batches, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -22,6 +23,21 @@ def slices(batches: Batches, column: str, limit: int = SLICE_BYTES) -> Iterator[
             yield batch.slice(start, end - start)
 
 
+def as_rows(batches: Batches) -> Iterator[dict]:
+    """The rows one at a time, with lists as NumPy arrays."""
+
+    def value(cell: pa.Scalar):
+        return cell.values.to_numpy(zero_copy_only=False) if isinstance(cell, pa.ListScalar) else cell.as_py()
+
+    for batch in batches:
+        for cells in zip(*batch.columns):
+            yield dict(zip(batch.schema.names, map(value, cells)))
+
+
+def as_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    return (pa.RecordBatch.from_pylist(list(some), schema) for some in batched(rows, ROWS_PER_BATCH))
+
+
 def runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
     """Start and end of each run of equal values."""
     if len(values):

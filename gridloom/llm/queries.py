@@ -5,18 +5,36 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridloom.llm.chat_trees import format_chat_trees, read_conversations
 from gridloom.llm.frames import read_table, text_of
+from gridloom.llm.html_extraction import extract_main_text
+from gridloom.llm.jaccard_join import jaccard_join
+from gridloom.llm.lm_scoring import cross_entropy_difference
+from gridloom.llm.mixing import Mixture, mix_sources, repeating
 from gridloom.llm.packing import pack_pieces
 from gridloom.llm.quality import RESULTS, fit_quality_rules, judge_quality
 from gridloom.llm.secret_scan import FIXED_KINDS, scan_secrets
 from gridloom.llm.sharding import assign_shards
 from gridloom.llm.tokenizing import tokenizer_path
 from gridloom.llm.top_k import quantize, top_k_search
+from gridloom.operators.joins import broadcast_if_few, join_back
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
+CHAT_TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 2
 
 
+def training_mix(documents: DataFrame) -> Mixture:
+    """One and a half times the corpus's words, from sources weighted 3, 1, 2 in turn, none more than twice."""
+    return mix_sources(documents, repeating(3, 1, 2), share=1.5, max_epochs=2)
+
+
+def training_pieces(documents: DataFrame) -> DataFrame:
+    """The pieces of sequences of 4,096 tokens, each with its ids and their checksum."""
+    pieces = pack_pieces(documents, tokenizer_path(PACKING_TOKENIZER), END_OF_DOCUMENT, window=4096)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Find for every fiftieth embedding the five others with the highest inner product, in steps of 1/256."""
     vectors = read_table(spark, folder, "embeddings").select(
@@ -25,12 +43,39 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return top_k_search(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Link the documents that share 90% of their three-word shingles, and name each one's component."""
+    return jaccard_join(read_table(spark, folder, "documents"), width=3, threshold=0.9)
+
+
+def mixed_word_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Mix the sources, and tell for every document how many words the mix takes, beside its source's target."""
+    mixture = training_mix(read_table(spark, folder, "documents").select("doc_id", "text", "source"))
+    uses = mixture.rows.groupBy("source", "ticket").agg((F.max("epoch") + 1).alias("uses"))
+    report = join_back(join_back(mixture.sizes, uses, ["source", "ticket"]), mixture.sources, ["source"])
+    taken = F.col("size") * F.coalesce("uses", F.lit(0))
+    return report.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source")
+
+
+def document_domain_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document by how much more it resembles the clean labelled ones than the whole corpus."""
+    labels = read_table(spark, folder, "labels").where("quality = 1 AND toxic IS DISTINCT FROM 1")
+    clean = labels.select("doc_id", F.lit(True).alias("is_clean")).distinct()
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    labelled = documents.join(broadcast_if_few(clean, labels.count()), "doc_id", "left")
+    return cross_entropy_difference(labelled, F.col("is_clean"))
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract the article of every web page."""
+    pages = extract_main_text(read_table(spark, folder, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Pack the documents into sequences of 4,096 tokens, and list every piece with a checksum of its ids."""
-    documents = read_table(spark, folder, "documents")
-    return pack_pieces(documents, tokenizer_path(PACKING_TOKENIZER), END_OF_DOCUMENT).select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
-    )
+    pieces = training_pieces(read_table(spark, folder, "documents"))
+    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,3 +126,17 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations as trees, and digest what a trainer would read back from them."""
+    tokenizer_file = tokenizer_path(CHAT_TOKENIZER)
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return read_conversations(format_chat_trees(turns, tokenizer_file), tokenizer_file).select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("loss_text").cast("long").alias("loss_chars"),
+        F.sha2("loss_text", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
