@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 import string
 from collections.abc import Collection, Iterator
-from itertools import accumulate, groupby
+from itertools import accumulate, groupby, repeat
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -76,10 +76,7 @@ def classify(block: Block, stop_words: Collection[str]) -> str:
 
 
 def inherit(blocks: list[Block], labels: list[str]) -> list[str]:
-    """The second pass: settle each run of undecided blocks from the decided ones at its two ends.
-
-    The edge of the page counts as a bad block just outside the parent of the good one.
-    """
+    """The second pass: settle each run of undecided blocks from the decided ones at its two ends."""
     settled, padded = list(labels), [BAD, *labels, BAD]
     for is_decided, run in groupby(range(len(labels)), lambda place: labels[place] in (GOOD, BAD)):
         if is_decided:
@@ -91,7 +88,7 @@ def inherit(blocks: list[Block], labels: list[str]) -> list[str]:
             settled[start:end] = [before] * len(places)
             continue
         good = blocks[start - 1 if before == GOOD else end]
-        steps = [blocks[at].kinship if 0 < at < len(blocks) else good.place.block_depth - 1 for at in (*places, end)]
+        steps = [blocks[at].kinship if 0 < at < len(blocks) else None for at in (*places, end)]
         order = 1 if after == GOOD else -1
         settled[start:end] = list(_towards(good, blocks[start:end][::order], steps[::order]))[::order]
         # A heading belongs to what follows it.
@@ -100,14 +97,16 @@ def inherit(blocks: list[Block], labels: list[str]) -> list[str]:
     return settled
 
 
-def _towards(good: Block, run: list[Block], steps: list[int]) -> Iterator[str]:
+def _towards(good: Block, run: list[Block], steps: list[int | None]) -> Iterator[str]:
     """Label a run from its bad end to its good one; ``steps`` are the kinships along that way.
 
     A block follows the end that is nearer in the element tree. If both are as near, it must stand beside
-    the good one, and be marked up as prose or have a longer block between itself and the bad end.
+    the good one, and be marked up as prose or have a longer block between itself and the bad end. The
+    edge of the page, a first step of None, counts as a bad block just outside the good one's parent.
     """
+    to_bads = repeat(good.place.block_depth - 1) if steps[0] is None else accumulate(steps, min)
     sheltered = False
-    for block, to_bad, to_good in zip(run, accumulate(steps, min), list(accumulate(steps[:0:-1], min))[::-1]):
+    for block, to_bad, to_good in zip(run, to_bads, list(accumulate(steps[:0:-1], min))[::-1]):
         is_beside = to_good >= good.place.block_depth or block.place.in_content
         sheltered |= is_beside and len(block.text) >= SHORT_CHARS
         wins_tie = is_beside and (sheltered or block.place.block_tag in PROSE_TAGS)

@@ -64,8 +64,10 @@ def test_useless_labels_and_empty_tables_give_no_rules(spark):
 
 def test_rules_hold_on_unseen_labels_and_need_neither_python_nor_a_shuffle(spark, sample):
     table, labels = (read_table(spark, sample.path, name) for name in ("documents", "labels"))
-    kept = judge_quality(table, fit_quality_rules(table, labels.where("doc_id % 2 = 0"))).where("kept")
-    assert not re.search("Python|Arrow|Pandas|Exchange", plan_of(kept))
-    assert plan_of(kept).count("regexp_extract_all") == 1
-    kept_ids, unseen = by_id(kept), labels.where("doc_id % 2 = 1").collect()
-    assert np.mean([(row.doc_id in kept_ids) == bool(row.quality) for row in unseen]) >= 0.98
+    judged = judge_quality(table, fit_quality_rules(table, labels.where("doc_id % 2 = 0")))
+    assert not re.search("Python|Arrow|Pandas|Exchange", plan_of(judged.where("kept")))
+    assert plan_of(judged.where("kept")).count("regexp_extract_all") == 1
+    # The fixed limits reject short texts whatever their label; the rules decide all others.
+    unseen = judged.where("NOT base_failed").join(labels.where("doc_id % 2 = 1"), "doc_id").collect()
+    assert {row.quality for row in unseen} == {0, 1}
+    assert np.mean([row.kept == bool(row.quality) for row in unseen]) >= 0.99
