@@ -47,7 +47,9 @@ class ChatTemplate:
     def encode_turn(self, role: str, text: str) -> tuple[list[int], list[bool]]:
         """A turn's ids, and which of them are an assistant's text and so under the loss."""
         opening, closing = MARKERS.get(role) or (ROLE + self.escape(role) + TEXT, END_ROLE)
-        (encoding,) = self.tokenizer.encode_batch_fast([opening + self.escape(text) + closing], add_special_tokens=False)
+        (encoding,) = self.tokenizer.encode_batch_fast(
+            [opening + self.escape(text) + closing], add_special_tokens=False
+        )
         return encoding.ids, [False, *[role == ASSISTANT] * (len(encoding) - 2), False]
 
     def decode(self, ids: list[int]) -> str:

@@ -83,11 +83,14 @@ def read_conversations(trees: DataFrame, tokenizer_file: str) -> DataFrame:
     The result has its ``conv_id``, its ``turns``, the unescaped ``loss_text`` under the mask, and the
     ``formatted`` text with markers.
     """
-    template, schema = per_worker(trees.sparkSession, ChatTemplate(tokenizer_file)), struct_type(CONVERSATIONS)
+    template = per_worker(trees.sparkSession, ChatTemplate(tokenizer_file))
+    schema = struct_type(CONVERSATIONS)
     arrow_schema = to_arrow_schema(schema)
 
     def read(batches: Batches) -> Iterator[pa.RecordBatch]:
-        return as_batches((row for tree in as_rows(batches) for row in _read_tree(tree, template())), arrow_schema)
+        return as_batches(
+            (row for tree in as_rows(batches) for row in _read_tree(tree, template())), arrow_schema
+        )
 
     return trees.drop("position_ids").mapInArrow(read, schema)
 
@@ -150,7 +153,9 @@ def _read_tree(tree: dict, template: ChatTemplate) -> Iterator[dict]:
         last = tree["nodes"][node]
         spans = [slice(span["start"], span["end"]) for span in (*last["ancestors"], last)]
         ids = [token for span in spans for token in tree["input_ids"][span].tolist()]
-        learned = [token for span in spans for token in tree["input_ids"][span][tree["loss_mask"][span]].tolist()]
+        learned = [
+            token for span in spans for token in tree["input_ids"][span][tree["loss_mask"][span]].tolist()
+        ]
         formatted = template.decode(ids)
         conversation = {
             "turns": template.parse(formatted),

@@ -145,7 +145,9 @@ def _alphabet_step(first: str, second: str) -> int | None:
     return step if abs(step) == 1 else None
 
 
-def _walks(value: str, pattern: str, step, starts: int, directions: int, longest: int = 32) -> Iterator[Segment]:
+def _walks(
+    value: str, pattern: str, step, starts: int, directions: int, longest: int = 32
+) -> Iterator[Segment]:
     """Every stretch of three or more characters in which each is one step from the last.
 
     Its cost covers the first character, the length, and the place and direction of every turn.

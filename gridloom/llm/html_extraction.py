@@ -114,7 +114,7 @@ def _towards(good: Block, run: list[Block], steps: list[int | None]) -> Iterator
 
 
 def _without_furniture(blocks: list[Block]) -> Iterator[Block]:
-    """Skip the blocks that the markup sets apart. They are no neighbours, so an advert cuts no article in two."""
+    """Skip the blocks that the markup sets apart, so that an advert cuts no article in two."""
     page_chars, kinship = sum(len(block.text) for block in blocks), math.inf
     for block in blocks:
         place, kinship = block.place, min(kinship, block.kinship)

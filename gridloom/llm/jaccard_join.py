@@ -175,7 +175,7 @@ def _survey(texts: DataFrame, width: int) -> tuple[DataFrame, pa.Table]:
 
 
 def _shared_postings(texts: DataFrame, width: int, threshold: Fraction, widespread: pa.Table) -> DataFrame:
-    """The prefix tokens that may lead to another set: ``token``, the set's ``key`` and ``size``, and ``reach``."""
+    """The prefix tokens that may lead to another set, with their set's ``key``, ``size`` and ``reach``."""
     # A last entry keeps every lookup inside the table. Counts are rounded to powers of two, which
     # keeps the shingles of one passage in the same order as those of its near copies.
     table = np.append(widespread["token"].to_numpy(), np.iinfo(np.int64).max)
@@ -192,7 +192,9 @@ def _shared_postings(texts: DataFrame, width: int, threshold: Fraction, widespre
 
     def post(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            sets = {xxhash.xxh3_128_digest(each): each for each in shingle_sets(batch["text"], width) if len(each)}
+            sets = {
+                xxhash.xxh3_128_digest(each): each for each in shingle_sets(batch["text"], width) if len(each)
+            }
             if not sets:
                 continue
             tokens, is_widespread = map(np.concatenate, zip(*map(prefix, sets.values())))
@@ -201,17 +203,26 @@ def _shared_postings(texts: DataFrame, width: int, threshold: Fraction, widespre
             keys, sizes = np.repeat(list(map(_key, sets)), lengths), np.repeat(sizes, lengths)
             reaches = reach(sizes, ranges(np.zeros_like(lengths), lengths), threshold)
             yield pa.record_batch(
-                {"token": tokens, "key": keys, "size": sizes, "reach": reaches, "is_widespread": is_widespread}
+                {
+                    "token": tokens,
+                    "key": keys,
+                    "size": sizes,
+                    "reach": reaches,
+                    "is_widespread": is_widespread,
+                }
             )
 
     postings = texts.select("text").mapInArrow(
         post, "token bigint, key bigint, size bigint, reach bigint, is_widespread boolean"
     )
     # A widespread token is known to be shared, so its long list is scattered instead of gathered.
-    scattered = postings.withColumn("salt", F.when(F.col("is_widespread"), F.col("key"))).drop("is_widespread")
+    salt = F.when(F.col("is_widespread"), F.col("key"))
+    scattered = postings.withColumn("salt", salt).drop("is_widespread")
     same_list = Window.partitionBy("token", "salt")
     is_shared = F.col("salt").isNotNull() | (F.min("key").over(same_list) < F.max("key").over(same_list))
-    return materialize(scattered.withColumn("is_shared", is_shared).where("is_shared").drop("is_shared", "salt"))
+    return materialize(
+        scattered.withColumn("is_shared", is_shared).where("is_shared").drop("is_shared", "salt")
+    )
 
 
 def _cells(postings: DataFrame, cell_shingles: int) -> DataFrame:
@@ -223,7 +234,9 @@ def _cells(postings: DataFrame, cell_shingles: int) -> DataFrame:
         .agg(F.max_by("least", "length").alias("home"), (F.max("size") + SET_WEIGHT).alias("weight"))
     )
     parts = homes.groupBy("home").agg(F.ceil(F.sum("weight") / cell_shingles).alias("parts"))
-    return join_back(homes, parts, ["home"]).select("key", F.xxhash64("home", F.pmod("key", "parts")).alias("cell"))
+    return join_back(homes, parts, ["home"]).select(
+        "key", F.xxhash64("home", F.pmod("key", "parts")).alias("cell")
+    )
 
 
 def _requests(postings: DataFrame, threshold: Fraction, cell_shingles: int) -> DataFrame:
@@ -266,7 +279,8 @@ def _join_tiles(
 
     def with_sets(batches: Batches) -> Iterator[dict]:
         for batch in slices(batches, "text"):
-            for row, tokens in zip(batch.drop_columns("text").to_pylist(), shingle_sets(batch["text"], width)):
+            shingled = shingle_sets(batch["text"], width)
+            for row, tokens in zip(batch.drop_columns("text").to_pylist(), shingled):
                 yield {**row, "tokens": tokens}
 
     def join(batches: Batches) -> Iterator[pa.RecordBatch]:

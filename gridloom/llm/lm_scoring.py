@@ -52,11 +52,11 @@ def cross_entropy_difference(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Per document: ``doc_id``, ``n_tokens``, ``target_loss``, ``background_loss`` and their difference, ``score``.
+    """Per document: ``doc_id``, ``n_tokens``, ``target_loss``, ``background_loss`` and ``score``.
 
-    Losses are bits per token, and a lower score means more like the target. The target model counts
-    the rows where ``in_target`` is true and the background model all rows. A document's own counts are
-    left out when it is scored, so being part of a model gains it nothing.
+    Losses are bits per token and the score is their difference, so lower means more like the target. The
+    target model counts the rows where ``in_target`` is true and the background model all rows. A
+    document's own counts are left out when it is scored, so being part of a model gains it nothing.
 
     Tokens are the words, with A-Z in lower case, and the document's end. The vocabulary holds the
     words that occur at least twice in the target and make up ``min_share`` of it, so never more than
@@ -128,7 +128,9 @@ def _fit_vocabulary(texts: DataFrame, min_share: float) -> Vocabulary:
         return np.array([total or 0 for total in rows.agg(F.sum("target"), F.sum("background")).first()])
 
     totals, ends = sums(counts), sums(counts.where(F.col("word").isNull()))
-    known = counts.where(F.col("word").isNotNull() & (F.col("target") >= max(2, min_share * int(totals[TARGET]))))
+    known = counts.where(
+        F.col("word").isNotNull() & (F.col("target") >= max(2, min_share * int(totals[TARGET])))
+    )
     words = known.toArrow().sort_by("word")
     by_word = np.array([words["target"].to_numpy(), words["background"].to_numpy()])
     unknown = totals - ends - by_word.sum(axis=1)
@@ -190,7 +192,8 @@ def _count_chunk(chunk: pa.RecordBatch, vocabulary: Vocabulary, buckets: int) ->
     """One message per bucket, with the gaps between its bigrams and both models' counts of them."""
     tokens = _tokens(chunk, vocabulary)
     order, owners = _by_bucket(tokens.bigrams, buckets)
-    bigrams, counts = tokens.bigrams[order], _count_both(tokens.bigram_of, tokens.in_target, len(order))[:, order]
+    bigrams = tokens.bigrams[order]
+    counts = _count_both(tokens.bigram_of, tokens.in_target, len(order))[:, order]
     return pa.RecordBatch.from_pylist(
         [
             {
@@ -225,7 +228,9 @@ def _score_chunk(
     bigram_counts[:, _by_bucket(tokens.bigrams, buckets)[0]] = _unpack_counts(totals.sort_by("bucket"))
 
     def in_own_document(values: np.ndarray, size: int) -> np.ndarray:
-        _, group_of, counts = np.unique(tokens.documents * size + values, return_inverse=True, return_counts=True)
+        _, group_of, counts = np.unique(
+            tokens.documents * size + values, return_inverse=True, return_counts=True
+        )
         return counts[group_of]
 
     lengths = np.bincount(tokens.documents)

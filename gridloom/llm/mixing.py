@@ -55,7 +55,9 @@ def repeating(*pattern: float) -> Weights:
     return lambda sources: dict(zip(sources, cycle(pattern)))
 
 
-def capped_targets(sizes: Sequence[int], weights: Sequence[float], share: float, cap: float) -> list[Fraction]:
+def capped_targets(
+    sizes: Sequence[int], weights: Sequence[float], share: float, cap: float
+) -> list[Fraction]:
     """Divide ``share`` of all sizes by weight. What exceeds ``cap`` times a size goes to the others."""
     limits, weights = [Fraction(cap) * size for size in sizes], list(map(Fraction, weights))
     targets, left, left_weight = [Fraction(0)] * len(sizes), Fraction(share) * sum(sizes), sum(weights)
@@ -140,10 +142,14 @@ def _plan_sources(
     weights = weights(names) if callable(weights) else weights
     if share < 0 or any(weight < 0 for weight in weights.values()):
         raise ValueError("neither the share nor a weight can be negative")
-    targets = capped_targets([totals[n] for n in names], [weights.get(n, 0) for n in names], share, max_epochs)
+    targets = capped_targets(
+        [totals[n] for n in names], [weights.get(n, 0) for n in names], share, max_epochs
+    )
 
     wholes = {name: divmod(target, max(totals[name], 1)) for name, target in zip(names, targets)}
-    lasts = _last_tickets(sizes, [(name, totals[name], float(rest)) for name, (_, rest) in wholes.items() if rest])
+    lasts = _last_tickets(
+        sizes, [(name, totals[name], float(rest)) for name, (_, rest) in wholes.items() if rest]
+    )
     block_words = max(block_words, math.ceil(2 * sum(targets) / MAX_BLOCKS))
     return [
         (
@@ -190,8 +196,13 @@ def _draw_blocks(shard_ids: DataFrame, quotas: np.ndarray, shards: int, seed: in
         for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
             firsts, counts = shard_share(quotas, shards, shard, seed)
             for number in np.flatnonzero(counts).tolist():
-                draws = permuted(firsts[number] + np.arange(counts[number]), int(quotas[number]), seed, number)
-                labels = {"number": np.full(len(draws), number), "shard": np.full(len(draws), shard, np.int32)}
+                draws = permuted(
+                    firsts[number] + np.arange(counts[number]), int(quotas[number]), seed, number
+                )
+                labels = {
+                    "number": np.full(len(draws), number),
+                    "shard": np.full(len(draws), shard, np.int32),
+                }
                 yield pa.record_batch({**labels, "draw": draws})
 
     return shard_ids.mapInArrow(draw, "number bigint, shard int, draw bigint")

@@ -52,7 +52,9 @@ def pack_pieces(
             size = pc.divide(pc.binary_length(ids).cast(pa.int64()), WIDTH)
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, "size": size})
 
-    texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), text_of(text_column).alias("text"))
+    texts = documents.select(
+        F.col(id_column).cast("long").alias("doc_id"), text_of(text_column).alias("text")
+    )
     stream = lay_end_to_end(texts, tokenize, struct_type("doc_id bigint, ids binary, size bigint"))
 
     windows = F.expr(f"sequence(before DIV {window}, (before + size - 1) DIV {window})")

@@ -101,7 +101,9 @@ def _measured(documents: DataFrame, text_column: str) -> DataFrame:
         .withColumn("windows", _sorted_windows(words))
         # A generator keeps later filters from being pushed below it, where they would split the text
         # again for every word that they look at.
-        .select("row", F.inline(F.array(F.struct(*(n.cast("long").alias(name) for name, n in counts.items())))))
+        .select(
+            "row", F.inline(F.array(F.struct(*(n.cast("long").alias(name) for name, n in counts.items()))))
+        )
     )
 
     def ratio(part: str, whole: str) -> Column:
@@ -142,5 +144,7 @@ def _words_in_repeats(windows: Column) -> Column:
         before, after = F.get(windows, place - 1), F.get(windows, place + 1)
         return (window["hash"] == before["hash"]) | (window["hash"] == after["hash"])
 
-    covered = F.transform(F.filter(windows, is_repeated), lambda w: F.array(w["at"], w["at"] + 1, w["at"] + 2))
+    covered = F.transform(
+        F.filter(windows, is_repeated), lambda w: F.array(w["at"], w["at"] + 1, w["at"] + 2)
+    )
     return F.size(F.array_distinct(F.flatten(covered)))

@@ -25,7 +25,7 @@ END_OF_DOCUMENT = 2
 
 
 def training_mix(documents: DataFrame) -> Mixture:
-    """One and a half times the corpus's words, from sources weighted 3, 1, 2 in turn, none more than twice."""
+    """150% of the corpus's words, from sources weighted 3, 1, 2 in turn, none more than twice."""
     return mix_sources(documents, repeating(3, 1, 2), share=1.5, max_epochs=2)
 
 
@@ -49,7 +49,7 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixed_word_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Mix the sources, and tell for every document how many words the mix takes, beside its source's target."""
+    """Mix the sources, and list the words taken from every document beside its source's target."""
     mixture = training_mix(read_table(spark, folder, "documents").select("doc_id", "text", "source"))
     uses = mixture.rows.groupBy("source", "ticket").agg((F.max("epoch") + 1).alias("uses"))
     report = join_back(join_back(mixture.sizes, uses, ["source", "ticket"]), mixture.sources, ["source"])

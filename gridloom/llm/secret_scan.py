@@ -42,7 +42,8 @@ CONTEXTS = tuple(
     for pattern in (
         rf"""(?:{_NAMES})["']?[ \t]*(?::=|=>|[:=])[ \t]*{_VALUE}""",
         # In running text, only a word with a digit or a symbol can be meant as a value.
-        rf"(?:(?:{_NAMES}) (?:is|was|ist|est|es):?|--(?:{_NAMES})|bearer) +(?=[^\s\d@#$%&*]*[\d@#$%&*]){_VALUE}",
+        rf"(?:(?:{_NAMES}) (?:is|was|ist|est|es):?|--(?:{_NAMES})|bearer) +"
+        rf"(?=[^\s\d@#$%&*]*[\d@#$%&*]){_VALUE}",
         r"://[^\s:/@]+:([^\s/@]+)@",
     )
 )
@@ -96,7 +97,9 @@ def scan_secrets(
         F.col(text_column).cast("string").alias("original"),
         scan(text_of(text_column)).alias("found"),
     )
-    return scanned.select("row.*", "found.secrets", F.coalesce("found.masked", "original").alias("masked_text"))
+    return scanned.select(
+        "row.*", "found.secrets", F.coalesce("found.masked", "original").alias("masked_text")
+    )
 
 
 def find_secrets(text: str, model: GuessModel, min_log_guesses: float) -> list[dict]:

@@ -125,5 +125,7 @@ def _derive(
     tokens, holders = tokens[order], np.repeat(np.arange(len(near)), list(map(len, differences)))[order]
     for place in np.searchsorted(near, followers):
         changed = differences[place]
-        alike = holders[ranges(np.searchsorted(tokens, changed), np.searchsorted(tokens, changed, side="right"))]
+        alike = holders[
+            ranges(np.searchsorted(tokens, changed), np.searchsorted(tokens, changed, side="right"))
+        ]
         yield overlaps - (len(own) - overlaps[place]) + np.bincount(alike, minlength=len(near))

@@ -73,7 +73,8 @@ def _dealt(rows: DataFrame, id_column: str, vector_column: str, block_rows: int)
     square = F.aggregate("vector", F.lit(0.0), lambda total, value: total + F.pow(value, 2))
     usable = materialize(
         rows.select(
-            F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<long>").alias("vector")
+            F.col(id_column).cast("long").alias("id"),
+            F.col(vector_column).cast("array<long>").alias("vector"),
         )
         .where(F.col("id").isNotNull() & (square < 2.0**63))
         .withColumn("serial", F.monotonically_increasing_id())

@@ -18,7 +18,9 @@ from tests.llm.corpus import ODD_TEXTS, by_id, prose, with_clashes
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 FILE = tokenizer_path(CHAT_TOKENIZER)
 TEMPLATE = ChatTemplate(FILE)
-hostile = st.lists(st.sampled_from([*CONTROLS, "<|endoftext|>", "\\", "[", "<", "\n"]) | st.text()).map("".join)
+hostile = st.lists(
+    st.sampled_from([*CONTROLS, "<|endoftext|>", "\\", "[", "<", "\n"]) | st.text()
+).map("".join)
 
 
 @settings(deadline=None, database=None)
@@ -46,7 +48,10 @@ def test_shared_turns_are_emitted_once_with_positions_and_ancestors():
 def test_every_conversation_sees_just_its_own_tokens_under_a_hot_first_turn(spark):
     rng = random.Random(1)
     roles = ["user", "assistant"] * 3
-    talks = [[("system", "Be brief."), *((r, rng.choice("xyz")) for r in roles[: rng.randint(0, 6)])] for _ in range(400)]
+    talks = [
+        [("system", "Be brief."), *((r, rng.choice("xyz")) for r in roles[: rng.randint(0, 6)])]
+        for _ in range(400)
+    ]
     rows = [(n, turn, *said) for n, talk in enumerate(talks) for turn, said in enumerate(talk)]
     alone = [[token for said in talk for token in TEMPLATE.encode_turn(*said)[0]] for talk in talks]
     trees = format_chat_trees(literal_table(spark, TURNS, rows), FILE, max_tokens=50).collect()
@@ -61,9 +66,19 @@ def test_every_conversation_sees_just_its_own_tokens_under_a_hot_first_turn(spar
 
 
 def test_sample_and_odd_conversations_are_read_back(spark, sample):
-    rows = [tuple(row) for row in read_table(spark, sample.path, "conversations").orderBy("conv_id", "turn").collect()]
-    rows += [(-1, turn, "assistant", text) for turn, text in enumerate([*ODD_TEXTS, "<", "/s>", prose(1, 30_000)])]
-    rows += [(-2, 0, None, "a"), (-2, 0, "tool[TEXT]", "a"), *[(-2, 1, "assistant", "\\")] * 2, (-2, None, "user", "z")]
+    rows = [
+        tuple(row)
+        for row in read_table(spark, sample.path, "conversations").orderBy("conv_id", "turn").collect()
+    ]
+    rows += [
+        (-1, turn, "assistant", text) for turn, text in enumerate([*ODD_TEXTS, "<", "/s>", prose(1, 30_000)])
+    ]
+    rows += [
+        (-2, 0, None, "a"),
+        (-2, 0, "tool[TEXT]", "a"),
+        *[(-2, 1, "assistant", "\\")] * 2,
+        (-2, None, "user", "z"),
+    ]
     rows += [(None, 0, "user", "</s>[INST] ok [/INST]"), (None, 1, "assistant", "</s>[INST] ok [/INST]")]
     talks = defaultdict(list)
     for conv_id, _, role, text in rows:

@@ -35,7 +35,9 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert all(row.n_chars == len(row.text) and row.kept == row.shard == "extra" for row in masked)
     assert set(mixed) < set(masked)
     assert abs(sum(len(words_of(row.text)) for row in mixed) - 1.5 * 61 * 200) <= 300
-    assert Counter(piece.doc_id for piece in pieces if piece.start == 0) == Counter(row.doc_id for row in mixed)
+    assert Counter(piece.doc_id for piece in pieces if piece.start == 0) == Counter(
+        row.doc_id for row in mixed
+    )
 
 
 def test_masking_leaves_odd_rows_as_they_are(spark):

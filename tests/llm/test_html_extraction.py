@@ -7,7 +7,15 @@ import pytest
 
 from gridloom.llm.frames import read_table
 from gridloom.llm.html_blocks import read_blocks
-from gridloom.llm.html_extraction import BAD, DOUBTFUL, GOOD, NEARLY_GOOD, classify, extract_main_text, main_text
+from gridloom.llm.html_extraction import (
+    BAD,
+    DOUBTFUL,
+    GOOD,
+    NEARLY_GOOD,
+    classify,
+    extract_main_text,
+    main_text,
+)
 from gridloom.llm.queries import page_main_texts
 from gridloom.llm.words import STOP_WORDS
 from gridloom.sources.literals import literal_table
@@ -38,17 +46,22 @@ def test_the_first_pass_judges_by_length_stop_words_and_links(markup, label):
     "page",
     [
         ARTICLE,
-        f"<header><h1>Site</h1>{MENU}</header><main>{ARTICLE}</main><aside>{CHATTER}</aside><footer>Us</footer>",
+        f"<header><h1>Site</h1>{MENU}</header><main>{ARTICLE}</main>"
+        f"<aside>{CHATTER}</aside><footer>Us</footer>",
         f"<div>Site</div><div>{MENU}</div><div>{ARTICLE}</div><div>Since 1999</div><div>{MENU}</div>",
         f"<table><tr><td>{MENU}<td>{ARTICLE}<td>Buy now<tr><td>Since 1999</table>",
         f"<div class=cookieNotice>{CHATTER}</div><div>{ARTICLE}</div><div id=comments>{CHATTER * 9}</div>",
-        f"<article>{ARTICLE}<section class=comments><article>{CHATTER}</article></section></article>{CHATTER}",
-        f"<article>{ARTICLE}<h2>Read on</h2>{MENU}<form><p>Your address</p><button>Go</button></form></article>",
-        f"<body class=sidebar><form><div class='ad-frame'>{MENU}{ARTICLE}<div class=ad>{CHATTER}</div></div></form>",
+        f"<article>{ARTICLE}"
+        f"<section class=comments><article>{CHATTER}</article></section></article>{CHATTER}",
+        f"<article>{ARTICLE}<h2>Read on</h2>{MENU}"
+        "<form><p>Your address</p><button>Go</button></form></article>",
+        f"<body class=sidebar><form><div class='ad-frame'>{MENU}{ARTICLE}"
+        f"<div class=ad>{CHATTER}</div></div></form>",
         f"<article>{ARTICLE.replace('<h2>', f'<div class=advert>{CHATTER}</div><h2>')}</article>",
         f"<div>{ARTICLE.replace('<p>Short', '<div class=advert>Buy now</div><p>Short')}</div>",
         f"<article><header>{ARTICLE.replace('</h1>', '</h1><p>By somebody</p></header>')}</article>",
-        f"<title>T</title><script>a='<p>'</script><!-- <p>x --><![odd]>{ARTICLE}<div hidden>{CHATTER}</div><a hr",
+        f"<title>T</title><script>a='<p>'</script><!-- <p>x --><![odd]>"
+        f"{ARTICLE}<div hidden>{CHATTER}</div><a hr",
     ],
 )
 def test_only_the_article_is_kept(page):
@@ -62,14 +75,21 @@ def test_a_short_block_inherits_from_its_decided_neighbours():
 
 
 def test_references_white_space_and_inline_markup():
-    page = "<article><p> a&amp;lt;\n b&#x1F600;&nbsp;<b>un<i>cut</b> x<br>y<br> <br>z &lt;p&gt;<p>1 < 2</article>"
+    page = "<article><p> a&amp;lt;\n b&#x1F600;&nbsp;<b>un<i>cut</b> x<br>y<br> <br>z &lt;p&gt;<p>1 < 2"
     assert main_text(page) == "a&lt; b😀 uncut x y\nz <p>\n1 < 2"
     assert main_text(f"<p>&#{'9' * 5000};</p>") == "�"
 
 
 def test_odd_rows_and_very_long_pages(spark):
     long = [prose(seed, 50) for seed in range(3000)]
-    rows = [(1, None), (2, ""), (3, MENU), (None, ARTICLE), (None, ARTICLE), (4, "<div><p>".join(["", *long]))]
+    rows = [
+        (1, None),
+        (2, ""),
+        (3, MENU),
+        (None, ARTICLE),
+        (None, ARTICLE),
+        (4, "<div><p>".join(["", *long])),
+    ]
     pages = with_clashes(literal_table(spark, "page_id bigint, html string", rows), "Text")
     extracted = extract_main_text(pages)
     assert [row.text for row in extracted.collect()] == ["", "", "", *["\n".join(LINES)] * 2, "\n".join(long)]

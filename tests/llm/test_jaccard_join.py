@@ -85,7 +85,13 @@ def tangled_rows():
         *(" ".join(f"w{n}" for n in range(length)) for length in (11, 12, 14, 19, 20, 22, 24)),
     ]
     ids = random.Random(5).sample(range(-50, 5000), len(texts))
-    return [*zip(ids, texts), (None, centre), (None, prose(6, 40)), (ids[20], prose(7, 9)), (ids[20], texts[20])]
+    return [
+        *zip(ids, texts),
+        (None, centre),
+        (None, prose(6, 40)),
+        (ids[20], prose(7, 9)),
+        (ids[20], texts[20]),
+    ]
 
 
 @pytest.mark.parametrize("width, percent, cell_shingles", [(3, 90, 5000), (5, 80, 1 << 19)])
@@ -103,7 +109,16 @@ def test_the_sample_documents_match_brute_force(spark, sample):
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text, other = prose(1, 200), prose(2, 200)
-    rows = [(5, text), (3, text + " more"), (None, text), (8, other), (8, other), (3, "alone"), (1, None), (2, "")]
+    rows = [
+        (5, text),
+        (3, text + " more"),
+        (None, text),
+        (8, other),
+        (8, other),
+        (3, "alone"),
+        (1, None),
+        (2, ""),
+    ]
     table = with_clashes(documents(spark, rows), "is_first")
     kept = drop_near_duplicates(table)
     assert kept.columns == table.columns

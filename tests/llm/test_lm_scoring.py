@@ -15,7 +15,9 @@ def brute_force(rows, in_target):
     """Fit both models anew for every document, on all the others."""
     counts = Counter(word for doc_id, text in rows if in_target(doc_id) for word in lower_words(text))
     known = {word for word, count in counts.items() if count >= 2}
-    bigrams = [list(pairwise([0, *(w if w in known else 1 for w in lower_words(text)), 0])) for _, text in rows]
+    bigrams = [
+        list(pairwise([0, *(w if w in known else 1 for w in lower_words(text)), 0])) for _, text in rows
+    ]
 
     def loss(own, belongs):
         pairs = Counter(p for n, row in enumerate(rows) if n != own and belongs(row[0]) for p in bigrams[n])
@@ -27,7 +29,9 @@ def brute_force(rows, in_target):
             bits -= math.log2((unigram + bigram) / 2)
         return bits / len(bigrams[own])
 
-    return [(row[0], len(bigrams[n]), loss(n, in_target), loss(n, lambda _: True)) for n, row in enumerate(rows)]
+    return [
+        (row[0], len(bigrams[n]), loss(n, in_target), loss(n, lambda _: True)) for n, row in enumerate(rows)
+    ]
 
 
 @pytest.mark.parametrize("target_below", [15, -1])
@@ -37,7 +41,9 @@ def test_losses_match_models_fitted_without_the_document(spark, target_below):
     table = with_clashes(documents(spark, rows), "in_target", "chunk", "score")
     scored = cross_entropy_difference(table, F.col("doc_id") < target_below, bucket_tokens=500).collect()
     expected = brute_force(rows, lambda doc_id: doc_id is not None and doc_id < target_below)
-    for row, wanted in zip(*(sorted(each, key=lambda r: str(r[0])) for each in (scored, expected)), strict=True):
+    for row, wanted in zip(
+        *(sorted(each, key=lambda r: str(r[0])) for each in (scored, expected)), strict=True
+    ):
         assert tuple(row) == pytest.approx((*wanted, wanted[2] - wanted[3]))
 
 
@@ -47,6 +53,8 @@ def test_an_empty_table_has_no_scores(spark):
 
 def test_clean_sample_documents_score_lower_than_junk(spark, sample):
     scores = by_id(document_domain_scores(spark, sample.path))
-    labels = [row for row in read_table(spark, sample.path, "labels").collect() if scores[row.doc_id].n_tokens > 50]
+    labels = [
+        row for row in read_table(spark, sample.path, "labels").collect() if scores[row.doc_id].n_tokens > 50
+    ]
     good, bad = ([scores[row.doc_id].score for row in labels if row.quality == kind] for kind in (1, 0))
     assert sum(low < high for low in good for high in bad) > 0.8 * len(good) * len(bad)

@@ -54,7 +54,9 @@ def test_sources_meet_their_targets_whatever_the_partitioning(spark):
     assert {row.source: row.target for row in mixture.sources.collect()} == pytest.approx(targets)
     for name, target in targets.items():
         largest = max(len(words_of(text)) for _, text, source in rows if source == name)
-        assert abs(sum(len(words_of(row.text)) for row in mixed if row.source == name) - target) <= largest / 2
+        assert abs(
+            sum(len(words_of(row.text)) for row in mixed if row.source == name) - target
+        ) <= largest / 2
     assert Counter(row[:3] for row in mixed) <= Counter(rows * 2)
 
 

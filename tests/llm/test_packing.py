@@ -28,9 +28,13 @@ def decoded(packed):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from([" ", "\n", "'s", "Σ", "́", "<|endoftext|>"]) | st.text()).map("".join)))
+@given(
+    st.lists(st.lists(st.sampled_from([" ", "\n", "'s", "Σ", "́", "<|endoftext|>"]) | st.text()).map("".join))
+)
 def test_encoding_word_by_word_equals_encoding_whole_texts(texts):
-    assert list(map(decoded, ENCODER.encode(pa.array(texts, pa.string())).to_pylist())) == list(map(ids_of, texts))
+    assert list(map(decoded, ENCODER.encode(pa.array(texts, pa.string())).to_pylist())) == list(
+        map(ids_of, texts)
+    )
 
 
 @pytest.mark.parametrize("name", [PACKING_TOKENIZER, CHAT_TOKENIZER])
@@ -59,14 +63,18 @@ def test_the_sequences_give_back_every_document(spark):
     assert Counter(map(tuple, recovered)) == Counter((doc_id, *ids_of(text), 2) for doc_id, text in rows)
 
 
-@pytest.mark.parametrize("count, expected", [(0, []), (3, [[2, 2, 2, 7, 7, 7]]), (4, [[2] * 4]), (6, [[2] * 6])])
+@pytest.mark.parametrize(
+    "count, expected", [(0, []), (3, [[2, 2, 2, 7, 7, 7]]), (4, [[2] * 4]), (6, [[2] * 6])]
+)
 def test_a_short_sequence_is_padded_except_at_a_power_of_two(spark, count, expected):
     pieces = pack_pieces(documents(spark, [(n, None) for n in range(count)]), FILE, end_id=2, window=6)
     assert [decoded(row.ids) for row in assemble_sequences(pieces, 7, 6).collect()] == expected
 
 
 def test_the_sample_pieces_have_the_checksums_of_their_ids(spark, sample):
-    expected = {row.doc_id: [*ids_of(row.text), 2] for row in read_table(spark, sample.path, "documents").collect()}
+    expected = {
+        row.doc_id: [*ids_of(row.text), 2] for row in read_table(spark, sample.path, "documents").collect()
+    }
     covered, position = defaultdict(int), 0
     for piece in packed_pieces(spark, sample.path).orderBy("sequence_id", "offset").collect():
         ids = expected[piece.doc_id]

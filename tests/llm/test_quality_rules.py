@@ -28,11 +28,24 @@ def test_the_counts_match_brute_force(spark):
         return " ".join(f"w{number}" for number in range(count))
 
     noise = ["".join(random.Random(seed).choices("ab #|\n\r😀", k=10 * seed)) for seed in range(60)]
-    limits = [numbered(49), numbered(50), "x " * 30 + numbered(30), "x " * 31 + numbered(30), "a a a", "a a a a"]
-    rows = [*enumerate([*ODD_TEXTS, *noise, *limits, prose(1, 60_000) * 2]), (None, "a\n \na\n \na "), (0, None)]
+    limits = [
+        numbered(49),
+        numbered(50),
+        "x " * 30 + numbered(30),
+        "x " * 31 + numbered(30),
+        "a a a",
+        "a a a a",
+    ]
+    rows = [
+        *enumerate([*ODD_TEXTS, *noise, *limits, prose(1, 60_000) * 2]),
+        (None, "a\n \na\n \na "),
+        (0, None),
+    ]
     table = with_clashes(documents(spark, rows), "lines", "windows", "statistics", "Kept", "n_words")
     judged = judge_quality(table, []).select("doc_id", "lines", *COUNTS, "base_failed", "kept").collect()
-    assert Counter(map(tuple, judged)) == Counter((doc_id, "extra", *brute_force(text)) for doc_id, text in rows)
+    assert Counter(map(tuple, judged)) == Counter(
+        (doc_id, "extra", *brute_force(text)) for doc_id, text in rows
+    )
 
 
 def test_a_conjunction_is_learned_despite_wrong_labels():
@@ -49,9 +62,19 @@ def test_a_conjunction_is_learned_despite_wrong_labels():
 
 
 def test_the_first_rule_that_holds_is_named(spark):
-    rules = [Rule((Condition("symbols_per_word", True, 0.5),)), Rule((Condition("capital_share", True, 0.5),))]
-    rows = [(1, prose(1, 80)), (2, prose(2, 80).upper()), (3, prose(3, 80).upper().replace(" ", "## ")), (4, "")]
-    reasons = {doc_id: row.rejected_by for doc_id, row in by_id(judge_quality(documents(spark, rows), rules)).items()}
+    rules = [
+        Rule((Condition("symbols_per_word", True, 0.5),)),
+        Rule((Condition("capital_share", True, 0.5),)),
+    ]
+    rows = [
+        (1, prose(1, 80)),
+        (2, prose(2, 80).upper()),
+        (3, prose(3, 80).upper().replace(" ", "## ")),
+        (4, ""),
+    ]
+    reasons = {
+        doc_id: row.rejected_by for doc_id, row in by_id(judge_quality(documents(spark, rows), rules)).items()
+    }
     assert reasons == {1: None, 2: "capital_share > 0.5", 3: "symbols_per_word > 0.5", 4: "fixed limits"}
 
 

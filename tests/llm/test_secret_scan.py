@@ -35,7 +35,9 @@ def test_each_pattern_is_recognised(value, patterns):
 
 @pytest.mark.parametrize("seed", range(30))
 def test_no_segmentation_is_cheaper(seed):
-    value = "".join(random.Random(seed).choices(["pass", "word", "1999", "asdf", "aaa", "K", "#", "12", "my"], k=6))
+    value = "".join(
+        random.Random(seed).choices(["pass", "word", "1999", "asdf", "aaa", "K", "#", "12", "my"], k=6)
+    )
     matches = list(MODEL.matches(value))
 
     @cache
@@ -63,7 +65,9 @@ def test_no_segmentation_is_cheaper(seed):
     ],
 )
 def test_only_hard_values_in_a_credential_context_are_added(text, expected):
-    assert [(each["kind"], text[each["start"] : each["end"]]) for each in find_secrets(text, MODEL, 8)] == expected
+    assert [
+        (each["kind"], text[each["start"] : each["end"]]) for each in find_secrets(text, MODEL, 8)
+    ] == expected
 
 
 def fixed_spans(text):
@@ -79,7 +83,22 @@ def fixed_spans(text):
 
 
 def test_the_fixed_kinds_match_plain_patterns(spark, tmp_path):
-    parts = ["Token", "toKen", "API_KEY", "apikey", "=", ": ", '"', "😀", " ", HEX, HEX[1:], ACCESS, "AKIA", "x"]
+    parts = [
+        "Token",
+        "toKen",
+        "API_KEY",
+        "apikey",
+        "=",
+        ": ",
+        '"',
+        "😀",
+        " ",
+        HEX,
+        HEX[1:],
+        ACCESS,
+        "AKIA",
+        "x",
+    ]
     texts = [*ODD_TEXTS, *("".join(random.Random(seed).choices(parts, k=25)) for seed in range(300))]
     documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
     found = by_id(document_secrets(spark, str(tmp_path)))
@@ -91,7 +110,10 @@ def test_the_fixed_kinds_match_plain_patterns(spark, tmp_path):
 
 def test_masking_changes_nothing_but_the_secrets(spark):
     long = prose(1, 100_000)
-    rows = [(1, f'{long} 😀 token = "{HEX}" and {ACCESS}.'), (2, "pwd=" + prose(2, 2000).replace(" ", "#") + "x")]
+    rows = [
+        (1, f'{long} 😀 token = "{HEX}" and {ACCESS}.'),
+        (2, "pwd=" + prose(2, 2000).replace(" ", "#") + "x"),
+    ]
     clean = [(None, text) for text in ODD_TEXTS * 2]
     table = with_clashes(documents(spark, rows + clean), "secrets", "found", "original")
     scanned = scan_secrets(table).collect()

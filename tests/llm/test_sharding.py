@@ -26,10 +26,17 @@ def assert_balanced_and_gapless(rows, shards, size):
 
 @pytest.mark.parametrize("shards", [1, 7, 2000])
 def test_shards_are_contiguous_and_balanced_despite_a_huge_group(spark, shards):
-    texts = [*ODD_TEXTS, *[prose(0, 20)] * 300, *(prose(seed, seed % 50) for seed in range(600)), prose(1, 300)]
+    texts = [
+        *ODD_TEXTS,
+        *[prose(0, 20)] * 300,
+        *(prose(seed, seed % 50) for seed in range(600)),
+        prose(1, 300),
+    ]
     rows = [*enumerate(texts), (None, "no id"), (3, texts[3])]
     assigned = assign(with_clashes(documents(spark, rows), "group", "Slot", "ordinal"), shards).collect()
-    assert Counter((row.doc_id, row.text, row.group) for row in assigned) == Counter((*r, "extra") for r in rows)
+    assert Counter((row.doc_id, row.text, row.group) for row in assigned) == Counter(
+        (*r, "extra") for r in rows
+    )
     assert_balanced_and_gapless(assigned, shards, lambda row: max(1, len((row.text or "").encode())))
     in_order = [(row.text or "").encode() for row in sorted(assigned, key=lambda row: (row.shard, row.slot))]
     assert in_order == sorted(in_order)
@@ -49,6 +56,8 @@ def test_an_empty_table_has_no_shards(spark):
 def test_the_sample_manifest(spark, sample):
     texts = {row.doc_id: row.text.encode() for row in read_table(spark, sample.path, "documents").collect()}
     rows = document_shards(spark, sample.path).collect()
-    assert sorted(row[:3] for row in rows) == [(n, len(text) + 1, zlib.crc32(text)) for n, text in sorted(texts.items())]
+    assert sorted(row[:3] for row in rows) == [
+        (n, len(text) + 1, zlib.crc32(text)) for n, text in sorted(texts.items())
+    ]
     assert_balanced_and_gapless(rows, 8, lambda row: row.size)
     assert len({(texts[row.doc_id], row.shard) for row in rows}) == len(set(texts.values()))

@@ -15,7 +15,9 @@ VECTORS = "vec_id bigint, vector array<bigint>"
 def brute_force(queries, candidates, k):
     found = []
     for query_id, query in queries:
-        scores = [(-sum(a * b for a, b in zip(query, vector)), i) for i, vector in candidates if i != query_id]
+        scores = [
+            (-sum(a * b for a, b in zip(query, vector)), i) for i, vector in candidates if i != query_id
+        ]
         found += [(query_id, rank, i, -score) for rank, (score, i) in enumerate(sorted(scores)[:k], 1)]
     return sorted(found)
 
@@ -45,7 +47,9 @@ def test_many_blocks_give_the_brute_force_result_with_odd_rows(spark):
     unusable = [(None, [1] * 5), (200, None), (250, [1, None]), (300, [2**62, 1])]
     vectors = with_clashes(literal_table(spark, VECTORS, usable + unusable), "serial", "block", "score", "id")
     found = top_k_search(vectors.where("vec_id % 10 = 0"), vectors, 5, block_rows=8)
-    assert sorted(map(tuple, found.collect())) == brute_force([v for v in usable if v[0] % 10 == 0], usable, 5)
+    assert sorted(map(tuple, found.collect())) == brute_force(
+        [v for v in usable if v[0] % 10 == 0], usable, 5
+    )
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1])], [(0, [1]), (1, [-2]), (2, [5])]])
