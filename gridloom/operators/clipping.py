@@ -5,33 +5,18 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from itertools import count
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.operators.groups import MAX_SMALL_GROUP, split_by_size
 from gridloom.operators.joins import null_safe_join, union_all
 from gridloom.sources.scratch import materialize
 
-_RESULT = {
-    "rounds": "int",
-    "kept": "bigint",
-    "removed": "bigint",
-    "mean": "double",
-    "stddev": "double",
-    "min_kept": "double",
-    "max_kept": "double",
-}
+# A value on the limit stays, although rounding may put it beyond by these shares of spread and level.
+SPREAD_ROUNDING = 1e-9
+LEVEL_ROUNDING = 1e-13
 
 
-def sigma_clip(
-    rows: DataFrame,
-    key: Sequence[str],
-    value: str,
-    sigmas: float,
-    max_small_group: int = MAX_SMALL_GROUP,
-) -> DataFrame:
+def sigma_clip(rows: DataFrame, key: Sequence[str], value: str, sigmas: float) -> DataFrame:
     """Remove values more than ``sigmas`` deviations from their group's mean until none is left.
 
     Gives one row per group: the ``rounds`` that removed something, the values ``kept`` and
@@ -39,33 +24,11 @@ def sigma_clip(
     """
     if sigmas <= 1:
         raise ValueError("clipping at one deviation or less can remove every value")
-    groups = split_by_size(rows.select(*key, F.col(value).alias("value")), key, max_small_group)
-    results = [_clip_in_task(groups.small, key, sigmas)]
-    if groups.large is not None:
-        results.extend(_clip_by_aggregation(groups.large, key, sigmas))
-    return union_all(results)
+    values = materialize(rows.select(*key, F.col(value).alias("value")))
+    return union_all(_settled_groups(values, key, sigmas))
 
 
-def _clip_in_task(values: DataFrame, key: Sequence[str], sigmas: float) -> DataFrame:
-    def clip(series: np.ndarray) -> tuple:
-        kept = np.sort(series)
-        for passes in count():
-            mean = kept.mean()
-            stddev = kept.std() if kept[0] < kept[-1] else 0.0
-            inside = kept[np.abs(kept - mean) <= sigmas * stddev] if stddev else kept
-            if len(inside) == len(kept):
-                return passes, len(kept), len(series) - len(kept), mean, stddev, kept[0], kept[-1]
-            kept = inside
-
-    @F.pandas_udf(", ".join(f"{name} {data_type}" for name, data_type in _RESULT.items()))
-    def clip_each(groups: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(clip, groups), columns=list(_RESULT))
-
-    clipped = values.groupBy(*key).agg(clip_each(F.collect_list("value")).alias("result"))
-    return clipped.select(*key, "result.*")
-
-
-def _clip_by_aggregation(values: DataFrame, key: Sequence[str], sigmas: float) -> Iterator[DataFrame]:
+def _settled_groups(values: DataFrame, key: Sequence[str], sigmas: float) -> Iterator[DataFrame]:
     """The results of the groups that settle in each pass.
 
     What a group keeps is always a range of values, so its state is one row, and the values
@@ -74,7 +37,8 @@ def _clip_by_aggregation(values: DataFrame, key: Sequence[str], sigmas: float) -
     low, high = F.col("min_kept"), F.col("max_kept")
 
     def is_inside(value: Column) -> Column:
-        return F.abs(value - F.col("mean")) <= sigmas * F.col("stddev")
+        limit = sigmas * (1 + SPREAD_ROUNDING) * F.col("stddev") + LEVEL_ROUNDING * F.abs("mean")
+        return F.abs(value - F.col("mean")) <= limit
 
     is_settled = (F.col("stddev") == 0) | (is_inside(low) & is_inside(high))
     unsettled, kept = values, F.col("value")

@@ -2,107 +2,89 @@
 
 A fit doesn't stop because it has slowed down, but because it is provably close. The weighted
 residuals of a reweighting step, scaled into [-delta, delta], are feasible for the dual problem, and
-so give a lower bound on the least possible loss.
+so give a lower bound on the least possible loss. Every step lowers the loss, so a fit also ends
+when rounding keeps a step from doing so. Each step is one aggregation over all open groups.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.functions.values import clamp
-from gridloom.operators.groups import MAX_SMALL_GROUP, split_by_size
 from gridloom.operators.joins import null_safe_join, union_all
 from gridloom.sources.scratch import materialize
 
-_RESULT = ("intercept", "slope", "mean_loss")
 
-
-def fit_huber_lines(
-    points: DataFrame, key: Sequence[str], tolerance: float, max_small_group: int = MAX_SMALL_GROUP
-) -> DataFrame:
+def fit_huber_lines(points: DataFrame, key: Sequence[str], tolerance: float) -> DataFrame:
     """``intercept``, ``slope`` and ``mean_loss`` per key and ``delta``, from ``x`` and ``y``.
 
     ``delta`` is positive and ``x`` varies within each group. The loss exceeds the least possible by
     at most the share ``tolerance``.
     """
     group = [*key, "delta"]
-    groups = split_by_size(points.select(*group, "x", "y"), group, max_small_group)
-    results = [_fit_in_task(groups.small, group, tolerance)]
-    if groups.large is not None:
-        results.extend(_fit_by_aggregation(groups.large, group, tolerance))
-    return union_all(results)
-
-
-def _fit_in_task(points: DataFrame, group: Sequence[str], tolerance: float) -> DataFrame:
-    def fit(x: np.ndarray, y: np.ndarray, delta: float) -> tuple[float, float, float]:
-        weights = np.ones_like(y)
-        while True:
-            slope, intercept = np.polyfit(x, y, 1, w=np.sqrt(weights))
-            residuals = y - intercept - slope * x
-            clipped = np.clip(residuals, -delta, delta)
-            loss = np.mean(clipped * (residuals - clipped / 2))
-            dual = weights * residuals
-            dual *= delta / max(delta, np.abs(dual).max())
-            if not loss > (1 + tolerance) * np.mean(dual * (residuals - dual / 2)):
-                return intercept, slope, loss
-            weights = delta / np.maximum(delta, np.abs(residuals))
-
-    @F.pandas_udf(", ".join(f"{name} double" for name in _RESULT))
-    def fit_each(x: pd.Series, y: pd.Series, delta: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(fit, x, y, delta), columns=_RESULT)
-
-    return (
-        points.groupBy(*group)
-        .agg(F.collect_list(F.struct("x", "y")).alias("_points"))
-        .select(*group, fit_each("_points.x", "_points.y", "delta").alias("result"))
-        .select(*group, "result.*")
-    )
+    return union_all(_finished_lines(materialize(points.select(*group, "x", "y")), group, tolerance))
+
 
+def _finished_lines(points: DataFrame, group: Sequence[str], tolerance: float) -> Iterator[DataFrame]:
+    """The lines that each pass proves good enough. A pass also fits the next line of the others.
 
-def _fit_by_aggregation(points: DataFrame, group: Sequence[str], tolerance: float) -> Iterator[DataFrame]:
-    """The lines that each pass proves good enough. A pass also fits the next line of the others."""
-    delta = F.col("delta")
+    A line is kept as its ``level`` at the group's mean x, and a step is fitted to its residuals, so
+    no sum is taken over values far from zero.
+    """
+    delta, x = F.col("delta"), F.col("x") - F.col("centre")
 
     def residual(line: str) -> Column:
-        return F.col("y") - F.col(line)["intercept"] - F.col(line)["slope"] * F.col("x")
+        return F.col("y") - F.col(line)["level"] - F.col(line)["slope"] * x
 
     def weight(line: str) -> Column:
-        """Every point weighs 1 under a null line, so the first fit is plain least squares."""
+        """Every point weighs 1 under a null line, as it did in the first fit."""
         return delta / F.greatest(delta, F.abs(residual(line)))
 
-    clipped = clamp(residual("line"), -delta, delta)
-    dual = weight("last_line") * residual("line")
-    scale = delta / F.greatest(delta, F.max(F.abs(dual)))
-    bound = scale * F.avg(dual * residual("line")) - scale * scale * F.avg(dual * dual) / 2
-    is_open = F.col("mean_loss") > (1 + tolerance) * F.col("bound")
+    def mean(value: Column) -> Column:
+        return F.sum(weight("line") * value) / F.sum(weight("line"))
 
-    lines = points.groupBy(*group).agg(_weighted_line(F.lit(1.0)).alias("line"))
-    lines = materialize(lines.withColumn("last_line", F.when(F.lit(False), F.col("line"))))
-    while not lines.isEmpty():
+    miss = residual("line")
+    turn = F.try_divide(mean(x * miss) - mean(x) * mean(miss), mean(x * x) - mean(x) * mean(x))
+    turn = F.coalesce(turn, F.lit(0.0))
+    next_line = _line(F.col("line.level") + mean(miss) - turn * mean(x), F.col("line.slope") + turn)
+
+    clipped, dual = clamp(miss, -delta, delta), weight("last_line") * miss
+    scale = delta / F.greatest(delta, F.max(F.abs(dual)))
+    bound = scale * F.avg(dual * miss) - scale * scale * F.avg(dual * dual) / 2
+    loss = F.avg(clipped * (miss - clipped / 2))
+    is_open = (loss > (1 + tolerance) * bound) & (loss < F.col("last_loss"))
+
+    first_line = _line(F.avg("y"), F.regr_slope("y", "x"))
+    lines = points.groupBy(*group).agg(
+        F.avg("x").alias("centre"),
+        first_line.alias("line"),
+        F.when(F.lit(False), first_line).alias("last_line"),
+        F.lit(math.inf).alias("last_loss"),
+    )
+    while True:
         state = materialize(
             null_safe_join(points, lines, group, "inner")
-            .groupBy(*group, "line")
-            .agg(
-                F.avg(clipped * (residual("line") - clipped / 2)).alias("mean_loss"),
-                bound.alias("bound"),
-                _weighted_line(weight("line")).alias("next_line"),
-            )
+            .groupBy(*group, "centre", "line", "last_loss")
+            .agg(loss.alias("mean_loss"), is_open.alias("is_open"), next_line.alias("next_line"))
         )
-        yield state.where(~is_open).select(*group, "line.*", "mean_loss")
-        lines = state.where(is_open).select(
-            *group, F.col("line").alias("last_line"), F.col("next_line").alias("line")
+        intercept = F.col("line.level") - F.col("line.slope") * F.col("centre")
+        yield state.where("NOT is_open").select(
+            *group, intercept.alias("intercept"), "line.slope", "mean_loss"
         )
+        lines = state.where("is_open").select(
+            *group,
+            "centre",
+            F.col("next_line").alias("line"),
+            F.col("line").alias("last_line"),
+            F.col("mean_loss").alias("last_loss"),
+        )
+        if lines.isEmpty():
+            return
 
 
-def _weighted_line(weight: Column) -> Column:
-    def mean(value: Column) -> Column:
-        return F.sum(weight * value) / F.sum(weight)
-
-    x, y = F.col("x"), F.col("y")
-    slope = (mean(x * y) - mean(x) * mean(y)) / (mean(x * x) - mean(x) * mean(x))
-    return F.struct((mean(y) - slope * mean(x)).alias("intercept"), slope.alias("slope"))
+def _line(level: Column, slope: Column) -> Column:
+    return F.struct(level.alias("level"), slope.alias("slope"))

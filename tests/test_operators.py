@@ -137,8 +137,16 @@ def test_the_median_is_exact(series):
     assert_same_rows(exact_median(series, ["key"], "value"), expected)
 
 
-@pytest.mark.parametrize("max_small_group", [0, 100, 1000], ids=["all-large", "mixed", "all-small"])
-def test_clipping_is_the_same_for_small_and_large_groups(spark, series, max_small_group):
+@pytest.mark.parametrize("count", [53, 53_000])
+@pytest.mark.parametrize("level", [0.0, 1e9])
+def test_values_exactly_on_the_limit_stay_at_any_size(spark, count, level):
+    rows = spark.range(count).select(
+        F.lit("a").alias("key"), F.when(F.col("id") % 53 < 4, level + 4).otherwise(level + 1).alias("value")
+    )
+    assert values(sigma_clip(rows, ["key"], "value", 3.5), "kept", "removed") == [(count, 0)]
+
+
+def test_clipping_matches_a_plain_loop(spark, series):
     constant = literal_table(spark, "key string, value double", [("constant", 0.1)] * 7)
     rows = series.drop("ts").union(constant)
     expected = [
@@ -146,11 +154,11 @@ def test_clipping_is_the_same_for_small_and_large_groups(spark, series, max_smal
         for (key,), group in brute_force.grouped(records(rows), "key").items()
     ]
     assert max(group["rounds"] for group in expected) > 3
-    assert_same_rows(sigma_clip(rows, ["key"], "value", 3.5, max_small_group), expected)
+    assert_same_rows(sigma_clip(rows, ["key"], "value", 3.5), expected)
 
 
-@pytest.mark.parametrize("max_small_group", [0, 50, 1000], ids=["all-large", "mixed", "all-small"])
-def test_huber_lines_reach_the_least_loss(spark, max_small_group):
+@pytest.mark.parametrize("shift", [0.0, 1e6])
+def test_huber_lines_reach_the_least_loss_even_far_from_zero(spark, shift):
     chance = np.random.default_rng(5)
     x = chance.uniform(-10, 25, 300)
     faulty = (1000 - 12 * x + chance.normal(0, 60, 300)) * np.where(chance.random(300) < 0.1, 3, 1)
@@ -158,13 +166,13 @@ def test_huber_lines_reach_the_least_loss(spark, max_small_group):
     points = [(key, 100.0, *point) for key, group in groups.items() for point in zip(*group)]
     table = literal_table(spark, "key string, delta double, x double, y double", points)
 
-    lines = records(fit_huber_lines(table, ["key"], 1e-4, max_small_group))
+    lines = records(fit_huber_lines(table.withColumn("x", F.col("x") + shift), ["key"], 1e-4))
 
     assert sorted(line["key"] for line in lines) == ["exact", "faulty"]
     for line in lines:
         x, y = groups[line["key"]]
         assert line["mean_loss"] == pytest.approx(
-            brute_force.huber_loss(y - line["intercept"] - line["slope"] * x, 100)
+            brute_force.huber_loss(y - line["intercept"] - line["slope"] * (x + shift), 100)
         )
         assert line["mean_loss"] <= brute_force.least_huber_loss(x, y, 100) * 1.0001 + 1e-12
 
