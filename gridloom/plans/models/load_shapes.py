@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from functools import partial
+import math
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridloom.concurrency import run_together
 from gridloom.functions.energy import ACTUAL_LOAD
 from gridloom.functions.values import sum_of
 from gridloom.plans.series import current_feed
@@ -24,9 +22,12 @@ SHAPE_CLUSTERS = Table(
     "zone_code string, load_date date, cluster int, distance double, centre array<double>",
 )
 
-# K-means finds a local optimum only, so the best of several seeded starts is kept.
-STARTS = 8
+# K-means finds a local optimum only, so many starts are tried on this many zone-days before the best of
+# them goes on over all.
+TRIAL_SHAPES = 5000
+STARTS = 24
 MAX_ITERATIONS = 100
+LEAST_GAIN = 1e-4
 
 
 def daily_shapes(readings: DataFrame) -> DataFrame:
@@ -44,21 +45,52 @@ def daily_shapes(readings: DataFrame) -> DataFrame:
 
 
 def find_centres(shapes: DataFrame, clusters: int) -> DataFrame:
-    """The centres of the cheapest run, numbered in sorted order; fewer if there are fewer shapes."""
-    if shapes.count() == 0:
+    """The converged centres, numbered in sorted order; fewer if there are fewer shapes.
+
+    The trial shapes are chosen by a hash of their key, so nothing depends on how the rows are partitioned.
+    """
+    key = ["zone_code", "load_date"]
+    trial = shapes.orderBy(F.xxhash64(*key), *key).limit(TRIAL_SHAPES).collect()
+    if not trial:
         return _centre_table(shapes.sparkSession, [])
-    vectors = shapes.select(array_to_vector(F.col("shape")).alias("features"))
-    # The block solver fails when a start finds fewer distinct shapes than clusters.
-    starts = [KMeans(k=clusters, seed=seed, maxIter=MAX_ITERATIONS, solver="row") for seed in range(STARTS)]
-    models = run_together(shapes.sparkSession, [partial(start.fit, vectors) for start in starts])
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return fill_empty_clusters(shapes, [centre.tolist() for centre in best.clusterCenters()], clusters)
+    # Rounding hides the last bits of a shape, which depend on the order of its sums.
+    points = np.round([row["shape"] for row in trial], 9)
+    _, centres = min(_converge(points, clusters, seed) for seed in range(STARTS))
+
+    cost, mean = math.inf, F.array(*(F.avg(F.col("shape")[hour]) for hour in range(points.shape[1])))
+    for _ in range(MAX_ITERATIONS):
+        assigned = assign_shapes(shapes, _centre_table(shapes.sparkSession, centres))
+        groups = assigned.groupBy("cluster").agg(mean, F.sum(F.col("distance") ** 2)).collect()
+        _, centres, costs = zip(*groups)
+        if sum(costs) >= (1 - LEAST_GAIN) * cost:
+            break
+        cost = sum(costs)
+    return fill_empty_clusters(shapes, list(centres), clusters)
+
+
+def _converge(points: np.ndarray, clusters: int, seed: int) -> tuple[float, list[list[float]]]:
+    """The cost and the centres of one seeded k-means++ start on the trial shapes."""
+    chance = np.random.default_rng(seed)
+
+    def squares(centres: list[np.ndarray]) -> np.ndarray:
+        return np.column_stack([((points - centre) ** 2).sum(axis=1) for centre in centres])
+
+    centres = [chance.choice(points)]
+    while len(centres) < clusters and (gaps := squares(centres).min(axis=1)).any():
+        centres.append(chance.choice(points, p=gaps / gaps.sum()))
+    nearest = squares(centres).argmin(axis=1)
+    for _ in range(MAX_ITERATIONS):
+        centres = [points[nearest == cluster].mean(axis=0) for cluster in np.unique(nearest)]
+        nearest, before = squares(centres).argmin(axis=1), nearest
+        if (nearest == before).all():
+            break
+    return squares(centres).min(axis=1).sum(), [centre.tolist() for centre in centres]
 
 
 def fill_empty_clusters(shapes: DataFrame, centres: list[list[float]], clusters: int) -> DataFrame:
     """Replace each missing or unused centre by the shape that is farthest from its own.
 
-    A start draws its centres at random, so it can miss a rare shape among many equal ones.
+    The trial holds only some of the shapes, so it can miss a rare shape among many equal ones.
     """
     while True:
         used = (
@@ -98,13 +130,8 @@ def load_shape_clusters(
     stored.
     """
     warehouse = Warehouse.at(spark, output)
-    # The starts are drawn by partition and position. Fixing both makes them the same in every run.
-    placed = (
-        daily_shapes(Inputs(spark, folder).read("energy_readings"))
-        .repartition(spark.sparkContext.defaultParallelism, "zone_code", "load_date")
-        .sortWithinPartitions("zone_code", "load_date")
-    )
-    with cached(placed) as shapes, warehouse.atomic():
+    readings = Inputs(spark, folder).read("energy_readings")
+    with cached(daily_shapes(readings)) as shapes, warehouse.atomic():
         warehouse.replace(SHAPE_CENTRES, find_centres(shapes, clusters))
         warehouse.replace(SHAPE_CLUSTERS, assign_shapes(shapes, warehouse.read(SHAPE_CENTRES)))
     return warehouse.read(SHAPE_CLUSTERS)
