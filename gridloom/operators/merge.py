@@ -65,6 +65,14 @@ def merge(
     )
 
 
+def fill_gaps(target: DataFrame, source: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Like :func:`merge`, but the source only fills the nulls of matching rows and overwrites nothing."""
+    offers = {name: f"_offered_{name}" for name in source.columns if name not in on}
+    paired = null_safe_join(target, source.withColumnsRenamed(offers), on, "full")
+    filled = paired.withColumns({name: F.coalesce(name, offer) for name, offer in offers.items()})
+    return filled.select(*target.columns)
+
+
 def append_missing(warehouse: Warehouse, table: Table, rows: DataFrame) -> int:
     """Append the rows, one per key, whose key the table lacks. Returns how many there were.
 
@@ -73,7 +81,7 @@ def append_missing(warehouse: Warehouse, table: Table, rows: DataFrame) -> int:
     if not (table.time_column and warehouse.exists(table)):
         return warehouse.append(table, missing_rows(rows, warehouse.read(table), table.key))
     with cached(table.conform(rows)) as offered:
-        stored = warehouse.read(table, warehouse.periods_of(offered, table.time_column))
+        stored = warehouse.read(table, warehouse.periods_of(table, offered))
         return warehouse.append(table, missing_rows(offered, stored, table.key))
 
 
@@ -97,7 +105,7 @@ def rewrite_touched(
     if not (table.time_column and warehouse.exists(table)):
         return warehouse.replace(table, apply(warehouse.read(table), changes))
     with cached(changes):
-        periods = warehouse.periods_of(changes, table.time_column)
+        periods = warehouse.periods_of(table, changes)
         return warehouse.replace_partitions(table, apply(warehouse.read(table, periods), changes), periods)
 
 

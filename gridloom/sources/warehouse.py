@@ -44,7 +44,8 @@ class Table:
     """The declaration of a stored table.
 
     ``key`` is what identifies a row in appends and merges. A table is partitioned either by the
-    period that ``time_column`` falls into or by the values of ``split_by``.
+    period that ``time_column`` falls into or by the values of ``split_by``. A ``period`` of its own
+    overrides the warehouse's.
     """
 
     name: str
@@ -53,6 +54,7 @@ class Table:
     time_column: str | None = None
     split_by: str | None = None
     file_format: str = "parquet"
+    period: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -80,12 +82,12 @@ class Warehouse:
         self.root = Folder(spark, root)
         self.log = RunLog(self.root / "run_log")
         self._period = period
-        self._period_start = _PERIOD_STARTS[period]
         self._markers = self.root / "_published"
         self._open_unit: str | None = None
         self._numbering = Lock()
         # A published write never changes, so a long-running stream looks at each of them once.
         self._published_writes: dict[tuple[str, bool], dict[str, Folder]] = {}
+        self._listings: dict[str, list[str]] | None = None
 
     @classmethod
     def at(cls, spark: SparkSession, output: Output) -> Warehouse:
@@ -111,6 +113,15 @@ class Warehouse:
         finally:
             self._open_unit = None
 
+    @contextmanager
+    def sole_writer(self) -> Iterator[None]:
+        """List each table only once during the block, in which nobody else writes to those that it uses."""
+        self._listings = {}
+        try:
+            yield
+        finally:
+            self._listings = None
+
     def once(self, label: str, work: Callable[[], object]) -> None:
         """Do ``work`` atomically, unless work with this label has been published before."""
         if self._open_unit:
@@ -123,10 +134,15 @@ class Warehouse:
         """Make ``rows`` the whole table. Like the other writes, returns the rows written."""
         return self._write(table, rows, _REPLACE)
 
-    def replace_all(self, tables: Mapping[Table, DataFrame]) -> dict[Table, int]:
-        """Replace independent tables side by side, and publish them together."""
+    def replace_all(
+        self, tables: Mapping[Table, DataFrame], growing: Collection[Table] = ()
+    ) -> dict[Table, int]:
+        """Replace independent tables side by side, or append to the ``growing`` ones, as one unit of work."""
         with self.atomic():
-            writes = [partial(self.replace, table, rows) for table, rows in tables.items()]
+            writes = [
+                partial(self.append if table in growing else self.replace, table, rows)
+                for table, rows in tables.items()
+            ]
             return dict(zip(tables, run_together(self.spark, writes)))
 
     def append(self, table: Table, rows: DataFrame) -> int:
@@ -153,7 +169,7 @@ class Warehouse:
 
     def read_dates(self, table: Table, dates: DateRange) -> DataFrame:
         """The rows of a time-partitioned table within ``dates``; other partitions aren't listed."""
-        first = dates.first.replace(day=1) if self._period == "month" else dates.first
+        first = dates.first.replace(day=1) if self._period_name(table) == "month" else dates.first
         periods = [period for period in self.partitions(table) if str(first) <= period <= str(dates.last)]
         return self.read(table, periods).where(dates.contains(F.col(table.time_column)))
 
@@ -164,30 +180,18 @@ class Warehouse:
         """The folders that make up the table now. All its other folders are history."""
         return [
             folder.path
-            for partition, folder in self._live_folders(table)
+            for partition, folder in self.live_folders(table)
             if partitions is None or partition in partitions
         ]
 
     def partitions(self, table: Table) -> list[str]:
         """The names of the stored partitions, in order."""
-        return sorted({partition for partition, _ in self._live_folders(table)})
-
-    def periods_of(self, rows: DataFrame, time_column: str) -> list[str]:
-        """The names of the time partitions that rows fall into; the calendar bounds their number."""
-        periods = rows.select(self._period_of(time_column)).distinct()
-        return sorted(str(period) for (period,) in periods.collect())
-
-    def _period_of(self, time_column: str) -> Column:
-        """A time partition is named by its first date; rows without a time go to the earliest."""
-        return or_else(self._period_start(time_column), EARLIEST_DATE)
-
-    def _partition_column(self, table: Table) -> str:
-        return f"of_{table.split_by or self._period}"
+        return sorted({partition for partition, _ in self.live_folders(table)})
 
-    def _live_folders(self, table: Table) -> Iterator[tuple[str, Folder]]:
+    def live_folders(self, table: Table) -> Iterator[tuple[str, Folder]]:
         """The data folders that no later write has superseded, with their partition names."""
         superseded: set[str] = set()
-        for name in reversed((self.root / table.name).names()):
+        for name in reversed(self._writes(table)):
             _, mode, unit = name.split(".", 2)
             folders = self._visible_folders(table, self.root / table.name / name, unit)
             if folders is None:
@@ -198,6 +202,33 @@ class Warehouse:
             if mode == _PATCH:
                 superseded.update(folders)
 
+    def periods_of(self, table: Table, rows: DataFrame) -> list[str]:
+        """The names of the table's partitions that rows fall into; the calendar bounds their number."""
+        periods = rows.select(self._period_of(table)).distinct()
+        return sorted(str(period) for (period,) in periods.collect())
+
+    def next_serial(self, table: Table) -> int:
+        """The number that the table's next write will have."""
+        earlier = self._writes(table)
+        return int(earlier[-1].split(".")[0]) + 1 if earlier else 1
+
+    def _period_name(self, table: Table) -> str:
+        return table.period or self._period
+
+    def _period_of(self, table: Table) -> Column:
+        """A time partition is named by its first date; rows without a time go to the earliest."""
+        return or_else(_PERIOD_STARTS[self._period_name(table)](table.time_column), EARLIEST_DATE)
+
+    def _partition_column(self, table: Table) -> str:
+        return f"of_{table.split_by or self._period_name(table)}"
+
+    def _writes(self, table: Table) -> list[str]:
+        """The names of the table's writes, published or not, oldest first."""
+        listings = {} if self._listings is None else self._listings
+        if table.name not in listings:
+            listings[table.name] = (self.root / table.name).names()
+        return listings[table.name]
+
     def _visible_folders(self, table: Table, write: Folder, unit: str) -> dict[str, Folder] | None:
         """The partitions of a write; None unless it is published or part of the open unit."""
         if unit == self._open_unit:
@@ -217,16 +248,18 @@ class Warehouse:
             if column == self._partition_column(table):
                 folders[unquote(value)] = write / name
             elif value:
-                raise ValueError(f"{table.name} is not partitioned by {table.split_by or self._period}")
+                wanted = table.split_by or self._period_name(table)
+                raise ValueError(f"{table.name} is not partitioned by {wanted}")
         return folders
 
     def _write(self, table: Table, rows: DataFrame, mode: str, periods: Collection[str] = ()) -> int:
         rows, partition = table.conform(rows), self._partition_column(table)
         if table.split_by:
-            rows = rows.withColumn(partition, F.col(table.split_by))
+            # Spark would give the empty value the folder of null, whose name starts with an underscore.
+            rows = rows.withColumn(partition, F.regexp_replace(table.split_by, r"\A(?=_|\z)", "_"))
         elif table.time_column:
-            rows = rows.withColumn(partition, self._period_of(table.time_column))
-            if self._period == "day":
+            rows = rows.withColumn(partition, self._period_of(table))
+            if self._period_name(table) == "day":
                 # Otherwise a load that spans years would leave one file per task and day.
                 rows = rows.hint("rebalance", partition)
         written = Observation()
@@ -244,10 +277,11 @@ class Warehouse:
     def _next_folder(self, table: Table, mode: str) -> Folder:
         """A new, empty folder. Steps that run side by side may append to the same table."""
         with self._numbering:
-            earlier = (self.root / table.name).names()
-            serial = int(earlier[-1].split(".")[0]) + 1 if earlier else 1
-            folder = self.root / table.name / f"{serial:09d}.{mode}.{self._open_unit}"
+            name = f"{self.next_serial(table):09d}.{mode}.{self._open_unit}"
+            folder = self.root / table.name / name
             folder.create()
+            if self._listings is not None:
+                self._listings[table.name].append(name)
         return folder
 
 

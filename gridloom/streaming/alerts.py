@@ -1,87 +1,88 @@
-"""Alerts on loads that miss their forecast, by a join of two streams."""
+"""Alerts on loads that miss their forecast.
+
+A join of two streams would need a watermark, and so drop a file that lands late without a word. Here
+the deliveries are stored by day instead, and a batch is matched against the days that it mentions.
+"""
 
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.functions.energy import ACTUAL_LOAD, FORECAST, forecast_deviation, is_feed
-from gridloom.functions.times import epoch_micros
 from gridloom.sources.inputs import Inputs
-from gridloom.sources.warehouse import Output, Warehouse
-from gridloom.streaming.runner import CATCH_UP, Pace, run_to_files
+from gridloom.sources.scratch import cached
+from gridloom.sources.warehouse import Output, Table, Warehouse
+from gridloom.streaming.deltas import compact_crowded
+from gridloom.streaming.runner import CATCH_UP, Pace, run_batches
 
 ALERT_PERCENTAGE = 5
 # Deliveries further than this from the time that they describe are ignored.
 MAX_DELIVERY_OFFSET = timedelta(hours=48)
-# How far out of arrival order the input files may be.
-ARRIVAL_DISORDER = "48 hours"
-# Into how many parts the loads, and the forecasts, of one zone and time are split.
-SALTS = 2
 
+DELIVERIES = Table(
+    "stream_load_deliveries",
+    "reading_id bigint, zone_code string, ts timestamp_ntz, data_type string, quantity double",
+    time_column="ts",
+    period="day",
+)
+ALERTS = Table(
+    "stream_forecast_alerts",
+    """
+    actual_id bigint, forecast_id bigint, zone_code string, ts timestamp_ntz, actual_load double,
+    forecasted_load double, deviation double
+    """,
+    time_column="ts",
+    period="day",
+)
 
-def forecast_alerts(readings: DataFrame, salts: int = SALTS) -> DataFrame:
-    """One row per delivered load and delivered forecast of its zone and time that differ by over 5%.
 
-    Two deliveries for the same time arrive at most twice the allowed offset apart. Saying so in the
-    join lets Spark drop old state without ever losing a pair. Each delivery has one salt of its own
-    and goes to every salt of the other side, so a reading that floods either side is split.
-    """
-    offset = F.lit(MAX_DELIVERY_OFFSET)
+def usable_deliveries(readings: DataFrame) -> DataFrame:
+    """The timely forecasts that have a quantity, and the timely loads above zero."""
+    offset, quantity = F.lit(MAX_DELIVERY_OFFSET), F.col("quantity")
     is_timely = F.col("created_at").between(F.col("ts") - offset, F.col("ts") + offset)
-    timely = readings.where(F.col("quantity").isNotNull() & is_timely)
-
-    def side(name: str, belongs: Column) -> DataFrame:
-        rows = timely.where(belongs).select(
-            "reading_id",
-            "zone_code",
-            "ts",
-            "quantity",
-            # A watermark needs a timestamp with a zone.
-            F.timestamp_micros(epoch_micros(F.col("created_at"))).alias("arrival"),
-            F.pmod(F.hash("reading_id"), F.lit(salts)).alias("own_salt"),
-            F.explode(F.lit(list(range(salts)))).alias("other_salt"),
-        )
-        return rows.withWatermark("arrival", ARRIVAL_DISORDER).alias(name)
-
-    apart, arrival = F.lit(2 * MAX_DELIVERY_OFFSET), F.col("actual.arrival")
-    is_pair = [
-        F.col("actual.zone_code") == F.col("forecast.zone_code"),
-        F.col("actual.ts") == F.col("forecast.ts"),
-        F.col("actual.own_salt") == F.col("forecast.other_salt"),
-        F.col("actual.other_salt") == F.col("forecast.own_salt"),
-        F.col("forecast.arrival").between(arrival - apart, arrival + apart),
-    ]
+    is_usable = is_feed(FORECAST) & quantity.isNotNull() | is_feed(ACTUAL_LOAD) & (quantity > 0)
+    return DELIVERIES.conform(readings.where(is_timely & is_usable))
+
+
+def forecast_alerts(loads: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """One row per load of the first deliveries and forecast of the second that differ by over 5%."""
+
+    def side(deliveries: DataFrame, feed: str, id_name: str, name: str) -> DataFrame:
+        renamed = {"reading_id": id_name, "quantity": name}
+        return deliveries.where(is_feed(feed)).drop("data_type").withColumnsRenamed(renamed)
+
     return (
-        side("actual", is_feed(ACTUAL_LOAD) & (F.col("quantity") > 0))
-        .join(side("forecast", is_feed(FORECAST)), is_pair)
-        .select(
-            F.col("actual.reading_id").alias("actual_id"),
-            F.col("forecast.reading_id").alias("forecast_id"),
-            "actual.zone_code",
-            "actual.ts",
-            F.col("actual.quantity").alias("actual_load"),
-            F.col("forecast.quantity").alias("forecasted_load"),
-        )
+        side(loads, ACTUAL_LOAD, "actual_id", "actual_load")
+        .join(side(forecasts, FORECAST, "forecast_id", "forecasted_load"), ["zone_code", "ts"])
         .withColumn("deviation", forecast_deviation(F.col("actual_load"), F.col("forecasted_load")))
         # Six decimals keep a deviation of exactly 5% from raising an alert by its last bit.
         .where(F.round(F.abs("deviation"), 6) > ALERT_PERCENTAGE)
     )
 
 
+def store_alerts(warehouse: Warehouse, deliveries: DataFrame) -> None:
+    """Append the alerts that a batch completes: each pair is found when its later half arrives."""
+    with cached(deliveries) as new:
+        old = warehouse.read(DELIVERIES, warehouse.periods_of(DELIVERIES, new))
+        warehouse.append(ALERTS, forecast_alerts(old, new).union(forecast_alerts(new, old.union(new))))
+        warehouse.append(DELIVERIES, new)
+    for table in (ALERTS, DELIVERIES):
+        compact_crowded(warehouse, table, partial(warehouse.read, table))
+
+
 def stream_forecast_alerts(
-    spark: SparkSession, folder: str, output: Output = None, pace: Pace = CATCH_UP, salts: int = SALTS
+    spark: SparkSession, folder: str, output: Output = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Match arriving loads with their forecasts, and store an alert for each deviation above 5%.
 
-    Either may come first, and every delivery of a load is matched with every delivery of its forecast.
-    Deliveries more than two days from the time that they describe are ignored.
-
-    The files must come within two days of their rows' arrival order, since older state is dropped.
-    Choose more ``salts`` before the first start if a feed floods single readings with copies.
+    Either may come first, in files of any order, and every delivery of a load is matched with every
+    delivery of its forecast. Deliveries more than two days from the time that they describe are ignored.
     """
+    warehouse = Warehouse.at(spark, output)
     readings = Inputs(spark, folder).stream("energy_readings", pace.files_per_batch)
-    alerts = forecast_alerts(readings, salts)
-    return run_to_files(Warehouse.at(spark, output), "stream_forecast_alerts", alerts, pace)
+    run_batches(warehouse, ALERTS.name, usable_deliveries(readings), store_alerts, pace)
+    return warehouse.read(ALERTS)

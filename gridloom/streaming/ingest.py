@@ -1,67 +1,74 @@
 """Storing readings and documents as they arrive.
 
 A repeat may come at any time, so no watermark could bound a deduplication state. The stored table
-is the state instead, and a batch touches only the time partitions that it falls into.
+is the state instead: a batch appends its own best rows, and the best of a key counts when it is read.
 """
 
 from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.functions.energy import GENERATION, OTHER_TYPE, is_feed
 from gridloom.operators.dedupe import first_per_key, last_per_key
-from gridloom.operators.merge import append_missing, upsert
+from gridloom.operators.joins import broadcast_if_few
 from gridloom.plans.dimensions.keys import with_member_ids
 from gridloom.plans.ingest.market import REJECTED_DOCUMENTS, split_documents
 from gridloom.plans.series import READING_KEY
 from gridloom.plans.star import id_column
 from gridloom.sources.inputs import Inputs
 from gridloom.sources.warehouse import Output, Table, Warehouse
-from gridloom.streaming.runner import CATCH_UP, Pace, run_batches, run_to_files
-
-FIRST_READINGS = Table(
-    "stream_first_readings",
-    """
-    zone_code string, data_type string, generation_type string, ts timestamp_ntz,
-    reading_id bigint, country_code string, quantity double, created_at timestamp_ntz
-    """,
-    key=READING_KEY,
-    time_column="ts",
+from gridloom.streaming.deltas import DeltaTable
+from gridloom.streaming.runner import CATCH_UP, Pace, run_batches
+
+FIRST_READINGS = DeltaTable(
+    Table(
+        "stream_first_readings",
+        """
+        zone_code string, data_type string, generation_type string, ts timestamp_ntz,
+        reading_id bigint, country_code string, quantity double, created_at timestamp_ntz
+        """,
+        key=READING_KEY,
+        time_column="ts",
+    ),
+    precedence="-reading_id",
 )
-LATEST_POINTS = Table(
-    "stream_latest_points",
-    """
-    zone_code string, data_type string, generation_type string, ts timestamp_ntz, doc_id bigint,
-    quantity double, fetched_at timestamp_ntz
-    """,
-    key=READING_KEY,
-    time_column="ts",
+LATEST_POINTS = DeltaTable(
+    Table(
+        "stream_latest_points",
+        """
+        zone_code string, data_type string, generation_type string, ts timestamp_ntz, doc_id bigint,
+        quantity double, fetched_at timestamp_ntz
+        """,
+        key=READING_KEY,
+        time_column="ts",
+    ),
+    precedence="struct(fetched_at, doc_id)",
 )
 STREAM_REJECTS = replace(REJECTED_DOCUMENTS, name="stream_rejected_documents")
 
 READING_DIMENSIONS = ("date", "time", "bidding_zone", "weather_zone", "generation_type")
+READING_FACTS = Table(
+    "stream_reading_facts",
+    f"""
+    reading_id bigint, {", ".join(f"{id_column(name)} bigint" for name in READING_DIMENSIONS)},
+    data_type string, quantity double
+    """,
+)
 
 
 def store_first_readings(warehouse: Warehouse, readings: DataFrame) -> None:
-    """Append the first delivery of each reading in a batch, unless the reading is stored."""
-    append_missing(warehouse, FIRST_READINGS, first_per_key(readings, READING_KEY, "reading_id"))
+    """Append the first delivery of each reading in a batch; it counts unless an earlier one is stored."""
+    FIRST_READINGS.upsert(warehouse, first_per_key(readings, READING_KEY, "reading_id"))
 
 
 def store_latest_points(warehouse: Warehouse, documents: DataFrame) -> None:
-    """Upsert the points of a batch where they were fetched later than the stored ones."""
-
-    def is_newer(stored: Column, offered: Column) -> Column:
-        def age(row: Column) -> Column:
-            return F.struct(row["fetched_at"], row["doc_id"])
-
-        return age(offered) > age(stored)
-
+    """Upsert the points of a batch; they count where they were fetched later than the stored ones."""
     with split_documents(documents) as (points, rejects):
         latest = last_per_key(points, READING_KEY, F.struct("fetched_at", "doc_id", "point_no"))
-        upsert(warehouse, LATEST_POINTS, LATEST_POINTS.conform(latest), when=is_newer)
+        LATEST_POINTS.upsert(warehouse, latest)
         warehouse.append(STREAM_REJECTS, rejects)
 
 
@@ -70,13 +77,12 @@ def stream_reading_ingest(
 ) -> DataFrame:
     """Append the first delivery of every reading, however late it or its repeats arrive.
 
-    The files are expected in the order of their reading ids. Stored rows never change, so revisions are
-    skipped like repeats.
+    The lowest reading id counts, in whatever order the files come, so revisions are skipped like repeats.
     """
     warehouse = Warehouse.at(spark, output)
     readings = Inputs(spark, folder).stream("energy_readings", pace.files_per_batch)
-    run_batches(warehouse, FIRST_READINGS.name, readings, store_first_readings, pace)
-    return warehouse.read(FIRST_READINGS)
+    run_batches(warehouse, FIRST_READINGS.table.name, readings, store_first_readings, pace)
+    return FIRST_READINGS.read(warehouse)
 
 
 def stream_document_ingest(
@@ -89,8 +95,8 @@ def stream_document_ingest(
     """
     warehouse = Warehouse.at(spark, output)
     documents = Inputs(spark, folder).stream("market_documents", pace.files_per_batch)
-    run_batches(warehouse, LATEST_POINTS.name, documents, store_latest_points, pace)
-    return warehouse.read(LATEST_POINTS).drop("fetched_at")
+    run_batches(warehouse, LATEST_POINTS.table.name, documents, store_latest_points, pace)
+    return LATEST_POINTS.read(warehouse).drop("fetched_at")
 
 
 def stream_fact_keys(
@@ -101,11 +107,16 @@ def stream_fact_keys(
     Every delivery gives one row, repeats and nulls included. A key that the dimensions lack is 0, and
     generation without a type counts as 'other'.
     """
-    inputs = Inputs(spark, folder)
+    inputs, warehouse = Inputs(spark, folder), Warehouse.at(spark, output)
+    keys = inputs.read("dimension_keys")
+    keys = broadcast_if_few(keys, keys.count())
+
+    # Unlike a streaming join, the lookups of a batch can split the one date that most of its rows have.
+    def store(warehouse: Warehouse, readings: DataFrame) -> None:
+        warehouse.append(READING_FACTS, with_member_ids(readings, keys, *READING_DIMENSIONS))
+
     typed = inputs.stream("energy_readings", pace.files_per_batch).withColumn(
         "generation_type", F.coalesce("generation_type", F.when(is_feed(GENERATION), OTHER_TYPE))
     )
-    facts = with_member_ids(typed, inputs.read("dimension_keys"), *READING_DIMENSIONS).select(
-        "reading_id", *map(id_column, READING_DIMENSIONS), "data_type", "quantity"
-    )
-    return run_to_files(Warehouse.at(spark, output), "stream_reading_facts", facts, pace)
+    run_batches(warehouse, READING_FACTS.name, typed, store, pace)
+    return warehouse.read(READING_FACTS)

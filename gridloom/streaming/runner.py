@@ -6,7 +6,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from gridloom.sources.warehouse import Warehouse
 
@@ -41,21 +40,11 @@ def run_batches(
     def store_once(batch: DataFrame, number: int) -> None:
         warehouse.once(f"{name}-batch-{number}", lambda: store(warehouse, batch))
 
-    _run(warehouse, name, stream.writeStream.foreachBatch(store_once), pace)
-
-
-def run_to_files(warehouse: Warehouse, name: str, stream: DataFrame, pace: Pace) -> DataFrame:
-    """Append a stream to the Parquet folder ``name`` through Spark's file sink, and read that."""
-    path = (warehouse.root / name).path
-    _run(warehouse, name, stream.writeStream.format("parquet").option("path", path), pace)
-    return warehouse.spark.read.schema(stream.schema).parquet(path)
-
-
-def _run(warehouse: Warehouse, name: str, writer: DataStreamWriter, pace: Pace) -> None:
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    checkpoint = warehouse.root / "_checkpoints" / name
-    query = writer.trigger(**trigger).option("checkpointLocation", checkpoint.path).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    writer = stream.writeStream.foreachBatch(store_once).trigger(**trigger)
+    with warehouse.sole_writer():
+        query = writer.option("checkpointLocation", (warehouse.root / "_checkpoints" / name).path).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()

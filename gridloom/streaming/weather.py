@@ -14,55 +14,70 @@ from pyspark.sql import functions as F
 from gridloom.functions.times import epoch_micros, micros
 from gridloom.functions.weather import degree_days, plausible_temperature, weather_condition
 from gridloom.operators.dedupe import last_per_key
+from gridloom.operators.joins import join_back
 from gridloom.sources.inputs import Inputs
 from gridloom.sources.scratch import cached
 from gridloom.sources.warehouse import Output, Table, Warehouse
+from gridloom.streaming.deltas import DeltaTable
 from gridloom.streaming.runner import CATCH_UP, Pace, run_batches
 
-LATEST_TEMPERATURES = Table(
-    "stream_latest_temperatures",
-    "subzone_code string, ts timestamp_ntz, obs_id bigint, temperature_avg double",
-    key=("ts", "subzone_code"),
-    time_column="ts",
+MAX_DELAY = timedelta(hours=48)
+EPISODE_CONDITIONS = ("Snow", "Rain", "Windy")
+EPISODE_GAP = timedelta(minutes=150)
+SPELL = ["country_code", "weather_condition"]
+EPISODE = (*SPELL, "start_ts", "end_ts")
+EPISODE_PEAKS = ("max_precipitation", "max_wind_speed")
+SITE_DAY = ("obs_date", "subzone_code")
+
+LATEST_TEMPERATURES = DeltaTable(
+    Table(
+        "stream_latest_temperatures",
+        "subzone_code string, ts timestamp_ntz, obs_id bigint, temperature_avg double",
+        key=("ts", "subzone_code"),
+        time_column="ts",
+    ),
+    precedence="obs_id",
 )
-DAILY_WEATHER = Table(
-    "stream_daily_weather",
-    """
-    subzone_code string, obs_date date, observations bigint, temperature_min double,
-    temperature_max double, temperature_mean double, heating_degree_days double,
-    cooling_degree_days double
-    """,
-    time_column="obs_date",
+DAILY_WEATHER = DeltaTable(
+    Table(
+        "stream_daily_weather",
+        """
+        subzone_code string, obs_date date, observations bigint, temperature_min double,
+        temperature_max double, temperature_mean double, heating_degree_days double,
+        cooling_degree_days double
+        """,
+        key=SITE_DAY,
+        time_column="obs_date",
+    )
 )
 # One row per batch.
 LATE_OBSERVATIONS = Table(
     "stream_late_observations", "last_arrival timestamp_ntz, observations bigint, too_late bigint"
 )
-EPISODES = Table(
-    "stream_weather_episodes",
-    """
-    country_code string, weather_condition string, start_ts timestamp_ntz, end_ts timestamp_ntz,
-    sites bigint, max_precipitation double, max_wind_speed double
-    """,
-    time_column="end_ts",
+EPISODES = DeltaTable(
+    Table(
+        "stream_weather_episodes",
+        """
+        country_code string, weather_condition string, start_ts timestamp_ntz, end_ts timestamp_ntz,
+        sites bigint, max_precipitation double, max_wind_speed double
+        """,
+        key=EPISODE,
+        time_column="end_ts",
+    )
 )
 # One row per episode and site, so that a site counts once when two episodes are united.
-EPISODE_SITES = Table(
-    "stream_weather_episode_sites",
-    """
-    country_code string, weather_condition string, start_ts timestamp_ntz, end_ts timestamp_ntz,
-    subzone_code string, max_precipitation double, max_wind_speed double
-    """,
-    time_column="end_ts",
+EPISODE_SITES = DeltaTable(
+    Table(
+        "stream_weather_episode_sites",
+        """
+        country_code string, weather_condition string, start_ts timestamp_ntz, end_ts timestamp_ntz,
+        subzone_code string, max_precipitation double, max_wind_speed double
+        """,
+        key=(*EPISODE, "subzone_code"),
+        time_column="end_ts",
+    )
 )
 
-MAX_DELAY = timedelta(hours=48)
-EPISODE_CONDITIONS = ("Snow", "Rain", "Windy")
-EPISODE_GAP = timedelta(minutes=150)
-SPELL = ["country_code", "weather_condition"]
-EPISODE = [*SPELL, "start_ts", "end_ts"]
-EPISODE_PEAKS = ("max_precipitation", "max_wind_speed")
-
 
 def is_too_late() -> Column:
     return F.col("created_at") > F.col("ts") + F.lit(MAX_DELAY)
@@ -84,17 +99,18 @@ def daily_temperatures(latest: DataFrame) -> DataFrame:
 
 
 def store_daily_weather(warehouse: Warehouse, observations: DataFrame) -> None:
-    """Keep the latest observations, and restate the days of the partitions that they touch.
+    """Keep the latest observations, and restate just the sites and days that they touch.
 
     A revision can lower a maximum or withdraw a whole day, so days are not updated but recomputed.
     """
-    timely = LATEST_TEMPERATURES.conform(observations.where(~is_too_late()))
-    periods = warehouse.periods_of(timely, "ts")
-    known = warehouse.read(LATEST_TEMPERATURES, periods).unionByName(timely)
-    latest = last_per_key(known, LATEST_TEMPERATURES.key, "obs_id")
-    warehouse.replace_partitions(LATEST_TEMPERATURES, latest, periods)
-    days = daily_temperatures(warehouse.read(LATEST_TEMPERATURES, periods))
-    warehouse.replace_partitions(DAILY_WEATHER, days, periods)
+    timely = observations.where(~is_too_late())
+    LATEST_TEMPERATURES.upsert(warehouse, last_per_key(timely, LATEST_TEMPERATURES.table.key, "obs_id"))
+    with cached(timely.select(F.to_date("ts").alias("obs_date"), "subzone_code").distinct()) as touched:
+        days = warehouse.periods_of(DAILY_WEATHER.stored, touched)
+        known = LATEST_TEMPERATURES.read(warehouse, days).withColumn("obs_date", F.to_date("ts"))
+        before = DAILY_WEATHER.read(warehouse, days).join(touched, list(SITE_DAY), "left_semi")
+        after = daily_temperatures(known.join(touched, list(SITE_DAY), "left_semi"))
+        DAILY_WEATHER.restate(warehouse, before, after)
     lateness = observations.agg(
         F.max("created_at").alias("last_arrival"),
         F.count("*").alias("observations"),
@@ -145,17 +161,24 @@ def unite_episodes(pieces: DataFrame) -> DataFrame:
 
 
 def store_episodes(warehouse: Warehouse, observations: DataFrame) -> None:
-    """Unite a batch with the stored episodes that end late enough to reach it."""
+    """Unite a batch with the stored episodes that end late enough to reach it, and store what changes."""
+
+    def episodes(sites: DataFrame) -> DataFrame:
+        return sites.groupBy(*EPISODE).agg(F.count("*").alias("sites"), *_peaks())
+
     with cached(episode_pieces(observations)) as pieces:
-        edges = F.array(F.col("start_ts") - F.lit(EPISODE_GAP), "end_ts")
-        touched = warehouse.periods_of(pieces.select(F.explode(edges).alias("ts")), "ts")
-        if not touched:
+        reaches = pieces.groupBy(*SPELL).agg((F.min("start_ts") - F.lit(EPISODE_GAP)).alias("reach"))
+        reached = warehouse.periods_of(EPISODES.stored, reaches.withColumnRenamed("reach", "end_ts"))
+        if not reached:
             return
-        periods = {*touched, *(name for name in warehouse.partitions(EPISODES) if name >= touched[0])}
-        united = unite_episodes(warehouse.read(EPISODE_SITES, periods).unionByName(pieces))
-        warehouse.replace_partitions(EPISODE_SITES, united, periods)
-    by_episode = warehouse.read(EPISODE_SITES, periods).groupBy(*EPISODE)
-    warehouse.replace_partitions(EPISODES, by_episode.agg(F.count("*").alias("sites"), *_peaks()), periods)
+        days = {day for day in warehouse.partitions(EPISODE_SITES.stored) if day >= reached[0]}
+        recent = join_back(EPISODE_SITES.read(warehouse, days), reaches, SPELL, "inner")
+        with (
+            cached(recent.where("end_ts > reach").drop("reach")) as before,
+            cached(unite_episodes(before.unionByName(pieces))) as after,
+        ):
+            EPISODE_SITES.restate(warehouse, before, after)
+            EPISODES.restate(warehouse, episodes(before), episodes(after))
 
 
 def stream_daily_weather(
@@ -168,8 +191,8 @@ def stream_daily_weather(
     """
     warehouse = Warehouse.at(spark, output)
     observations = Inputs(spark, folder).stream("weather_hourly", pace.files_per_batch)
-    run_batches(warehouse, DAILY_WEATHER.name, observations, store_daily_weather, pace)
-    return warehouse.read(DAILY_WEATHER)
+    run_batches(warehouse, DAILY_WEATHER.table.name, observations, store_daily_weather, pace)
+    return DAILY_WEATHER.read(warehouse)
 
 
 def stream_weather_episodes(
@@ -182,8 +205,8 @@ def stream_weather_episodes(
     """
     warehouse = Warehouse.at(spark, output)
     observations = Inputs(spark, folder).stream("weather_hourly", pace.files_per_batch)
-    run_batches(warehouse, EPISODES.name, observations, store_episodes, pace)
-    return warehouse.read(EPISODES)
+    run_batches(warehouse, EPISODES.table.name, observations, store_episodes, pace)
+    return EPISODES.read(warehouse)
 
 
 def _slot(ts: str) -> Column:

@@ -29,6 +29,21 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def cluster(spark):
+    """A session that treats small tables as a cluster treats huge ones."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield spark
+    for name in settings:
+        spark.conf.unset(name)
+
+
 @pytest.fixture(scope="session")
 def sample() -> InputFolder:
     """Twelve days of realistic tables."""

@@ -67,10 +67,19 @@ def test_each_dataset_has_its_own_csv_folder_and_a_rerun_replaces_it(spark, odd,
     source = odd.rows("indicator_values")
     exported = records(indicator_csv_export(spark, odd.path, warehouse))
     assert sorted(exported, key=lambda row: row["value_id"]) == source
+    names = {str(row["value_id"]): row["dataset_name"] for row in source}
     folders = [
-        {row["dataset_name"] for row in csv_rows(folder)} for folder in warehouse.locations(INDICATOR_EXPORT)
+        {names[row["value_id"]] for row in csv_rows(folder)}
+        for folder in warehouse.locations(INDICATOR_EXPORT)
     ]
-    assert sorted(name for (name,) in folders) == sorted({row["dataset_name"] or "" for row in source})
+    assert sorted((name for (name,) in folders), key=repr) == sorted(set(names.values()), key=repr)
+
+
+def test_null_and_empty_dataset_names_are_exported_apart(spark, inputs, warehouse):
+    names = [None, "", "_", "__HIVE_DEFAULT_PARTITION__"]
+    inputs.add("indicator_values", [rows.indicator(n, name, "2020", 1.0) for n, name in enumerate(names)])
+    assert values(indicator_csv_export(spark, inputs.path, warehouse), "dataset_name") == names
+    assert len(warehouse.locations(INDICATOR_EXPORT)) == 4
 
 
 def test_the_quality_summary_is_written_as_json(spark, odd, warehouse):

@@ -1,6 +1,7 @@
 """The streams give the result of one big batch, however they are cut, stopped and restarted."""
 
 import time
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from itertools import batched
 from random import Random
@@ -8,7 +9,8 @@ from random import Random
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from gridloom.streaming import alerts, ingest, marks, weather
+from gridloom.sources.files import Folder
+from gridloom.streaming import alerts, deltas, ingest, marks, weather
 from gridloom.streaming.runner import Pace
 from tests.support import brute_force, rows
 from tests.support.failures import stop_after
@@ -32,7 +34,7 @@ def in_files(table_rows, order, files=4):
     [
         (ingest.stream_reading_ingest, "energy_readings", "reading_id"),
         (ingest.stream_fact_keys, "energy_readings", None),
-        (alerts.stream_forecast_alerts, "energy_readings", "created_at"),
+        (alerts.stream_forecast_alerts, "energy_readings", None),
         (marks.stream_high_water_marks, "energy_readings", "created_at"),
         (weather.stream_daily_weather, "weather_hourly", None),
         (weather.stream_weather_episodes, "weather_hourly", None),
@@ -125,3 +127,69 @@ def test_a_delayed_row_unites_two_episodes_across_partitions(spark, inputs):
         (at("2024-01-31 23:00"), at("2024-02-01 03:00"), 2),
         (at("2024-02-01 05:30"), at("2024-02-01 05:30"), 1),
     ]
+
+
+def daily_file(table, day):
+    ts = f"2024-01-{day:02d}T12:00"
+    return {
+        "energy_readings": [
+            rows.reading(2 * day, ts, 100),
+            rows.reading(2 * day + 1, ts, 50, data_type="forecast"),
+        ],
+        "weather_hourly": [rows.observation(day, ts, temperature_avg=1.0, wind_speed=60.0)],
+        "market_documents": [rows.document(day, rows.hourly_xml(f"{ts}Z", 1, 2))],
+    }[table]
+
+
+@pytest.mark.parametrize(
+    "job, table, batches",
+    [
+        (ingest.stream_reading_ingest, "energy_readings", 30),
+        (ingest.stream_document_ingest, "market_documents", 6),
+        (alerts.stream_forecast_alerts, "energy_readings", 6),
+        (weather.stream_daily_weather, "weather_hourly", 30),
+        (weather.stream_weather_episodes, "weather_hourly", 6),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_a_batch_costs_no_more_as_the_history_grows(
+    spark, inputs, warehouse, monkeypatch, job, table, batches
+):
+    costs = [Counter()]
+
+    def watch(owner, name, note):
+        original = getattr(owner, name)
+        monkeypatch.setattr(owner, name, lambda *args: (result := original(*args), note(result))[0])
+
+    watch(warehouse, "_write", lambda written: costs[-1].update(rows_written=written))
+    watch(warehouse, "read", lambda stored: costs[-1].update(files_read=len(stored.inputFiles())))
+    watch(Folder, "names", lambda names: costs[-1].update(folders_listed=len(names)))
+    watch(warehouse, "once", lambda _: costs.append(Counter()))
+    for day in range(1, batches + 1):
+        inputs.add(table, daily_file(table, day))
+    assert job(spark, inputs.path, warehouse, FILE_BY_FILE).count() >= batches
+    assert costs[1]["rows_written"] and costs[1:-1] == [costs[1]] * (batches - 1)
+
+
+def test_a_crowded_day_is_compacted_without_changing_its_rows(spark, inputs, warehouse, monkeypatch):
+    monkeypatch.setattr(deltas, "MAX_WRITES_PER_DAY", 2)
+    deliveries = [(1, "AA-1", 1.0), (5, "AA-2", 2.0), (3, "AA-1", None), (4, "AA-2", 9.0), (6, "AA-3", 3.0)]
+    for number, site, temperature in deliveries:
+        observation = rows.observation(number, "2024-01-01", subzone_code=site, temperature_avg=temperature)
+        inputs.add("weather_hourly", [observation])
+    days = weather.stream_daily_weather(spark, inputs.path, warehouse, FILE_BY_FILE)
+    assert values(days, "subzone_code", "temperature_mean") == [("AA-2", 2), ("AA-3", 3)]
+    assert len(warehouse.locations(weather.LATEST_TEMPERATURES.stored)) == 1
+
+
+def test_one_day_of_readings_is_spread_when_the_keys_cannot_be_broadcast(cluster, inputs, monkeypatch):
+    monkeypatch.setattr("gridloom.operators.joins.BROADCAST_ROWS", 0)
+    listed = zip(ingest.READING_DIMENSIONS, ["2024-01-01", "00:00", "A", "A", "B16"])
+    inputs.add("dimension_keys", [rows.member(n, *key, data_year=2020) for n, key in enumerate(listed, 1)])
+    for file in batched(range(40_000), 5000):
+        inputs.add(
+            "energy_readings", [rows.generation(number, "2024-01-01", number, "B16") for number in file]
+        )
+    facts = ingest.stream_fact_keys(cluster, inputs.path)
+    assert values(facts.groupBy("date_id", "generation_type_id").count(), "date_id", "count") == [(1, 40_000)]
+    assert len(facts.inputFiles()) >= 4
