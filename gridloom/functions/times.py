@@ -93,9 +93,12 @@ class DateRange:
 
     def contains(self, ts: Column) -> Column:
         """Whether a timestamp falls on one of the dates."""
-        return ts.between(
-            instant(self.first), instant(datetime.combine(self.last, datetime.max.time()))
-        )
+        return self.overlaps(ts, ts)
+
+    def overlaps(self, start: Column, end: Column) -> Column:
+        """Whether the time from ``start`` through ``end`` touches one of the dates."""
+        last_instant = instant(datetime.combine(self.last, datetime.max.time()))
+        return (end >= instant(self.first)) & (start <= last_instant)
 
 
 ALL_DATES = DateRange(date.min, date.max)

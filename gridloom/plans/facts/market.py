@@ -25,9 +25,8 @@ from gridloom.functions.energy import (
     type_of_generation,
 )
 from gridloom.functions.times import DateRange, hour_start
-from gridloom.functions.values import all_of
 from gridloom.operators.dedupe import first_per_key
-from gridloom.operators.merge import append_missing, append_numbered, merge, rewrite_touched
+from gridloom.operators.merge import append_missing, append_numbered, fill_gaps, merge, rewrite_touched
 from gridloom.plans.dimensions import calendar
 from gridloom.plans.dimensions.keys import members
 from gridloom.plans.series import READING_KEY
@@ -116,25 +115,21 @@ def fact_changes(readings: DataFrame, hours: DataFrame, catalogues: Catalogues)
 
 
 def apply_fact_changes(facts: DataFrame, changes: DataFrame) -> DataFrame:
-    """Insert the loads that the facts lack, upsert generation, and then upsert prices.
+    """Add the load measures that the facts lack, upsert generation, and then upsert prices.
 
-    A price goes to all rows of its zone and time, or gets a row of its own. Prices are published a
-    day ahead, so such a row still takes the load when that arrives.
+    A price goes to all rows of its zone and time, or gets a row of its own. Prices and forecasts are
+    published a day ahead, so their row still takes the actual load and the temperature when those arrive.
     """
     moment, has_type = ["ts", "zone_code"], F.col("generation_type").isNotNull()
-
-    def has_no_load(stored: Column, _: Column) -> Column:
-        return all_of(stored[name].isNull() for name in LOAD_MEASURES)
-
     loads = changes.where(is_feed(ACTUAL_LOAD)).select(*moment, *LOAD_MEASURES)
     generation = changes.where(is_feed(GENERATION)).select(
         *MARKET_FACTS.key, F.col("quantity").alias("generation_amount")
     )
     prices = changes.where(is_feed(PRICE)).select(*moment, F.col("quantity").alias("electricity_price"))
-    unpriced = merge(facts.where(~has_type), loads, moment, when=has_no_load).unionByName(
-        merge(facts.where(has_type), generation, MARKET_FACTS.key)
+    unpriced = fill_gaps(facts.where(~has_type), loads, moment).unionByName(
+        merge(facts.where(has_type), generation, MARKET_FACTS.key).drop("action")
     )
-    return merge(unpriced.drop("action"), prices, moment).withColumns(
+    return merge(unpriced, prices, moment).withColumns(
         {"date_id": date_id("ts"), "time_id": time_id("ts")}
     )
 
@@ -168,8 +163,9 @@ def fact_merge_run(
     """Merge staged load, generation and prices into the market facts.
 
     The first delivery of each reading counts, for listed zones and generation types. Loads are inserted
-    with their country's temperature, generation is upserted, and a price is set on all rows of its zone
-    and time. Unseen dates, times and zones join their dimensions. If anything fails, no table changes.
+    with their country's temperature, or fill the measures that their stored row lacks. Generation is
+    upserted, and a price is set on all rows of its zone and time. Unseen dates, times and zones join
+    their dimensions. If anything fails, no table changes.
 
     Covers ``dates``. Given a ``run_date`` instead, it is the daily load of the week up to that date.
     Given neither, it covers everything.

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.functions.times import ALL_DATES, DateRange, instant
 from gridloom.functions.values import or_else
+from gridloom.operators.joins import broadcast_if_few
 from gridloom.operators.merge import append_missing
 from gridloom.plans.facts.market import (
     MARKET_FACTS,
@@ -22,9 +26,12 @@ from gridloom.plans.loads.incremental import FIRST_RUN_DAYS
 from gridloom.plans.series import READING_KEY
 from gridloom.sources.inputs import Inputs, narrowed, spread
 from gridloom.sources.market_xml import read_points
+from gridloom.sources.scratch import cached
 from gridloom.sources.warehouse import Output, Table, Warehouse
 from gridloom.sources.weather_json import read_hours
 
+logger = logging.getLogger(__name__)
+
 KEYED_POINTS = Table(
     "staging_market_keyed",
     """
@@ -54,6 +61,42 @@ def run_window(warehouse: Warehouse, run_date: date) -> DateRange:
     return DateRange(min(last_date, run_date), run_date)
 
 
+@contextmanager
+def rows_within(
+    warehouse: Warehouse,
+    landed: DataFrame,
+    id_column: str,
+    parse: Callable[[DataFrame], DataFrame],
+    dates: DateRange,
+) -> Iterator[DataFrame]:
+    """The parsed rows within ``dates``, from just the responses that are new or known to reach into them.
+
+    Only its body tells which times a response covers. So its first and last time are stored when it is
+    first parsed, and published together with whatever the block writes.
+    """
+    spans = Table(
+        f"spans_by_{id_column}", f"{id_column} bigint, first_ts timestamp_ntz, last_ts timestamp_ntz"
+    )
+    known = warehouse.read(spans).withColumn("is_known", F.lit(True))
+    overlaps = dates.overlaps(F.col("first_ts"), F.col("last_ts"))
+    is_new = F.col("is_known").isNull()
+    due = landed.select(id_column).join(known, id_column, "left").where(is_new | overlaps)
+    with cached(due.select(id_column, "is_known")) as ids, warehouse.atomic():
+        count, least_id = ids.agg(F.count("*"), F.min(id_column)).first()
+        # Ids rise with arrival, so Parquet skips the older files.
+        recent = landed.where(F.col(id_column) >= F.lit(least_id))
+        with cached(parse(recent.join(broadcast_if_few(ids, count), id_column, "left_semi"))) as rows:
+            times = rows.groupBy(id_column).agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+            seen, is_late = Observation(), F.col("first_ts") < instant(dates.first)
+            new_spans = ids.where(is_new).join(times, id_column, "left")
+            warehouse.append(spans, new_spans.observe(seen, F.count_if(is_late).alias("late")))
+            if late := seen.get["late"]:
+                logger.warning(
+                    "%d new responses reach back before %s; load those dates by range", late, dates.first
+                )
+            yield rows.where(dates.contains(F.col("ts")))
+
+
 def update_market_facts(
     inputs: Inputs, warehouse: Warehouse, dates: DateRange, fetched_since: datetime | None = None
 ) -> None:
@@ -64,17 +107,20 @@ def update_market_facts(
             return inputs.read(table)
         return narrowed(inputs.read(table), F.col("fetched_at") >= instant(fetched_since), id_column)
 
-    in_range = dates.contains(F.col("ts"))
+    def parse_hours(responses: DataFrame) -> DataFrame:
+        return read_hours(spread(responses, "response_id"))
+
     with warehouse.log.run("DAILY_UPDATE") as update:
         with warehouse.log.run("ENERGY_EXTRACTION") as energy:
-            points = read_points(landed("market_documents", "doc_id")).where(in_range)
-            firsts = first_readings(points, first_document_last_point())
-            energy.records = append_missing(warehouse, KEYED_POINTS, firsts)
+            documents = landed("market_documents", "doc_id")
+            with rows_within(warehouse, documents, "doc_id", read_points, dates) as points:
+                firsts = first_readings(points, first_document_last_point())
+                energy.records = append_missing(warehouse, KEYED_POINTS, firsts)
         with warehouse.log.run("WEATHER_EXTRACTION") as weather:
-            responses = spread(landed("weather_responses", "response_id"), "response_id")
-            hours = read_hours(responses).where(in_range)
-            firsts = first_hours(hours, F.struct("response_id", "entry_no"))
-            weather.records = append_missing(warehouse, KEYED_HOURS, firsts)
+            responses = landed("weather_responses", "response_id")
+            with rows_within(warehouse, responses, "response_id", parse_hours, dates) as hours:
+                firsts = first_hours(hours, F.struct("response_id", "entry_no"))
+                weather.records = append_missing(warehouse, KEYED_HOURS, firsts)
         merge_market_facts(
             warehouse,
             warehouse.read_dates(KEYED_POINTS, dates),
@@ -101,8 +147,8 @@ def daily_update_run(
     Covers ``dates``. Given a ``run_date`` instead, it continues from the last fact date, or from thirty
     days back if there are no facts. Given neither, it covers everything.
 
-    Only its body tells which dates a response covers. ``fetched_since`` spares a scheduled run from
-    parsing the responses that earlier runs have dealt with.
+    A response that an earlier run has seen is parsed again only if it reaches into the dates. With
+    ``fetched_since``, older responses are ignored altogether.
     """
     warehouse = Warehouse.at(spark, output)
     dates = dates or (run_window(warehouse, run_date) if run_date else ALL_DATES)
