@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.functions.energy import country_letters, is_feed, short_zone_code
@@ -14,6 +14,7 @@ from gridloom.functions.times import DateRange
 from gridloom.functions.values import first_match
 from gridloom.operators.dedupe import first_per_key
 from gridloom.operators.merge import missing_rows
+from gridloom.plans.series import READING_KEY
 from gridloom.sources.inputs import Inputs
 from gridloom.sources.market_xml import read_points
 from gridloom.sources.scratch import materialize
@@ -32,15 +33,23 @@ MARKET_HISTORY = Table(
 )
 
 BATCH_DAYS = 30
-FIVE_YEARS = DateRange(date(2019, 8, 1), date(2024, 7, 31))
+HISTORY_YEARS = 5
+RUN_DATE = date(2024, 8, 1)
 
 
 @dataclass(frozen=True)
 class LoadCounts:
-    """The rows that a load stored, and those that it left out."""
+    """The rows that a load stored, those that it left out, and those outside its dates."""
 
     inserted: int
     skipped: int
+    outside: int = 0
+
+
+def history_before(run_date: date) -> DateRange:
+    """The five years that end on the eve of the run date."""
+    first = date(run_date.year - HISTORY_YEARS, run_date.month, 1) + timedelta(run_date.day - 1)
+    return DateRange(first, run_date - timedelta(1))
 
 
 def first_document_last_point() -> Column:
@@ -71,18 +80,19 @@ def backfill(
     batches = dates.batches(batch_days)
     batch_no = F.floor(F.datediff(F.to_date("ts"), F.lit(dates.first)) / batch_days)
     with warehouse.log.run("HISTORICAL_BACKFILL") as run:
-        in_range = with_short_code(read_points(documents).where(dates.contains(F.col("ts"))), zones)
+        is_wanted, seen = dates.contains(F.col("ts")), Observation()
+        parsed = read_points(documents).observe(seen, F.count_if(~is_wanted).alias("outside"))
+        in_range = parsed.where(is_wanted).withColumn("batch_no", batch_no)
         points = materialize(
-            in_range.select(*MARKET_HISTORY.columns, "point_no", batch_no.alias("batch_no")),
-            split_by="batch_no",
+            in_range.select(*READING_KEY, "doc_id", "quantity", "point_no", "batch_no"), split_by="batch_no"
         )
         sizes = dict(points.groupBy("batch_no").count().collect())
         for number in sorted(sizes):
-            batch = points.where(F.col("batch_no") == number)
+            batch = with_short_code(points.where(F.col("batch_no") == number), zones)
             offered = first_per_key(batch, MARKET_HISTORY.key, first_document_last_point())
             stored = warehouse.read_dates(MARKET_HISTORY, batches[number])
             run.records += warehouse.append(MARKET_HISTORY, missing_rows(offered, stored, MARKET_HISTORY.key))
-    counts = LoadCounts(run.records, sum(sizes.values()) - run.records)
+    counts = LoadCounts(run.records, sum(sizes.values()) - run.records, seen.get.get("outside", 0))
     logger.info("%s: %s", MARKET_HISTORY.name, counts)
     return counts
 
@@ -93,14 +103,17 @@ def historical_backfill(
     output: Output = None,
     data_type: str | None = None,
     zone_code: str | None = None,
-    dates: DateRange = FIVE_YEARS,
+    dates: DateRange | None = None,
     batch_days: int = BATCH_DAYS,
+    run_date: date = RUN_DATE,
 ) -> DataFrame:
     """Backfill the market history from landed documents, for all or one feed and all or one zone.
 
     Points are stored under their zone's short code. The first document to deliver a key keeps it, and
     stored keys are skipped. Each batch of days is published on its own, so a restart keeps the finished
     ones, and the batch length doesn't change the result.
+
+    Covers ``dates``, by default the five years before the run date.
     """
     inputs, warehouse = Inputs(spark, folder), Warehouse.at(spark, output)
     documents = inputs.read("market_documents")
@@ -108,7 +121,9 @@ def historical_backfill(
         documents = documents.where(is_feed(data_type))
     if zone_code:
         documents = documents.where(F.col("zone_code") == zone_code)
-    backfill(warehouse, documents, inputs.read("bidding_zones"), dates, batch_days)
+    backfill(
+        warehouse, documents, inputs.read("bidding_zones"), dates or history_before(run_date), batch_days
+    )
     return warehouse.read(MARKET_HISTORY)
 
 

@@ -11,12 +11,12 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.functions.energy import GENERATION, PRICE, is_feed
 from gridloom.operators.dedupe import last_per_key
-from gridloom.operators.merge import KEPT, MergeCounts, count_actions, merge, rewrite_touched
+from gridloom.operators.merge import KEPT, MergeCounts, UpdateRule, count_actions, merge, rewrite_touched
 from gridloom.sources.inputs import Inputs
 from gridloom.sources.warehouse import Output, Table, Warehouse
 
@@ -27,7 +27,7 @@ GENERATION_AMOUNTS = Table(
     """
     zone_code string, generation_type string, ts timestamp_ntz, reading_id bigint,
     generation_amount double, electricity_price double, previous_price double,
-    last_action string, merge_id string
+    price_reading_id bigint, last_action string, merge_id string
     """,
     key=("ts", "zone_code", "generation_type"),
     time_column="ts",
@@ -42,44 +42,54 @@ class Upsert:
     rows: DataFrame
 
 
-def upsert_generation(warehouse: Warehouse, readings: DataFrame) -> Upsert:
+def upsert_generation(warehouse: Warehouse, readings: DataFrame, when: UpdateRule | None = None) -> Upsert:
     """Store the last delivery of each generation reading in a batch, even a null quantity."""
     latest = last_per_key(readings.where(is_feed(GENERATION)), GENERATION_AMOUNTS.key, "reading_id")
     amount = F.col("quantity").alias("generation_amount")
     source = latest.select(*GENERATION_AMOUNTS.key, "reading_id", amount)
-    return _audited_upsert(warehouse, "GENERATION_UPSERT", source, GENERATION_AMOUNTS.key)
+    return _audited_upsert(warehouse, "GENERATION_UPSERT", source, GENERATION_AMOUNTS.key, when)
 
 
-def upsert_prices(warehouse: Warehouse, readings: DataFrame) -> Upsert:
+def upsert_prices(warehouse: Warehouse, readings: DataFrame, when: UpdateRule | None = None) -> Upsert:
     """Set the last delivered price on all rows of its zone and time, or add a row for it."""
     moment = ["ts", "zone_code"]
     latest = last_per_key(readings.where(is_feed(PRICE)), moment, "reading_id")
-    source = latest.select(*moment, F.col("quantity").alias("electricity_price"))
-    return _audited_upsert(warehouse, "PRICE_UPSERT", source, moment)
+    source = latest.selectExpr(*moment, "quantity AS electricity_price", "reading_id AS price_reading_id")
+    return _audited_upsert(warehouse, "PRICE_UPSERT", source, moment, when)
 
 
 def revision_load(spark: SparkSession, folder: str, output: Output = None) -> DataFrame:
     """Upsert the folder's generation and then its prices into the stored generation amounts.
 
-    Here the last delivery of a reading replaces what was stored, even with null. This is the load for
-    corrections, which the append-only loads leave out. Both merges are published together.
+    Here the last delivery of a reading replaces what was stored, even with null, unless a later one is
+    stored already. This is the load for corrections, which the append-only loads leave out. Both merges
+    are published together.
     """
     warehouse = Warehouse.at(spark, output)
     readings = Inputs(spark, folder).read("energy_readings")
     with warehouse.atomic():
-        upsert_generation(warehouse, readings)
-        upsert_prices(warehouse, readings)
+        upsert_generation(warehouse, readings, _unless_older("reading_id"))
+        upsert_prices(warehouse, readings, _unless_older("price_reading_id"))
     return warehouse.read(GENERATION_AMOUNTS).select(
         "zone_code", "ts", "generation_type", "generation_amount", "electricity_price"
     )
 
 
-def _audited_upsert(warehouse: Warehouse, process: str, source: DataFrame, on: Sequence[str]) -> Upsert:
+def _unless_older(id_column: str) -> UpdateRule:
+    def is_not_older(stored: Column, offered: Column) -> Column:
+        return stored[id_column].isNull() | (offered[id_column] >= stored[id_column])
+
+    return is_not_older
+
+
+def _audited_upsert(
+    warehouse: Warehouse, process: str, source: DataFrame, on: Sequence[str], when: UpdateRule | None
+) -> Upsert:
     merge_id, observed = uuid.uuid4().hex, Observation()
 
     def apply(stored: DataFrame, changes: DataFrame) -> DataFrame:
         audit = {"previous_price": F.col("electricity_price"), "merge_id": F.lit(merge_id)}
-        merged = merge(stored.withColumns(audit), changes.withColumn("merge_id", F.lit(merge_id)), on)
+        merged = merge(stored.withColumns(audit), changes.withColumn("merge_id", F.lit(merge_id)), on, when)
         return count_actions(merged, observed).withColumn("last_action", F.col("action"))
 
     with warehouse.log.run(process) as run:
