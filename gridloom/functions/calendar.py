@@ -43,6 +43,12 @@ def time_id(ts: Column | str) -> Column:
     return F.hour(ts) * 60 + F.minute(ts)
 
 
+def minute_of_clock(text: Column) -> Column:
+    """The minute of the day for a time written exactly HH:mm, else null."""
+    minute = F.substring(text, 1, 2).try_cast("int") * 60 + F.substring(text, 4, 2).try_cast("int")
+    return F.when(text.rlike(r"\A([01]\d|2[0-3]):[0-5]\d\z"), minute)
+
+
 def clock_text(minute_of_day: Column) -> Column:
     """A minute of the day as HH:mm."""
     return F.format_string("%02d:%02d", F.floor(minute_of_day / 60), minute_of_day % 60)

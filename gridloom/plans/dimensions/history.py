@@ -14,6 +14,7 @@ from gridloom.concurrency import run_together
 from gridloom.functions.economy import is_year
 from gridloom.functions.times import instant
 from gridloom.functions.values import business_key, or_else
+from gridloom.operators.dedupe import last_per_key
 from gridloom.operators.joins import union_all
 from gridloom.operators.merge import MergeCounts
 from gridloom.operators.numbering import greatest_id, number_rows
@@ -26,11 +27,17 @@ from gridloom.operators.versions import (
     detect_changes,
     is_current,
 )
-from gridloom.plans.dimensions.staging import versioned_dimensions
-from gridloom.plans.dimensions.zones import VALIDITY, ZONE_MEASURES, profile_versions, zone_versions
+from gridloom.plans.dimensions.zones import (
+    VALIDITY,
+    ZONE_MEASURES,
+    profile_versions,
+    weather_zones,
+    zone_versions,
+)
 from gridloom.plans.indicators.profiles import integrate
 from gridloom.plans.star import DIMENSIONS, id_column
 from gridloom.sources.inputs import Inputs
+from gridloom.sources.literals import literal_table
 from gridloom.sources.scratch import cached, materialize
 from gridloom.sources.warehouse import Output, Table, Warehouse
 
@@ -47,6 +54,10 @@ CHANGE_LOG = Table(
     old_hash string, new_hash string
     """,
 )
+PROFILE_CHANGE_LOG = Table("profile_change_log", CHANGE_LOG.schema)
+HISTORY_RUNS = Table(
+    "dimension_history_runs", "dimension_name string, change_date date, inserts bigint, updates bigint"
+)
 REPLAYED_HISTORY = Table(
     "history_profile_extractions",
     """
@@ -61,9 +72,9 @@ RUN_DATES = (date(2024, 1, 1), date(2024, 8, 1))
 
 
 def log_changes(
-    warehouse: Warehouse, dimension: str, changes: DataFrame, run_date: date
+    warehouse: Warehouse, dimension: str, changes: DataFrame, run_date: date, log: Table = CHANGE_LOG
 ) -> MergeCounts:
-    """Append detected changes to the change log, and count them on the way."""
+    """Append detected changes to a change log, and count them on the way."""
     counts = Observation()
     entries = changes.observe(counts, *change_counts()).withColumns(
         {
@@ -72,7 +83,7 @@ def log_changes(
             "new_hash": F.col("row_hash"),
         }
     )
-    warehouse.append(CHANGE_LOG, entries)
+    warehouse.append(log, entries)
     return MergeCounts(counts.get["inserts"], counts.get["updates"])
 
 
@@ -103,6 +114,30 @@ def merge_dimension(
     return counts
 
 
+def merge_histories(warehouse: Warehouse, zones: DataFrame, profiles: DataFrame, run_date: date) -> None:
+    """Merge zones, weather zones and profiles, and publish them together with the counts of the run.
+
+    A weather zone points to the stored version of its zone's latest year, so the zones go first.
+    """
+    counts = {}
+
+    def merge(dimension: str, staged: DataFrame) -> None:
+        counts[dimension] = merge_dimension(warehouse, dimension, staged, run_date)
+
+    def merge_zones() -> None:
+        staged = zone_versions(zones, profiles)
+        merge("bidding_zone", staged)
+        stored = warehouse.read(HISTORIES["bidding_zone"]).where(is_current())
+        latest = stored.join(staged.where(is_current()), "business_key", "left_semi")
+        merge("weather_zone", weather_zones(zones, latest.select("zone_code", "bidding_zone_id"), run_date))
+
+    with cached(profiles), warehouse.atomic():
+        merge_profiles = partial(merge, "socioeconomic_profile", profile_versions(profiles, zones))
+        run_together(warehouse.spark, [merge_zones, merge_profiles])
+        report = [(name, run_date, each.inserted, each.updated) for name, each in counts.items()]
+        warehouse.append(HISTORY_RUNS, literal_table(warehouse.spark, HISTORY_RUNS.schema, report))
+
+
 def replay_extractions(values: DataFrame) -> DataFrame:
     """The history that a merge after every day's extraction would have built, in one pass.
 
@@ -158,16 +193,14 @@ def dimension_history_run(
     """Merge all three versioned dimensions into their histories, and count what each run changed.
 
     The zones, weather zones and profiles of a run date are published together. Returns the inserts
-    and updates per dimension and run date, from the stored change log.
+    and updates per dimension and run date, which are 0 where a run changed nothing.
     """
     inputs, warehouse = Inputs(spark, folder), Warehouse.at(spark, output)
     stored = union_all(warehouse.read(table).select("valid_from") for table in HISTORIES.values())
-    for run_date, known in due_runs(inputs, stored, run_dates):
-        with cached(known) as profiles, warehouse.atomic():
-            staged = versioned_dimensions(inputs.read("bidding_zones"), profiles, run_date)
-            merges = [partial(merge_dimension, warehouse, name, staged[name], run_date) for name in HISTORIES]
-            run_together(spark, merges)
-    return warehouse.read(CHANGE_LOG).groupBy("dimension_name", "change_date").agg(*change_counts())
+    for run_date, profiles in due_runs(inputs, stored, run_dates):
+        merge_histories(warehouse, inputs.read("bidding_zones"), profiles, run_date)
+    totals = [F.sum(name).alias(name) for name in ("inserts", "updates")]
+    return warehouse.read(HISTORY_RUNS).groupBy("dimension_name", "change_date").agg(*totals)
 
 
 def scd2_zone_merge(
@@ -202,20 +235,26 @@ def scd2_change_log(
 ) -> DataFrame:
     """Log the profiles that are new or changed since the last run, with their old and new hashes.
 
-    The profiles as they were known before ``last_run_date`` are compared with those from all
-    indicators. Only figures and heating type count as changes, not validity. Each row also carries the
-    run's totals, and the same pair of dates is logged only once.
+    The profiles from all indicators are compared with their last entries in the log, or else with what
+    was known before ``last_run_date``. So a change is logged once, however often the job runs. Only
+    figures and heating type count as changes, not validity. Each row also carries the run's totals.
     """
     inputs, warehouse = Inputs(spark, folder), Warehouse.at(spark, output)
     zones = inputs.read("bidding_zones")
-    known = profile_versions(profiles_known_on(inputs, last_run_date), zones)
+    baseline = profile_versions(profiles_known_on(inputs, last_run_date), zones)
+    logged = warehouse.read(PROFILE_CHANGE_LOG).where(F.col("change_date") < run_date)
+    known = baseline.join(
+        last_per_key(logged, ["business_key"], "change_date"), "business_key", "full"
+    ).select(
+        "business_key", F.coalesce("new_hash", "row_hash").alias("row_hash")
+    )
     staged = profile_versions(profiles_known_on(inputs, None), zones)
     changes = materialize(
         detect_changes(known, staged).select("business_key", "change_type", "old_hash", "row_hash")
     )
     warehouse.once(
-        f"profile-changes-{last_run_date}-{run_date}",
-        lambda: log_changes(warehouse, "socioeconomic_profile", changes, run_date),
+        f"profile-changes-{run_date}",
+        lambda: log_changes(warehouse, "socioeconomic_profile", changes, run_date, PROFILE_CHANGE_LOG),
     )
     totals = changes.agg(F.struct(*change_counts())).scalar()
     return changes.withColumnRenamed("row_hash", "new_hash").withColumns(

@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridloom.functions.calendar import clock_text, time_id
+from gridloom.functions.calendar import clock_text, minute_of_clock, time_id
 from gridloom.functions.energy import ACTUAL_LOAD, is_feed
 from gridloom.functions.parsing import parse_date
 from gridloom.functions.values import or_else
@@ -40,6 +40,26 @@ def members(keys: DataFrame, dimension: str) -> DataFrame:
     return keys.where(F.col("dimension_name") == dimension)
 
 
+def dates_by_id(keys: DataFrame) -> DataFrame:
+    """The ``fact_date`` that each ``date_id`` stands for; null where its key is no date."""
+    day = parse_date(F.col("natural_key"))
+    return members(keys, "date").select(F.col("member_id").alias("date_id"), day.alias("fact_date"))
+
+
+def zones_by_id(keys: DataFrame) -> DataFrame:
+    """The ``zone_code`` that each ``bidding_zone_id`` stands for."""
+    return members(keys, "bidding_zone").selectExpr(
+        "member_id AS bidding_zone_id", "natural_key AS zone_code"
+    )
+
+
+def lookup_keys(dimensions: Mapping[str, DataFrame], zones: DataFrame) -> DataFrame:
+    """:func:`keys_of` for facts: a country's profile is listed once, but serves every one of its zones."""
+    served = zones.select("country_code", F.col("zone_code").alias("natural_key"))
+    profiles = dimensions["socioeconomic_profile"].drop("natural_key").join(served, "country_code")
+    return keys_of({**dimensions, "socioeconomic_profile": profiles})
+
+
 def keys_of(dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """The key table of built dimensions."""
     return union_all(
@@ -61,7 +81,7 @@ def with_member_ids(rows: DataFrame, keys: DataFrame, *dimensions: str) -> DataF
     """
     for dimension in dimensions:
         name = id_column(dimension)
-        row_key, member_key = _lookup_keys(dimension)
+        row_key, member_key = _compared(dimension)
         listed = members(keys, dimension).withColumn("_key", member_key).dropna(subset="_key")
         rows = rows.withColumn("_key", row_key)
         if dimension in YEARLY_DIMENSIONS:
@@ -77,7 +97,7 @@ def with_member_ids(rows: DataFrame, keys: DataFrame, *dimensions: str) -> DataF
     return rows
 
 
-def _lookup_keys(dimension: str) -> tuple[Column, Column]:
+def _compared(dimension: str) -> tuple[Column, Column]:
     """What to compare in a row and in a member.
 
     The few date and time members are parsed, so that no timestamp of the many rows is formatted.
@@ -86,8 +106,7 @@ def _lookup_keys(dimension: str) -> tuple[Column, Column]:
     if dimension == "date":
         return F.to_date("ts"), parse_date(text)
     if dimension == "time":
-        minute = F.substring(text, 1, 2).try_cast("int") * 60 + F.substring(text, 4, 2).try_cast("int")
-        return time_id("ts"), F.when(text.rlike(r"\A\d\d:[0-5]\d\z"), minute)
+        return time_id("ts"), minute_of_clock(text)
     if dimension in ("generation_type", "weather_condition"):
         return F.col(dimension), text
     return F.col("zone_code"), text

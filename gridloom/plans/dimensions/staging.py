@@ -40,20 +40,27 @@ def build_dimensions(
     The calendar covers ``dates``, by default three years around the run date, and the clock the
     full hours. Both are extended to every ``ts`` of ``observed``.
     """
-    spark = zones.sparkSession
-    days = calendar.dates_in(spark, dates or calendar.years_around(run_date))
-    times = calendar.full_hours(spark)
+    built = {
+        **plain_dimensions(zones.sparkSession, dates or calendar.years_around(run_date), observed),
+        **versioned_dimensions(zones, profiles, run_date),
+    }
+    return {name: built[name] for name in DIMENSIONS}
+
+
+def plain_dimensions(
+    spark: SparkSession, dates: DateRange, observed: DataFrame | None
+) -> dict[str, DataFrame]:
+    """The rows of the four dimensions that have no versions."""
+    days, times = calendar.dates_in(spark, dates), calendar.full_hours(spark)
     if observed is not None:
         days = days.union(calendar.dates_of(observed)).distinct()
         times = times.union(calendar.times_of(observed)).distinct()
-    built = {
+    return {
         "date": calendar.describe_dates(days),
         "time": calendar.describe_times(times, first_id=1),
         "generation_type": generation_types(spark),
         "weather_condition": weather_conditions(spark),
-        **versioned_dimensions(zones, profiles, run_date),
     }
-    return {name: built[name] for name in DIMENSIONS}
 
 
 def versioned_dimensions(zones: DataFrame, profiles: DataFrame, run_date: date) -> dict[str, DataFrame]:

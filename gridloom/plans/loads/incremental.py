@@ -9,13 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.functions.energy import ACTUAL_LOAD, GENERATION, PRICE, is_feed
-from gridloom.functions.parsing import parse_date
 from gridloom.functions.times import DateRange, instant
 from gridloom.functions.values import or_else
 from gridloom.operators.dedupe import first_per_key
 from gridloom.operators.joins import join_back, union_all
 from gridloom.operators.numbering import greatest_id
-from gridloom.plans.dimensions.keys import members
+from gridloom.plans.dimensions.keys import dates_by_id, zones_by_id
 from gridloom.plans.loads.backfill import BATCH_DAYS, LoadCounts
 from gridloom.plans.series import FEED, READING_KEY
 from gridloom.sources.inputs import Inputs, narrowed
@@ -121,17 +120,11 @@ def fetch_plan(spark: SparkSession, folder: str, run_time: datetime = datetime(2
 
 def last_fact_dates(facts: DataFrame, keys: DataFrame) -> DataFrame:
     """The ``last_fact_date`` of each zone, over all versions of the zone."""
-    zones = members(keys, "bidding_zone").select(
-        F.col("member_id").alias("bidding_zone_id"), F.col("natural_key").alias("zone_code")
-    )
-    dates = members(keys, "date").select(
-        F.col("member_id").alias("date_id"), parse_date(F.col("natural_key")).alias("fact_date")
-    )
     return (
         facts.select("bidding_zone_id", "date_id")
         .distinct()
-        .join(zones, "bidding_zone_id")
-        .join(dates, "date_id")
+        .join(zones_by_id(keys), "bidding_zone_id")
+        .join(dates_by_id(keys), "date_id")
         .groupBy("zone_code")
         .agg(F.max("fact_date").alias("last_fact_date"))
     )

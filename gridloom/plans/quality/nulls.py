@@ -3,19 +3,17 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.functions.defaults import null_default, or_default
-from gridloom.operators.joins import null_safe_join, union_all
-from gridloom.plans.dimensions.keys import members
-from gridloom.plans.dimensions.staging import build_dimensions
+from gridloom.operators.joins import union_all
+from gridloom.plans.dimensions.registered import describe_members
 from gridloom.plans.indicators.profiles import read_profiles
 from gridloom.plans.loads.rebuild import dimension_rows
-from gridloom.plans.star import YEARLY_DIMENSIONS, id_column
 from gridloom.sources.inputs import SCHEMAS, Inputs
 from gridloom.sources.literals import literal_table, struct_type
 from gridloom.sources.scratch import materialize
@@ -34,11 +32,13 @@ class NullsRemain(Exception):
     """A table that was to be published without nulls has some."""
 
 
-def publish_without_nulls(warehouse: Warehouse, tables: Mapping[Table, DataFrame]) -> None:
-    """Replace the tables by the given rows, with a stand-in for every null.
+def publish_without_nulls(
+    warehouse: Warehouse, tables: Mapping[Table, DataFrame], growing: Collection[Table] = ()
+) -> dict[Table, int]:
+    """Replace the tables by the given rows, or add to the ``growing`` ones, with a stand-in for every null.
 
     The nulls are counted while the rows are written, and reported in ``REPLACED_NULLS``. Nothing is
-    published unless the written files are free of them.
+    published unless the written files are free of them. Returns the rows written.
     """
     seen = {table: Observation() for table in tables}
 
@@ -48,7 +48,7 @@ def publish_without_nulls(warehouse: Warehouse, tables: Mapping[Table, DataFrame
         return rows.select(*map(or_default, struct_type(table.schema)))
 
     with warehouse.log.run("NULL_HANDLING") as run, warehouse.atomic():
-        written = warehouse.replace_all({table: filled(table) for table in tables})
+        written = warehouse.replace_all({table: filled(table) for table in tables}, growing)
         require_no_nulls({table.name: warehouse.read(table) for table in tables})
         present = {table: observation.get for table, observation in seen.items()}
         report = [
@@ -59,6 +59,7 @@ def publish_without_nulls(warehouse: Warehouse, tables: Mapping[Table, DataFrame
         warehouse.replace(REPLACED_NULLS, literal_table(warehouse.spark, REPLACED_NULLS.schema, report))
         run.records = sum(replaced for _, _, _, replaced, _ in report)
     logger.info("replaced %d nulls; see %s", run.records, REPLACED_NULLS.name)
+    return written
 
 
 def require_no_nulls(tables: Mapping[str, DataFrame]) -> None:
@@ -80,13 +81,6 @@ def require_no_nulls(tables: Mapping[str, DataFrame]) -> None:
         raise NullsRemain(f"nulls remain in {', '.join(names)}")
 
 
-def registered_members(keys: DataFrame, dimension: str, built: DataFrame) -> DataFrame:
-    """A dimension's registered members with their attributes, which are null for stale ones."""
-    key = ["natural_key", "data_year"] if dimension in YEARLY_DIMENSIONS else ["natural_key"]
-    listed = members(keys, dimension).select(F.col("member_id").alias(id_column(dimension)), *key)
-    return null_safe_join(listed, built.drop(id_column(dimension)), key, "left")
-
-
 def fact_null_proofing(spark: SparkSession, folder: str, output: Output = None) -> DataFrame:
     """Publish the staged facts with each column's stand-in for its nulls; nothing else changes.
 
@@ -103,11 +97,13 @@ def dimension_null_proofing(
 ) -> DataFrame:
     """Publish the registered members of all seven dimensions without nulls.
 
-    Returns, per table and column, how many nulls were replaced and by what.
+    Dates and times are described from their keys, zones from the catalogue, and yearly versions from
+    their country's indicators. Only what none of those knows gets a stand-in. Weather zones are valid
+    from the run date. Returns, per table and column, how many nulls were replaced and by what.
     """
     inputs, warehouse = Inputs(spark, folder), Warehouse.at(spark, output)
     keys = inputs.read("dimension_keys")
-    built = build_dimensions(inputs.read("bidding_zones"), materialize(read_profiles(inputs)), run_date)
-    described = {name: registered_members(keys, name, rows) for name, rows in built.items()}
+    profiles = materialize(read_profiles(inputs))
+    described = describe_members(keys, inputs.read("bidding_zones"), profiles, run_date)
     publish_without_nulls(warehouse, dimension_rows(described))
     return warehouse.read(REPLACED_NULLS)

@@ -86,6 +86,17 @@ def test_all_versioned_dimensions_are_merged_together(spark, inputs, warehouse):
         report = history.dimension_history_run(spark, inputs.path, warehouse)
         assert values(report, *report.columns) == expected
 
+    links = warehouse.read(history.HISTORIES["weather_zone"]).select("valid_from", "bidding_zone_id")
+    linked = links.join(
+        warehouse.read(history.HISTORIES["bidding_zone"]).drop("valid_from"), "bidding_zone_id", "left"
+    )
+    assert values(linked, "valid_from", "business_key") == [
+        *((FIRST_RUN, key) for key in ("A1_2022", "A2_2022", "B1")),
+        *((SECOND_RUN, key) for key in ("A1_2023", "A2_2023")),
+    ]
+    quiet = history.dimension_history_run(spark, inputs.path, warehouse, [date(2025, 1, 1)])
+    assert values(quiet.where("year(change_date) = 2025"), "inserts", "updates") == [(0, 0)] * 3
+
 
 def test_a_repeated_or_failed_merge_changes_nothing(spark, odd, warehouse, monkeypatch):
     inputs = Inputs(spark, odd.path)
@@ -125,7 +136,9 @@ def test_profile_changes_are_logged_once(spark, tables, warehouse):
         assert (change["old_hash"] is None) == is_insert
         assert re.fullmatch("[0-9a-f]{32}", change["new_hash"]) and change["new_hash"] != change["old_hash"]
         assert (change["inserts"], change["updates"]) == (len(inserts), len(updates))
-    assert warehouse.read(history.CHANGE_LOG).count() == len(changes)
+    assert history.scd2_change_log(spark, tables.path, warehouse, run_date=date(2024, 8, 2)).isEmpty()
+    assert warehouse.read(history.PROFILE_CHANGE_LOG).count() == len(changes)
+    assert not warehouse.exists(history.CHANGE_LOG)
 
 
 def test_all_seven_dimensions_are_staged(spark, tables, warehouse):

@@ -95,6 +95,39 @@ def test_null_proofed_dimensions_keep_every_member(spark, tables, warehouse):
         assert all(None not in member.values() for member in members)
 
 
+def test_null_proofing_replaces_only_what_no_source_knows(spark, inputs, warehouse):
+    versions = [("A", 2021), ("A", 2022), ("A", 2030), ("A", None), ("X", 2021)]
+    inputs.write(
+        bidding_zones=[rows.zone()],
+        indicator_values=[
+            rows.indicator(1, "gdp_per_capita", "2021", 5), rows.indicator(2, "population", "2022", 7)
+        ],
+        dimension_keys=[
+            *(
+                rows.member(n, "bidding_zone", code, data_year=year)
+                for n, (code, year) in enumerate(versions, 1)
+            ),
+            rows.member(6, "date", "1987-05-04"),
+            rows.member(7, "date", "soon"),
+            rows.member(8, "time", "07:15"),
+            rows.member(9, "generation_type", "B99", category="Storage"),
+        ],
+    )
+    nulls.dimension_null_proofing(spark, inputs.path, warehouse)
+
+    def described(dimension, *columns):
+        return values(warehouse.read(DIMENSIONS[dimension]), f"{dimension}_id", *columns)[1:]
+
+    assert described("bidding_zone", "zone_name", "gdp_per_capita") == [
+        (1, "Zone A", 5),
+        *((number, "Zone A", -99.99) for number in (2, 3, 4)),
+        (5, "Unknown Zone", -99.99),
+    ]
+    assert described("date", "year", "day_of_week") == [(6, 1987, "Monday"), (7, 0, "Unknown")]
+    assert described("time", "hour", "minute") == [(8, 7, 15)]
+    assert described("generation_type", "category") == [(9, "Storage")]
+
+
 def test_absent_tables_are_told_from_empty_ones(spark, inputs):
     inputs.add("bidding_zones", [rows.zone()]).add("weather_sites", [])
     counts = staging_table_counts(spark, inputs.path)
