@@ -67,6 +67,8 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
         elif name == "pace":
             add("--files-per-batch", type=int, metavar="N", help="default: all that are waiting")
             add("--every", metavar="INTERVAL", help="keep running, and look for files e.g. every '5 minutes'")
+        elif hints[name] is bool:
+            add(f"--{name.replace('_', '-')}", action="store_true")
         else:
             read, shape = _option_type(hints[name])
             flag, default = f"--{name.replace('_', '-')}", _option_default(parameter)

@@ -1,7 +1,7 @@
 """Joins that Spark has no single call for: on nullable keys, as of a point, and within intervals.
 
-None of them forces a broadcast. Spark broadcasts a side that it has measured to be small, and
-otherwise shuffles and splits hot keys.
+A side is broadcast only where it was counted or Spark has measured it to be small. Otherwise Spark
+shuffles and splits hot keys.
 """
 
 from __future__ import annotations
@@ -12,8 +12,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_GRID_STRIPES = 16
-
 BROADCAST_ROWS = 500_000
 
 
@@ -69,14 +67,8 @@ def asof_join(
 
 
 def grid(rows: DataFrame, labels: DataFrame) -> DataFrame:
-    """Every row under every label, for reports in which a combination without data must show.
-
-    The labels are dealt into stripes and each row visits every stripe. That makes it an equi-join,
-    for which neither side has to fit into memory.
-    """
-    striped = labels.withColumn("_stripe", F.pmod(F.hash(*labels.columns), F.lit(_GRID_STRIPES)))
-    visits = rows.withColumn("_stripe", F.explode(F.sequence(F.lit(0), F.lit(_GRID_STRIPES - 1))))
-    return visits.join(striped, "_stripe").drop("_stripe")
+    """Every row under every label, for reports in which a combination without data must show."""
+    return rows.crossJoin(broadcast_if_few(labels, labels.count()))
 
 
 def broadcast_if_few(rows: DataFrame, at_most: int) -> DataFrame:

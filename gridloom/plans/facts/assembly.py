@@ -5,26 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridloom.plans.dimensions.keys import with_member_ids
-from gridloom.plans.facts.energy import roll_up, with_derived_metrics, with_per_capita
+from gridloom.plans.facts.energy import roll_up_deliveries, with_derived_metrics, with_per_capita
 from gridloom.plans.facts.weather import enrich_weather
-from gridloom.plans.series import current_readings
 from gridloom.plans.star import DIMENSIONS, FACT_IDS, FACT_KEY, FACT_MEASURES, FACT_SCHEMA
 from gridloom.sources.inputs import Inputs
 from gridloom.sources.warehouse import Output, Table, Warehouse
 
-STAGED_FACTS = Table("staging_fact_energy_weather", FACT_SCHEMA)
+STAGED_FACTS = Table("staging_fact_energy_weather", FACT_SCHEMA, time_column="ts")
 
 
 def assemble_facts(
-    current: DataFrame, weather: DataFrame, indicators: DataFrame, keys: DataFrame
+    rolled_up: DataFrame, weather: DataFrame, indicators: DataFrame, keys: DataFrame
 ) -> DataFrame:
     """One fact per energy row and weather site of its country, or a single one without weather.
 
-    ``current`` has one quantity per series and time, and ``weather`` one enriched row per site and
+    ``rolled_up`` has one row per time, zone and type, and ``weather`` one enriched row per site and
     time. Each side gets its measures and keys before the join multiplies the rows. That is cheaper,
     and keeps shares from depending on the number of sites. A missing measure or id is 0.
     """
-    energy = with_per_capita(with_derived_metrics(roll_up(current)), indicators)
+    energy = with_per_capita(with_derived_metrics(rolled_up), indicators)
     energy_dimensions = [name for name in DIMENSIONS if name != "weather_condition"]
     return (
         with_member_ids(energy, keys, *energy_dimensions)
@@ -34,6 +33,21 @@ def assemble_facts(
     )
 
 
+def facts_from(inputs: Inputs, readings: DataFrame, weather: DataFrame, climate: DataFrame) -> DataFrame:
+    """The facts of staged deliveries, with the folder's indicators and keys."""
+    return assemble_facts(
+        roll_up_deliveries(readings),
+        enrich_weather(weather, climate),
+        inputs.read("indicator_values"),
+        inputs.read("dimension_keys"),
+    )
+
+
+def staged_series(inputs: Inputs) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The readings, the hourly weather and the daily climate; the last two may be absent."""
+    return inputs.read("energy_readings"), *map(inputs.read_or_empty, ("weather_hourly", "climate_daily"))
+
+
 def fact_build(spark: SparkSession, folder: str, output: Output = None) -> DataFrame:
     """Build the fact table from staging: energy, weather per site, measures and seven keys.
 
@@ -43,11 +57,5 @@ def fact_build(spark: SparkSession, folder: str, output: Output = None) -> DataF
     """
     inputs, warehouse = Inputs(spark, folder), Warehouse.at(spark, output)
     with warehouse.log.run("FACT_PROCESSING") as run:
-        facts = assemble_facts(
-            current_readings(inputs.read("energy_readings")),
-            enrich_weather(inputs.read_or_empty("weather_hourly"), inputs.read_or_empty("climate_daily")),
-            inputs.read("indicator_values"),
-            inputs.read("dimension_keys"),
-        )
-        run.records = warehouse.replace(STAGED_FACTS, facts)
+        run.records = warehouse.replace(STAGED_FACTS, facts_from(inputs, *staged_series(inputs)))
     return warehouse.read(STAGED_FACTS)

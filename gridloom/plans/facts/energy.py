@@ -19,8 +19,8 @@ from gridloom.functions.energy import (
 from gridloom.functions.values import first_match, or_else, percentage, ratio
 from gridloom.operators.dedupe import last_per_key
 from gridloom.operators.joins import asof_join, join_back
-from gridloom.plans.series import current_feed, current_readings, loads_and_forecasts
-from gridloom.sources.inputs import Inputs, narrowed
+from gridloom.plans.series import READING_KEY, current_feed, current_readings, loads_and_forecasts
+from gridloom.sources.inputs import Inputs
 from gridloom.sources.warehouse import Output, Table, Warehouse
 
 ENERGY_FEEDS = (ACTUAL_LOAD, FORECAST, GENERATION)
@@ -63,15 +63,35 @@ def roll_up(current: DataFrame) -> DataFrame:
     Both consumptions repeat on all rows of their zone and time. Generation without a type counts as
     'other', and a zone and time without generation has a single row with a null type.
     """
+    # A zone has a row per type at most, and this one shuffle serves the sums and all windows.
+    return _roll_up_moments(current.where(is_feed(*ENERGY_FEEDS)).repartition("ts", "zone_code"))
+
+
+def roll_up_deliveries(readings: DataFrame) -> DataFrame:
+    """:func:`roll_up` of the last delivery of each reading.
+
+    Picking a string per key would make Spark sort the largest table twice. So the country joins the
+    key, which leaves numbers to a hash aggregation, and the rare reading that was delivered for two
+    countries is settled after the roll-up's own shuffle.
+    """
+    is_last = F.col("reading_id") == F.max("reading_id").over(Window.partitionBy(*READING_KEY))
+    return _roll_up_moments(
+        readings.where(is_feed(*ENERGY_FEEDS))
+        .groupBy(*READING_KEY, "country_code")
+        .agg(F.max_by("quantity", "reading_id").alias("quantity"), F.max("reading_id").alias("reading_id"))
+        .repartition("ts", "zone_code")
+        .withColumn("quantity", F.when(is_last, F.col("quantity")))
+        .where(F.col("quantity").isNotNull())
+    )
+
+
+def _roll_up_moments(current: DataFrame) -> DataFrame:
     kind = F.when(is_feed(GENERATION), or_else("generation_type", OTHER_TYPE))
     siblings = Window.partitionBy("ts", "zone_code", "country_code")
     consumptions = {"actual_consumption": ACTUAL_LOAD, "forecasted_consumption": FORECAST}
     amounts = {**consumptions, "generation_amount": GENERATION}
     return (
-        current.where(is_feed(*ENERGY_FEEDS))
-        # A zone has a row per type at most, and this one shuffle serves the sums and all windows.
-        .repartition("ts", "zone_code")
-        .groupBy("ts", "country_code", "zone_code", kind.alias("generation_type"))
+        current.groupBy("ts", "country_code", "zone_code", kind.alias("generation_type"))
         .agg(*(F.sum(feed_quantity(feed)).alias(name) for name, feed in amounts.items()))
         .withColumns({name: F.max(name).over(siblings) for name in consumptions})
         .withColumn("types", F.count("generation_type").over(siblings))
@@ -127,12 +147,16 @@ def write_energy_sample(warehouse: Warehouse, readings: DataFrame) -> None:
     """
 
     def write_from(rows: DataFrame) -> int:
-        first_rows = roll_up(current_readings(rows)).orderBy(*ENERGY_KEY).limit(SAMPLE_ROWS)
+        first_rows = roll_up_deliveries(rows).orderBy(*ENERGY_KEY).limit(SAMPLE_ROWS)
         return warehouse.replace(ENERGY_SAMPLE, first_rows)
 
-    times = readings.where(is_feed(*ENERGY_FEEDS)).select("ts").distinct().orderBy("ts").limit(SAMPLE_ROWS)
-    (last_time,) = times.agg(F.max("ts").cast("string")).first()
-    earliest = narrowed(readings, F.col("ts") <= F.lit(last_time).cast("timestamp_ntz"), "reading_id")
+    times = readings.where(is_feed(*ENERGY_FEEDS)).groupBy("ts").agg(F.max("reading_id").alias("last_id"))
+    first_times = times.orderBy("ts").limit(SAMPLE_ROWS)
+    last_time, last_id = first_times.agg(F.max("ts").cast("string"), F.max("last_id")).first()
+    # Parquet skips the later files by their ids.
+    earliest = readings.where(F.col("reading_id") <= F.lit(last_id)).where(
+        F.col("ts") <= F.lit(last_time).cast("timestamp_ntz")
+    )
     with warehouse.atomic():
         if write_from(earliest) < SAMPLE_ROWS:
             write_from(readings)
@@ -146,7 +170,7 @@ def energy_rollup(spark: SparkSession, folder: str, output: Output = None) -> Da
     """
     readings = Inputs(spark, folder).read("energy_readings")
     write_energy_sample(Warehouse.at(spark, output), readings)
-    return roll_up(current_readings(readings))
+    return roll_up_deliveries(readings)
 
 
 def energy_derived_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,7 +181,7 @@ def energy_derived_metrics(spark: SparkSession, folder: str) -> DataFrame:
     greatest that the zone's type ever had.
     """
     readings = Inputs(spark, folder).read("energy_readings")
-    return with_derived_metrics(roll_up(current_readings(readings)))
+    return with_derived_metrics(roll_up_deliveries(readings))
 
 
 def load_forecast_alignment(spark: SparkSession, folder: str) -> DataFrame:

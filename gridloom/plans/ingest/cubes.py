@@ -7,11 +7,13 @@ first one that holds values is used.
 from __future__ import annotations
 
 import logging
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.functions.parsing import evaluated_once
+from gridloom.functions.times import instant
 from gridloom.functions.values import first_match, or_else
 from gridloom.operators.dedupe import first_per_key
 from gridloom.operators.joins import join_back
@@ -39,9 +41,9 @@ def rate_cubes(cubes: DataFrame) -> DataFrame:
     return counted.withColumn("is_usable", or_else(F.col("entry_count") > 0, False))
 
 
-def best_sources(cubes: DataFrame) -> DataFrame:
+def best_sources(rated: DataFrame) -> DataFrame:
     """One rated cube per request: the first usable one, or else just the first."""
-    return first_per_key(rate_cubes(cubes), ["request_id"], F.struct(~F.col("is_usable"), _order_tried()))
+    return first_per_key(rated, ["request_id"], F.struct(~F.col("is_usable"), _order_tried()))
 
 
 def indicator_rows(cubes: DataFrame, zones: DataFrame) -> DataFrame:
@@ -56,16 +58,26 @@ def indicator_rows(cubes: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def stage_indicators(inputs: Inputs, warehouse: Warehouse) -> None:
-    """Replace the raw indicators, the unusable cubes and the requests for which every source failed."""
+def stage_indicators(inputs: Inputs, warehouse: Warehouse, fetched_before: date | None = None) -> None:
+    """Replace the raw indicators, the unusable cubes and the requests for which every source failed.
+
+    Cubes are rated once and chosen by their ids, so no body takes part in that choice.
+    """
     with warehouse.log.run("INDICATOR_EXTRACTION") as run:
         cubes, zones = inputs.read("indicator_cubes"), inputs.read("bidding_zones")
-        with cached(best_sources(cubes)) as best:
+        if fetched_before:
+            cubes = cubes.where(F.col("fetched_at") < instant(fetched_before))
+
+        def bodies(chosen: DataFrame) -> DataFrame:
+            return cubes.join(chosen, "cube_id", "left_semi")
+
+        with cached(rate_cubes(cubes).drop("body")) as rated:
+            best = best_sources(rated)
             written = warehouse.replace_all(
                 {
-                    STAGED_INDICATORS: indicator_rows(best.where("is_usable"), zones),
+                    STAGED_INDICATORS: indicator_rows(bodies(best.where("is_usable")), zones),
                     FAILED_REQUESTS: best.where(~F.col("is_usable")),
-                    REJECTED_CUBES: rate_cubes(cubes).where(~F.col("is_usable")),
+                    REJECTED_CUBES: bodies(rated.where(~F.col("is_usable"))),
                 }
             )
         run.records = written[STAGED_INDICATORS]
@@ -92,7 +104,7 @@ def indicator_source_choice(spark: SparkSession, folder: str) -> DataFrame:
     first sign that a preferred source has changed.
     """
     cubes = Inputs(spark, folder).read("indicator_cubes")
-    chosen = best_sources(cubes).where("is_usable").select(
+    chosen = best_sources(rate_cubes(cubes)).where("is_usable").select(
         "request_id", _order_tried().alias("chosen"), F.col("entry_count").cast("long")
     )
     has_failed = F.col("chosen").isNull() | (_order_tried() < F.col("chosen"))

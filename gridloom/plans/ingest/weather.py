@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gridloom.concurrency import run_together
 from gridloom.functions.weather import (
     STANDARD_PRESSURE,
     degree_days,
@@ -14,7 +17,7 @@ from gridloom.functions.weather import (
 from gridloom.sources.inputs import Inputs, spread
 from gridloom.sources.scratch import cached
 from gridloom.sources.warehouse import Output, Table, Warehouse
-from gridloom.sources.weather_json import read_days, read_hours, unusable_responses
+from gridloom.sources.weather_json import days_of, hours_of, parse_responses, read_hours, unusable_responses
 
 STAGED_WEATHER = Table(
     "staging_weather",
@@ -72,35 +75,36 @@ def derived_weather(*source: str) -> dict[str, Column]:
     }
 
 
-def weather_rows(responses: DataFrame, sites: DataFrame) -> DataFrame:
-    """The staged form of every hour in the responses."""
-    # Shuffling whole responses costs less than shuffling their hours for the daily range.
-    hours = read_hours(spread(responses, "response_id", always=True))
-    return _with_site(hours.withColumns(derived_weather("response_id")), sites)
-
-
-def climate_rows(responses: DataFrame, sites: DataFrame) -> DataFrame:
-    """The staged form of every day in the responses."""
-    return _with_site(read_days(responses).withColumns(degree_days(F.col("temperature_mean"))), sites)
+def landed_responses(inputs: Inputs, *sections: str) -> DataFrame:
+    """The parsed responses. For the daily range, shuffling them costs less than shuffling their hours."""
+    responses = inputs.read("weather_responses")
+    return parse_responses(spread(responses, "response_id", always="hourly" in sections), *sections)
 
 
-def stage_weather(inputs: Inputs, warehouse: Warehouse) -> None:
+def stage_weather(inputs: Inputs, warehouse: Warehouse, parsed: DataFrame | None = None) -> None:
     """Back up the hours of the responses as CSV, and then make them the staged weather."""
     with warehouse.log.run("WEATHER_EXTRACTION") as run:
-        rows = weather_rows(inputs.read("weather_responses"), inputs.read("weather_sites"))
+        hours = hours_of(landed_responses(inputs, "hourly") if parsed is None else parsed)
+        rows = _with_site(hours.withColumns(derived_weather("response_id")), inputs.read("weather_sites"))
         run.records = _back_up_and_stage(warehouse, WEATHER_BACKUP, STAGED_WEATHER, rows)
 
 
-def stage_climate(inputs: Inputs, warehouse: Warehouse) -> None:
+def stage_climate(inputs: Inputs, warehouse: Warehouse, parsed: DataFrame | None = None) -> None:
     """Back up the days of the responses as CSV, and then make them the staged climate."""
     with warehouse.log.run("CLIMATE_EXTRACTION") as run:
-        rows = climate_rows(inputs.read("weather_responses"), inputs.read("weather_sites"))
+        days = days_of(landed_responses(inputs, "daily") if parsed is None else parsed)
+        rows = _with_site(
+            days.withColumns(degree_days(F.col("temperature_mean"))), inputs.read("weather_sites")
+        )
         run.records = _back_up_and_stage(warehouse, CLIMATE_BACKUP, STAGED_CLIMATE, rows)
 
 
-def set_aside_responses(inputs: Inputs, warehouse: Warehouse) -> None:
-    """Replace the table of responses that give no rows."""
-    warehouse.replace(REJECTED_RESPONSES, unusable_responses(inputs.read("weather_responses")))
+def stage_responses(inputs: Inputs, warehouse: Warehouse) -> None:
+    """Stage weather and climate and set the unusable responses aside, from a single parse of the bodies."""
+    with cached(landed_responses(inputs, "hourly", "daily")) as parsed:
+        stages = [partial(stage, inputs, warehouse, parsed) for stage in (stage_weather, stage_climate)]
+        set_aside = partial(warehouse.replace, REJECTED_RESPONSES, unusable_responses(parsed))
+        run_together(warehouse.spark, [*stages, set_aside])
 
 
 def weather_ingest(spark: SparkSession, folder: str, output: Output = None) -> DataFrame:
@@ -132,7 +136,7 @@ def weather_response_rejects(spark: SparkSession, folder: str, output: Output =
     explanation, if it gave one. The stored table also keeps the bodies.
     """
     warehouse = Warehouse.at(spark, output)
-    set_aside_responses(Inputs(spark, folder), warehouse)
+    warehouse.replace(REJECTED_RESPONSES, unusable_responses(landed_responses(Inputs(spark, folder))))
     return warehouse.read(REJECTED_RESPONSES).drop("body")
 
 

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from gridloom.functions.energy import is_feed
 from gridloom.functions.times import instant, utc_now
 from gridloom.functions.values import any_of
-from gridloom.operators.joins import union_all
+from gridloom.operators.joins import join_back, union_all
 from gridloom.operators.numbering import unique_id
 from gridloom.operators.reshape import fit_by_name, misfit_columns
-from gridloom.plans.dimensions.keys import members
+from gridloom.plans.dimensions.keys import dates_by_id, members
 from gridloom.plans.dimensions.unknown import with_unknown_member
 from gridloom.plans.facts.energy import ENERGY_FEEDS
 from gridloom.plans.star import DIMENSIONS, FACT_IDS, FACT_SCHEMA, ID_SCHEMA, UNKNOWN_ID, id_column
@@ -61,7 +61,8 @@ SRC_INDICATORS = Table(
     value double
     """,
 )
-FACTS = Table("fact_energy_weather", f"{_LOADED}, {FACT_SCHEMA}", time_column="ts")
+# Facts from an older loader have no ``ts``, so the table is partitioned by the date of their date member.
+FACTS = Table("fact_energy_weather", f"{_LOADED}, fact_date date, {FACT_SCHEMA}", time_column="fact_date")
 
 TYPED_FACTS = Table(
     "fact_energy_weather_typed",
@@ -152,7 +153,7 @@ def warehouse_rebuild(spark: SparkSession, folder: str, output: Output = None) -
     }
     staging = ("energy_readings", "weather_hourly", "climate_daily", "indicator_values")
     sources = source_copies(*map(inputs.read_or_empty, staging))
-    rebuild(warehouse, dimensions, sources, facts, utc_now())
+    rebuild(warehouse, dimensions, sources, join_back(facts, dates_by_id(keys), ["date_id"]), utc_now())
     staged = {DIMENSIONS[name]: rows for name, rows in dimensions.items()}
     return reconcile(warehouse, {**staged, **sources, FACTS: facts})
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -12,33 +12,75 @@ from pyspark.sql import functions as F
 
 from gridloom.concurrency import run_together
 from gridloom.functions.times import instant
-from gridloom.operators.dedupe import last_per_key
-from gridloom.plans.dimensions.keys import keys_of
+from gridloom.operators.dedupe import first_per_key, last_per_key
+from gridloom.operators.joins import union_all
+from gridloom.plans.dimensions.keys import keys_of, lookup_keys
 from gridloom.plans.dimensions.staging import build_dimensions, read_staged_dimensions, stage_dimensions
-from gridloom.plans.facts.assembly import STAGED_FACTS, assemble_facts
+from gridloom.plans.facts.assembly import assemble_facts
+from gridloom.plans.facts.energy import roll_up
 from gridloom.plans.facts.weather import enrich_weather
 from gridloom.plans.indicators.profiles import PROFILES, integrate, stage_profiles
 from gridloom.plans.ingest.cubes import STAGED_INDICATORS, stage_indicators
 from gridloom.plans.ingest.market import STAGED_MARKET, stage_market
-from gridloom.plans.ingest.weather import (
-    STAGED_CLIMATE,
-    STAGED_WEATHER,
-    set_aside_responses,
-    stage_climate,
-    stage_weather,
-)
+from gridloom.plans.ingest.weather import STAGED_CLIMATE, STAGED_WEATHER, stage_responses
 from gridloom.plans.loads.rebuild import FACTS, dimension_rows, loaded_rows, source_copies
-from gridloom.plans.quality.integrity import orphan_keys
+from gridloom.plans.quality.integrity import UnresolvedKeys, orphan_keys
 from gridloom.plans.quality.nulls import publish_without_nulls
 from gridloom.plans.runs.process_log import FULL_LOAD, refuse_overlap
 from gridloom.plans.series import READING_KEY
 from gridloom.plans.star import DIMENSIONS, UNKNOWN_ID
 from gridloom.sources.inputs import Inputs
+from gridloom.sources.run_log import RUNNING
 from gridloom.sources.warehouse import Output, Table, Warehouse
 
 
-class UnresolvedKeys(Exception):
-    """Facts that were about to be published point to members that don't exist."""
+def located(warehouse: Warehouse, table: Table) -> DataFrame:
+    """The staged rows whose zone or site is in the catalogue. The others stay in staging."""
+    return warehouse.read(table).where(F.col("country_code").isNotNull())
+
+
+def staged_indicators(warehouse: Warehouse) -> DataFrame:
+    """One staged value per cell: a later cube revises an earlier one, and within it the least key counts."""
+    cell, order = ["dataset_name", "country_code", "time_period"], F.struct(-F.col("cube_id"), "cell_key")
+    return first_per_key(warehouse.read(STAGED_INDICATORS), cell, order).withColumn(
+        "value_id", F.col("cube_id")
+    )
+
+
+def star_facts(warehouse: Warehouse, points: DataFrame, keys: DataFrame, load_time: datetime) -> DataFrame:
+    """The stored form of the facts of staged points.
+
+    Of overlapping fetches the last one counts, and the points that it has for one series and time add up.
+    """
+    delivery, key = F.struct("response_id", "entry_no"), [*READING_KEY, "country_code"]
+    weather = enrich_weather(
+        located(warehouse, STAGED_WEATHER).withColumn("obs_id", delivery),
+        located(warehouse, STAGED_CLIMATE).withColumn("climate_id", delivery),
+    )
+    sums = points.groupBy(*key, "doc_id").agg(F.sum("quantity").alias("quantity"))
+    facts = assemble_facts(
+        roll_up(last_per_key(sums, key, "doc_id")), weather, staged_indicators(warehouse), keys
+    )
+    return loaded_rows(FACTS, facts.withColumn("fact_date", F.to_date("ts")), load_time)
+
+
+def publish_star(
+    warehouse: Warehouse, dimensions: Mapping[str, DataFrame], facts: DataFrame, add: bool = False
+) -> int:
+    """Write dimensions and facts without nulls, in place of the stored facts or, with ``add``, beside them.
+
+    Nothing is published unless every fact key and every weather zone's link resolves.
+    """
+    with warehouse.log.run("FACT_PROCESSING") as run, warehouse.atomic():
+        star = {**dimension_rows(dimensions), FACTS: facts}
+        run.records = publish_without_nulls(warehouse, star, [FACTS] if add else [])[FACTS]
+        with warehouse.log.run("KEY_VALIDATION"):
+            stored = {name: warehouse.read(table) for name, table in DIMENSIONS.items()}
+            links = stored["weather_zone"].select("bidding_zone_id")
+            pointers = union_all([warehouse.read(FACTS).withColumnRenamed("row_id", "fact_id"), links])
+            if orphan := orphan_keys(pointers, keys_of(stored)).first():
+                raise UnresolvedKeys(f"no member has the {orphan['key_column']} {orphan['key_value']}")
+    return run.records
 
 
 @dataclass(frozen=True)
@@ -49,21 +91,21 @@ class FullLoad:
     warehouse: Warehouse
     run_time: datetime
 
-    def run(self) -> None:
+    def run(self, take_over: bool = False) -> None:
         """Run the stages in order, each of them published on its own.
 
-        Starting again with the same run time resumes the run: the guard lets it through, and the
-        stages that were published are skipped.
+        Starting again with the same run time skips the stages that were published. While the last
+        attempt is still open, the guard allows that only with ``take_over``.
         """
-        refuse_overlap(self._events_of_other_runs(), self.run_time)
+        refuse_overlap(self._guarded_events(take_over), self.run_time)
         with self.warehouse.log.run(FULL_LOAD, start=self.run_time) as run:
-            for stage in (self.ingest, self.build_dimensions, self.build_facts, self.publish):
+            for stage in (self.ingest, self.build_dimensions, self.publish):
                 self.warehouse.once(f"full-{self.run_time:%Y%m%dT%H%M%S}-{stage.__name__}", stage)
             run.records = self.warehouse.read(FACTS).count()
 
     def ingest(self) -> None:
         """Stage the three kinds of response, which don't depend on each other."""
-        steps = (stage_market, stage_weather, stage_climate, set_aside_responses)
+        steps = (stage_market, stage_responses)
         self._together(self._stage_profiles, *(partial(step, self.inputs, self.warehouse) for step in steps))
 
     def build_dimensions(self) -> None:
@@ -73,64 +115,42 @@ class FullLoad:
                 self.inputs.read("bidding_zones"),
                 self.warehouse.read(PROFILES),
                 self.run_time.date(),
-                observed=self._located(STAGED_MARKET),
+                observed=located(self.warehouse, STAGED_MARKET),
             )
             run.records = stage_dimensions(self.warehouse, dimensions)
 
-    def build_facts(self) -> None:
-        """Stage the facts. Of overlapping fetches, the last one counts."""
-        delivery = F.struct("response_id", "entry_no")
-        with self.warehouse.log.run("FACT_PROCESSING") as run:
-            weather = enrich_weather(
-                self._located(STAGED_WEATHER).withColumn("obs_id", delivery),
-                self._located(STAGED_CLIMATE).withColumn("climate_id", delivery),
-            )
-            keys = keys_of(read_staged_dimensions(self.warehouse))
-            facts = assemble_facts(self._current_points(), weather, self._indicators(), keys)
-            run.records = self.warehouse.replace(STAGED_FACTS, facts)
-
     def publish(self) -> None:
         """Write the source copies and the star. Readers see neither unless every check passes."""
-        warehouse = self.warehouse
-        star = dimension_rows(read_staged_dimensions(warehouse))
-        star[FACTS] = loaded_rows(FACTS, warehouse.read(STAGED_FACTS), self.run_time)
-        self._together(lambda: publish_without_nulls(warehouse, star), self._copy_sources)
-        with warehouse.log.run("KEY_VALIDATION"):
-            keys = keys_of({name: warehouse.read(table) for name, table in DIMENSIONS.items()})
-            facts = warehouse.read(FACTS).withColumnRenamed("row_id", "fact_id")
-            if orphan := orphan_keys(facts, keys).first():
-                raise UnresolvedKeys(f"no member has the {orphan['key_column']} {orphan['key_value']}")
+        warehouse, dimensions = self.warehouse, read_staged_dimensions(self.warehouse)
+        keys = lookup_keys(dimensions, self.inputs.read("bidding_zones"))
+        facts = star_facts(warehouse, located(warehouse, STAGED_MARKET), keys, self.run_time)
+        self._together(lambda: publish_star(warehouse, dimensions, facts), self._copy_sources)
 
     def _stage_profiles(self) -> None:
         stage_indicators(self.inputs, self.warehouse)
-        stage_profiles(self.warehouse, integrate(self._indicators(), self.inputs.read("bidding_zones")))
-
-    def _current_points(self) -> DataFrame:
-        """One quantity per series and time: the sum of the points that its last document has for it."""
-        key = [*READING_KEY, "country_code"]
-        sums = self._located(STAGED_MARKET).groupBy(*key, "doc_id").agg(F.sum("quantity").alias("quantity"))
-        return last_per_key(sums, key, "doc_id")
+        profiles = integrate(staged_indicators(self.warehouse), self.inputs.read("bidding_zones"))
+        stage_profiles(self.warehouse, profiles)
 
     def _copy_sources(self) -> None:
-        located = map(self._located, (STAGED_MARKET, STAGED_WEATHER, STAGED_CLIMATE))
-        copies = source_copies(*located, self.warehouse.read(STAGED_INDICATORS))
+        staged = (located(self.warehouse, table) for table in (STAGED_MARKET, STAGED_WEATHER, STAGED_CLIMATE))
+        copies = source_copies(*staged, self.warehouse.read(STAGED_INDICATORS))
         with self.warehouse.log.run("SOURCE_COPY") as run:
             written = self.warehouse.replace_all(
                 {table: loaded_rows(table, rows, self.run_time) for table, rows in copies.items()}
             )
             run.records = sum(written.values())
 
-    def _located(self, table: Table) -> DataFrame:
-        """The staged rows whose zone or site is in the catalogue. The others stay in staging."""
-        return self.warehouse.read(table).where(F.col("country_code").isNotNull())
+    def _guarded_events(self, take_over: bool) -> DataFrame:
+        """The log calls of other systems, and those of the latest attempt in this warehouse.
 
-    def _indicators(self) -> DataFrame:
-        """The staged indicators, ordered like extractions: a later cube revises an earlier one."""
-        return self.warehouse.read(STAGED_INDICATORS).withColumn("value_id", F.struct("cube_id", "cell_key"))
-
-    def _events_of_other_runs(self) -> DataFrame:
-        own = self.warehouse.log.events().where(F.col("logged_at") != instant(self.run_time))
-        return self.inputs.read_or_empty("process_events").unionByName(own)
+        All attempts at one run log the same start time, so only their event ids put them in order.
+        """
+        own = self.warehouse.log.events().where(F.col("process_name") == FULL_LOAD)
+        last_start = own.where(F.col("status") == RUNNING).agg(F.max("event_id")).scalar()
+        attempt = own.where(F.col("event_id") >= last_start)
+        if take_over:
+            attempt = attempt.where(F.col("logged_at") != instant(self.run_time))
+        return self.inputs.read_or_empty("process_events").unionByName(attempt)
 
     def _together(self, *jobs: Callable[[], object]) -> None:
         run_together(self.warehouse.spark, jobs)
@@ -164,7 +184,11 @@ def daily_totals(facts: DataFrame) -> DataFrame:
 
 
 def full_warehouse_run(
-    spark: SparkSession, folder: str, output: Output = None, run_time: datetime = datetime(2024, 8, 1)
+    spark: SparkSession,
+    folder: str,
+    output: Output = None,
+    run_time: datetime = datetime(2024, 8, 1),
+    take_over: bool = False,
 ) -> DataFrame:
     """Load the whole star schema from landed responses, and summarise its facts per zone and day.
 
@@ -173,8 +197,9 @@ def full_warehouse_run(
     stay in staging.
 
     The load refuses to start while another one is open. Started again with the same ``run_time``, it
-    resumes after its last finished stage; a new load needs a new run time.
+    resumes after its last finished stage; a new load needs a new run time. An attempt that was killed
+    before it could log its end still looks open: resume that one with ``take_over``.
     """
     warehouse = Warehouse.at(spark, output)
-    FullLoad(Inputs(spark, folder), warehouse, run_time).run()
+    FullLoad(Inputs(spark, folder), warehouse, run_time).run(take_over)
     return daily_totals(warehouse.read(FACTS))

@@ -43,7 +43,9 @@ def materialize(rows: DataFrame, split_by: str | None = None, codec: str | None
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "step")
-    rows.write.options(**write_options("parquet", rows)).parquet(path, partitionBy=split_by, compression=codec)
+    rows.write.options(**write_options("parquet", rows)).parquet(
+        path, partitionBy=split_by, compression=codec
+    )
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,12 +30,30 @@ DAILY_ARRAYS = {
     "temperature_min": ("temperature_2m_min",),
     "temperature_mean": ("temperature_2m_mean",),
 }
+SECTIONS = {"hourly": HOURLY_ARRAYS, "daily": DAILY_ARRAYS}
+
+
+def parse_responses(responses: DataFrame, *sections: str) -> DataFrame:
+    """Add each body as ``json``: its error, its times, and the measures of the sections named."""
+
+    def layout(section: str) -> str:
+        spellings = SECTIONS[section].values() if section in sections else ()
+        names = ["time", *(name for each in spellings for name in each)]
+        return f"{section} struct<{', '.join(f'{name}: array<string>' for name in names)}>"
+
+    schema = ", ".join(["error string, reason string", *map(layout, SECTIONS)])
+    return responses.withColumn("json", evaluated_once(parse_json(F.col("body"), schema)))
 
 
 def read_hours(responses: DataFrame) -> DataFrame:
+    """:func:`hours_of` for responses of which nothing else is needed."""
+    return hours_of(parse_responses(responses, "hourly"))
+
+
+def hours_of(parsed: DataFrame) -> DataFrame:
     """One row per response and readable hourly time, as ``ts``."""
     return (
-        _read_section(responses, "hourly", HOURLY_ARRAYS)
+        _section_rows(parsed, "hourly")
         .withColumn("wind_direction", F.col("wind_direction").try_cast("int"))
         .withColumn("ts", evaluated_once(parse_instant(F.col("time"))))
         .where(F.col("ts").isNotNull())
@@ -45,48 +61,42 @@ def read_hours(responses: DataFrame) -> DataFrame:
     )
 
 
-def read_days(responses: DataFrame) -> DataFrame:
+def days_of(parsed: DataFrame) -> DataFrame:
     """One row per response and readable daily time, as ``obs_date``."""
     return (
-        _read_section(responses, "daily", DAILY_ARRAYS)
+        _section_rows(parsed, "daily")
         .withColumn("obs_date", parse_date(F.col("time")))
         .where(F.col("obs_date").isNotNull())
         .drop("time")
     )
 
 
-def unusable_responses(responses: DataFrame) -> DataFrame:
+def unusable_responses(parsed: DataFrame) -> DataFrame:
     """The responses that give neither an hour nor a day, with a ``reason`` and its ``detail``."""
-    times = "struct<time: array<string>>"
-    outline = parse_json(F.col("body"), f"error string, reason string, hourly {times}, daily {times}")
     has_hour = F.exists("json.hourly.time", lambda time: parse_instant(time).isNotNull())
     has_day = F.exists("json.daily.time", lambda time: parse_date(time).isNotNull())
     reason = first_match(
         [
             (F.col("body").isNull() | ~F.col("body").rlike(r"\S"), "empty"),
             (F.col("json").isNull(), "malformed"),
-            (F.col("json.error").isNotNull(), "error"),
+            (~F.col("json.error").isin("false", "0", ""), "error"),
         ],
         "no_times",
     )
     return (
-        responses.withColumn("json", evaluated_once(outline))
-        .where(~F.coalesce(has_hour | has_day, F.lit(False)))
+        parsed.where(~F.coalesce(has_hour | has_day, F.lit(False)))
         .withColumns({"reason": reason, "detail": F.col("json.reason")})
         .drop("json")
     )
 
 
-def _read_section(
-    responses: DataFrame, section: str, measures: Mapping[str, tuple[str, ...]]
-) -> DataFrame:
+def _section_rows(parsed: DataFrame, section: str) -> DataFrame:
     """Zip the arrays of a section into rows, numbered by ``entry_no``.
 
     A measure is null where its array is absent, short or unreadable. ``has_<measure>`` tells
     whether the response has an array for it at all.
     """
-    names = ["time", *(name for spellings in measures.values() for name in spellings)]
-    schema = f"{section} struct<{', '.join(f'{name}: array<string>' for name in names)}>"
+    measures = SECTIONS[section]
 
     def array_of(measure: str) -> Column:
         return F.coalesce(*(F.col("arrays")[name] for name in measures[measure]))
@@ -97,10 +107,10 @@ def _read_section(
         *(F.coalesce(array_of(name), F.array()).alias(name) for name in measures),
     )
     return (
-        responses.withColumn("arrays", evaluated_once(parse_json(F.col("body"), schema)[section]))
+        parsed.withColumn("arrays", F.col("json")[section])
         .withColumns({f"has_{name}": array_of(name).isNotNull() for name in measures})
         .select("*", F.posexplode(entries).alias("entry_no", "entry"))
         .withColumns({name: parse_number(F.col("entry")[name]) for name in measures})
         .withColumn("time", F.col("entry.time"))
-        .drop("body", "arrays", "entry")
+        .drop("body", "json", "arrays", "entry")
     )

@@ -4,9 +4,10 @@ from datetime import date, timedelta
 
 import pytest
 
+from gridloom.functions.times import DateRange
 from gridloom.plans.dimensions.calendar import DIM_INSTANT, observed_time_dimension
 from gridloom.plans.facts import energy, locations, market
-from gridloom.plans.facts.assembly import fact_build
+from gridloom.plans.facts.assembly import STAGED_FACTS, fact_build
 from tests.support import rows
 from tests.support.failures import Stopped, stop
 from tests.support.rows import at
@@ -36,6 +37,37 @@ def test_shares_do_not_depend_on_the_number_of_sites(spark, inputs):
     assert shares == sorted([("B10", 0.0), ("B16", 30.0), ("B20", 0.0)] * 2)
 
 
+def test_a_month_of_facts_opens_only_that_month(spark, inputs, warehouse):
+    inputs.write(energy_readings=[rows.reading(month, f"2024-0{month}-01", month) for month in (1, 2, 3)])
+    fact_build(spark, inputs.path, warehouse)
+    february = warehouse.read_dates(STAGED_FACTS, DateRange(date(2024, 2, 1), date(2024, 2, 29)))
+    assert (values(february, "actual_consumption"), len(february.inputFiles())) == ([2], 1)
+
+
+def test_a_reading_that_moves_to_another_country_counts_once(spark, inputs):
+    deliveries = [
+        (1, "2024-01-01", 5, "AA"),
+        (2, "2024-01-01", 6, "BB"),
+        (3, "2024-01-02", 7, "AA"),
+        (4, "2024-01-02", None, "BB"),
+    ]
+    inputs.add("energy_readings", [rows.reading(*row, country_code=country) for *row, country in deliveries])
+    assert values(
+        energy.energy_rollup(spark, inputs.path), "country_code", "actual_consumption"
+    ) == [("BB", 6)]
+
+
+def test_an_actual_load_joins_the_forecast_that_came_before_it(spark, inputs, warehouse):
+    noon = "2024-01-01 12:00"
+    forecast = rows.reading(5, noon, 90, data_type="forecast")
+    inputs.write(bidding_zones=[rows.zone()], weather_sites=[rows.site()], energy_readings=[forecast])
+    market.fact_merge_run(spark, inputs.path, warehouse, run_date=date(2024, 1, 1))
+    inputs.add("energy_readings", [rows.reading(6, noon, 100), {**forecast, "reading_id": 1, "quantity": 1}])
+    inputs.add("weather_hourly", [rows.observation(1, noon, temperature_avg=3.0)])
+    facts = market.fact_merge_run(spark, inputs.path, warehouse, run_date=date(2024, 1, 2))
+    assert values(facts, *market.LOAD_MEASURES) == [(100, 90, 3)]
+
+
 def test_the_energy_sample_holds_the_first_rows(spark, odd, warehouse):
     rolled = values(energy.energy_rollup(spark, odd.path, warehouse), *energy.ENERGY_KEY)
     assert values(warehouse.read(energy.ENERGY_SAMPLE), *energy.ENERGY_KEY) == rolled[:100]

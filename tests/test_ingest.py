@@ -2,6 +2,7 @@
 
 import pytest
 
+from gridloom.catalog import JOBS
 from gridloom.plans.ingest import cubes, market, weather
 from gridloom.plans.ingest.wide_feed import unpivot_generation
 from gridloom.sources.literals import literal_table
@@ -216,3 +217,9 @@ def test_any_wide_feed_is_unpivoted(spark):
         ("b", "Fossil Gas", -1.5),
         ("b", "Hydro.Run", 2.0),
     ]
+
+
+def test_a_response_that_denies_an_error_is_not_rejected_as_one(spark, inputs):
+    inputs.add("weather_responses", [rows.response(1, {"error": False}), rows.response(2, {"error": True})])
+    rejects = JOBS["weather_response_rejects"](spark, inputs.path)
+    assert values(rejects, "response_id", "reason") == [(1, "no_times"), (2, "error")]

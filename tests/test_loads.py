@@ -14,7 +14,7 @@ from gridloom.sources.inputs import SCHEMAS, Inputs
 from tests.support import brute_force, rows
 from tests.support.failures import Stopped, stop_after
 from tests.support.rows import at
-from tests.support.tables import assert_same_rows, logged, pick, values
+from tests.support.tables import InputFolder, assert_same_rows, logged, pick, values
 
 
 def expected_history(tables):
@@ -50,7 +50,7 @@ def test_a_stopped_backfill_keeps_its_batches_and_completes_the_rest(spark, odd,
     assert 0 < kept < len(expected)
 
     counts = backfill.backfill(
-        warehouse, read("market_documents"), read("bidding_zones"), backfill.FIVE_YEARS
+        warehouse, read("market_documents"), read("bidding_zones"), backfill.history_before(backfill.RUN_DATE)
     )
 
     assert counts.inserted == len(expected) - kept
@@ -74,6 +74,38 @@ def test_the_backfill_can_be_narrowed(spark, inputs):
     assert values(loaded, "doc_id", "quantity") == [(3, 1), (3, 2)]
 
 
+def test_the_backfill_follows_its_run_date_and_counts_what_lies_outside(spark, inputs, warehouse):
+    inputs.write(market_documents=[rows.document(1, rows.hourly_xml("2028-02-28T23:00Z", 1, 2, 3))])
+    assert values(
+        backfill.historical_backfill(spark, inputs.path, run_date=date(2028, 2, 29)), "quantity"
+    ) == [1]
+    tables = map(Inputs(spark, inputs.path).read, ("market_documents", "bidding_zones"))
+    counts = backfill.backfill(warehouse, *tables, backfill.history_before(backfill.RUN_DATE))
+    assert counts == backfill.LoadCounts(inserted=0, skipped=0, outside=3)
+
+
+def test_an_older_delivery_does_not_undo_a_correction(spark, tmp_path, warehouse):
+    for number in (9, 2):
+        delivery = [
+            rows.generation(number, "2024-01-01", number, "B16"),
+            rows.reading(number + 1, "2024-01-01", 10 * number, data_type="price"),
+        ]
+        folder = InputFolder(tmp_path / str(number)).add("energy_readings", delivery)
+        stored = upserts.revision_load(spark, folder.path, warehouse)
+    assert values(stored, "generation_amount", "electricity_price") == [(9, 90)]
+
+
+def test_rebuilt_facts_are_partitioned_by_their_date_member(spark, inputs, warehouse):
+    inputs.write(
+        dimension_keys=[rows.member(1, "date", "2024-01-31"), rows.member(2, "date", "2024-02-01")],
+        staged_facts=[{"fact_id": number, "date_id": number} for number in (1, 2, 3)],
+    )
+    rebuild.warehouse_rebuild(spark, inputs.path, warehouse)
+    assert warehouse.partitions(rebuild.FACTS) == ["1900-01-01", "2024-01-01", "2024-02-01"]
+    january = warehouse.read_dates(rebuild.FACTS, DateRange(date(2024, 1, 1), date(2024, 1, 31)))
+    assert (values(january, "date_id"), len(january.inputFiles())) == ([1], 1)
+
+
 def test_repeating_an_incremental_load_appends_nothing(spark, odd, warehouse):
     incremental.incremental_load(spark, odd.path, warehouse)
     assert_same_rows(

@@ -29,26 +29,21 @@ def executed_plan(rows):
     return plan(rows).split("== Initial Plan ==")[0]
 
 
-@pytest.fixture
-def cluster(spark):
-    """A session that treats small tables as a cluster treats huge ones."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield spark
-    for name in settings:
-        spark.conf.unset(name)
-
-
-@pytest.mark.parametrize("name", READ_ONLY_JOBS)
+@pytest.mark.parametrize("name", [name for name in READ_ONLY_JOBS if name != "indicator_period_grid"])
 def test_no_report_needs_a_broadcast_a_cross_join_or_python_per_row(cluster, odd, name):
     assert not re.findall("Broadcast|Cartesian|BatchEvalPython", plan(JOBS[name](cluster, odd.path)))
 
 
+def test_the_period_grid_broadcasts_its_datasets_only_while_they_are_few(cluster, odd, monkeypatch):
+    assert "BroadcastNestedLoopJoin" in plan(JOBS["indicator_period_grid"](cluster, odd.path))
+    monkeypatch.setattr("gridloom.operators.joins.BROADCAST_ROWS", 1)
+    assert "Broadcast" not in plan(JOBS["indicator_period_grid"](cluster, odd.path))
+
+
+def test_the_roll_up_aggregates_by_hashing(spark, odd):
+    assert "SortAggregate" not in plan(JOBS["energy_rollup"](spark, odd.path))
+
+
 def test_feeds_and_columns_are_chosen_in_the_scan(spark, sample):
     text = plan(JOBS["forecast_accuracy"](spark, sample.path))
     assert "PushedFilters: [In(data_type, [actual_load,forecast])]" in text

@@ -93,6 +93,28 @@ def test_a_full_load_is_refused_while_another_is_open(spark, odd, warehouse):
     assert warehouse.root.names() == ["run_log"]
 
 
+def test_an_open_attempt_at_the_same_run_must_be_taken_over(spark, inputs, warehouse):
+    run_time = at("2024-08-01")
+    inputs.write(
+        bidding_zones=[rows.zone("A"), rows.zone("B")],
+        market_documents=[
+            rows.document(
+                n, rows.hourly_xml("2024-01-01T00:00Z", 1), zone_code=code
+            ) for n, code in enumerate("AB")
+        ],
+        indicator_cubes=[rows.cube(1, rows.cube_json({"geo": ["AA"], "time": ["2022"]}, {"0": 5}))],
+    )
+    with warehouse.log.run(FULL_LOAD, start=run_time):
+        pass
+    with warehouse.log.run(FULL_LOAD, start=run_time):
+        with pytest.raises(LoadAlreadyRunning):
+            full.full_warehouse_run(spark, inputs.path, warehouse, run_time)
+        full.full_warehouse_run(spark, inputs.path, warehouse, run_time, take_over=True)
+    # Both zones of the country have found its profile.
+    first, second = values(warehouse.read(rebuild.FACTS), "socioeconomic_profile_id")
+    assert first == second != 0
+
+
 def expected_full_summary(tables):
     countries = {zone["zone_code"]: zone["country_code"] for zone in tables.rows("bidding_zones")}
     points = [
@@ -221,6 +243,26 @@ def test_the_daily_load_continues_from_the_last_fact_date(spark, inputs, warehou
     assert values(second, "date_id") == [20231211, 20240105, 20240301]
 
 
+def test_day_by_day_keeps_every_load_and_parses_no_finished_document(spark, inputs, warehouse, monkeypatch):
+    parsed, read_points = [], daily.read_points
+    monkeypatch.setattr(
+        daily, "read_points", lambda due: parsed.append(values(due, "doc_id")) or read_points(due)
+    )
+    inputs.write(bidding_zones=[rows.zone()], market_documents=[rows.document(1, "<broken")])
+    for day in (2, 3, 4):
+        actual, forecast = (rows.hourly_xml(f"2024-01-0{number}T00:00Z", number) for number in (day - 1, day))
+        landed = [
+            rows.document(10 * day, actual),
+            rows.document(10 * day + 1, forecast, data_type="forecast"),
+        ]
+        inputs.add("market_documents", landed)
+        summary = daily.daily_update_run(spark, inputs.path, warehouse, run_date=date(2024, 1, day))
+    assert parsed == [[1, 20, 21], [21, 30, 31], [31, 40, 41]]
+    assert values(summary, "date_id", "consumption_total") == [
+        (20240100 + day, day % 4) for day in (1, 2, 3, 4)
+    ]
+
+
 def test_the_daily_load_can_skip_older_fetches(spark, inputs):
     documents = [
         rows.document(day, rows.hourly_xml(f"2024-01-0{day}T00:00Z", 1), fetched_at=at(f"2024-01-0{day}"))
