@@ -49,8 +49,9 @@ from gridloom.plans.facts.energy import (
     load_forecast_alignment,
     per_capita_load,
 )
-from gridloom.plans.facts.locations import location_fact_load
+from gridloom.plans.facts.locations import location_fact_load, weather_band_report
 from gridloom.plans.facts.market import fact_merge_run
+from gridloom.plans.facts.restatement import fact_restatement_run
 from gridloom.plans.facts.weather import (
     country_weather_merge,
     weather_band_lookup,
@@ -76,8 +77,10 @@ from gridloom.plans.ingest.weather import (
     weather_response_rejects,
     weather_schema_evolution,
 )
+from gridloom.plans.ingest.wide_feed import wide_feed_load
 from gridloom.plans.loads.backfill import historical_backfill, short_zone_codes
 from gridloom.plans.loads.incremental import fetch_plan, incremental_load, pending_run_window
+from gridloom.plans.loads.profile_star import profile_star_load
 from gridloom.plans.loads.rebuild import fact_typed_load, warehouse_rebuild
 from gridloom.plans.loads.upserts import revision_load
 from gridloom.plans.models.day_ahead_load import day_ahead_load_model
@@ -102,6 +105,7 @@ from gridloom.plans.quality.staging import (
 from gridloom.plans.runs.daily import daily_update_run
 from gridloom.plans.runs.full import full_warehouse_run
 from gridloom.plans.runs.process_log import overlap_guard_audit, process_runs
+from gridloom.plans.runs.versioned import versioned_warehouse_run
 from gridloom.streaming.alerts import stream_forecast_alerts
 from gridloom.streaming.ingest import (
     stream_document_ingest,
@@ -115,6 +119,7 @@ AREAS = {
     "End-to-end runs": (
         daily_update_run,
         full_warehouse_run,
+        versioned_warehouse_run,
         process_runs,
         overlap_guard_audit,
     ),
@@ -129,6 +134,7 @@ AREAS = {
         climate_ingest,
         weather_response_rejects,
         weather_schema_evolution,
+        wide_feed_load,
     ),
     "Indicators": (
         indicator_period_grid,
@@ -161,7 +167,9 @@ AREAS = {
         per_capita_load,
         generation_wide_export,
         location_fact_load,
+        weather_band_report,
         fact_merge_run,
+        fact_restatement_run,
         weather_enrichment,
         country_weather_merge,
         weather_band_lookup,
@@ -175,6 +183,7 @@ AREAS = {
         warehouse_rebuild,
         fact_typed_load,
         revision_load,
+        profile_star_load,
     ),
     "Quality": (
         delivery_audit,

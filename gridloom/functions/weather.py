@@ -32,6 +32,13 @@ WEATHER_BANDS = {
     13: ((30, 50), (70, 100), (10, 100), (30, 100)),
 }
 DEFAULT_BAND = 1
+# For each of BAND_MEASURES, the label column and the Polish names of its ranges from lowest to highest.
+BAND_LABELS = {
+    "temperature_category": ("Bardzo zimno", "Zimno", "Umiarkowanie", "Ciepło", "Gorąco"),
+    "humidity_category": ("Sucho", "Wilgotno", "Bardzo wilgotno"),
+    "precipitation_category": ("Brak", "Słabe", "Umiarkowane", "Silne"),
+    "wind_category": ("Spokojnie", "Lekki wiatr", "Umiarkowany wiatr", "Silny wiatr"),
+}
 
 
 def weather_condition() -> Column:
@@ -81,6 +88,16 @@ def plausible_temperature(temperature: Column) -> Column:
     return F.when(~is_extreme_temperature(temperature), temperature)
 
 
+def band_labels(key: int) -> list[str]:
+    """The names of a band's four ranges."""
+    scales = (sorted(set(ranges)) for ranges in zip(*WEATHER_BANDS.values()))
+    return [
+        names[scale.index(span)] for names, scale, span in zip(
+            BAND_LABELS.values(), scales, WEATHER_BANDS[key]
+        )
+    ]
+
+
 def fitting_bands() -> Column:
     """The bands that contain a row's measures, as a number in which band n is the nth bit.
 

@@ -14,6 +14,8 @@ from gridloom.sources.literals import cast_sql, literal_table, struct_type
 
 def wide_to_long(wide: DataFrame, key: Sequence[str], label: str, value: str) -> DataFrame:
     """One row per non-null cell; every column outside ``key`` gives its name as ``label``."""
+    if set(wide.columns) <= set(key):
+        wide = wide.withColumn(value, F.lit(None).cast("double"))
     return wide.unpivot(list(key), None, label, value).where(F.col(value).isNotNull())
 
 

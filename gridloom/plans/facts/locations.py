@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 
 from gridloom.concurrency import run_together
 from gridloom.functions.energy import ACTUAL_LOAD, PRICE, feed_quantity, is_feed
-from gridloom.functions.weather import BAND_MEASURES, WEATHER_BANDS, fitting_bands, lowest_band
+from gridloom.functions.weather import (
+    BAND_LABELS,
+    BAND_MEASURES,
+    WEATHER_BANDS,
+    band_labels,
+    fitting_bands,
+    lowest_band,
+)
 from gridloom.operators.joins import union_all
 from gridloom.operators.merge import append_missing, append_numbered
 from gridloom.plans.dimensions.calendar import add_instants
@@ -37,7 +44,10 @@ DIM_LOCATION = Table(
 )
 DIM_WEATHER_BAND = Table(
     "dim_weather_band",
-    "weather_key int, " + ", ".join(f"{name}_min double, {name}_max double" for name in BAND_MEASURES),
+    f"""
+    weather_key int, {", ".join(f"{name} string" for name in BAND_LABELS)},
+    {", ".join(f"{name}_min double, {name}_max double" for name in BAND_MEASURES)}
+    """,
     key=("weather_key",),
 )
 
@@ -64,8 +74,8 @@ def location_facts(market: DataFrame, weather: DataFrame, sites: DataFrame) -> D
 
 
 def weather_bands(spark: SparkSession) -> DataFrame:
-    """The band dimension: the least and greatest value of each measure per ``weather_key``."""
-    rows = [(key, *chain.from_iterable(ranges)) for key, ranges in WEATHER_BANDS.items()]
+    """The band dimension: the name, least and greatest value of each measure per ``weather_key``."""
+    rows = [(key, *band_labels(key), *chain.from_iterable(ranges)) for key, ranges in WEATHER_BANDS.items()]
     return literal_table(spark, DIM_WEATHER_BAND.schema, rows)
 
 
@@ -73,8 +83,8 @@ def location_fact_load(spark: SparkSession, folder: str, output: Output = None)
     """Load a fact per weather site and time, with national load and price beside the local weather.
 
     A site gets a row for every time at which its country has a load, a price or weather. Load and price
-    are means over all of the country's deliveries. Only the facts, times, sites and weather bands that
-    are not stored yet are added.
+    are means over all of the country's deliveries. Only the facts, times and sites that are not stored
+    yet are added, beside the thirteen labelled weather bands.
     """
     inputs, warehouse = Inputs(spark, folder), Warehouse.at(spark, output)
     market = inputs.read("energy_readings").where(is_feed(ACTUAL_LOAD, PRICE))
@@ -86,8 +96,25 @@ def location_fact_load(spark: SparkSession, folder: str, output: Output = None)
                 partial(append_missing, warehouse, LOCATION_FACTS, location_facts(market, weather, sites)),
                 partial(add_instants, warehouse, market, weather),
                 partial(append_numbered, warehouse, DIM_LOCATION, sites, "location_id"),
-                partial(append_missing, warehouse, DIM_WEATHER_BAND, weather_bands(spark)),
+                partial(warehouse.replace, DIM_WEATHER_BAND, weather_bands(spark)),
             ],
         )
     logger.info("added %d rows to %s", run.records, LOCATION_FACTS.name)
     return warehouse.read(LOCATION_FACTS)
+
+
+def weather_band_report(spark: SparkSession, folder: str, output: Output = None) -> DataFrame:
+    """Load the location facts, and report each country's mean load and price per labelled weather band.
+
+    Band 1 also takes the facts that fit no band or have no weather. Those get a row of their own, in
+    which ``fitted`` is false, so that they don't pass for cold, dry and calm hours.
+    """
+    warehouse = Warehouse.at(spark, output)
+    means = {"fact_rows": F.count("*"), "avg_load": F.avg("load_avg"), "avg_price": F.avg("price_avg")}
+    return (
+        location_fact_load(spark, folder, warehouse)
+        .groupBy("country_code", "weather_key", (fitting_bands() != 0).alias("fitted"))
+        .agg(*(value.alias(name) for name, value in means.items()))
+        .join(warehouse.read(DIM_WEATHER_BAND), "weather_key")
+        .select("country_code", "weather_key", "fitted", *BAND_LABELS, *means)
+    )

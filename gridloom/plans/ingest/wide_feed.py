@@ -2,13 +2,64 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gridloom.operators.dedupe import first_per_key
+from gridloom.operators.merge import append_missing
 from gridloom.operators.reshape import wide_to_long
+from gridloom.plans.loads.backfill import LoadCounts, with_short_code
+from gridloom.sources.inputs import Inputs
+from gridloom.sources.warehouse import Output, Table, Warehouse
+
+logger = logging.getLogger(__name__)
+
+USUAL_FEED = "generation_feed"
+STAGED_GENERATION = Table(
+    "staging_generation",
+    """
+    short_code string, ts timestamp_ntz, production_type string, generation double, zone_code string,
+    feed_no int
+    """,
+    key=("ts", "short_code", "production_type"),
+    time_column="ts",
+)
 
 
 def unpivot_generation(feed: DataFrame, key: Sequence[str] = ("zone_code", "ts")) -> DataFrame:
     """One ``production_type`` and ``generation`` per filled cell, whatever types the feed has."""
     return wide_to_long(feed, key, "production_type", "generation")
+
+
+def stage_wide_feed(warehouse: Warehouse, feed: DataFrame, zones: DataFrame, feed_no: int) -> LoadCounts:
+    """Append the cells whose key isn't stored. Of zones that share a short code, the least counts."""
+    with warehouse.log.run("WIDE_FEED_STAGING") as run:
+        cells = unpivot_generation(feed)
+        offered = first_per_key(
+            with_short_code(cells, zones), STAGED_GENERATION.key, F.struct("zone_code", "generation")
+        )
+        run.records = append_missing(
+            warehouse, STAGED_GENERATION, offered.withColumn("feed_no", F.lit(feed_no))
+        )
+    counts = LoadCounts(run.records, cells.count() - run.records)
+    logger.info("feed %d: %s", feed_no, counts)
+    return counts
+
+
+def wide_feed_load(
+    spark: SparkSession, folder: str, output: Output = None, feed: str | None = None, feed_no: int = 1
+) -> DataFrame:
+    """Stage a generation feed that has one column per production type, under short zone codes.
+
+    ``feed`` is the location of a Parquet table with ``zone_code``, ``ts`` and any type columns; by default
+    the folder's ``generation_feed.parquet``, if one has landed. Empty cells give no row and stored keys
+    are skipped, so a later feed fills gaps but revises nothing. Each row records its ``feed_no``.
+    """
+    inputs, warehouse = Inputs(spark, folder), Warehouse.at(spark, output)
+    if feed or inputs.has(USUAL_FEED):
+        wide = spark.read.parquet(feed or inputs.path(USUAL_FEED))
+        stage_wide_feed(warehouse, wide, inputs.read("bidding_zones"), feed_no)
+    return warehouse.read(STAGED_GENERATION)
