@@ -103,9 +103,8 @@ def _falls_on(dates: list[date], time_column: str = "ts") -> Column:
 
 def _with_known_capacity(rebuilt: DataFrame, stored: DataFrame) -> DataFrame:
     """A few dates rarely hold a plant's peak. The stored factors reveal it, without a scan of all history."""
-    plant, amount, factor = ["zone_code", "generation_type"], F.col("generation_amount"), F.col(
-        "capacity_factor"
-    )
+    plant = ["zone_code", "generation_type"]
+    amount, factor = F.col("generation_amount"), F.col("capacity_factor")
     capacities = stored.where(factor != 0).groupBy(*plant).agg(F.max(amount / factor).alias("capacity"))
     capacity = F.greatest("capacity", F.try_divide(amount, factor))
     return join_back(rebuilt, capacities, plant).withColumn(

@@ -31,6 +31,11 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
 
+    def size(self) -> int:
+        """The bytes of all files in it."""
+        file_system, path = self._locate()
+        return file_system.getContentSummary(path).getLength()
+
     def create(self) -> None:
         file_system, path = self._locate()
         file_system.mkdirs(path)

@@ -21,8 +21,8 @@ def stop_after(calls: int, function: Callable) -> Callable:
     """``function``, which on its call number ``calls`` does its work and then stops the job."""
     made = count(1)
 
-    def counted(*arguments: object) -> object:
-        result = function(*arguments)
+    def counted(*arguments: object, **options: object) -> object:
+        result = function(*arguments, **options)
         if next(made) == calls:
             stop()
         return result
