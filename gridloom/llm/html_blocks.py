@@ -30,6 +30,7 @@ FURNITURE_WORDS = frozenset(
     sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 CONTENT_NAMES = re.compile(r"main|article|(?:article|entry|main|post|story)[-_]*(?:body|content|text)")
+ARTICLE_WORDS = frozenset("article entry post story".split())
 # A name such as "has-sidebar" or "tag-cookies" describes the page, not the element.
 DESCRIPTIVE_WORDS = frozenset("category has no tag with without".split())
 NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
@@ -93,6 +94,7 @@ def _enter(parent: Place, depth: int, tag: str, attributes: dict[str, str | None
     is_hidden = "hidden" in attributes or HIDING_STYLE.search(attributes.get("style") or "") is not None
     is_content = tag in ("article", "main") or any(CONTENT_NAMES.fullmatch(name.lower()) for name in names)
     is_header = tag == "header" or "header" in words and not is_root and tag not in HEADINGS
+    is_page_header = is_header and not parent.in_content and not words & ARTICLE_WORDS
     return Place(
         tag=tag,
         block_tag=parent.block_tag if tag in INLINE else tag,
@@ -101,7 +103,7 @@ def _enter(parent: Place, depth: int, tag: str, attributes: dict[str, str | None
         in_link=parent.in_link or tag == "a" and "href" in attributes,
         in_content=parent.in_content or is_content,
         in_header=parent.in_header or is_header,
-        in_furniture=parent.in_furniture or tag in FURNITURE or is_header and not parent.in_content,
+        in_furniture=parent.in_furniture or tag in FURNITURE or is_page_header,
         suspect=Suspect() if tag == "form" or is_named_furniture and tag not in HEADINGS else parent.suspect,
     )
 

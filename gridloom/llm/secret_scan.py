@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from gridloom.llm.frames import carried, text_of
-from gridloom.llm.guess_cost import COMMON_WORDS, GuessModel
+from gridloom.llm.guess_cost import COMMON_WORDS, GuessModel, Segment
 from gridloom.sources.literals import struct_type
 
 _ANY_CASE = re.ASCII | re.IGNORECASE
@@ -36,14 +36,14 @@ _NAMES = (
     r"|contraseña|(?:api|access|auth|private|secret)[_ -]?key"
 )
 _VALUE = r"""(?:"([^"\n]+)"|'([^'\n]+)'|["']?([^\s"']*[^\s"'.,;:)\]}]))"""
+# In running text, a plain word is no value: that takes a quote, a digit, a symbol or an inner capital.
+_NO_PROSE = r"""(?=["']|\S{0,100}?(?:[\d@#$%&*_+=/]|(?-i:[a-z][A-Z])))"""
 # Where a credential is expected. The last group that matched is the value.
 CONTEXTS = tuple(
     re.compile(pattern, _ANY_CASE)
     for pattern in (
-        rf"""(?:{_NAMES})["']?[ \t]*(?::=|=>|[:=])[ \t]*{_VALUE}""",
-        # In running text, only a word with a digit or a symbol can be meant as a value.
-        rf"(?:(?:{_NAMES}) (?:is|was|ist|est|es):?|--(?:{_NAMES})|bearer) +"
-        rf"(?=[^\s\d@#$%&*]*[\d@#$%&*]){_VALUE}",
+        rf"""(?:{_NAMES})["']?[ \t]*(?:(?::=|=>|=)[ \t]*|:[ \t]*{_NO_PROSE}){_VALUE}""",
+        rf"(?:(?:{_NAMES}) (?:is|was|ist|est|es):?|--(?:{_NAMES})|bearer) +{_NO_PROSE}{_VALUE}",
         r"://[^\s:/@]+:([^\s/@]+)@",
     )
 )
@@ -61,7 +61,7 @@ FINDINGS = """
 
 def scan_secrets(
     documents: DataFrame,
-    min_log_guesses: float = 8.0,
+    min_log_guesses: float = 6.0,
     words: Iterable[str] = COMMON_WORDS,
     text_column: str = "text",
 ) -> DataFrame:
@@ -116,7 +116,7 @@ def find_secrets(text: str, model: GuessModel, min_log_guesses: float) -> list[d
         if known_end.get(start, start) >= end or REFERENCE.match(value := text[start:end]):
             continue
         cost, segments = model.cheapest(value)
-        if cost >= min_log_guesses:
+        if cost >= min_log_guesses and not _is_placeholder(value, segments):
             patterns = "+".join(segment.pattern for segment in segments)
             secrets.append(
                 {"kind": GUESSED_KIND, "start": start, "end": end, "log_guesses": cost, "patterns": patterns}
@@ -124,6 +124,11 @@ def find_secrets(text: str, model: GuessModel, min_log_guesses: float) -> list[d
     return sorted(secrets, key=lambda secret: (secret["start"], KINDS.index(secret["kind"]), secret["end"]))
 
 
+def _is_placeholder(value: str, segments: list[Segment]) -> bool:
+    """Whether a value is nothing but known words and separators, as "your_key_here" is."""
+    return all(part.pattern == "word" or not value[part.start : part.end].strip("_-. ") for part in segments)
+
+
 def _masked(text: str, secrets: list[dict]) -> Iterator[str]:
     """The parts of a text around its secrets, with one mask for those that overlap."""
     done = 0

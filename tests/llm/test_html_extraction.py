@@ -60,6 +60,7 @@ def test_the_first_pass_judges_by_length_stop_words_and_links(markup, label):
         f"<article>{ARTICLE.replace('<h2>', f'<div class=advert>{CHATTER}</div><h2>')}</article>",
         f"<div>{ARTICLE.replace('<p>Short', '<div class=advert>Buy now</div><p>Short')}</div>",
         f"<article><header>{ARTICLE.replace('</h1>', '</h1><p>By somebody</p></header>')}</article>",
+        f"<div><div class=post-header>{ARTICLE.replace('</h1>', '</h1>By somebody</div>')}</div>",
         f"<title>T</title><script>a='<p>'</script><!-- <p>x --><![odd]>"
         f"{ARTICLE}<div hidden>{CHATTER}</div><a hr",
     ],

@@ -59,6 +59,8 @@ def test_no_segmentation_is_cheaper(seed):
         ("db://bob:Zr8nW3yKq5Tp@host", [("password", "Zr8nW3yKq5Tp")]),
         ("passphrase = 'plinth ovary quux'", [("password", "plinth ovary quux")]),
         ("token=Hq7zR2mX9#vB4!k", [("assign", "Hq7zR2mX9"), ("password", "Hq7zR2mX9#vB4!k")]),
+        ("pwd=Summer2019! pwd=your_api_key_here", [("password", "Summer2019!")]),
+        ("One secret: nobody knows. Credentials: Engineering.", []),
         ("password=changeme", [("assign", "changeme")]),
         ("pwd=changeme123 pwd=************ pwd=qwertyuiop pwd=${DB_PASSWORD_XQ} pwd=os.getenv(", []),
         ("The password is something nobody remembers, and Vq7#kL9!zp2X has no context.", []),
@@ -66,7 +68,7 @@ def test_no_segmentation_is_cheaper(seed):
 )
 def test_only_hard_values_in_a_credential_context_are_added(text, expected):
     assert [
-        (each["kind"], text[each["start"] : each["end"]]) for each in find_secrets(text, MODEL, 8)
+        (each["kind"], text[each["start"] : each["end"]]) for each in find_secrets(text, MODEL, 6)
     ] == expected
 
 
