@@ -8,9 +8,17 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridloom.sources.files import Folder
+
+SMALL_TABLE_BYTES = 32 << 20
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    """An input table. One so small that a single task would read it all is dealt to every core."""
+    path, cores = f"{folder}/{name}.parquet", spark.sparkContext.defaultParallelism
+    table = spark.read.parquet(path)
+    is_small = len(table.inputFiles()) == 1 and Folder(spark, path).size() < SMALL_TABLE_BYTES
+    return table.repartition(cores) if is_small else table
 
 
 def text_of(column: str) -> Column:

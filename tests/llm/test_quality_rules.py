@@ -5,7 +5,6 @@ from collections import Counter
 import numpy as np
 
 from gridloom.llm.decision_list import Condition, Rule, learn_rules
-from gridloom.llm.frames import read_table
 from gridloom.llm.quality import COUNTS, fit_quality_rules, judge_quality
 from gridloom.sources.literals import literal_table
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, plan_of, prose, with_clashes, words_of
@@ -86,7 +85,7 @@ def test_useless_labels_and_empty_tables_give_no_rules(spark):
 
 
 def test_rules_hold_on_unseen_labels_and_need_neither_python_nor_a_shuffle(spark, sample):
-    table, labels = (read_table(spark, sample.path, name) for name in ("documents", "labels"))
+    table, labels = (spark.read.parquet(f"{sample.path}/{name}.parquet") for name in ("documents", "labels"))
     judged = judge_quality(table, fit_quality_rules(table, labels.where("doc_id % 2 = 0")))
     assert not re.search("Python|Arrow|Pandas|Exchange", plan_of(judged.where("kept")))
     assert plan_of(judged.where("kept")).count("regexp_extract_all") == 1
