@@ -31,6 +31,7 @@ def empty(tmp_path_factory):
 ROWS_WITHOUT_INPUT = {
     "column_type_profile": 42,
     "dim_weather_zone_build": 1,
+    "dimension_history_run": 6,
     "dimension_null_proofing": 84,
     "dimension_staging_run": 7,
     "distinct_reading_estimates": 1,
