@@ -7,7 +7,7 @@ No step emits pairs of documents, and none gathers a list or a group of unbounde
    prefix token, which is most of them, are done.
 3. The others are dealt into cells of bounded size, near copies mostly into the same one. An index
    list is summarised in blocks by cell and set size, and a set asks for a cell only if size and
-   position leave one of its blocks in reach.
+   position leave that cell's blocks in reach in several lists.
 4. Each pair of cells with such requests is a tile, which one task joins by ``set_relations``. It
    returns a link count and one spanning edge per set, from which the components follow.
 """
@@ -22,7 +22,7 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridloom.llm.batches import Batches, ranges, slices
@@ -38,6 +38,9 @@ WIDESPREAD_TOKENS = 1 << 18
 MIN_SETS_IN_SLICE = 3
 # What a set weighs in its cell besides its shingles; this bounds the number of small sets in one.
 SET_WEIGHT = 256
+# Prefixes are lengthened until similar sets share so many tokens in them. One shingle is shared by chance
+# ever more often as the corpus grows; several are not.
+WITNESSES = 4
 
 
 def jaccard_join(
@@ -183,11 +186,14 @@ def _shared_postings(texts: DataFrame, width: int, threshold: Fraction, widespre
         texts.sparkSession, (table, np.append(np.log2(widespread["count"].to_numpy()), 0).astype(np.int8))
     )
 
+    def posted(size):
+        return np.minimum(size, prefix_length(size, threshold) + WITNESSES - 1)
+
     def prefix(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         known, known_levels = order()
         places = np.searchsorted(known, tokens)
         levels = known_levels[places] * (known[places] == tokens)
-        first = np.argsort(levels, kind="stable")[: prefix_length(len(tokens), threshold)]
+        first = np.argsort(levels, kind="stable")[: posted(len(tokens))]
         return tokens[first], levels[first] > 0
 
     def post(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -199,9 +205,11 @@ def _shared_postings(texts: DataFrame, width: int, threshold: Fraction, widespre
                 continue
             tokens, is_widespread = map(np.concatenate, zip(*map(prefix, sets.values())))
             sizes = np.array(list(map(len, sets.values())))
-            lengths = prefix_length(sizes, threshold)
+            lengths = posted(sizes)
             keys, sizes = np.repeat(list(map(_key, sets)), lengths), np.repeat(sizes, lengths)
-            reaches = reach(sizes, ranges(np.zeros_like(lengths), lengths), threshold)
+            # Of the tokens before a witness, all but the other witnesses are missing from the partner.
+            misses = np.maximum(ranges(np.zeros_like(lengths), lengths) - (WITNESSES - 1), 0)
+            reaches = reach(sizes, misses, threshold)
             yield pa.record_batch(
                 {
                     "token": tokens,
@@ -225,13 +233,23 @@ def _shared_postings(texts: DataFrame, width: int, threshold: Fraction, widespre
     )
 
 
-def _cells(postings: DataFrame, cell_shingles: int) -> DataFrame:
+def _is_witnessed(threshold: Fraction) -> Column:
+    """Whether a group of one set's postings is as large as a partner would make it."""
+    return F.count("*") >= F.least(F.lit(WITNESSES), F.floor(F.max("size") * float(threshold)))
+
+
+def _cells(postings: DataFrame, threshold: Fraction, cell_shingles: int) -> DataFrame:
     """Each set's ``cell``: it joins the least set of its longest list, and crowded homes are split evenly."""
     lists = postings.groupBy("token").agg(F.count("*").alias("length"), F.min("key").alias("least"))
     homes = materialize(
         join_back(postings, lists, ["token"])
         .groupBy("key")
-        .agg(F.max_by("least", "length").alias("home"), (F.max("size") + SET_WEIGHT).alias("weight"))
+        .agg(
+            F.max_by("least", "length").alias("home"),
+            (F.max("size") + SET_WEIGHT).alias("weight"),
+            _is_witnessed(threshold).alias("is_witnessed"),
+        )
+        .where("is_witnessed")
     )
     parts = homes.groupBy("home").agg(F.ceil(F.sum("weight") / cell_shingles).alias("parts"))
     return join_back(homes, parts, ["home"]).select(
@@ -244,7 +262,7 @@ def _requests(postings: DataFrame, threshold: Fraction, cell_shingles: int) -> D
 
     The test is symmetric, so of two similar sets each asks for the other's cell.
     """
-    entries = postings.join(_cells(postings, cell_shingles), "key")
+    entries = postings.join(_cells(postings, threshold, cell_shingles), "key")
     size_band = F.floor(F.log("size") / math.log(1.01 / threshold))
     blocks = entries.groupBy("token", F.col("cell").alias("other_cell"), size_band.alias("band")).agg(
         F.min("size").alias("least_size"),
@@ -255,8 +273,9 @@ def _requests(postings: DataFrame, threshold: Fraction, cell_shingles: int) -> D
     return (
         join_back(entries, blocks, ["token"], "inner")
         .where(in_reach & ~F.col("only_key").eqNullSafe(F.col("key")))
-        .select("key", "cell", "other_cell")
-        .distinct()
+        .groupBy("key", "cell", "other_cell")
+        .agg(_is_witnessed(threshold).alias("is_witnessed"))
+        .where("is_witnessed")
     )
 
 
