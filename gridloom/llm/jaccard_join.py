@@ -10,6 +10,9 @@ No step emits pairs of documents, and none gathers a list or a group of unbounde
    position leave that cell's blocks in reach in several lists.
 4. Each pair of cells with such requests is a tile, which one task joins by ``set_relations``. It
    returns a link count and one spanning edge per set, from which the components follow.
+
+Counting the links among near copies that fill many cells takes a tile for every pair of those cells.
+Components alone don't: a ring of tiles connects such a crowd first, and it then counts as one unit.
 """
 
 from __future__ import annotations
@@ -30,7 +33,7 @@ from gridloom.llm.frames import carried, per_worker, text_of
 from gridloom.llm.set_relations import similar_sets
 from gridloom.llm.shingles import prefix_length, reach, shingle_sets
 from gridloom.operators.components import component_roots
-from gridloom.operators.joins import broadcast_if_few, join_back
+from gridloom.operators.joins import broadcast_if_few, join_back, union_all
 from gridloom.sources.scratch import materialize
 
 # The order of the tokens changes the work but never the result, so its table may be bounded.
@@ -47,6 +50,7 @@ def jaccard_join(
     documents: DataFrame,
     width: int = 5,
     threshold: float = 0.8,
+    count_links: bool = True,
     cell_shingles: int = 1 << 19,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -55,15 +59,15 @@ def jaccard_join(
 
     Two documents are linked if their sets of ``width``-word shingles have a Jaccard similarity of at
     least ``threshold``. ``component_id`` is the smallest id that links lead to, and ``n_links`` counts
-    the other rows directly linked, copies included. Shingles are compared by 64-bit tokens.
+    the other rows directly linked, copies included. Shingles are compared by 64-bit tokens. Without
+    ``count_links`` that column is left out, and a huge group of near copies costs only linear work.
 
     A text that is null or without words has an empty set and no links. Every row is answered, also
     with a null or repeated id; a component without any id has a null one. Other columns are ignored.
     """
     texts = _keyed_texts(documents, id_column, text_column)
-    return _classify(texts, width, threshold, cell_shingles).select(
-        "doc_id", "n_shingles", "component_id", "n_links"
-    )
+    columns = ["doc_id", "n_shingles", "component_id", *["n_links"] * count_links]
+    return _classify(texts, width, threshold, cell_shingles, count_links).select(columns)
 
 
 def drop_near_duplicates(
@@ -80,7 +84,7 @@ def drop_near_duplicates(
     """
     texts = _keyed_texts(documents, id_column, text_column)
     linked = materialize(
-        _classify(texts, width, threshold, cell_shingles)
+        _classify(texts, width, threshold, cell_shingles, count_links=False)
         .where(F.col("n_links") > 0)
         .groupBy("doc_id", "text_hash")
         .agg(F.bool_or("is_first").alias("is_first"), (F.count("*") > 1).alias("is_repeated"))
@@ -103,8 +107,13 @@ def _keyed_texts(documents: DataFrame, id_column: str, text_column: str) -> Data
     )
 
 
-def _classify(texts: DataFrame, width: int, similarity: float, cell_shingles: int) -> DataFrame:
-    """Each row's set size, links and component, and whether it ``is_first`` there."""
+def _classify(
+    texts: DataFrame, width: int, similarity: float, cell_shingles: int, count_links: bool
+) -> DataFrame:
+    """Each row's set size, links and component, and whether it ``is_first`` there.
+
+    Without ``count_links``, ``n_links`` tells only whether there are any.
+    """
     if width < 1 or not 0 < similarity <= 1:
         raise ValueError("shingles need a word or more, and the threshold must lie in (0, 1]")
     threshold, texts = Fraction(similarity).limit_denominator(10_000), texts.drop("row")
@@ -117,7 +126,12 @@ def _classify(texts: DataFrame, width: int, similarity: float, cell_shingles: in
         .groupBy("key", "digest")
         .agg(F.min(precedence).alias("first"), F.count("*").alias("copies"))
     )
-    answers = _join_tiles(texts, sets, _requests(postings, threshold, cell_shingles), width, threshold)
+    homes, found = _homes(postings, threshold), []
+    if not count_links and not (ring := _ring_requests(_cells(homes, cell_shingles))).isEmpty():
+        found.append(_join_tiles(texts, sets, ring, width, threshold))
+        homes = _with_crowds(homes, sets, found[0], cell_shingles)
+    requests = _requests(postings, _cells(homes, cell_shingles), threshold)
+    answers = union_all([*found, _join_tiles(texts, sets, requests, width, threshold)])
 
     roots = component_roots(answers, [], "digest", "partner").withColumnRenamed("node", "digest")
     classes = (
@@ -238,10 +252,10 @@ def _is_witnessed(threshold: Fraction) -> Column:
     return F.count("*") >= F.least(F.lit(WITNESSES), F.floor(F.max("size") * float(threshold)))
 
 
-def _cells(postings: DataFrame, threshold: Fraction, cell_shingles: int) -> DataFrame:
-    """Each set's ``cell``: it joins the least set of its longest list, and crowded homes are split evenly."""
+def _homes(postings: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each set's ``weight`` and ``home``, which is the least set of its longest list."""
     lists = postings.groupBy("token").agg(F.count("*").alias("length"), F.min("key").alias("least"))
-    homes = materialize(
+    return materialize(
         join_back(postings, lists, ["token"])
         .groupBy("key")
         .agg(
@@ -250,32 +264,61 @@ def _cells(postings: DataFrame, threshold: Fraction, cell_shingles: int) -> Data
             _is_witnessed(threshold).alias("is_witnessed"),
         )
         .where("is_witnessed")
+        .select("key", "home", "weight", F.lit(False).alias("is_connected"))
     )
+
+
+def _cell(steps_on: int = 0) -> Column:
+    return F.xxhash64("home", F.pmod(F.pmod("key", "parts") + steps_on, "parts"))
+
+
+def _cells(homes: DataFrame, cell_shingles: int) -> DataFrame:
+    """Split each home evenly into cells. A set's ``unit`` is its home if that is connected, else its cell."""
     parts = homes.groupBy("home").agg(F.ceil(F.sum("weight") / cell_shingles).alias("parts"))
-    return join_back(homes, parts, ["home"]).select(
-        "key", F.xxhash64("home", F.pmod("key", "parts")).alias("cell")
-    )
+    unit = F.when(F.col("is_connected"), F.col("home")).otherwise(_cell())
+    return join_back(homes, parts, ["home"]).withColumns({"cell": _cell(), "unit": unit})
+
+
+def _ring_requests(cells: DataFrame) -> DataFrame:
+    """Pair each cell of a home that has many with the one before it and the one after it."""
+    neighbours = F.explode(F.array(_cell(-1), _cell(1)))
+    return cells.where(F.col("parts") > 3).select("key", "cell", neighbours.alias("other_cell"))
+
+
+def _with_crowds(homes: DataFrame, sets: DataFrame, answers: DataFrame, cell_shingles: int) -> DataFrame:
+    """Give each component of the answers that outweighs a cell a home of its own, known to be connected."""
+    roots = component_roots(answers, [], "digest", "partner").withColumnRenamed("node", "digest")
+    labels = sets.join(roots, "digest").groupBy("key").agg(F.min(F.xxhash64("root")).alias("label"))
+    labelled = homes.join(labels, "key", "left")
+    sizes = labelled.dropna(subset="label").groupBy("label").agg(F.sum("weight").alias("crowd_weight"))
+    is_crowd = F.coalesce(F.col("crowd_weight") > cell_shingles, F.lit(False))
+    home = F.when(is_crowd, F.col("label")).otherwise(F.col("home"))
+    rehomed = join_back(labelled, sizes, ["label"]).withColumns({"home": home, "is_connected": is_crowd})
+    return materialize(rehomed.select(homes.columns))
 
 
-def _requests(postings: DataFrame, threshold: Fraction, cell_shingles: int) -> DataFrame:
-    """For each set and its ``cell``, every ``other_cell`` that may hold a partner.
+def _requests(postings: DataFrame, cells: DataFrame, threshold: Fraction) -> DataFrame:
+    """For each set and its ``cell``, every ``other_cell`` whose unit may hold a partner.
 
-    The test is symmetric, so of two similar sets each asks for the other's cell.
+    The test is symmetric, so of two similar sets each asks for the other's cell, unless they are already
+    known to be connected.
     """
-    entries = postings.join(_cells(postings, threshold, cell_shingles), "key")
+    entries = postings.join(cells, "key")
     size_band = F.floor(F.log("size") / math.log(1.01 / threshold))
-    blocks = entries.groupBy("token", F.col("cell").alias("other_cell"), size_band.alias("band")).agg(
+    blocks = entries.groupBy("token", F.col("unit").alias("other_unit"), size_band.alias("band")).agg(
         F.min("size").alias("least_size"),
         F.max("reach").alias("best_reach"),
         F.when(F.min("key") == F.max("key"), F.min("key")).alias("only_key"),
     )
     in_reach = (F.col("least_size") <= F.col("reach")) & (F.col("size") <= F.col("best_reach"))
+    is_known = F.expr("only_key <=> key OR is_connected AND unit = other_unit")
     return (
         join_back(entries, blocks, ["token"], "inner")
-        .where(in_reach & ~F.col("only_key").eqNullSafe(F.col("key")))
-        .groupBy("key", "cell", "other_cell")
+        .where(in_reach & ~is_known)
+        .groupBy("key", "cell", "other_unit")
         .agg(_is_witnessed(threshold).alias("is_witnessed"))
         .where("is_witnessed")
+        .join(cells.selectExpr("unit AS other_unit", "cell AS other_cell").distinct(), "other_unit")
     )
 
 

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from gridloom.llm import jaccard_join as join_module
 from gridloom.llm.frames import read_table
 from gridloom.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from gridloom.llm.queries import similar_documents
@@ -27,8 +28,9 @@ def brute_force(rows, width, percent):
         common = len(sets[a] & sets[b])
         if common and 100 * common >= percent * (len(sets[a]) + len(sets[b]) - common):
             links.update((a, b))
-            for member in (united := groups[a] | groups[b]):
-                groups[member] = united
+            if b not in groups[a]:
+                for member in (united := groups[a] | groups[b]):
+                    groups[member] = united
     least = [min({rows[member][0] for member in group} - {None}, default=None) for group in groups]
     return Counter((rows[n][0], len(sets[n]), least[n], links[n]) for n in range(len(rows)))
 
@@ -98,10 +100,26 @@ def tangled_rows():
 def test_components_and_link_counts_match_brute_force(spark, width, percent, cell_shingles):
     rows = tangled_rows()
     table = with_clashes(documents(spark, rows), "digest", "text_hash", "n_shingles", "component_id")
-    joined = jaccard_join(table, width, percent / 100, cell_shingles)
+    joined = jaccard_join(table, width, percent / 100, cell_shingles=cell_shingles)
     assert Counter(map(tuple, joined.collect())) == brute_force(rows, width, percent)
 
 
+def test_components_alone_are_the_same_and_ship_a_crowd_only_a_few_times(spark, monkeypatch):
+    shipped, join_tiles = [], join_module._join_tiles
+    monkeypatch.setattr(
+        join_module, "_join_tiles", lambda *args: shipped.append(args[2].count()) or join_tiles(*args)
+    )
+    crowd = [(10_000 + number, f"{prose(8, 60)} end{number}") for number in range(1500)]
+    # The first of these is linked to a single member of the crowd, and the second only to the first.
+    tail = [(20_000 + extra, f"{crowd[700][1]} {prose(9, extra)}") for extra in (6, 12)]
+    rows = tangled_rows() + crowd + tail
+    joined = jaccard_join(documents(spark, rows), 3, 0.9, count_links=False, cell_shingles=5000)
+    assert Counter(map(tuple, joined.collect())) == Counter(
+        row[:3] for row in brute_force(rows, 3, 90).elements()
+    )
+    assert sum(shipped) < 4 * len(rows)
+
+
 def test_the_sample_documents_match_brute_force(spark, sample):
     rows = read_table(spark, sample.path, "documents").select("doc_id", "text").collect()
     assert Counter(map(tuple, similar_documents(spark, sample.path).collect())) == brute_force(rows, 3, 90)
