@@ -25,6 +25,9 @@ SETTINGS = {
     "spark.sql.sources.fileCompressionFactor": "4",
     # Recording a Python call site for every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load runs hundreds of plans and a stream the same ones again; keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
