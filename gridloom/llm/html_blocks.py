@@ -7,10 +7,11 @@ from collections import Counter
 from dataclasses import dataclass, replace
 from html.parser import HTMLParser
 
-# Elements by what they do to the text inside and around them.
-INLINE = frozenset(
-    """a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr picture q
-    ruby s samp small source span strike strong sub sup time tt u var wbr""".split()
+# Elements by what they do to the text inside and around them. All others are inline.
+BLOCKS = frozenset(
+    """address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption
+    figure footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu nav ol p pre section
+    summary table tbody td tfoot th thead tr ul""".split()
 )
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = frozenset(
@@ -84,7 +85,7 @@ def read_blocks(html: str) -> list[Block]:
 
 
 def _enter(parent: Place, depth: int, tag: str, attributes: dict[str, str | None]) -> Place:
-    if not attributes and tag in INLINE:
+    if not attributes and tag not in BLOCKS and tag not in UNSEEN:
         return replace(parent, tag=tag)
     names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role", "itemprop")).split()
     name_words = [set(map(str.lower, NAME_WORD.findall(name))) for name in names]
@@ -97,8 +98,8 @@ def _enter(parent: Place, depth: int, tag: str, attributes: dict[str, str | None
     is_page_header = is_header and not parent.in_content and not words & ARTICLE_WORDS
     return Place(
         tag=tag,
-        block_tag=parent.block_tag if tag in INLINE else tag,
-        block_depth=parent.block_depth if tag in INLINE else depth,
+        block_tag=tag if tag in BLOCKS else parent.block_tag,
+        block_depth=depth if tag in BLOCKS else parent.block_depth,
         unseen=parent.unseen or tag in UNSEEN or is_hidden and not is_root,
         in_link=parent.in_link or tag == "a" and "href" in attributes,
         in_content=parent.in_content or is_content,
@@ -174,7 +175,7 @@ class _BlockReader(HTMLParser):
         self.kinship = min(self.kinship, depth)
 
     def _parts_blocks(self, tag: str) -> bool:
-        return tag not in INLINE and tag not in UNSEEN and not (self.stack[-1].unseen and self.parts)
+        return tag in BLOCKS and not (self.stack[-1].unseen and any(self.open[name] for name in UNSEEN))
 
     def _innermost(self, *tags: str) -> int:
         return next(depth for depth in range(len(self.stack) - 1, 0, -1) if self.stack[depth].tag in tags)

@@ -64,7 +64,7 @@ def classify(block: Block, stop_words: Collection[str]) -> str:
     is_prose = block.place.in_content or block.place.block_tag in PROSE_TAGS
     if block.link_density > HIGH_LINK_DENSITY:
         return DOUBTFUL if block.place.in_content and block.place.block_tag == "h1" else BAD
-    if block.link_density > LOW_LINK_DENSITY and not is_prose:
+    if (block.link_density > LOW_LINK_DENSITY or "©" in block.text) and not is_prose:
         return BAD
     if length < SHORT_CHARS:
         return DOUBTFUL
@@ -129,8 +129,8 @@ def _focus(blocks: list[Block], labels: list[str]) -> list[str]:
     """Give the second pass its anchors where the first found too few.
 
     Where elements mark the content, and hold the headline or a fair part of the text, all outside them
-    is bad; their first block, last paragraph and nearly good blocks are good. On any other page without a
-    good block, the longest candidate becomes one.
+    is bad; their first block, last paragraph and nearly good blocks are good. On any other page the article
+    starts at the headline if most of the text follows it, and its longest block is good if no other is.
     """
     candidates = [place for place, label in enumerate(labels) if label != BAD]
     marked = [place for place in candidates if blocks[place].place.in_content]
@@ -138,14 +138,15 @@ def _focus(blocks: list[Block], labels: list[str]) -> list[str]:
     def chars(places: list[int]) -> int:
         return sum(len(blocks[place].text) for place in places)
 
-    has_headline = any(blocks[place].place.block_tag == "h1" for place in marked)
-    if marked and (has_headline or 3 * chars(marked) >= chars(candidates)):
-        paragraphs = [place for place in marked if blocks[place].place.block_tag == "p"]
-        anchors = {marked[0], *paragraphs[-1:], *(place for place in marked if labels[place] == NEARLY_GOOD)}
-        labels = [label if block.place.in_content else BAD for block, label in zip(blocks, labels)]
-    elif GOOD not in labels:
-        prose = [p for p in candidates if labels[p] == NEARLY_GOOD or blocks[p].place.block_tag == "p"]
-        anchors = {max(prose or candidates, key=lambda place: len(blocks[place].text), default=None)}
+    headlines = [place for place in candidates if blocks[place].place.block_tag == "h1"]
+    if marked and (set(headlines) & set(marked) or 3 * chars(marked) >= chars(candidates)):
+        region, paragraphs = marked, [place for place in marked if blocks[place].place.block_tag == "p"]
+        anchors = [marked[0], *paragraphs[-1:], *(place for place in marked if labels[place] == NEARLY_GOOD)]
     else:
-        anchors = set()
-    return [GOOD if place in anchors else label for place, label in enumerate(labels)]
+        below = [place for place in candidates if headlines and place >= headlines[0]]
+        region, anchors = below if 2 * chars(below) >= chars(candidates) else candidates, []
+        if all(labels[place] != GOOD for place in region):
+            prose = [at for at in region if labels[at] == NEARLY_GOOD or blocks[at].place.block_tag == "p"]
+            anchors = sorted(prose or region, key=lambda place: len(blocks[place].text))[-1:]
+    focused = {place: labels[place] for place in region} | dict.fromkeys(anchors, GOOD)
+    return [focused.get(place, BAD) for place in range(len(blocks))]

@@ -61,6 +61,7 @@ def test_the_first_pass_judges_by_length_stop_words_and_links(markup, label):
         f"<div>{ARTICLE.replace('<p>Short', '<div class=advert>Buy now</div><p>Short')}</div>",
         f"<article><header>{ARTICLE.replace('</h1>', '</h1><p>By somebody</p></header>')}</article>",
         f"<div><div class=post-header>{ARTICLE.replace('</h1>', '</h1>By somebody</div>')}</div>",
+        f"<div>{CHATTER}</div><div>{ARTICLE}</div><div>© {prose(4, 60)}</div>",
         f"<title>T</title><script>a='<p>'</script><!-- <p>x --><![odd]>"
         f"{ARTICLE}<div hidden>{CHATTER}</div><a hr",
     ],
@@ -78,6 +79,9 @@ def test_a_short_block_inherits_from_its_decided_neighbours():
 def test_references_white_space_and_inline_markup():
     page = "<article><p> a&amp;lt;\n b&#x1F600;&nbsp;<b>un<i>cut</b> x<br>y<br> <br>z &lt;p&gt;<p>1 < 2"
     assert main_text(page) == "a&lt; b😀 uncut x y\nz <p>\n1 < 2"
+    assert main_text(
+        "<p><svg><path/><text>x</text></svg>a <my-tag>b</my-tag><noscript><p>x</noscript>!"
+    ) == "a b!"
     assert main_text(f"<p>&#{'9' * 5000};</p>") == "�"
 
 
