@@ -20,6 +20,7 @@ from gridloom.llm.tokenizing import ID_TYPE, Encoder
 from gridloom.sources.literals import struct_type
 
 WIDTH = ID_TYPE.itemsize
+TEXT_AT_ONCE = 2 << 20
 
 
 def pack_pieces(
@@ -47,7 +48,7 @@ def pack_pieces(
     end = end_id.to_bytes(WIDTH, "little")
 
     def tokenize(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", TEXT_AT_ONCE):
             ids = pc.binary_join_element_wise(encoder().encode(batch["text"]), end, b"")
             size = pc.divide(pc.binary_length(ids).cast(pa.int64()), WIDTH)
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, "size": size})

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from functools import cached_property
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -12,11 +13,11 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from gridloom.llm.batches import binary_array, bounds_of
-from gridloom.llm.words import split_words
+from gridloom.llm.words import Words, split_words
 
 ID_TYPE = np.dtype("<u4")
-REMEMBERED_BYTES = 48 << 20
-WORDS_PER_CALL = 512
+REMEMBERED_BYTES = 28 << 20
+WORDS_PER_CALL = 64
 
 
 def tokenizer_path(name: str) -> str:
@@ -33,8 +34,8 @@ class Encoder:
 
     def __init__(self, path: str) -> None:
         self.definition = Path(path).read_text("utf-8")
-        self.known_words = pa.array([], pa.string())
-        self.known_ids = pa.array([], pa.binary())
+        # Words and their ids in the order of their hashes. The empty word ends every search.
+        self.known = pa.record_batch({"hash": pa.array([2**64 - 1], pa.uint64()), "word": [""], "ids": [b""]})
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
@@ -53,28 +54,31 @@ class Encoder:
         if not self.drops_white_space:
             return pa.array([self._ids(text) for text in texts.to_pylist()], pa.binary())
         words = split_words(texts)
-        ids = self._look_up(words.spellings).take(words.codes)
+        ids = self._look_up(words).take(words.codes)
         by_text = pa.ListArray.from_arrays(pa.array(bounds_of(words.counts), pa.int32()), ids)
         return pc.binary_join(by_text, b"")
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
 
-    def _look_up(self, spellings: pa.Array) -> pa.Array:
-        """The ids of distinct words. Only those that are not remembered go to the tokenizer."""
-        places = pc.index_in(spellings, self.known_words).fill_null(-1).to_numpy().copy()
-        missing = np.flatnonzero(places < 0)
-        places[missing] = len(self.known_words) + np.arange(len(missing))
-        fresh = spellings.take(missing)
-        calls = (fresh.slice(start, WORDS_PER_CALL) for start in range(0, len(fresh), WORDS_PER_CALL))
-        ids = pa.concat_arrays([self.known_ids, *map(self._encode_words, calls)])
-        if self.known_words.nbytes + self.known_ids.nbytes < REMEMBERED_BYTES:
-            self.known_words, self.known_ids = pa.concat_arrays([self.known_words, fresh]), ids
-        return ids.take(places)
+    def _look_up(self, words: Words) -> pa.Array:
+        """The ids of the distinct spellings. Only those that are not remembered go to the tokenizer."""
+        known, hashes = self.known, words.hashes()
+        places = np.searchsorted(known["hash"].to_numpy(), hashes)
+        is_new = pc.not_equal(known["word"].take(places), words.spellings)
+        fresh = pa.record_batch({"hash": hashes, "word": words.spellings}).filter(is_new)
+        fresh = fresh.append_column("ids", self._encode_words(fresh["word"]))
+        if known.nbytes < REMEMBERED_BYTES:
+            self.known = pa.concat_batches([known, fresh]).sort_by("hash")
+        return pc.replace_with_mask(known["ids"].take(places), is_new, fresh["ids"])
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        spellings = words.to_numpy(zero_copy_only=False).tolist()
-        encoding = self.tokenizer.encode(spellings, is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        data = pa.py_buffer(np.array(encoding.ids, ID_TYPE).tobytes())
-        return binary_array(data, bounds_of(lengths) * ID_TYPE.itemsize)
+        """Encode a few words at a time as one text, and give each token to the word in which it starts."""
+        ids, lengths = [], []
+        for some in batched(words.to_numpy(zero_copy_only=False), WORDS_PER_CALL):
+            encoding = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
+            ends = np.cumsum([len(word) + 1 for word in some])
+            owners = np.searchsorted(ends, [start for start, _ in encoding.offsets], side="right")
+            lengths += np.bincount(owners, minlength=len(some)).tolist()
+            ids.append(np.array(encoding.ids, ID_TYPE).tobytes())
+        return binary_array(pa.py_buffer(b"".join(ids)), bounds_of(lengths) * ID_TYPE.itemsize)
