@@ -117,7 +117,7 @@ def _classify(
     if width < 1 or not 0 < similarity <= 1:
         raise ValueError("shingles need a word or more, and the threshold must lie in (0, 1]")
     threshold, texts = Fraction(similarity).limit_denominator(10_000), texts.drop("row")
-    rows, widespread = _survey(texts, width)
+    rows, widespread = _census(texts, width)
     postings = _shared_postings(texts, width, threshold, widespread)
 
     precedence = F.struct(F.col("doc_id").isNull().alias("lacks_id"), "doc_id", "text_hash")
@@ -159,10 +159,10 @@ def _key(digest: bytes) -> int:
     return int.from_bytes(digest[:8], signed=True)
 
 
-def _survey(texts: DataFrame, width: int) -> tuple[DataFrame, pa.Table]:
+def _census(texts: DataFrame, width: int) -> tuple[DataFrame, pa.Table]:
     """Every row's set size and digest, and the tokens that many sets share, with their counts."""
 
-    def survey(batches: Batches) -> Iterator[pa.RecordBatch]:
+    def census(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             sets = shingle_sets(batch["text"], width)
             digests = list(map(xxhash.xxh3_128_digest, sets))
@@ -178,7 +178,7 @@ def _survey(texts: DataFrame, width: int) -> tuple[DataFrame, pa.Table]:
     # One scan gives two kinds of rows: those without a digest hold a token and its count.
     names = ["doc_id", "text_hash", "digest", "key", "n"]
     found = materialize(
-        texts.mapInArrow(survey, "doc_id bigint, text_hash bigint, digest binary, key bigint, n bigint")
+        texts.mapInArrow(census, "doc_id bigint, text_hash bigint, digest binary, key bigint, n bigint")
     )
     widespread = (
         found.where(F.col("digest").isNull())

@@ -31,7 +31,7 @@ Source = str | None
 Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source, float]]
 
 TICKETS = 2**52
-# Each source has a weight of its own and a row on the driver.
+# Each source has a weight of its own, and a row that is collected and broadcast.
 MAX_SOURCES = 100_000
 MIN_SHARDS = 16
 SOURCES = """

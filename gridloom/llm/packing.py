@@ -58,7 +58,8 @@ def pack_pieces(
     )
     stream = lay_end_to_end(texts, tokenize, struct_type("doc_id bigint, ids binary, size bigint"))
 
-    windows = F.expr(f"sequence(before DIV {window}, (before + size - 1) DIV {window})")
+    # Measuring the ids here has Spark fetch them once per document, and not once per piece.
+    windows = F.expr(f"sequence(before DIV {window}, (before + length(ids) DIV {WIDTH} - 1) DIV {window})")
     opens = F.col("sequence_id") * window
     first = F.greatest("before", opens)
     start = first - F.col("before")

@@ -48,7 +48,7 @@ CONTEXTS = tuple(
     )
 )
 # Variables, templates and calls name a secret without giving it away.
-REFERENCE = re.compile(r"\$[{(]|\$[A-Z_]+$|\{\{|<[\w -]+>|%\(|[A-Za-z_][A-Za-z_.]*[(\[](?:$|[A-Za-z_]+$)")
+INDIRECT = re.compile(r"\$[{(]|\$[A-Z_]+$|\{\{|<[\w -]+>|%\(|[A-Za-z_][A-Za-z_.]*[(\[](?:$|[A-Za-z_]+$)")
 # Matches every text in which one of the patterns above can, and runs at the speed of an automaton.
 SUSPECT = rf"(?i:{_NAMES}|bearer )|AKIA|[0-9a-f]{{32}}|://[^\s:/@]+:"
 
@@ -113,7 +113,7 @@ def find_secrets(text: str, model: GuessModel, min_log_guesses: float) -> list[d
     expected = {match.span(match.lastindex) for context in CONTEXTS for match in context.finditer(text)}
     known_end = {secret["start"]: secret["end"] for secret in sorted(secrets, key=lambda each: each["end"])}
     for start, end in expected:
-        if known_end.get(start, start) >= end or REFERENCE.match(value := text[start:end]):
+        if known_end.get(start, start) >= end or INDIRECT.match(value := text[start:end]):
             continue
         cost, segments = model.cheapest(value)
         if cost >= min_log_guesses and not _is_placeholder(value, segments):

@@ -1,5 +1,6 @@
 import math
 
+import duckdb
 import numpy as np
 import pytest
 
@@ -8,6 +9,7 @@ from gridloom.llm.queries import nearest_embeddings
 from gridloom.llm.top_k import best_without_random_access, quantize, top_k_search
 from gridloom.sources.literals import literal_table
 from tests.llm.corpus import with_clashes
+from tests.support.tables import STATEMENTS
 
 VECTORS = "vec_id bigint, vector array<bigint>"
 
@@ -63,8 +65,11 @@ def test_quantizing_rounds_down_and_marks_what_is_not_finite(spark):
     assert rows.select(quantize(rows.v, 256)).first()[0] == [128, -1, None, None, None, None]
 
 
-def test_the_sample_embeddings_match_brute_force(spark, sample):
+def test_the_sample_embeddings_match_brute_force_and_their_sql(spark, sample):
     table = read_table(spark, sample.path, "embeddings").collect()
     vectors = [(row.vec_id, [math.floor(256 * x) for x in row.embedding]) for row in table]
     expected = brute_force([each for each in vectors if each[0] % 50 == 0], vectors, 5)
     assert sorted(map(tuple, nearest_embeddings(spark, sample.path).collect())) == expected
+    with duckdb.connect() as database:
+        database.read_parquet(f"{sample.path}/embeddings.parquet").create_view("embeddings")
+        assert sorted(database.sql(STATEMENTS["nearest_embeddings"]).fetchall()) == expected
