@@ -3,64 +3,74 @@
 from __future__ import annotations
 
 import re
+from base64 import b64decode
 from functools import cached_property
+from itertools import chain
 from pathlib import Path
 
-from tokenizers import AddedToken, Tokenizer
+import tiktoken
 
 ASSISTANT = "assistant"
 MARKERS = {"system": ("[SYS]", "[/SYS]"), "user": ("[INST]", "[/INST]"), ASSISTANT: ("<s>", "</s>")}
 # Any other role is spelled out between the first two of these.
 ROLE, TEXT, END_ROLE = "[ROLE]", "[TEXT]", "[/ROLE]"
-CONTROLS = (*(marker for pair in MARKERS.values() for marker in pair), ROLE, TEXT, END_ROLE)
+CONTROLS = ("<|endoftext|>", *(marker for pair in MARKERS.values() for marker in pair), ROLE, TEXT, END_ROLE)
 
+# How a byte-level vocabulary expects text to be split before merging.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The tokenizer fails on endless runs of one kind of character, so it gets a text in portions. They end
+# with a word wherever there is one, which leaves the tokens as they would be.
+PORTION = re.compile(r".{1,8000}\Z|.{0,8000}\S(?= )|.{8000}", re.DOTALL)
 
-class ChatTemplate:
-    """Turns as token ids and back, over a lossless tokenizer that is extended by the control strings."""
+_ANY_CONTROL = re.compile(f"({'|'.join(map(re.escape, CONTROLS))})")
+_CONTROL_START = re.compile("|".join(f"{re.escape(each[0])}(?={re.escape(each[1:])})" for each in CONTROLS))
 
-    def __init__(self, tokenizer_file: str) -> None:
-        self.definition = Path(tokenizer_file).read_text("utf-8")
 
-    @cached_property
-    def tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self.definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        tokenizer.add_special_tokens([AddedToken(control, normalized=False) for control in CONTROLS])
-        return tokenizer
+def escape(text: str) -> str:
+    r"""Double all backslashes, and break each control string with a single one, as in ``[\INST]``."""
+    return _CONTROL_START.sub(r"\g<0>\\", text.replace("\\", "\\\\"))
 
-    @cached_property
-    def _dangers(self) -> re.Pattern:
-        """The first character of any control string, the tokenizer's own included, or a backslash."""
-        controls = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        starts = (f"{re.escape(control[0])}(?={re.escape(control[1:])})" for control in controls)
-        return re.compile("|".join([r"\\", *starts]))
 
-    def escape(self, text: str) -> str:
-        r"""Break each control string with a backslash, as in ``[\INST]``, and double all backslashes."""
-        return self._dangers.sub(r"\g<0>\\", text)
+def unescape(text: str) -> str:
+    return re.sub(r"\\(.)", r"\1", text)
 
-    @staticmethod
-    def unescape(text: str) -> str:
-        return re.sub(r"\\(.)", r"\1", text, flags=re.DOTALL)
+
+def parse_turns(formatted: str) -> list[tuple[str, str]]:
+    """The roles and the original texts of a formatted conversation."""
+    roles, parts = {opening: role for role, (opening, _) in MARKERS.items()}, _ANY_CONTROL.split(formatted)
+    return [
+        (roles.get(marker) or unescape(before), unescape(after))
+        for before, marker, after in zip(parts[::2], parts[1::2], parts[2::2])
+        if marker in roles or marker == TEXT
+    ]
+
+
+class ChatTemplate:
+    """Turns as token ids and back, over a file of byte-level ranks. The control strings get the next ids."""
+
+    def __init__(self, tokenizer_file: str) -> None:
+        self.definition = Path(tokenizer_file).read_bytes()
+
+    @cached_property
+    def tokenizer(self) -> tiktoken.Encoding:
+        lines = map(bytes.split, self.definition.splitlines())
+        ranks = {b64decode(token): int(rank) for token, rank in lines}
+        controls = {control: rank for rank, control in enumerate(CONTROLS, max(ranks.values()) + 1)}
+        return tiktoken.Encoding(
+            "chat", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=controls
+        )
 
     def encode_turn(self, role: str, text: str) -> tuple[list[int], list[bool]]:
         """A turn's ids, and which of them are an assistant's text and so under the loss."""
-        opening, closing = MARKERS.get(role) or (ROLE + self.escape(role) + TEXT, END_ROLE)
-        (encoding,) = self.tokenizer.encode_batch_fast(
-            [opening + self.escape(text) + closing], add_special_tokens=False
-        )
-        return encoding.ids, [False, *[role == ASSISTANT] * (len(encoding) - 2), False]
+        control = self.tokenizer.encode_single_token
+        opening, closing = MARKERS.get(role, (TEXT, END_ROLE))
+        head = [] if role in MARKERS else [control(ROLE), *self._encode(role)]
+        body = self._encode(text)
+        ids = [*head, control(opening), *body, control(closing)]
+        return ids, [False] * (len(head) + 1) + [role == ASSISTANT] * len(body) + [False]
 
     def decode(self, ids: list[int]) -> str:
-        return self.tokenizer.decode(ids, skip_special_tokens=False)
-
-    def parse(self, formatted: str) -> list[tuple[str, str]]:
-        """The roles and the original texts of a formatted conversation."""
-        roles = {opening: role for role, (opening, _) in MARKERS.items()}
-        parts = re.split(f"({'|'.join(map(re.escape, CONTROLS))})", formatted)
-        return [
-            (roles.get(marker) or self.unescape(before), self.unescape(after))
-            for before, marker, after in zip(parts[::2], parts[1::2], parts[2::2])
-            if marker in roles or marker == TEXT
-        ]
+        return self.tokenizer.decode(ids, errors="strict")
+
+    def _encode(self, text: str) -> list[int]:
+        return list(chain.from_iterable(map(self.tokenizer.encode_ordinary, PORTION.findall(escape(text)))))

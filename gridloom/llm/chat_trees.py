@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from gridloom.llm.batches import Batches, as_batches, as_rows
-from gridloom.llm.chat_template import ChatTemplate
+from gridloom.llm.chat_template import ChatTemplate, parse_turns, unescape
 from gridloom.llm.frames import per_worker, text_of
 from gridloom.sources.literals import struct_type
 
@@ -158,8 +158,8 @@ def _read_tree(tree: dict, template: ChatTemplate) -> Iterator[dict]:
         ]
         formatted = template.decode(ids)
         conversation = {
-            "turns": template.parse(formatted),
-            "loss_text": template.unescape(template.decode(learned)),
+            "turns": parse_turns(formatted),
+            "loss_text": unescape(template.decode(learned)),
             "formatted": formatted,
         }
         yield from ({"conv_id": member["conv_id"], **conversation} for member in members)

@@ -20,7 +20,7 @@ from gridloom.llm.top_k import quantize, top_k_search
 from gridloom.operators.joins import broadcast_if_few, join_back
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
-CHAT_TOKENIZER = "byte_bpe_50k.json"
+CHAT_TOKENIZER = "byte_bpe_50k.tiktoken"
 END_OF_DOCUMENT = 2
 
 

@@ -7,7 +7,7 @@ from collections import defaultdict
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gridloom.llm.chat_template import CONTROLS, ChatTemplate
+from gridloom.llm.chat_template import CONTROLS, ChatTemplate, escape, parse_turns, unescape
 from gridloom.llm.chat_trees import format_chat_trees, grow_trees
 from gridloom.llm.frames import read_table
 from gridloom.llm.queries import CHAT_TOKENIZER, chat_digests
@@ -19,7 +19,7 @@ TURNS = "conv_id bigint, turn bigint, role string, text string"
 FILE = tokenizer_path(CHAT_TOKENIZER)
 TEMPLATE = ChatTemplate(FILE)
 hostile = st.lists(
-    st.sampled_from([*CONTROLS, "<|endoftext|>", "\\", "[", "<", "\n"]) | st.text()
+    st.sampled_from([*CONTROLS, "\\", "[", "<", "\n"]) | st.text()
 ).map("".join)
 
 
@@ -27,12 +27,19 @@ hostile = st.lists(
 @given(st.sampled_from(["user", "assistant", "system"]) | hostile, hostile)
 def test_no_text_can_imitate_a_marker(role, text):
     ids, mask = TEMPLATE.encode_turn(role, text)
-    assert not any(control in TEMPLATE.escape(text) for control in (*CONTROLS, "<|endoftext|>"))
-    assert TEMPLATE.parse(TEMPLATE.decode(ids)) == [(role, text)]
-    learned = TEMPLATE.unescape(TEMPLATE.decode([token for token, on in zip(ids, mask, strict=True) if on]))
+    assert not any(control in escape(text) for control in CONTROLS)
+    assert parse_turns(TEMPLATE.decode(ids)) == [(role, text)]
+    learned = unescape(TEMPLATE.decode([token for token, on in zip(ids, mask, strict=True) if on]))
     assert learned == (text if role == "assistant" else "")
 
 
+def test_long_texts_keep_their_tokens_and_endless_runs_come_back():
+    text = prose(1, 20_000).replace(". ", ".\n  ")
+    assert TEMPLATE.encode_turn("user", text)[0][1:-1] == TEMPLATE.tokenizer.encode_ordinary(text)
+    runs = " " * 1_000_000 + "x" * 200_000
+    assert parse_turns(TEMPLATE.decode(TEMPLATE.encode_turn("user", runs)[0])) == [("user", runs)]
+
+
 def test_shared_turns_are_emitted_once_with_positions_and_ancestors():
     question, yes, no = ("user", "a"), ("assistant", "b"), ("assistant", "c")
     conversations = [(1, [question]), (2, [question, yes]), (3, [question, no, question])]

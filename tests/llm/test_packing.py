@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from gridloom.llm import tokenizing
 from gridloom.llm.frames import read_table
 from gridloom.llm.packing import assemble_sequences, pack_pieces
-from gridloom.llm.queries import CHAT_TOKENIZER, PACKING_TOKENIZER, packed_pieces
+from gridloom.llm.queries import PACKING_TOKENIZER, packed_pieces
 from gridloom.llm.tokenizing import Encoder, tokenizer_path
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 
@@ -37,7 +37,7 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(texts):
     )
 
 
-@pytest.mark.parametrize("name", [PACKING_TOKENIZER, CHAT_TOKENIZER])
+@pytest.mark.parametrize("name", [PACKING_TOKENIZER, "byte_bpe_50k.json"])
 def test_a_full_memory_or_a_tokenizer_that_keeps_spaces_changes_nothing(monkeypatch, name):
     monkeypatch.setattr(tokenizing, "REMEMBERED_BYTES", 100)
     encoder = Encoder(tokenizer_path(name))
