@@ -5,6 +5,8 @@ Every statistic is computed within its document's row, so judging a corpus shuff
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -98,7 +100,8 @@ def _measured(documents: DataFrame, text_column: str) -> DataFrame:
         documents.select(carried(documents, RESULTS), text_of(text_column).alias("text"))
         .withColumn("words", F.regexp_extract_all(text, F.lit(WORD), 0))
         .withColumn("lines", F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)))
-        .withColumn("windows", _sorted_windows(words))
+        .withColumn("codes", _window_codes(words))
+        .withColumn("windows", _suspect_windows(words, F.col("codes")))
         # A generator keeps later filters from being pushed below it, where they would split the text
         # again for every word that they look at.
         .select(
@@ -124,27 +127,37 @@ def _measured(documents: DataFrame, text_column: str) -> DataFrame:
     return counted.select("row", *COUNTS, failed.alias("base_failed"), statistics.alias("statistics"))
 
 
-def _sorted_windows(words: Column) -> Column:
-    """The 64-bit hash and the position of every three-word window, with equal windows side by side."""
-    firsts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
-    return F.sort_array(
-        F.transform(
-            firsts,
-            lambda word, at: F.struct(
-                F.xxhash64(word, F.get(words, at + 1), F.get(words, at + 2)).alias("hash"), at.alias("at")
-            ),
-        )
-    )
+def _window_codes(words: Column) -> Column:
+    """One number per three-word window, its hash above its position, sorted as plain integers are."""
+
+    def code(word: Column, at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(word, F.get(words, at + 1), F.get(words, at + 2)), 32) + at
+
+    return F.sort_array(F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), code))
+
+
+def _suspect_windows(words: Column, codes: Column) -> Column:
+    """The text and position of the few windows that share a hash, with equal texts side by side."""
+
+    def spelled(code: Column) -> Column:
+        at = code.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.array_join(F.slice(words, at + 1, 3), " ").alias("text"), at.alias("at"))
+
+    return F.sort_array(F.transform(_repeated(codes, lambda code: F.shiftright(code, 32)), spelled))
 
 
 def _words_in_repeats(windows: Column) -> Column:
-    """How many positions the windows cover that equal one of their neighbours."""
+    def positions(window: Column) -> Column:
+        return F.array(window["at"], window["at"] + 1, window["at"] + 2)
 
-    def is_repeated(window: Column, place: Column) -> Column:
-        before, after = F.get(windows, place - 1), F.get(windows, place + 1)
-        return (window["hash"] == before["hash"]) | (window["hash"] == after["hash"])
+    repeats = _repeated(windows, lambda window: window["text"])
+    return F.size(F.array_distinct(F.flatten(F.transform(repeats, positions))))
 
-    covered = F.transform(
-        F.filter(windows, is_repeated), lambda w: F.array(w["at"], w["at"] + 1, w["at"] + 2)
-    )
-    return F.size(F.array_distinct(F.flatten(covered)))
+
+def _repeated(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items of a sorted array whose key is that of a neighbour."""
+
+    def is_repeated(item: Column, place: Column) -> Column:
+        return (key(item) == key(F.get(items, place - 1))) | (key(item) == key(F.get(items, place + 1)))
+
+    return F.filter(items, is_repeated)
