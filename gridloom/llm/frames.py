@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Collection
 
 from pyspark import cloudpickle
@@ -9,6 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.sources.files import Folder
+from gridloom.sources.literals import empty_table
+
+logger = logging.getLogger(__name__)
 
 SMALL_TABLE_BYTES = 32 << 20
 
@@ -21,6 +25,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return table.repartition(cores) if is_small else table
 
 
+def read_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's labels. A corpus that nobody has labelled yet has none, and nothing is learned from it."""
+    if Folder(spark, f"{folder}/labels.parquet").exists():
+        return read_table(spark, folder, "labels")
+    logger.warning("%s has no labels to learn from", folder)
+    return empty_table(spark, "doc_id bigint, quality int, toxic int")
+
+
 def text_of(column: str) -> Column:
     """A text column in which null counts as empty."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.llm.chat_trees import format_chat_trees, read_conversations
-from gridloom.llm.frames import read_table, text_of
+from gridloom.llm.frames import read_labels, read_table, text_of
 from gridloom.llm.html_extraction import extract_main_text
 from gridloom.llm.jaccard_join import jaccard_join
 from gridloom.llm.lm_scoring import cross_entropy_difference
@@ -59,7 +59,7 @@ def mixed_word_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_domain_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document by how much more it resembles the clean labelled ones than the whole corpus."""
-    labels = read_table(spark, folder, "labels").where("quality = 1 AND toxic IS DISTINCT FROM 1")
+    labels = read_labels(spark, folder).where("quality = 1 AND toxic IS DISTINCT FROM 1")
     clean = labels.select("doc_id", F.lit(True).alias("is_clean")).distinct()
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
     labelled = documents.join(broadcast_if_few(clean, labels.count()), "doc_id", "left")
@@ -99,7 +99,7 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Learn quality rules from the labels, and give every document its counts and its verdict."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
-    rules = fit_quality_rules(documents, read_table(spark, folder, "labels"))
+    rules = fit_quality_rules(documents, read_labels(spark, folder))
     return judge_quality(documents, rules).select("doc_id", *RESULTS)
 
 

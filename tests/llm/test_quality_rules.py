@@ -6,6 +6,7 @@ import numpy as np
 
 from gridloom.llm.decision_list import Condition, Rule, learn_rules
 from gridloom.llm.quality import COUNTS, fit_quality_rules, judge_quality
+from gridloom.llm.queries import document_quality
 from gridloom.sources.literals import literal_table
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, plan_of, prose, with_clashes, words_of
 
@@ -84,6 +85,12 @@ def test_useless_labels_and_empty_tables_give_no_rules(spark):
     assert judge_quality(documents(spark, []), []).collect() == []
 
 
+def test_a_corpus_without_labels_is_judged_by_the_fixed_limits(spark, tmp_path, caplog):
+    documents(spark, [(1, prose(1, 80)), (2, "short")]).write.parquet(str(tmp_path / "documents.parquet"))
+    assert list(by_id(document_quality(spark, str(tmp_path)).where("kept"))) == [1]
+    assert "no labels" in caplog.text
+
+
 def test_rules_hold_on_unseen_labels_and_need_neither_python_nor_a_shuffle(spark, sample):
     table, labels = (spark.read.parquet(f"{sample.path}/{name}.parquet") for name in ("documents", "labels"))
     judged = judge_quality(table, fit_quality_rules(table, labels.where("doc_id % 2 = 0")))
