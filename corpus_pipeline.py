@@ -13,7 +13,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridloom.llm.frames import read_table
+from gridloom.llm.frames import read_labels, read_table
 from gridloom.llm.jaccard_join import drop_near_duplicates
 from gridloom.llm.packing import assemble_sequences
 from gridloom.llm.quality import fit_quality_rules, judge_quality
@@ -30,7 +30,7 @@ def _boxed(docs: DataFrame, *needed: str) -> DataFrame:
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the fixed limits or the rules learned from the labels reject, null and empty texts too."""
-    rules = fit_quality_rules(docs, read_table(spark, sf_dir, "labels"))
+    rules = fit_quality_rules(docs, read_labels(spark, sf_dir))
     return judge_quality(_boxed(docs, "text"), rules).where("kept").select("document.*")
 
 
