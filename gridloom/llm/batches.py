@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import batched, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +13,7 @@ Batches = Iterable[pa.RecordBatch]
 
 SLICE_BYTES = 4 << 20
 ROWS_PER_BATCH = 256
+ITEMS_PER_BATCH = 1 << 19
 
 
 def slices(batches: Batches, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -34,8 +35,17 @@ def as_rows(batches: Batches) -> Iterator[dict]:
             yield dict(zip(batch.schema.names, map(value, cells)))
 
 
-def as_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    return (pa.RecordBatch.from_pylist(list(some), schema) for some in batched(rows, ROWS_PER_BATCH))
+def as_batches(rows: Iterable[dict], schema: pa.Schema, longest: str) -> Iterator[pa.RecordBatch]:
+    """Batches that end at a number of rows, or earlier by the total length of the ``longest`` column."""
+    some, length = [], 0
+    for row in rows:
+        some.append(row)
+        length += len(row[longest])
+        if len(some) == ROWS_PER_BATCH or length >= ITEMS_PER_BATCH:
+            yield pa.RecordBatch.from_pylist(some, schema)
+            some, length = [], 0
+    if some:
+        yield pa.RecordBatch.from_pylist(some, schema)
 
 
 def runs(values: np.ndarray) -> Iterator[tuple[int, int]]:

@@ -3,11 +3,14 @@
 Sorting conversations by the hashes of their turns puts them in depth-first order of the corpus's
 prefix tree. So each needs comparing only with the one before it, and a first turn that a third of
 them share is simply a long stretch of that order, spread over many tasks.
+
+A census without texts comes first. It spares that sort to conversations whose first turn no other
+has, and finds those too large to be gathered in one row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 
 import pyarrow as pa
@@ -16,23 +19,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from gridloom.llm.batches import Batches, as_batches, as_rows
-from gridloom.llm.chat_template import ChatTemplate, parse_turns, unescape
+from gridloom.llm.chat_template import ChatTemplate
 from gridloom.llm.frames import per_worker, text_of
+from gridloom.llm.offsets import lay_end_to_end
+from gridloom.operators.joins import broadcast_if_few, join_back
 from gridloom.sources.literals import struct_type
+from gridloom.sources.scratch import materialize
 
 Turn = tuple[str, str]
+EncodedTurn = tuple[list[int], list[bool]]
 
 TREES = """
-    input_ids array<int>, position_ids array<int>, loss_mask array<boolean>,
+    input_ids array<int>, position_ids array<bigint>, loss_mask array<boolean>,
     nodes array<struct<start: int, end: int, uses: int, ancestors: array<struct<start: int, end: int>>>>,
     conversations array<struct<conv_id: bigint, node: int>>
 """
-CONVERSATIONS = """
-    conv_id bigint, turns array<struct<role: string, text: string>>, loss_text string, formatted string
-"""
+TURN_ORDER = ("is_last", "turn", "role", "text")
+# What a turn weighs besides its role and text; this bounds the number of empty turns in a row.
+TURN_BYTES = 64
 
 
-def format_chat_trees(turns: DataFrame, tokenizer_file: str, max_tokens: int = 8192) -> DataFrame:
+def format_chat_trees(
+    turns: DataFrame, tokenizer_file: str, max_tokens: int = 8192, max_bytes: int = 1 << 20
+) -> DataFrame:
     """One row per tree of conversations that begin alike, from rows of ``conv_id, turn, role, text``.
 
     - ``input_ids``: the tokens of every distinct turn once, depth first;
@@ -41,58 +50,102 @@ def format_chat_trees(turns: DataFrame, tokenizer_file: str, max_tokens: int = 8
     - ``nodes``: per turn, its tokens' ``start`` and ``end``, the number of conversations that it
       serves, ``uses``, and the intervals of its ``ancestors``. A token attends to those and to the
       earlier tokens of its own node;
-    - ``conversations``: each ``conv_id`` and the ``node`` in which it ends.
+    - ``conversations``: each ``conv_id`` and the ``node`` in which it ends;
+    - ``part``: null, except in a chain.
 
     A tree ends at ``max_tokens`` tokens or as many conversations, or with its partition; the next one
-    repeats the shared turns. A longer conversation is a tree of its own and is never cut, so each one
-    must fit into a task's memory.
+    repeats the shared turns. A longer conversation is a tree of its own. One of over ``max_bytes`` is
+    shared out among tasks and becomes a chain: rows of whole turns, numbered by ``part`` from 0, whose
+    positions run on and whose tokens also attend to all earlier parts.
 
     A null role or text is empty. Rows follow their turn, null last, then role and text; repeated rows
-    are repeated turns. Rows without an id form one conversation. Other columns are ignored.
+    are repeated turns. Rows without an id form one conversation. An empty table has no trees, and
+    other columns are ignored.
     """
-    template, schema = per_worker(turns.sparkSession, ChatTemplate(tokenizer_file)), struct_type(TREES)
-    arrow_schema = to_arrow_schema(schema)
-    turn = F.struct(
+    template = per_worker(turns.sparkSession, ChatTemplate(tokenizer_file))
+    turns = turns.select(
+        F.col("conv_id").cast("long").alias("conv_id"),
         F.col("turn").isNull().alias("is_last"),
         "turn",
         text_of("role").alias("role"),
         text_of("text").alias("text"),
     )
-    conversations = (
-        turns.groupBy(F.col("conv_id").cast("long").alias("conv_id"))
-        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-        .select(
-            "conv_id",
-            F.col("turns.role").alias("roles"),
-            F.col("turns.text").alias("texts"),
-            F.transform("turns", lambda each: F.xxhash64(each["role"], each["text"])).alias("path"),
-        )
+    census = _census(turns)
+    oversized = census.where(F.col("bytes") > max_bytes).select("conv_id")
+    if not (count := oversized.count()):
+        return _trees(turns, census, template, max_tokens)
+    usual, long = (
+        join_back(turns, broadcast_if_few(oversized, count), ["conv_id"], how) for how in ("anti", "semi")
     )
+    return _trees(usual, census, template, max_tokens).unionByName(_chains(long, template, max_tokens))
 
-    def grow(batches: Batches) -> Iterator[pa.RecordBatch]:
-        rows = ((row["conv_id"], list(zip(row["roles"], row["texts"]))) for row in as_rows(batches))
-        return as_batches(grow_trees(rows, template(), max_tokens), arrow_schema)
 
-    ordered = conversations.repartitionByRange("path", "conv_id").sortWithinPartitions("path", "conv_id")
-    return ordered.drop("path").mapInArrow(grow, schema)
+def _census(turns: DataFrame) -> DataFrame:
+    """Each conversation's ``bytes`` and the hash of its first turn, ``opening``; of tied turns, the least."""
+    measured = turns.select(
+        "conv_id",
+        (F.octet_length("role") + F.octet_length("text") + TURN_BYTES).alias("bytes"),
+        F.struct("is_last", "turn", F.xxhash64("role", "text").alias("hash")).alias("said"),
+    )
+    totals = F.sum("bytes").alias("bytes"), F.min("said")["hash"].alias("opening")
+    return materialize(measured.groupBy("conv_id").agg(*totals))
 
 
-def read_conversations(trees: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Recover each conversation from the tokens that its last one attends to.
+def _trees(
+    turns: DataFrame, census: DataFrame, template: Callable[[], ChatTemplate], max_tokens: int
+) -> DataFrame:
+    schema = struct_type(TREES)
+    arrow_schema = to_arrow_schema(schema)
 
-    The result has its ``conv_id``, its ``turns``, the unescaped ``loss_text`` under the mask, and the
-    ``formatted`` text with markers.
-    """
-    template = per_worker(trees.sparkSession, ChatTemplate(tokenizer_file))
-    schema = struct_type(CONVERSATIONS)
+    def grow(batches: Batches) -> Iterator[pa.RecordBatch]:
+        rows = ((row["id"], list(zip(row["roles"], row["texts"]))) for row in as_rows(batches))
+        return as_batches(grow_trees(rows, template(), max_tokens), arrow_schema, "input_ids")
+
+    # On a key that is never null, both joins below reuse the shuffle that gathers the turns.
+    key = F.coalesce("conv_id", F.lit(0)).alias("key")
+    conversations = (
+        turns.select("*", key)
+        .repartition("key")
+        .groupBy("key", "conv_id")
+        .agg(F.sort_array(F.collect_list(F.struct(*TURN_ORDER))).alias("turns"))
+        .selectExpr("key", "conv_id AS id", "turns.role AS roles", "turns.text AS texts")
+    )
+    common = census.groupBy("opening").count().where("count > 1")
+    related = materialize(join_back(census, common, ["opening"], "semi").select(key))
+    path = F.zip_with("roles", "texts", lambda role, text: F.xxhash64(role, text))
+    depth_first = (
+        conversations.join(related, "key", "semi")
+        .withColumn("path", path)
+        .repartitionByRange("path", "id")
+        .sortWithinPartitions("path", "id")
+        .drop("path")
+    )
+    trees = conversations.join(related, "key", "anti").union(depth_first).mapInArrow(grow, schema)
+    return trees.withColumn("part", F.lit(None).cast("long"))
+
+
+def _chains(turns: DataFrame, template: Callable[[], ChatTemplate], max_tokens: int) -> DataFrame:
+    """Each task formats its range of turns from position 0, and prefix sums then move them into place."""
+    schema = struct_type(f"{TREES}, conv_id bigint, size bigint")
     arrow_schema = to_arrow_schema(schema)
 
-    def read(batches: Batches) -> Iterator[pa.RecordBatch]:
-        return as_batches(
-            (row for tree in as_rows(batches) for row in _read_tree(tree, template())), arrow_schema
+    def grow(batches: Batches) -> Iterator[pa.RecordBatch]:
+        parts = (
+            {**part, "conv_id": conv_id, "size": len(part["input_ids"])}
+            for conv_id, rows in groupby(as_rows(batches), lambda row: row["conv_id"])
+            for part in grow_chain(conv_id, ((r["role"], r["text"]) for r in rows), template(), max_tokens)
         )
+        return as_batches(parts, arrow_schema, "input_ids")
 
-    return trees.drop("position_ids").mapInArrow(read, schema)
+    # The bounds of the ranges stay short; within a range, whole texts decide the order.
+    ranged = turns.repartitionByRange("conv_id", *TURN_ORDER[:-1], F.substring("text", 1, 64))
+    parts = lay_end_to_end(ranged.sortWithinPartitions("conv_id", *TURN_ORDER), grow, schema).rows
+    starts = parts.groupBy("conv_id").agg(F.min("ordinal").alias("first"), F.min("before").alias("origin"))
+    moved = {
+        "position_ids": F.transform("position_ids", lambda at: at + F.col("before") - F.col("origin")),
+        "part": F.col("ordinal") - F.col("first"),
+    }
+    return join_back(parts, starts, ["conv_id"]).withColumns(moved).select(*struct_type(TREES).names, "part")
 
 
 def grow_trees(
@@ -110,18 +163,35 @@ def grow_trees(
         if tree.conversations and (is_full or not shared):
             yield tree.as_row()
             tree, shared = _Tree(), 0
-        tree.add(conv_id, shared, encoded[shared:])
+        tree.add(shared, encoded[shared:])
+        tree.end(conv_id)
         previous = turns
     if tree.conversations:
         yield tree.as_row()
 
 
+def grow_chain(
+    conv_id: int | None, turns: Iterable[Turn], template: ChatTemplate, max_tokens: int
+) -> Iterator[dict]:
+    """Cut a stream of turns, between two of them, into unbranched trees."""
+    tree = _Tree()
+    for turn in turns:
+        ids, mask = template.encode_turn(*turn)
+        if tree.nodes and len(tree.input_ids) + len(ids) > max_tokens:
+            tree.end(conv_id)
+            yield tree.as_row()
+            tree = _Tree()
+        tree.add(len(tree.nodes), [(ids, mask)])
+    tree.end(conv_id)
+    yield tree.as_row()
+
+
 class _Tree:
     def __init__(self) -> None:
         self.input_ids, self.position_ids, self.loss_mask, self.nodes, self.conversations = [], [], [], [], []
         self.branch: list[int] = []
 
-    def add(self, conv_id: int | None, shared: int, turns: list[tuple[list[int], list[bool]]]) -> None:
+    def add(self, shared: int, turns: list[EncodedTurn]) -> None:
         """Branch off the latest conversation after its first ``shared`` turns."""
         del self.branch[shared:]
         for ids, mask in turns:
@@ -132,6 +202,9 @@ class _Tree:
             self.input_ids += ids
             self.loss_mask += mask
             self.position_ids += range(position, position + len(ids))
+
+    def end(self, conv_id: int | None) -> None:
+        """Record a conversation that consists of the latest branch."""
         for node in self.branch:
             self.nodes[node]["uses"] += 1
         self.conversations.append((conv_id, self.branch[-1]))
@@ -146,20 +219,3 @@ def _visible(node: dict) -> list[tuple[int, int]]:
     if last[1] == node["start"]:
         return [*earlier, (last[0], node["end"])]
     return [*earlier, last, (node["start"], node["end"])]
-
-
-def _read_tree(tree: dict, template: ChatTemplate) -> Iterator[dict]:
-    for node, members in groupby(tree["conversations"], lambda member: member["node"]):
-        last = tree["nodes"][node]
-        spans = [slice(span["start"], span["end"]) for span in (*last["ancestors"], last)]
-        ids = [token for span in spans for token in tree["input_ids"][span].tolist()]
-        learned = [
-            token for span in spans for token in tree["input_ids"][span][tree["loss_mask"][span]].tolist()
-        ]
-        formatted = template.decode(ids)
-        conversation = {
-            "turns": parse_turns(formatted),
-            "loss_text": unescape(template.decode(learned)),
-            "formatted": formatted,
-        }
-        yield from ({"conv_id": member["conv_id"], **conversation} for member in members)

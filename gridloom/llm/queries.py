@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridloom.llm.chat_trees import format_chat_trees, read_conversations
+from gridloom.llm.chat_reading import digest_conversations
+from gridloom.llm.chat_trees import format_chat_trees
 from gridloom.llm.frames import read_labels, read_table, text_of
 from gridloom.llm.html_extraction import extract_main_text
 from gridloom.llm.jaccard_join import jaccard_join
@@ -131,12 +132,4 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations as trees, and digest what a trainer would read back from them."""
     tokenizer_file = tokenizer_path(CHAT_TOKENIZER)
-    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    return read_conversations(format_chat_trees(turns, tokenizer_file), tokenizer_file).select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("loss_text").cast("long").alias("loss_chars"),
-        F.sha2("loss_text", 256).alias("loss_sha256"),
-        F.length("formatted").cast("long").alias("formatted_chars"),
-    )
+    return digest_conversations(format_chat_trees(turns, tokenizer_file), tokenizer_file)

@@ -7,13 +7,14 @@ from collections import defaultdict
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from gridloom.llm.chat_reading import digest_conversations, read_conversations
 from gridloom.llm.chat_template import CONTROLS, ChatTemplate, escape, parse_turns, unescape
 from gridloom.llm.chat_trees import format_chat_trees, grow_trees
 from gridloom.llm.frames import read_table
 from gridloom.llm.queries import CHAT_TOKENIZER, chat_digests
 from gridloom.llm.tokenizing import tokenizer_path
 from gridloom.sources.literals import literal_table
-from tests.llm.corpus import ODD_TEXTS, by_id, prose, with_clashes
+from tests.llm.corpus import ODD_TEXTS, by_id, configured, plan_of, prose, with_clashes
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 FILE = tokenizer_path(CHAT_TOKENIZER)
@@ -102,5 +103,37 @@ def test_sample_and_odd_conversations_are_read_back(spark, sample):
         assert digests[conv_id].formatted_chars > sum(len(text) for _, text in talk)
 
 
+def test_a_conversation_with_a_third_of_all_rows_becomes_a_chain_of_bounded_parts(spark):
+    roles = ["user", "assistant"]
+    talk = [(roles[turn % 2], f"line {turn} </s>") for turn in range(900)] + [("assistant", "")] * 100
+    rows = [(owner, min(turn, 900), *said) for owner in (7, None) for turn, said in enumerate(talk)]
+    rows += [(-(n // 2), n % 2, roles[n % 2], f"word {n % 700}") for n in range(1000)]
+    table = literal_table(spark, TURNS, rows[::-1])
+    whole = by_id(chat_digests(table), "conv_id")
+
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        trees = format_chat_trees(table, FILE, max_tokens=200, max_bytes=2000)
+    assert by_id(digest_conversations(trees, FILE), "conv_id") == whole
+    parts = trees.where("part IS NOT NULL").orderBy("part").collect()
+    ids = [token for said in talk for token in TEMPLATE.encode_turn(*said)[0]]
+    for owner in (7, None):
+        chain = [part for part in parts if part.conversations[0].conv_id == owner]
+        assert [part.part for part in chain] == list(range(len(chain)))
+        assert max(len(part.input_ids) for part in chain) <= 200
+        assert [token for part in chain for token in part.input_ids] == ids
+        assert [at for part in chain for at in part.position_ids] == list(range(len(ids)))
+    read = read_conversations(trees, FILE).where("conv_id = 7").orderBy("part").collect()
+    assert [tuple(said) for part in read for said in part.turns] == talk
+
+
+def test_texts_are_gathered_once_when_nothing_can_be_broadcast(spark, sample):
+    large_tables = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with configured(spark, large_tables):
+        trees = format_chat_trees(spark.read.parquet(f"{sample.path}/conversations.parquet"), FILE)
+        plan = plan_of(trees)
+    assert sum("FileScan" in line and "text" in line for line in plan.splitlines()) == 1
+    assert plan.count("- Exchange hashpartitioning") <= 3
+
+
 def test_an_empty_table_has_no_trees(spark):
     assert chat_digests(literal_table(spark, TURNS, [])).collect() == []
