@@ -21,8 +21,9 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.llm.batches import Batches, bounds_of, runs, slices
+from gridloom.llm.batches import Batches, bounds_of, slices
 from gridloom.llm.frames import per_worker, text_of
+from gridloom.llm.varints import pack_lists, unpack_lists
 from gridloom.llm.words import split_words
 from gridloom.sources.scratch import materialize
 
@@ -94,7 +95,7 @@ def cross_entropy_difference(
     )
     totals = (
         chunks.drop("doc_ids")
-        .mapInArrow(count, "chunk bigint, bucket bigint, bigrams binary, counts binary")
+        .mapInArrow(count, "chunk bigint, bucket bigint, gaps binary, counts binary")
         .groupBy("bucket")
         .applyInArrow(_total_counts, "chunk bigint, bucket bigint, counts binary")
     )
@@ -194,30 +195,36 @@ def _count_chunk(chunk: pa.RecordBatch, vocabulary: Vocabulary, buckets: int) ->
     order, owners = _by_bucket(tokens.bigrams, buckets)
     bigrams = tokens.bigrams[order]
     counts = _count_both(tokens.bigram_of, tokens.in_target, len(order))[:, order]
-    return pa.RecordBatch.from_pylist(
-        [
-            {
-                "chunk": chunk["chunk"][0].as_py(),
-                "bucket": int(owners[start]),
-                "bigrams": _pack(np.diff(bigrams[start:end], prepend=0)),
-                "counts": _pack(counts[:, start:end]),
-            }
-            for start, end in runs(owners)
-        ]
+    firsts = np.flatnonzero(np.diff(owners.astype(np.int64), prepend=-1))
+    gaps, bounds = np.diff(bigrams, prepend=0), np.append(firsts, len(bigrams))
+    gaps[firsts] = bigrams[firsts]
+    return pa.record_batch(
+        {
+            "chunk": pa.repeat(chunk["chunk"][0], len(firsts)),
+            "bucket": owners[firsts].astype(np.int64),
+            "gaps": pack_lists(gaps, bounds),
+            "counts": _pack_counts(counts, bounds),
+        }
     )
 
 
+def _pack_counts(counts: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pack_lists(counts.T.ravel(), 2 * bounds)
+
+
 def _unpack_counts(messages: pa.Table) -> np.ndarray:
-    return np.hstack([_unpack(packed).reshape(2, -1) for packed in messages["counts"]])
+    return unpack_lists(messages["counts"])[0].reshape(-1, 2).T
 
 
 def _total_counts(messages: pa.Table) -> pa.Table:
     """Answer each message of a bucket with the corpus's counts of the same bigrams."""
-    asked = [np.cumsum(_unpack(gaps)) for gaps in messages["bigrams"]]
-    _, bigram_of = np.unique(np.concatenate(asked), return_inverse=True)
+    gaps, bounds = unpack_lists(messages["gaps"])
+    sums = bounds_of(gaps)
+    _, bigram_of = np.unique(sums[1:] - np.repeat(sums[bounds[:-1]], np.diff(bounds)), return_inverse=True)
     totals = np.array([np.bincount(bigram_of, counts) for counts in _unpack_counts(messages)], np.int64)
-    answers = [_pack(totals[:, some]) for some in np.split(bigram_of, bounds_of(list(map(len, asked)))[1:-1])]
-    return messages.select(["chunk", "bucket"]).append_column("counts", pa.array(answers))
+    return messages.select(["chunk", "bucket"]).append_column(
+        "counts", _pack_counts(totals[:, bigram_of], bounds)
+    )
 
 
 def _score_chunk(
