@@ -49,11 +49,17 @@ class Suspect:
 
 @dataclass(frozen=True)
 class Place:
-    """An open element, with what it inherits from those around it."""
+    """An open element, with what it inherits from those around it.
+
+    ``layout`` is equal for blocks that are nested in the same tags and classes. ``article_depth`` is that
+    of the outermost ``<article>`` around it.
+    """
 
     tag: str = ""
     block_tag: str = ""
     block_depth: int = 0
+    article_depth: int | None = None
+    layout: int = 0
     unseen: bool = False
     in_link: bool = False
     in_content: bool = False
@@ -100,6 +106,8 @@ def _enter(parent: Place, depth: int, tag: str, attributes: dict[str, str | None
         tag=tag,
         block_tag=tag if tag in BLOCKS else parent.block_tag,
         block_depth=depth if tag in BLOCKS else parent.block_depth,
+        article_depth=parent.article_depth or (depth if tag == "article" else None),
+        layout=hash((parent.layout, tag, attributes.get("class"))) if tag in BLOCKS else parent.layout,
         unseen=parent.unseen or tag in UNSEEN or is_hidden and not is_root,
         in_link=parent.in_link or tag == "a" and "href" in attributes,
         in_content=parent.in_content or is_content,

@@ -8,9 +8,10 @@ that stayed in doubt inherit from their nearest decided neighbours.
 from __future__ import annotations
 
 import math
+import re
 import string
 from collections.abc import Collection, Iterator
-from itertools import accumulate, groupby, repeat
+from itertools import accumulate, groupby, pairwise, repeat
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,6 +29,12 @@ LOW_LINK_DENSITY, HIGH_LINK_DENSITY = 0.2, 0.5
 LOW_STOP_DENSITY, HIGH_STOP_DENSITY = 0.10, 0.15
 PROSE_TAGS = HEADINGS | {"p", "pre", "blockquote"}
 PUNCTUATION = string.punctuation + "«»„“”‘’¿¡…"
+# The titles of what follows an article, in the supported languages, perhaps with a count.
+AFTERWORD = re.compile(
+    r"(\d+ )?(?:(?:readers?'? |user )?comments?|replies|responses|leave a (?:comment|reply)"
+    r"|related (?:articles|posts|stories)|(?:leser)?kommentare?|commentaires?|comentarios?)( \(\d+\))?:?",
+    re.IGNORECASE,
+)
 
 
 def extract_main_text(
@@ -36,8 +43,9 @@ def extract_main_text(
     """Add each page's article as ``text``: its blocks in order, one per line.
 
     Scripts, styles and hidden elements are skipped. So is what the markup itself calls a menu, header,
-    footer, sidebar, notice, advert, form or comment. Character references are decoded, and white space
-    within a block becomes one space. Broken markup is read as far as it goes, and no length is capped.
+    footer, sidebar, notice, advert, form or comment, and prose that follows the headline's element in
+    another layout. Character references are decoded, and white space within a block becomes one space.
+    Broken markup is read as far as it goes, and no length is capped.
 
     A page that is null, empty or without an article gives the empty text. Every row is read on its
     own, without a shuffle. An input column named ``text`` is replaced.
@@ -54,7 +62,10 @@ def extract_main_text(
 
 def main_text(html: str, stop_words: Collection[str] = STOP_WORDS) -> str:
     blocks = list(_without_furniture(read_blocks(html)))
-    labels = _focus(blocks, [classify(block, stop_words) for block in blocks])
+    labels = [classify(block, stop_words) for block in blocks]
+    for place in _after_article(blocks, labels):
+        labels[place] = BAD
+    labels = _focus(blocks, labels)
     return "\n".join(block.text for block, label in zip(blocks, inherit(blocks, labels)) if label == GOOD)
 
 
@@ -125,6 +136,62 @@ def _without_furniture(blocks: list[Block]) -> Iterator[Block]:
             kinship = math.inf
 
 
+def _after_article(blocks: list[Block], labels: list[str]) -> list[int]:
+    """The places of comments and teasers that read like the article, and that no name gives away.
+
+    The article's element is the least one around the headline and its body. What follows it is kept only
+    where its layout returns, as that of further sections does, and nothing is kept from a title such as
+    "Comments" on.
+    """
+    headline = next((place for place, block in enumerate(blocks) if block.place.block_tag == "h1"), None)
+    prose = [
+        place
+        for place in range(0 if headline is None else headline + 1, len(blocks))
+        if labels[place] != BAD and len(blocks[place].text) >= SHORT_CHARS
+    ]
+    if not prose:
+        return []
+    titles = (place for place in range(prose[0] + 1, len(blocks)) if _opens_afterword(blocks, place))
+    end = next(titles, len(blocks))
+    strays = [] if headline is None else _strays(blocks[:end], headline, [at for at in prose if at < end])
+    return [*strays, *range(end, len(blocks))]
+
+
+def _opens_afterword(blocks: list[Block], place: int) -> bool:
+    """Without a count, such a title among the article's own paragraphs is just a subheading."""
+    before, block = blocks[place - 1], blocks[place]
+    title = AFTERWORD.fullmatch(block.text)
+    is_sibling = block.kinship == block.place.block_depth == before.place.block_depth
+    return bool(title) and block.place.block_tag in HEADINGS and (any(title.groups()) or not is_sibling)
+
+
+def _strays(blocks: list[Block], headline: int, prose: list[int]) -> list[int]:
+    """The blocks that follow the article's element, and are laid out unlike any inside it."""
+
+    def shared_ancestors(first: int, last: int) -> int:
+        return min(block.kinship for block in blocks[first + 1 : last + 1])
+
+    # The body is the heaviest run of sibling paragraphs. A lone one counts only if it comes first.
+    bodies = [[prose[0]]]
+    for before, place in pairwise(prose):
+        if shared_ancestors(before, place) < blocks[place].place.block_depth:
+            bodies.append([])
+        bodies[-1].append(place)
+    bodies[1:] = [body for body in bodies[1:] if len(body) > 1]
+    body = max(bodies, key=lambda places: sum(len(blocks[place].text) for place in places))
+
+    article_depth = blocks[body[0]].place.article_depth
+    depth = min(shared_ancestors(headline, body[-1]), article_depth + 1 if article_depth else math.inf)
+    end = next((at for at in range(body[-1] + 1, len(blocks)) if blocks[at].kinship < depth), len(blocks))
+    # An unmarked element with a single paragraph may hold no more than the lead.
+    if not article_depth and sum(place < end for place in prose) < 2:
+        return []
+    layouts = {block.place.layout for block in blocks[headline:end]}
+    if all(blocks[place].place.layout not in layouts for place in prose if place >= end):
+        return list(range(end, len(blocks)))
+    return [place for place in prose if blocks[place].place.layout not in layouts]
+
+
 def _focus(blocks: list[Block], labels: list[str]) -> list[str]:
     """Give the second pass its anchors where the first found too few.
 

@@ -26,6 +26,7 @@ TAGS = ["h1", "p", "p", "h2", "p", "p", "p"]
 ARTICLE = "".join(f"<{tag}>{line}</{tag}>" for tag, line in zip(TAGS, LINES))
 MENU = "<ul><li><a href=/>Home</a><li><a href=/news>All the news of the day</a></ul>"
 CHATTER = f"<p>{prose(3, 60)}</p>"
+THREAD = "".join(f"<div class=x3><b>reader{seed}</b><p>{prose(seed, 90)}</p></div>" for seed in range(5, 11))
 
 
 @pytest.mark.parametrize(
@@ -70,6 +71,34 @@ def test_only_the_article_is_kept(page):
     assert main_text(page).split("\n") == LINES
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"{MENU}<div class=x1>{ARTICLE}</div><div class=x2>{THREAD}</div>",
+        f"<div class=x1>{ARTICLE}</div><div class=x2><h3>About us</h3>{CHATTER}</div>",
+        f"<main><article>{ARTICLE}</article><section><h2>Your turn</h2>{THREAD}</section></main>",
+        f"<article>{ARTICLE}<section><h2>Kommentare</h2>{THREAD}</section></article>",
+        f"{ARTICLE}<h3>2 comments</h3>{CHATTER * 2}",
+    ],
+)
+def test_prose_after_the_article_goes_though_no_name_marks_it(page):
+    assert main_text(page).split("\n") == LINES
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div class=x1><h1>Title</h1>{CHATTER}</div><div class=x2>{CHATTER}</div>",
+        f"<div class=x1><h1>Title</h1>{CHATTER * 2}</div><div class=x2>{CHATTER * 3}</div>",
+        f"<section><h1>Title</h1>{CHATTER * 2}</section><section><h2>More</h2>{CHATTER}</section>",
+        f"<article><div class=x1><h1>Title</h1>{CHATTER * 2}</div><div class=x2>{CHATTER}</div></article>",
+        f"<div><h1>Title</h1>{CHATTER}<h2>Comments</h2>{CHATTER}</div>",
+    ],
+)
+def test_an_article_in_several_elements_stays_whole(page):
+    assert main_text(page).split("\n") == [block.text for block in read_blocks(page)]
+
+
 def test_a_short_block_inherits_from_its_decided_neighbours():
     good, short = f"<div>{prose(1, 60)}</div>", "<div>In between.</div>"
     assert "In between." in main_text(good + short + short + good)
