@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import re
 from functools import cached_property
 from itertools import batched
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -13,11 +15,13 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from gridloom.llm.batches import binary_array, bounds_of
-from gridloom.llm.words import Words, split_words
+from gridloom.llm.words import hashes_of, split_words
 
 ID_TYPE = np.dtype("<u4")
 REMEMBERED_BYTES = 28 << 20
 WORDS_PER_CALL = 64
+# Latin letters, perhaps followed by a full stop or a comma.
+PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
 
 
 def tokenizer_path(name: str) -> str:
@@ -50,23 +54,42 @@ class Encoder:
         probe = " It's\ta  new\nline,\r\n12\x0b3\x0c. "
         return self._ids(probe) == b"".join(map(self._ids, probe.split()))
 
+    @cached_property
+    def folds_words(self) -> bool:
+        """Whether a plain word has the same ids in any case, and with or without a mark after it."""
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        if any(re.fullmatch(r"[\w.,]+", token.content) for token in added):
+            return False
+        return self._ids("The, CAFé. QzxJ.") == self._ids("the , café . qzxj .")
+
     def encode(self, texts: pa.Array) -> pa.Array:
         if not self.drops_white_space:
             return pa.array([self._ids(text) for text in texts.to_pylist()], pa.binary())
         words = split_words(texts)
-        ids = self._look_up(words).take(words.codes)
+        look_up = self._look_up_folded if self.folds_words else self._look_up
+        ids = look_up(words.spellings).take(words.codes)
         by_text = pa.ListArray.from_arrays(pa.array(bounds_of(words.counts), pa.int32()), ids)
         return pc.binary_join(by_text, b"")
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
 
-    def _look_up(self, words: Words) -> pa.Array:
-        """The ids of the distinct spellings. Only those that are not remembered go to the tokenizer."""
-        known, hashes = self.known, words.hashes()
+    def _look_up_folded(self, spellings: pa.Array) -> pa.Array:
+        """Put "Word," together from "word" and ",", which leaves far fewer spellings to encode."""
+        is_plain = pc.match_substring_regex(spellings, PLAIN_WORD)
+        stems = pc.if_else(is_plain, pc.ascii_lower(pc.ascii_rtrim(spellings, ".,")), spellings)
+        has_mark = pc.less(pc.binary_length(stems), pc.binary_length(spellings))
+        marks = pc.if_else(has_mark, pc.utf8_slice_codeunits(spellings, -1), "")
+        parts = pa.concat_arrays([stems, marks]).dictionary_encode()
+        ids = self._look_up(parts.dictionary).take(parts.indices)
+        return pc.binary_join_element_wise(ids[: len(stems)], ids[len(stems) :], b"")
+
+    def _look_up(self, spellings: pa.Array) -> pa.Array:
+        """The ids of distinct spellings. Only those that are not remembered go to the tokenizer."""
+        known, hashes = self.known, hashes_of(spellings)
         places = np.searchsorted(known["hash"].to_numpy(), hashes)
-        is_new = pc.not_equal(known["word"].take(places), words.spellings)
-        fresh = pa.record_batch({"hash": hashes, "word": words.spellings}).filter(is_new)
+        is_new = pc.not_equal(known["word"].take(places), spellings)
+        fresh = pa.record_batch({"hash": hashes, "word": spellings}).filter(is_new)
         fresh = fresh.append_column("ids", self._encode_words(fresh["word"]))
         if known.nbytes < REMEMBERED_BYTES:
             self.known = pa.concat_batches([known, fresh]).sort_by("hash")
@@ -74,11 +97,13 @@ class Encoder:
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Encode a few words at a time as one text, and give each token to the word in which it starts."""
-        ids, lengths = [], []
+        ids, starts, counts = [], [], []
         for some in batched(words.to_numpy(zero_copy_only=False), WORDS_PER_CALL):
             encoding = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
-            ends = np.cumsum([len(word) + 1 for word in some])
-            owners = np.searchsorted(ends, [start for start, _ in encoding.offsets], side="right")
-            lengths += np.bincount(owners, minlength=len(some)).tolist()
-            ids.append(np.array(encoding.ids, ID_TYPE).tobytes())
-        return binary_array(pa.py_buffer(b"".join(ids)), bounds_of(lengths) * ID_TYPE.itemsize)
+            ids += encoding.ids
+            starts += map(itemgetter(0), encoding.offsets)
+            counts.append(len(encoding))
+        places = bounds_of(pc.utf8_length(words).to_numpy() + 1)
+        origins = np.repeat(places[:-1:WORDS_PER_CALL], np.array(counts, np.int64))
+        bounds = np.searchsorted(origins + np.array(starts, np.int64), places)
+        return binary_array(pa.py_buffer(np.array(ids, ID_TYPE).tobytes()), bounds * ID_TYPE.itemsize)

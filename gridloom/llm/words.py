@@ -35,9 +35,13 @@ class Words(NamedTuple):
     spellings: pa.Array
 
     def hashes(self) -> np.ndarray:
-        """An unsigned 64-bit hash per spelling."""
-        spellings = self.spellings.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+        return hashes_of(self.spellings)
+
+
+def hashes_of(spellings: pa.Array) -> np.ndarray:
+    """An unsigned 64-bit hash per spelling."""
+    encoded = spellings.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded))
 
 
 def split_words(texts: pa.Array) -> Words:
