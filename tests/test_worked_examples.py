@@ -270,3 +270,232 @@ def test_facts_that_fit_no_band_are_reported_apart_from_band_one(run):
         **tables,
     )
     assert report == [(1, False, "Bardzo zimno", 3), (1, True, "Bardzo zimno", 1), (8, True, "Ciepło", 2)]
+
+
+def test_the_first_source_with_an_entry_is_chosen_even_if_that_is_null(run):
+    axes = {"geo": ["AA"], "time": ["2022"]}
+    cubes = [
+        rows.cube(1, rows.cube_json(axes, {"0": 5}), request_id=1, source_rank=2),
+        rows.cube(2, rows.cube_json(axes, {}), request_id=1),
+        rows.cube(3, rows.cube_json(axes, {"0": None}), request_id=1, source_rank=1),
+        rows.cube(4, '{"value": {"0"'),
+        rows.cube(5, rows.cube_json(axes, {"0": 5})),
+    ]
+    columns = "request_id alternatives chosen_cube_id failed_before outcome"
+    assert run("indicator_source_choice", columns, indicator_cubes=cubes) == [
+        (1, 3, 3, 1, "fallback"),
+        (4, 1, None, 1, "failed"),
+        (5, 1, 5, 0, "primary"),
+    ]
+
+
+def test_the_latest_period_does_not_fall_back_when_its_value_is_null(run):
+    cells = [("2023-S2", 7), ("2023-S2", None), ("2023", 5), ("2024-Q1", 9)]
+    figures = [rows.indicator(number, "population", *cell) for number, cell in enumerate(cells)]
+    latest = run("latest_indicator_values", "time_period value value_id periods", indicator_values=figures)
+    assert latest == [("2023-S2", None, 1, 2)]
+
+
+def test_a_profile_is_repaired_and_classed_only_beyond_the_limits(run):
+    given = {"household_size": 10.5, "service_sector": 100, "gdp_per_capita": 40_000, "unemployment_rate": 8}
+    figures = [rows.indicator(n, name, "2022", value) for n, (name, value) in enumerate(given.items())]
+    zones = [rows.zone("A", default_household=3.0), rows.zone("B", default_industry=1.0)]
+    columns = "household_size service_sector industry_sector energy_poverty profile_name"
+    assert run("profile_repair_and_classes", columns, indicator_values=figures, bidding_zones=zones) == [
+        (3, 100, 30, 8, "Middle Income - High Unemployment")
+    ]
+
+
+def test_the_calendar_spans_three_years_with_their_seasons_and_school_days(run):
+    columns = "full_date day_of_week season is_holiday is_school_day"
+    days = run("dim_date_build", columns, energy_readings=feed("price", {0: 1}))
+    assert (len(days), days[0][0], days[-1][0]) == (1096, date(2023, 1, 1), date(2025, 12, 31))
+    assert set(days) > {
+        (date(2024, 2, 29), "Thursday", "Winter", "No", "Yes"),
+        (date(2024, 3, 2), "Saturday", "Spring", "No", "No"),
+        (date(2024, 10, 3), "Thursday", "Autumn", "Yes", "No"),
+    }
+
+
+def test_a_zone_version_becomes_valid_a_year_after_its_figures(run):
+    years = {1: 2022, 2: 2023, 3: 2023, 4: None}
+    keys = [rows.member(number, "bidding_zone", "A", data_year=year) for number, year in years.items()]
+    readings = [rows.reading(year, f"{year}-01-01", 1) for year in range(2021, 2025)]
+    columns = "reading_id asof_member_id valid_member_id valid_to rules_agree"
+    assert run("zone_version_lookup", columns, energy_readings=readings, dimension_keys=keys) == [
+        (2021, 0, 0, None, True),
+        (2022, 1, 0, None, False),
+        (2023, 3, 1, date(2023, 12, 31), False),
+        (2024, 3, 3, date(9999, 12, 31), True),
+    ]
+
+
+def test_a_side_of_the_alignment_is_present_even_when_revised_to_null(run):
+    readings = delivered(
+        feed("actual_load", {0: 1, 1: 2}), feed("forecast", {1: 3, 2: 4}), feed("actual_load", {1: None})
+    )
+    columns = "ts actual_load forecasted_load sides"
+    assert run("load_forecast_alignment", columns, energy_readings=readings) == [
+        (hour(0), 1, None, "actual_only"),
+        (hour(1), None, 3, "both"),
+        (hour(2), None, 4, "forecast_only"),
+    ]
+
+
+def test_fuels_sum_their_types_and_unknown_spellings_are_other(run):
+    amounts = {"B02": 1, "B05": 2, "b16": 4, None: 8, "B16": None}
+    readings = delivered(*(feed("generation", {0: mw}, generation_type=code) for code, mw in amounts.items()))
+    assert run("generation_wide_export", "coal solar other", energy_readings=readings) == [(3, None, 12)]
+
+
+def test_weather_on_a_threshold_takes_the_next_condition(run):
+    weather = [
+        rows.observation(1, hour(0), temperature_avg=-1, precipitation=5.1),
+        rows.observation(2, hour(1), temperature_avg=7, precipitation=5, wind_speed=50, cloud_cover=20),
+        rows.observation(3, hour(24)),
+    ]
+    site = {"subzone_code": "AA-1", "country_code": "AA", "obs_date": NEW_YEAR.date(), "created_at": NEW_YEAR}
+    climate = [{**site, "climate_id": n, "temperature_mean": mean} for n, mean in enumerate([30, 4])]
+    columns = "ts weather_condition temperature_min solar_radiation heating_degree_days cooling_degree_days"
+    assert run("weather_enrichment", columns, weather_hourly=weather, climate_daily=climate) == [
+        (hour(0), "Snow", -1, None, 14, 0),
+        (hour(1), "Partly Cloudy", -1, 800, 14, 0),
+        (hour(24), "Overcast", None, None, None, None),
+    ]
+
+
+def test_a_quarter_hour_gets_the_mean_weather_of_its_hour_without_absurd_temperatures(run):
+    weather = [
+        rows.observation(number, hour(0), subzone_code=f"AA-{number}", temperature_avg=degrees)
+        for number, degrees in enumerate([80, 10, 81])
+    ]
+    readings = delivered(feed("actual_load", {0.75: 1, 1: 1}))
+    columns = "reading_id weather_rows temperature_avg"
+    merged = run("country_weather_merge", columns, energy_readings=readings, weather_hourly=weather)
+    assert merged == [(0, 3, 45), (1, 0, None)]
+
+
+def test_weather_on_the_borders_of_four_bands_takes_the_lowest(run):
+    borders = {"temperature_avg": 20, "precipitation": 0.1, "wind_speed": 5}
+    weather = [rows.observation(1, hour(0), humidity=30, **borders), rows.observation(2, hour(0), **borders)]
+    bands = run("weather_band_lookup", "obs_id weather_key matching_bands", weather_hourly=weather)
+    assert bands == [(1, 5, 4), (2, 1, 0)]
+
+
+def test_short_codes_from_catalogue_and_pattern_can_collide(run):
+    codes = ["10YAB-1", "10YAB2", "10Yab-3", "xAB"]
+    readings = delivered(*(feed("price", {0: None}, zone_code=code) for code in codes))
+    columns = "zone_code short_code method zones_sharing"
+    assert run("short_zone_codes", columns, energy_readings=readings, bidding_zones=[rows.zone("xAB")]) == [
+        ("10YAB-1", "AB", "pattern", 2),
+        ("10YAB2", "10YAB2", "unchanged", 1),
+        ("10Yab-3", "ab", "pattern", 1),
+        ("xAB", "AB", "lookup", 2),
+    ]
+
+
+def test_a_run_window_includes_both_its_dates(run):
+    keys = [rows.member(1, "bidding_zone", "A"), rows.member(2, "date", "2024-06-29")]
+    facts = [{"fact_id": day, "bidding_zone_id": 1, "date_id": day, "created_at": NEW_YEAR} for day in (2, 3)]
+    times = ["2024-05-31 23:59", "2024-06-28 23:59", "2024-06-29", "2024-07-01 23:59", "2024-07-02"]
+    readings = delivered([rows.reading(0, ts, None, zone_code=zone) for ts in times for zone in "AB"])
+    tables = {"staged_facts": facts, "dimension_keys": keys, "energy_readings": readings}
+    assert run("pending_run_window", "zone_code start_date pending_readings", **tables) == [
+        ("A", date(2024, 6, 29), 2),
+        ("B", date(2024, 6, 1), 3),
+    ]
+
+
+def test_an_id_of_another_dimension_is_an_orphan_but_zero_and_null_are_not(run):
+    keys = [rows.member(1, "date", "2024-01-01"), rows.member(2, "time", "00:00")]
+    facts = [
+        {"fact_id": number, "date_id": date_id, "created_at": NEW_YEAR}
+        for number, date_id in enumerate([1, 0, None, 2, -1, 2])
+    ]
+    columns = "key_column key_value fact_rows first_fact_id found_in"
+    assert run("fact_orphan_keys", columns, staged_facts=facts, dimension_keys=keys) == [
+        ("date_id", -1, 1, 4, None),
+        ("date_id", 2, 2, 3, "time"),
+    ]
+
+
+def test_the_staging_summary_counts_repeats_and_tells_nulls_apart(run):
+    readings = delivered(
+        feed("price", {0: 1, 5: None}), feed("price", {0: 1}), feed("price", {1: 2}, zone_code="B")
+    )
+    weather = [rows.observation(1, hour(2))]
+    columns = "table_name data_type row_count rows_with_value sources last_ts"
+    assert run("staging_summary", columns, energy_readings=readings, weather_hourly=weather) == [
+        ("energy_readings", "price", 4, 3, 2, hour(5)),
+        ("weather_hourly", None, 1, 0, 1, hour(2)),
+    ]
+
+
+def test_the_type_of_a_day_follows_the_local_date(run):
+    readings = delivered(feed("actual_load", {-1: 1, -0.75: 2, -0.5: 4, -0.25: 13, -2: 7, 23: 9}))
+    zones = [rows.zone(timezone="Europe/Paris")]
+    columns = "day_type local_hour avg_load median_load"
+    assert run("load_profile_by_day_type", columns, energy_readings=readings, bidding_zones=zones) == [
+        ("holiday", 0, 5, 3),
+        ("weekend", 23, 7, 7),
+        ("workday", 0, 9, 9),
+    ]
+
+
+def test_a_country_with_two_zones_counts_its_people_once(run):
+    readings = delivered(
+        feed("actual_load", {0: 10, 1: 30}),
+        feed("actual_load", {0: 5}, zone_code="B"),
+        feed("actual_load", {0: 7}, zone_code="C", country_code="CC"),
+    )
+    figures = [rows.indicator(1, "population", "2022", 50_000), rows.indicator(2, "population", "2023", 0)]
+    columns = "profile_name total_load_mw population watts_per_capita"
+    assert run("demand_by_income_class", columns, energy_readings=readings, indicator_values=figures) == [
+        ("Lower Middle Income", 25, 50_000, 500),
+        ("Unknown", 7, None, None),
+    ]
+
+
+def test_zones_couple_through_a_third_but_not_by_short_curves(run):
+    def curve(zone, day, hours):
+        return feed("price", {24 * day + when: when for when in range(hours)}, zone_code=zone)
+
+    days = [("AB", 24), ("BC", 24), ("CD", 23)]
+    readings = delivered(*(curve(zone, n, hours) for n, (zones, hours) in enumerate(days) for zone in zones))
+    groups = run("price_coupling_groups", "zone_code group_zone group_size", energy_readings=readings)
+    assert groups == [("A", "A", 3), ("B", "A", 3), ("C", "A", 3), ("D", "D", 1)]
+
+
+def test_heating_degrees_start_anew_in_july(run):
+    means = {"2024-06-29": 10, "2024-06-30": None, "2024-07-01": 15, "2024-07-02": 20}
+    site = {"subzone_code": "AA-1", "country_code": "AA", "created_at": NEW_YEAR}
+    climate = [
+        {**site, "climate_id": number, "obs_date": at(day).date(), "temperature_mean": mean}
+        for number, (day, mean) in enumerate(means.items())
+    ]
+    readings = delivered([rows.reading(0, day, 1) for day in means])
+    columns = "load_date heating_degree_days cooling_degree_days heating_to_date"
+    days = run("degree_day_demand", columns, energy_readings=readings, climate_daily=climate)
+    assert [day[1:] for day in days] == [(8, 0, 8), (None, None, 8), (3, 0, 3), (0, 2, 3)]
+
+
+def test_the_least_site_decides_the_condition_and_a_zero_load_has_no_error(run):
+    readings = delivered(feed("actual_load", {0: 100, 0.5: 0, 1: 8}), feed("forecast", {0: 110, 0.5: 50}))
+    weather = [
+        rows.observation(1, hour(0), cloud_cover=19),
+        rows.observation(2, hour(0), subzone_code="AA-2", wind_speed=99),
+    ]
+    columns = "weather_condition readings avg_load mape"
+    assert run("load_by_weather_condition", columns, energy_readings=readings, weather_hourly=weather) == [
+        ("Clear", 2, 50, 10),
+        ("Unknown", 1, 8, None),
+    ]
+
+
+def test_a_load_that_only_follows_the_cold_is_flat_once_normalised(run):
+    readings = delivered(feed("actual_load", {0: 100, 24: 120, 48: 170, 72: 999}))
+    measured = {0: 25, 24: 14, 48: 4, 72: 81}
+    weather = [rows.observation(when, hour(when), temperature_avg=value) for when, value in measured.items()]
+    columns = "mw_per_degree normalised_load"
+    days = run("weather_normalised_load", columns, energy_readings=readings, weather_hourly=weather)
+    assert days == [(5, 130)] * 3
