@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.operators.joins import join_back
-from gridloom.sources.scratch import materialize
+from gridloom.sources.scratch import Relay
 
 
 def component_roots(edges: DataFrame, scope: Sequence[str], left: str, right: str) -> DataFrame:
@@ -21,14 +21,20 @@ def component_roots(edges: DataFrame, scope: Sequence[str], left: str, right: st
 
     Each value of the ``scope`` columns is a graph of its own.
     """
-    links = materialize(
+    relay = Relay()
+    links = relay.advance(_downward_links, edges, scope, left, right)
+    while not _is_star_forest(links, scope):
+        links = relay.advance(_small_star, _large_star(links, scope), scope)
+    return links
+
+
+def _downward_links(edges: DataFrame, scope: Sequence[str], left: str, right: str) -> DataFrame:
+    """Every edge once, from its greater end, ``node``, to its lesser one, ``root``."""
+    return (
         edges.where(F.col(left) != F.col(right))
         .select(*scope, F.greatest(left, right).alias("node"), F.least(left, right).alias("root"))
         .distinct()
     )
-    while not _is_star_forest(links, scope):
-        links = materialize(_small_star(_large_star(links, scope), scope))
-    return links
 
 
 def _least_roots(links: DataFrame, scope: Sequence[str]) -> DataFrame:

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridloom.sources.files import Folder
 from gridloom.sources.formats import write_options
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -34,6 +36,21 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/gridloom-{purpose}-{uuid.uuid4().hex}"
 
 
+class _Copy(Folder):
+    """The folder of one intermediate result. It invents its own name, so it never holds other data."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        super().__init__(spark, scratch_path(spark, "step"))
+
+    def remove(self) -> None:
+        file_system, path = self._locate()
+        file_system.delete(path, True)
+
+
+# The copies that the running step of a relay has made. Outside of a step, none is recorded.
+_step_copies: ContextVar[list[_Copy]] = ContextVar("step_copies")
+
+
 def materialize(rows: DataFrame, split_by: str | None = None, codec: str | None = None) -> DataFrame:
     """Compute the rows once and continue from a Parquet copy in the shared folder.
 
@@ -42,11 +59,38 @@ def materialize(rows: DataFrame, split_by: str | None = None, codec: str | None
     A later filter on the column ``split_by`` reads only the matching files.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, "step")
+    copy = _Copy(spark)
     rows.write.options(**write_options("parquet", rows)).parquet(
-        path, partitionBy=split_by, compression=codec
+        copy.path, partitionBy=split_by, compression=codec
     )
-    return spark.read.schema(rows.schema).parquet(path)
+    _step_copies.get([]).append(copy)
+    return spark.read.schema(rows.schema).parquet(copy.path)
+
+
+class Relay:
+    """Steps that each continue from the one before, so that only the latest result need stay on disk."""
+
+    def __init__(self) -> None:
+        self._held: list[_Copy] = []
+
+    def advance(self, step: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+        """Materialize ``step(*arguments)``, then remove the previous result and the step's own copies.
+
+        Only the returned rows can be read afterwards. A step that fails removes nothing, and neither is
+        anything touched that was materialized outside the steps. A step may use a relay of its own.
+        """
+        made: list[_Copy] = []
+        token = _step_copies.set(made)
+        try:
+            result = materialize(step(*arguments))
+        finally:
+            _step_copies.reset(token)
+        *spent, latest = *self._held, *made
+        self._held = [latest]
+        _step_copies.get([]).append(latest)
+        for copy in spent:
+            copy.remove()
+        return result
 
 
 @contextmanager

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from gridloom.session import build_session
+from gridloom.sources.scratch import shared_folder
 from gridloom.sources.warehouse import Warehouse
 from tests.support.odd_tables import odd_tables
 from tests.support.tables import InputFolder
@@ -66,6 +67,13 @@ def inputs(tmp_path) -> InputFolder:
     return InputFolder(tmp_path / "inputs")
 
 
+@pytest.fixture
+def new_copies(spark):
+    """Counts what the test has left in the shared folder so far."""
+    before = set(os.listdir(shared_folder(spark)))
+    return lambda: len(set(os.listdir(shared_folder(spark))) - before)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
