@@ -5,7 +5,8 @@ interpolated bigram models with the same vocabulary and smoothing.
 
 The bigram counts are exact and unpruned, and stay distributed. The corpus is stored as chunks of word
 ids. Each chunk sends its own counts to the tasks that own those bigrams, gets the corpus's totals
-back, and scores its documents. However common a bigram is, its owner sees it once per chunk.
+back, and scores its documents. However common a bigram is, its owner sees it once per chunk, and
+where the chunks are too many for one task, a tree of relays merges their messages on the way.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ from gridloom.sources.scratch import materialize
 # Two ids precede those of the words: the one that starts and ends a document, and that of any other word.
 BOUNDARY, UNKNOWN, FIRST_WORD = 0, 1, 2
 TARGET, BACKGROUND = 0, 1
+MESSAGES = "chunk bigint, bucket bigint, gaps binary, counts binary"
+ANSWERS = "chunk bigint, bucket bigint, counts binary"
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -50,6 +53,7 @@ def cross_entropy_difference(
     min_share: float = 1e-6,
     bigram_weight: float = 0.5,
     bucket_tokens: int = 1 << 21,
+    fan_in: int = 1 << 18,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -63,11 +67,16 @@ def cross_entropy_difference(
     words that occur at least twice in the target and make up ``min_share`` of it, so never more than
     ``1 / min_share``; all others count as one unknown word.
 
+    A counting task holds the bigrams of about ``bucket_tokens`` tokens, from about ``fan_in`` chunks at
+    most. Neither changes a result.
+
     A null or empty text is its end alone. Every row is counted and answered, whatever its id. Without
     a target, all words are unknown and the target model is uniform. Other columns are ignored.
     """
     if not 0 <= bigram_weight < 1 or not 1e-7 <= min_share <= 1:
         raise ValueError("the bigram weight must lie in [0, 1) and the least share in [1e-7, 1]")
+    if fan_in < 2:
+        raise ValueError("a task must merge the counts of at least two chunks")
     texts = documents.select(
         F.col(id_column).cast("long").alias("doc_id"),
         F.coalesce(in_target, F.lit(False)).alias("in_target"),
@@ -93,12 +102,7 @@ def cross_entropy_difference(
             "chunk", F.monotonically_increasing_id()
         )
     )
-    totals = (
-        chunks.drop("doc_ids")
-        .mapInArrow(count, "chunk bigint, bucket bigint, gaps binary, counts binary")
-        .groupBy("bucket")
-        .applyInArrow(_total_counts, "chunk bigint, bucket bigint, counts binary")
-    )
+    totals = _answered(chunks.drop("doc_ids").mapInArrow(count, MESSAGES), chunks.count(), fan_in)
     return (
         chunks.groupBy("chunk")
         .cogroup(totals.groupBy("chunk"))
@@ -107,6 +111,21 @@ def cross_entropy_difference(
     )
 
 
+def _answered(messages: DataFrame, senders: int, fan_in: int) -> DataFrame:
+    """For every message, the corpus's counts of its bigrams.
+
+    A relay merges the messages of its share of the senders, asks as if it were one chunk, and hands each
+    sender its part of the answer.
+    """
+    if senders <= fan_in:
+        return messages.groupBy("bucket").applyInArrow(_total_counts, ANSWERS)
+    relays, route = math.ceil(senders / fan_in), ("relay", "bucket")
+    relayed = messages.withColumn("relay", F.pmod(F.xxhash64("chunk"), F.lit(relays))).groupBy(*route)
+    answers = materialize(_answered(relayed.applyInArrow(_merge, MESSAGES), relays, fan_in))
+    by_relay = answers.withColumnRenamed("chunk", "relay").groupBy(*route)
+    return relayed.cogroup(by_relay).applyInArrow(_hand_back, ANSWERS)
+
+
 def _fit_vocabulary(texts: DataFrame, min_share: float) -> Vocabulary:
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -216,17 +235,49 @@ def _unpack_counts(messages: pa.Table) -> np.ndarray:
     return unpack_lists(messages["counts"])[0].reshape(-1, 2).T
 
 
+class Inbox:
+    """Messages about one bucket, and the distinct ``bigrams`` that they name, in order."""
+
+    def __init__(self, messages: pa.Table) -> None:
+        self.messages = messages
+        gaps, self.bounds = unpack_lists(messages["gaps"])
+        sums = bounds_of(gaps)
+        named = sums[1:] - np.repeat(sums[self.bounds[:-1]], np.diff(self.bounds))
+        self.bigrams, self.bigram_of = np.unique(named, return_inverse=True)
+
+    def sums(self) -> np.ndarray:
+        """Both models' counts of the bigrams over these messages."""
+        counts = _unpack_counts(self.messages)
+        return np.array([np.bincount(self.bigram_of, of_model) for of_model in counts], np.int64)
+
+    def answers(self, totals: np.ndarray) -> pa.Table:
+        """For each message, the totals of the bigrams that it named."""
+        packed = _pack_counts(totals[:, self.bigram_of], self.bounds)
+        return self.messages.select(["chunk", "bucket"]).append_column("counts", packed)
+
+
 def _total_counts(messages: pa.Table) -> pa.Table:
-    """Answer each message of a bucket with the corpus's counts of the same bigrams."""
-    gaps, bounds = unpack_lists(messages["gaps"])
-    sums = bounds_of(gaps)
-    _, bigram_of = np.unique(sums[1:] - np.repeat(sums[bounds[:-1]], np.diff(bounds)), return_inverse=True)
-    totals = np.array([np.bincount(bigram_of, counts) for counts in _unpack_counts(messages)], np.int64)
-    return messages.select(["chunk", "bucket"]).append_column(
-        "counts", _pack_counts(totals[:, bigram_of], bounds)
+    inbox = Inbox(messages)
+    return inbox.answers(inbox.sums())
+
+
+def _merge(messages: pa.Table) -> pa.Table:
+    inbox = Inbox(messages)
+    whole = np.array([0, len(inbox.bigrams)])
+    return pa.table(
+        {
+            "chunk": messages["relay"][:1],
+            "bucket": messages["bucket"][:1],
+            "gaps": pack_lists(np.diff(inbox.bigrams, prepend=0), whole),
+            "counts": _pack_counts(inbox.sums(), whole),
+        }
     )
 
 
+def _hand_back(messages: pa.Table, answer: pa.Table) -> pa.Table:
+    return Inbox(messages).answers(_unpack_counts(answer))
+
+
 def _score_chunk(
     chunk: pa.Table, totals: pa.Table, vocabulary: Vocabulary, buckets: int, bigram_weight: float
 ) -> pa.Table:

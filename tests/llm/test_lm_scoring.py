@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridloom.llm.frames import read_table
 from gridloom.llm.lm_scoring import cross_entropy_difference
 from gridloom.llm.queries import document_domain_scores
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, lower_words, prose, with_clashes
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, lower_words, plan_of, prose, with_clashes
 
 
 def brute_force(rows, in_target):
@@ -47,6 +47,16 @@ def test_losses_match_models_fitted_without_the_document(spark, target_below):
         assert tuple(row) == pytest.approx((*wanted, wanted[2] - wanted[3]))
 
 
+def test_a_tree_of_relays_changes_no_score(spark):
+    rows = list(enumerate([*ODD_TEXTS, *(prose(seed, 200) for seed in range(30))]))
+    direct, relayed = (
+        cross_entropy_difference(documents(spark, rows, parts=7), F.col("doc_id") < 20, **options)
+        for options in ({}, {"fan_in": 2})
+    )
+    assert "_hand_back" in plan_of(relayed) and "_hand_back" not in plan_of(direct)
+    assert by_id(relayed) == by_id(direct)
+
+
 def test_an_empty_table_has_no_scores(spark):
     assert cross_entropy_difference(documents(spark, []), F.lit(True)).collect() == []
 
