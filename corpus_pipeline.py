@@ -3,7 +3,8 @@
     spark-submit --conf spark.checkpoint.dir=hdfs:///scratch corpus_pipeline.py hdfs:///corpus hdfs:///packed
 
 The input folder holds ``documents.parquet`` and ``labels.parquet``. Every stage is written to the shared
-folder before the next one reads it, so a lost executor costs no more than its own tasks.
+folder before the next one reads it, so a lost executor costs no more than its own tasks. A stage's copy is
+removed once the next one is complete, so the folder never holds more than two.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from gridloom.llm.quality import fit_quality_rules, judge_quality
 from gridloom.llm.queries import training_mix, training_pieces
 from gridloom.llm.secret_scan import scan_secrets
 from gridloom.session import build_session
-from gridloom.sources.scratch import materialize
+from gridloom.sources.scratch import Relay
 
 
 def _boxed(docs: DataFrame, *needed: str) -> DataFrame:
@@ -79,8 +80,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, and return the packed pieces with their ids."""
     docs = read_table(spark, sf_dir, "documents")
     *cleaning, (_, packing) = STAGES
+    relay = Relay()
     for _, stage in cleaning:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = relay.advance(stage, spark, docs, sf_dir)
     return packing(spark, docs, sf_dir)
 
 
