@@ -3,6 +3,10 @@
 Fagin, Lotem and Naor, "Optimal Aggregation Algorithms for Middleware" (2001). Spark deals queries and
 candidates into blocks of bounded size. Each pair of blocks finds its own best k from sorted lists,
 and a ranking per query merges those.
+
+A row is shuffled once per block of the other side, so blocks are large. Bounds are kept for every
+query and entry, so lists are short: a task reads one set of lists after the other, and the scores found
+so far let it stop the sooner in each.
 """
 
 from __future__ import annotations
@@ -12,12 +16,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridloom.sources.scratch import materialize
 
 QUERIES_AT_ONCE = 128
+# Blocks of long vectors get fewer rows, so that each holds about this many components at most.
+BLOCK_COMPONENTS = 1 << 22
+NO_SCORE = np.iinfo(np.int64).min
 
 
 def quantize(vector: Column, scale: int) -> Column:
@@ -36,7 +44,8 @@ def top_k_search(
     k: int,
     id_column: str = "vec_id",
     vector_column: str = "vector",
-    block_rows: int = 2048,
+    block_rows: int = 32_768,
+    list_rows: int = 2048,
 ) -> DataFrame:
     """Each query's ``k`` highest inner products: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
@@ -45,16 +54,17 @@ def top_k_search(
     are each asked and each found. A row takes no part if its id, its vector or a component is null, or
     if its product with itself would not fit into 64 bits. Other columns are ignored.
     """
-    if k < 1:
-        raise ValueError("k must be at least 1")
+    if min(k, block_rows, list_rows) < 1:
+        raise ValueError("k and the rows of a block and a list must be at least 1")
     asked, query_blocks = _dealt(queries, id_column, vector_column, block_rows)
-    offered, candidate_blocks = _dealt(candidates, id_column, vector_column, block_rows)
+    for_all_cores = math.ceil(candidates.sparkSession.sparkContext.defaultParallelism / query_blocks)
+    offered, candidate_blocks = _dealt(candidates, id_column, vector_column, block_rows, for_all_cores)
 
     def every(blocks: int) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1)))
 
     def search(some_queries: pa.Table, block: pa.Table) -> pa.Table:
-        return _search_block(some_queries, block, k)
+        return _search_block(some_queries, block, k, list_rows)
 
     tile = ("query_block", "candidate_block")
     asked = asked.withColumnRenamed("block", tile[0]).withColumn(tile[1], every(candidate_blocks))
@@ -68,7 +78,9 @@ def top_k_search(
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _dealt(rows: DataFrame, id_column: str, vector_column: str, block_rows: int) -> tuple[DataFrame, int]:
+def _dealt(
+    rows: DataFrame, id_column: str, vector_column: str, block_rows: int, min_blocks: int = 1
+) -> tuple[DataFrame, int]:
     """The usable rows in even blocks. A stored serial decides the block, so copies are spread too."""
     square = F.aggregate("vector", F.lit(0.0), lambda total, value: total + F.pow(value, 2))
     usable = materialize(
@@ -77,36 +89,58 @@ def _dealt(rows: DataFrame, id_column: str, vector_column: str, block_rows: int)
             F.col(vector_column).cast("array<long>").alias("vector"),
         )
         .where(F.col("id").isNotNull() & (square < 2.0**63))
-        .withColumn("serial", F.monotonically_increasing_id())
+        .withColumns({"serial": F.monotonically_increasing_id(), "width": F.size("vector")})
+    )
+    count, components = usable.agg(F.count("*"), F.sum("width")).first()
+    blocks = math.ceil(max(min_blocks, count / block_rows, (components or 0) / BLOCK_COMPONENTS))
+    return usable.drop("width").withColumn("block", F.pmod(F.xxhash64("serial"), F.lit(blocks))), blocks
+
+
+def _search_block(queries: pa.Table, block: pa.Table, k: int, list_rows: int) -> pa.Table:
+    block, k = block.sort_by("id"), min(k, len(block))
+    ids, scores = np.empty((2, len(queries), k), np.int64)
+    for start in range(0, len(queries), list_rows):
+        some = slice(start, start + list_rows)
+        ids[some], scores[some] = _best_of_block(queries[some], block, k, list_rows)
+    query, place = np.nonzero(scores != NO_SCORE)
+    askers = queries.select(["serial", "id"]).take(query).columns
+    return pa.table(
+        [*askers, ids[query, place], scores[query, place]], ["serial", "query_id", "vec_id", "score"]
     )
-    blocks = max(1, math.ceil(usable.count() / block_rows))
-    return usable.withColumn("block", F.pmod(F.xxhash64("serial"), F.lit(blocks))), blocks
-
-
-def _search_block(queries: pa.Table, block: pa.Table, k: int) -> pa.Table:
-    names = ["serial", "query_id", "vec_id", "score"]
-    if not len(queries) or not len(block):
-        return pa.table([pa.array([], pa.int64())] * len(names), names)
-    block = block.sort_by("id")
-    ids, query_ids = block["id"].to_numpy(), queries["id"].to_numpy()
-    weights, vectors = _matrices(queries["vector"].combine_chunks(), block["vector"].combine_chunks())
-    allowed = query_ids[:, None] != ids
-    winners, _ = best_without_random_access(weights, vectors, allowed, min(k, len(ids)))
-
-    # The bounds settle who wins, but not by how much: only the winners' vectors are read in full.
-    query, place = np.nonzero(np.take_along_axis(allowed, winners, axis=1))
-    winner = winners[query, place]
-    scores = (weights[query] * vectors[winner]).sum(axis=1)
-    return pa.table([queries["serial"].to_numpy()[query], query_ids[query], ids[winner], scores], names)
-
-
-def _matrices(*columns: pa.ListArray) -> Iterator[np.ndarray]:
-    """Columns of vectors as matrices of one width."""
-    lengths = [column.value_lengths().to_numpy() for column in columns]
-    width = max(1, *(each.max() for each in lengths))
-    for column, each in zip(columns, lengths):
+
+
+def _best_of_block(
+    queries: pa.Table, block: pa.Table, k: int, list_rows: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per query, the ids and scores of its ``k`` best in a block that is sorted by id, the best first."""
+    best_ids, best_scores = np.full((2, len(queries), k), NO_SCORE)
+    for start in range(0, len(block), list_rows):
+        listed = block.slice(start, list_rows)
+        ids, (weights, vectors) = listed["id"].to_numpy(), _matrices(queries, listed)
+        allowed = queries["id"].to_numpy()[:, None] != ids
+        winners, _ = best_without_random_access(
+            weights, vectors, allowed, min(k, len(ids)), best_scores[:, -1]
+        )
+        winners.sort()
+
+        # The bounds settle who wins, but not by how much: only the winners' vectors are read in full.
+        scores = np.column_stack([(weights * vectors[rows]).sum(axis=1) for rows in winners.T])
+        scores[~np.take_along_axis(allowed, winners, axis=1)] = NO_SCORE
+        rivals = np.hstack([best_ids, ids[winners]]), np.hstack([best_scores, scores])
+        # Unlike negation, the complement reverses the order of all 64-bit integers.
+        order = np.argsort(~rivals[1], axis=1, kind="stable")[:, :k]
+        best_ids, best_scores = (np.take_along_axis(each, order, axis=1) for each in rivals)
+    return best_ids, best_scores
+
+
+def _matrices(*tables: pa.Table) -> Iterator[np.ndarray]:
+    """The tables' vectors as matrices of one width. Dimensions that a whole table lacks add to no score."""
+    columns = [table["vector"].combine_chunks() for table in tables]
+    width = max(1, min(pc.max(column.value_lengths()).as_py() for column in columns))
+    for column in columns:
+        shared = pc.list_slice(column, 0, width)
         matrix = np.zeros((len(column), width), np.int64)
-        matrix[np.arange(width) < each[:, None]] = column.flatten().to_numpy()
+        matrix[np.arange(width) < shared.value_lengths().to_numpy()[:, None]] = shared.flatten().to_numpy()
         yield matrix
 
 
@@ -133,12 +167,13 @@ def read_sorted_lists(vectors: np.ndarray) -> Iterator[tuple[int, np.ndarray, np
 
 
 def best_without_random_access(
-    weights: np.ndarray, vectors: np.ndarray, allowed: np.ndarray, k: int
+    weights: np.ndarray, vectors: np.ndarray, allowed: np.ndarray, k: int, to_beat: np.ndarray | int = NO_SCORE
 ) -> tuple[np.ndarray, np.ndarray]:
     """Per query, the rows of its ``k`` best vectors, and how many entries of each list it had to read.
 
-    A query stops once no outsider's upper bound reaches the k-th lower bound. Ties go to the earlier
-    row. Rows that are not ``allowed`` rank last.
+    A query stops once no outsider's upper bound reaches the k-th lower bound, or exceeds the score
+    ``to_beat`` that it has from elsewhere; rows that don't exceed that are picked only to fill up. Ties
+    go to the earlier row. Rows that are not ``allowed`` rank last.
     """
     count, width = vectors.shape
     # Bounds are scaled by 2 * count, which leaves room to add a tie-breaker. Doubles hold them exactly
@@ -146,6 +181,7 @@ def best_without_random_access(
     limit = 4 * count * (width * int(np.abs(weights).max()) * int(np.abs(vectors).max()) + 1)
     exact = np.float64 if limit < 2**53 else object
     weights, earliness = weights.astype(exact) * count, np.arange(count)[::-1].astype(exact)
+    floors = np.broadcast_to(to_beat, len(weights)).astype(exact) * 2 * count + count
 
     winners, depths = np.zeros((len(weights), k), np.int64), np.zeros(len(weights), np.int64)
     for depth, least, greatest in read_sorted_lists(vectors):
@@ -157,7 +193,8 @@ def best_without_random_access(
             upper = np.where(allowed[some], centre + radius, -limit)
             leaders = np.argpartition(lower, -k, axis=1)[:, -k:]
             np.put_along_axis(upper, leaders, -limit, axis=1)
-            settled = upper.max(axis=1) <= np.take_along_axis(lower, leaders, axis=1).min(axis=1)
+            kth_lower = np.take_along_axis(lower, leaders, axis=1).min(axis=1)
+            settled = upper.max(axis=1) <= np.maximum(kth_lower, floors[some])
             winners[some[settled]], depths[some[settled]] = leaders[settled], depth
         if depths.all():
             break

@@ -6,7 +6,7 @@ import pytest
 
 from gridloom.llm.frames import read_table
 from gridloom.llm.queries import nearest_embeddings
-from gridloom.llm.top_k import best_without_random_access, quantize, top_k_search
+from gridloom.llm.top_k import _dealt, best_without_random_access, quantize, top_k_search
 from gridloom.sources.literals import literal_table
 from tests.llm.corpus import with_clashes
 from tests.support.tables import STATEMENTS
@@ -42,18 +42,37 @@ def test_reading_stops_early_when_no_outsider_can_qualify():
     assert depths[0] < 200
 
 
-def test_many_blocks_give_the_brute_force_result_with_odd_rows(spark):
+def test_a_score_from_other_lists_stops_the_reading_sooner_and_hides_no_better_row():
+    rng, allowed = np.random.default_rng(2), np.ones((50, 1000), bool)
+    weights, vectors = (rng.integers(-50, 51, (rows, 16)) for rows in allowed.shape)
+    scores = weights @ vectors.T
+    to_beat = scores.max(axis=1) - 1
+    winners, depths = best_without_random_access(weights, vectors, allowed, 5, to_beat)
+    for found, own, least in zip(winners, scores, to_beat):
+        assert set(np.flatnonzero(own > least)) <= set(found)
+    assert depths.sum() < best_without_random_access(weights, vectors, allowed, 5)[1].sum()
+
+
+@pytest.mark.parametrize("sizes", [{"block_rows": 8}, {"list_rows": 1}, {"list_rows": 7}])
+def test_many_blocks_give_the_brute_force_result_with_odd_rows(spark, sizes):
     rng = np.random.default_rng(1)
     usable = [(i, rng.integers(-3, 4, 5).tolist()) for i in range(60)]
     usable += [(100 + i, [3] * 5) for i in range(30)] + [(7, [1, 2]), usable[0], (-50, []), (150, [0] * 7)]
+    usable += [(160, [10**9] * 5), (170, [-(10**9)] * 5), (171, [1] * 3000)]
     unusable = [(None, [1] * 5), (200, None), (250, [1, None]), (300, [2**62, 1])]
     vectors = with_clashes(literal_table(spark, VECTORS, usable + unusable), "serial", "block", "score", "id")
-    found = top_k_search(vectors.where("vec_id % 10 = 0"), vectors, 5, block_rows=8)
+    found = top_k_search(vectors.where("vec_id % 10 = 0"), vectors, 5, **sizes)
     assert sorted(map(tuple, found.collect())) == brute_force(
         [v for v in usable if v[0] % 10 == 0], usable, 5
     )
 
 
+def test_a_few_copies_of_one_vector_still_fill_the_blocks_of_all_cores(spark):
+    dealt, blocks = _dealt(literal_table(spark, VECTORS, [(1, [1, 2])] * 600), "vec_id", "vector", 1000, 6)
+    sizes = dict(dealt.groupBy("block").count().collect())
+    assert blocks == len(sizes) == 6 and max(sizes.values()) < 150
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1])], [(0, [1]), (1, [-2]), (2, [5])]])
 def test_with_few_candidates_all_are_returned(spark, rows):
     vectors = literal_table(spark, VECTORS, rows)
