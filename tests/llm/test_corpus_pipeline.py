@@ -40,6 +40,14 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     )
 
 
+def test_a_run_leaves_only_the_mix_and_its_tokens_in_the_shared_folder(spark, tmp_path, new_copies):
+    rows = [(n, edited(prose(n % 6, 300), n, 1)) for n in range(12)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    pieces = run(spark, str(tmp_path))
+    assert new_copies() == 2
+    assert {piece.doc_id for piece in pieces.collect()} == set(range(6))
+
+
 def test_masking_leaves_odd_rows_as_they_are(spark):
     docs = documents(spark, [(None, text, None) for text in ODD_TEXTS * 2])
     assert Counter(mask_secrets(spark, docs, "").collect()) == Counter(docs.collect())
