@@ -7,50 +7,63 @@ The bigram counts are exact and unpruned, and stay distributed. The corpus is st
 ids. Each chunk sends its own counts to the tasks that own those bigrams, gets the corpus's totals
 back, and scores its documents. However common a bigram is, its owner sees it once per chunk, and
 where the chunks are too many for one task, a tree of relays merges their messages on the way.
+
+The vocabulary stays distributed too. Only the commonest words are broadcast; a chunk looks up the ids
+and counts of its other words by a join on their hashes.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridloom.llm.batches import Batches, bounds_of, slices
 from gridloom.llm.frames import per_worker, text_of
 from gridloom.llm.varints import pack_lists, unpack_lists
 from gridloom.llm.words import split_words
-from gridloom.sources.scratch import materialize
+from gridloom.sources.scratch import Relay, materialize
 
 # Two ids precede those of the words: the one that starts and ends a document, and that of any other word.
 BOUNDARY, UNKNOWN, FIRST_WORD = 0, 1, 2
 TARGET, BACKGROUND = 0, 1
+MIN_TARGET_COUNT = 2
+DRAFTS = "doc_ids array<bigint>, in_target array<boolean>, ids binary, rare_words array<bigint>"
+CHUNKS = "chunk bigint, doc_ids array<bigint>, in_target array<boolean>, ids binary, rare_counts binary"
 MESSAGES = "chunk bigint, bucket bigint, gaps binary, counts binary"
 ANSWERS = "chunk bigint, bucket bigint, counts binary"
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Vocabulary(NamedTuple):
-    """The hashes of the known words, and each model's count of every id."""
+    """What every task knows of a vocabulary of ``size`` ids.
+
+    ``hashes`` are those of the commonest words, known or not, and ``ids`` their ids. Per model, ``counts``
+    has the count of every id before those of the rare words, and ``totals`` the number of all tokens.
+    """
 
     hashes: pa.Array
+    ids: pa.Array
     counts: np.ndarray
+    totals: np.ndarray
+    size: int
 
     @property
-    def size(self) -> int:
+    def first_rare(self) -> int:
         return self.counts.shape[1]
 
 
 def cross_entropy_difference(
     documents: DataFrame,
     in_target: Column,
-    min_share: float = 1e-6,
+    head_words: int = 1 << 18,
     bigram_weight: float = 0.5,
     bucket_tokens: int = 1 << 21,
     fan_in: int = 1 << 18,
@@ -64,17 +77,17 @@ def cross_entropy_difference(
     document's own counts are left out when it is scored, so being part of a model gains it nothing.
 
     Tokens are the words, with A-Z in lower case, and the document's end. The vocabulary holds the
-    words that occur at least twice in the target and make up ``min_share`` of it, so never more than
-    ``1 / min_share``; all others count as one unknown word.
+    words that occur at least twice in the target, however many they are; all others count as one
+    unknown word.
 
-    A counting task holds the bigrams of about ``bucket_tokens`` tokens, from about ``fan_in`` chunks at
-    most. Neither changes a result.
+    At most ``head_words`` words are broadcast. A counting task holds the bigrams of about
+    ``bucket_tokens`` tokens, from about ``fan_in`` chunks at most. None of the three changes a result.
 
     A null or empty text is its end alone. Every row is counted and answered, whatever its id. Without
     a target, all words are unknown and the target model is uniform. Other columns are ignored.
     """
-    if not 0 <= bigram_weight < 1 or not 1e-7 <= min_share <= 1:
-        raise ValueError("the bigram weight must lie in [0, 1) and the least share in [1e-7, 1]")
+    if not 0 <= bigram_weight < 1:
+        raise ValueError("the bigram weight must lie in [0, 1)")
     if fan_in < 2:
         raise ValueError("a task must merge the counts of at least two chunks")
     texts = documents.select(
@@ -82,13 +95,10 @@ def cross_entropy_difference(
         F.coalesce(in_target, F.lit(False)).alias("in_target"),
         text_of(text_column).alias("text"),
     )
-    fitted = _fit_vocabulary(texts, min_share)
+    fitted, rare_words = _fit_vocabulary(texts, head_words)
     vocabulary = per_worker(documents.sparkSession, fitted)
     cores = documents.sparkSession.sparkContext.defaultParallelism
-    buckets = max(cores, math.ceil(fitted.counts[BACKGROUND].sum() / bucket_tokens))
-
-    def encode(batches: Batches) -> Iterator[pa.RecordBatch]:
-        return (_encode_chunk(batch, vocabulary()) for batch in slices(batches, "text"))
+    buckets = max(cores, math.ceil(fitted.totals[BACKGROUND] / bucket_tokens))
 
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
         chunks = (batch.slice(place, 1) for batch in batches for place in range(len(batch)))
@@ -97,12 +107,9 @@ def cross_entropy_difference(
     def score(chunk: pa.Table, totals: pa.Table) -> pa.Table:
         return _score_chunk(chunk, totals, vocabulary(), buckets, bigram_weight)
 
-    chunks = materialize(
-        texts.mapInArrow(encode, "doc_ids array<bigint>, in_target array<boolean>, ids binary").withColumn(
-            "chunk", F.monotonically_increasing_id()
-        )
-    )
-    totals = _answered(chunks.drop("doc_ids").mapInArrow(count, MESSAGES), chunks.count(), fan_in)
+    chunks = Relay().advance(_encoded, texts, vocabulary, rare_words)
+    messages = chunks.drop("doc_ids", "rare_counts").mapInArrow(count, MESSAGES)
+    totals = _answered(messages, chunks.count(), fan_in)
     return (
         chunks.groupBy("chunk")
         .cogroup(totals.groupBy("chunk"))
@@ -126,7 +133,9 @@ def _answered(messages: DataFrame, senders: int, fan_in: int) -> DataFrame:
     return relayed.cogroup(by_relay).applyInArrow(_hand_back, ANSWERS)
 
 
-def _fit_vocabulary(texts: DataFrame, min_share: float) -> Vocabulary:
+def _fit_vocabulary(texts: DataFrame, head_words: int) -> tuple[Vocabulary, DataFrame]:
+    """The part to broadcast, and the ``word``, ``id``, ``target`` and ``background`` count of the rest."""
+
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             words = split_words(pc.ascii_lower(batch["text"]))
@@ -144,17 +153,72 @@ def _fit_vocabulary(texts: DataFrame, min_share: float) -> Vocabulary:
         .agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
     )
 
-    def sums(rows: DataFrame) -> np.ndarray:
-        return np.array([total or 0 for total in rows.agg(F.sum("target"), F.sum("background")).first()])
+    is_word = F.col("word").isNotNull()
+    is_known = is_word & (F.col("target") >= MIN_TARGET_COUNT)
+
+    def sums(condition: Column) -> Column:
+        chosen = (F.when(condition, F.col(model)) for model in ("target", "background"))
+        return F.array(*(F.zeroifnull(F.sum(each)) for each in chosen))
+
+    n_known, *summed = counts.agg(F.count_if(is_known), sums(~is_word), sums(is_word), sums(is_known)).first()
+    ends, of_all, of_known = np.array(summed, np.int64)
+    size = FIRST_WORD + n_known
+    if size**2 > np.iinfo(np.int64).max:
+        raise OverflowError(f"the bigrams of {n_known} words cannot be numbered in 64 bits")
+
+    in_head = F.col("background") >= _head_floor(counts.where(is_word), head_words)
+    head = counts.where(is_word & in_head).toArrow().sort_by([("background", "descending")])
+    by_word = np.array([head["target"].to_numpy(), head["background"].to_numpy()])
+    has_id = by_word[TARGET] >= MIN_TARGET_COUNT
+    vocabulary = Vocabulary(
+        head["word"].combine_chunks(),
+        pa.array(np.where(has_id, FIRST_WORD + bounds_of(has_id)[:-1], UNKNOWN)),
+        np.column_stack([ends, of_all - of_known, by_word[:, has_id]]),
+        ends + of_all,
+        size,
+    )
+    return vocabulary, _numbered(counts.where(is_known & ~in_head), vocabulary.first_rare)
+
+
+def _head_floor(words: DataFrame, head_words: int) -> int:
+    """The least power of two that the background counts of at most ``head_words`` words reach."""
+    taken = 0
+    for bits, n_words in sorted(words.groupBy(F.length(F.bin("background"))).count().collect(), reverse=True):
+        taken += n_words
+        if taken > head_words:
+            return 1 << bits
+    return 1
 
-    totals, ends = sums(counts), sums(counts.where(F.col("word").isNull()))
-    known = counts.where(
-        F.col("word").isNotNull() & (F.col("target") >= max(2, min_share * int(totals[TARGET])))
+
+def _numbered(words: DataFrame, first: int) -> DataFrame:
+    """Add an ``id`` that counts from ``first`` without gaps, and is the same at every reading."""
+    stored = materialize(
+        words.withColumns({"part": F.spark_partition_id(), "id": F.monotonically_increasing_id()})
+    )
+    parts = stored.groupBy("part").agg(F.count("*").alias("n_words"), F.min("id").alias("least"))
+    start = first + F.sum("n_words").over(Window.orderBy("part")) - F.col("n_words")
+    shifts = parts.select("part", (start - F.col("least")).alias("shift"))
+    return stored.join(F.broadcast(shifts), "part").select(
+        *words.columns, (F.col("id") + F.col("shift")).alias("id")
     )
-    words = known.toArrow().sort_by("word")
-    by_word = np.array([words["target"].to_numpy(), words["background"].to_numpy()])
-    unknown = totals - ends - by_word.sum(axis=1)
-    return Vocabulary(words["word"].combine_chunks(), np.column_stack([ends, unknown, by_word]))
+
+
+def _encoded(texts: DataFrame, vocabulary: Callable[[], Vocabulary], rare_words: DataFrame) -> DataFrame:
+    """The texts as chunks of ids. A chunk asks once for each of its words that was not broadcast."""
+
+    def encode(batches: Batches) -> Iterator[pa.RecordBatch]:
+        return (_encode_chunk(batch, vocabulary()) for batch in slices(batches, "text"))
+
+    def resolve(draft: pa.Table, found: pa.Table) -> pa.Table:
+        return _resolve_chunk(draft, found, vocabulary())
+
+    drafts = materialize(
+        texts.mapInArrow(encode, DRAFTS).withColumn("chunk", F.monotonically_increasing_id())
+    )
+    asked = drafts.select(F.col("chunk").alias("asker"), F.posexplode("rare_words").alias("place", "word"))
+    found = asked.join(rare_words, "word").drop("word")
+    by_chunk = drafts.drop("rare_words").groupBy("chunk")
+    return by_chunk.cogroup(found.groupBy("asker")).applyInArrow(resolve, CHUNKS)
 
 
 def _count_both(values: np.ndarray, in_target: np.ndarray, size: int) -> np.ndarray:
@@ -172,13 +236,37 @@ def _unpack(packed: pa.Scalar) -> np.ndarray:
 
 
 def _encode_chunk(batch: pa.RecordBatch, vocabulary: Vocabulary) -> pa.RecordBatch:
-    """One row with the ids of some documents, each followed by a boundary."""
+    """One row with the ids of some documents, each followed by a boundary.
+
+    A word that was not broadcast has a provisional id: ``first_rare`` plus its place in ``rare_words``.
+    """
     words = split_words(pc.ascii_lower(batch["text"]))
-    places = pc.index_in(pa.array(words.hashes().view(np.int64)), vocabulary.hashes)
-    by_spelling = pc.add(places, FIRST_WORD).fill_null(UNKNOWN).to_numpy()
+    hashes = words.hashes().view(np.int64)
+    in_head = vocabulary.ids.take(pc.index_in(pa.array(hashes), vocabulary.hashes))
+    by_spelling = in_head.fill_null(vocabulary.first_rare).to_numpy().copy()
+    is_rare = by_spelling == vocabulary.first_rare
+    rare_words, places = np.unique(hashes[is_rare], return_inverse=True)
+    by_spelling[is_rare] += places
     ids = np.insert(by_spelling[words.codes], bounds_of(words.counts)[1:], BOUNDARY)
-    lists = [pa.ListArray.from_arrays([0, len(batch)], batch[name]) for name in ("doc_id", "in_target")]
-    return pa.record_batch([*lists, [_pack(ids)]], ["doc_ids", "in_target", "ids"])
+    *lists, rare_list = (
+        pa.ListArray.from_arrays([0, len(values)], values)
+        for values in (batch["doc_id"], batch["in_target"], pa.array(rare_words))
+    )
+    return pa.record_batch([*lists, [_pack(ids)], rare_list], ["doc_ids", "in_target", "ids", "rare_words"])
+
+
+def _resolve_chunk(draft: pa.Table, found: pa.Table, vocabulary: Vocabulary) -> pa.Table:
+    """The chunk with its final ids, and both models' counts of its rare words in the order of their ids."""
+    ids, found = _unpack(draft["ids"][0]), found.sort_by("id")
+    final = np.arange(ids.max() + 1)
+    final[vocabulary.first_rare :] = UNKNOWN
+    final[vocabulary.first_rare + found["place"].to_numpy()] = found["id"].to_numpy()
+    counts = np.concatenate([found["target"].to_numpy(), found["background"].to_numpy()])
+    return (
+        draft.select(["chunk", "doc_ids", "in_target"])
+        .append_column("ids", pa.array([_pack(final[ids])]))
+        .append_column("rare_counts", pa.array([_pack(counts)]))
+    )
 
 
 class Tokens(NamedTuple):
@@ -284,6 +372,9 @@ def _score_chunk(
     tokens = _tokens(chunk, vocabulary)
     bigram_counts = np.empty((2, len(tokens.bigrams)), np.int64)
     bigram_counts[:, _by_bucket(tokens.bigrams, buckets)[0]] = _unpack_counts(totals.sort_by("bucket"))
+    word_counts = np.hstack([vocabulary.counts, _unpack(chunk["rare_counts"][0]).reshape(2, -1)])
+    word_of, is_rare = tokens.ids.copy(), tokens.ids >= vocabulary.first_rare
+    word_of[is_rare] = vocabulary.first_rare + np.unique(tokens.ids[is_rare], return_inverse=True)[1]
 
     def in_own_document(values: np.ndarray, size: int) -> np.ndarray:
         _, group_of, counts = np.unique(
@@ -296,9 +387,9 @@ def _score_chunk(
     own_bigrams = in_own_document(tokens.bigram_of, len(tokens.bigrams))
 
     def loss(model: int, is_counted: np.ndarray | bool) -> np.ndarray:
-        words = vocabulary.counts[model][tokens.ids] - is_counted * own_words
+        words = word_counts[model][word_of] - is_counted * own_words
         pairs = bigram_counts[model][tokens.bigram_of] - is_counted * own_bigrams
-        total = vocabulary.counts[model].sum() - is_counted * lengths[tokens.documents]
+        total = vocabulary.totals[model] - is_counted * lengths[tokens.documents]
         # A token's history is the token before it; for a document's first, that is its own boundary.
         histories, bounds = np.roll(words, 1), bounds_of(lengths)
         histories[bounds[:-1]] = words[bounds[1:] - 1]

@@ -47,6 +47,24 @@ def test_losses_match_models_fitted_without_the_document(spark, target_below):
         assert tuple(row) == pytest.approx((*wanted, wanted[2] - wanted[3]))
 
 
+def test_a_word_seen_twice_is_known_however_large_the_target(spark):
+    rows = list(enumerate(["a " * 2_100_000, "plinth plinth", "plinth", "xqzv"]))
+    scores = by_id(cross_entropy_difference(documents(spark, rows), F.col("doc_id") < 2))
+    assert scores[2].target_loss < scores[3].target_loss
+    for wanted in brute_force(rows, lambda doc_id: doc_id < 2):
+        assert scores[wanted[0]][:4] == pytest.approx(wanted)
+
+
+@pytest.mark.parametrize("head_words", [0, 20])
+def test_words_that_are_not_broadcast_are_counted_exactly(cluster, head_words):
+    texts = [f"{prose(n, 100)} once{n} twice{n // 2}" + " junk" * 99 * (n > 20) for n in range(30)]
+    rows = list(enumerate([*texts, *ODD_TEXTS]))
+    table = documents(cluster, rows, parts=7)
+    scores = by_id(cross_entropy_difference(table, F.col("doc_id") < 15, head_words=head_words))
+    for wanted in brute_force(rows, lambda doc_id: doc_id < 15):
+        assert scores[wanted[0]][:4] == pytest.approx(wanted)
+
+
 def test_a_tree_of_relays_changes_no_score(spark):
     rows = list(enumerate([*ODD_TEXTS, *(prose(seed, 200) for seed in range(30))]))
     direct, relayed = (
