@@ -31,19 +31,27 @@ FIXED_KINDS = {
 GUESSED_KIND = "password"
 KINDS = (*FIXED_KINDS, GUESSED_KIND)
 
-_NAMES = (
-    r"pass(?:word|wd|phrase|code|wort)|pwd|[_.-]pass|secret|token|credentials?|kennwort|mot de passe"
+# Names that mean nothing but a credential, and those together with the ones that prose also uses.
+_CLEAR_NAMES = (
+    r"pass(?:word|wd|phrase|code|wort)|pwd|[_.-](?:pass|secret|token)|kennwort|mot de passe"
     r"|contraseña|(?:api|access|auth|private|secret)[_ -]?key"
 )
+_NAMES = rf"{_CLEAR_NAMES}|secret|token|credentials?"
+# Room for the longest name, with a quote and a separator.
+_LABEL_LENGTH = 16
 _VALUE = r"""(?:"([^"\n]+)"|'([^'\n]+)'|["']?([^\s"']*[^\s"'.,;:)\]}]))"""
-# In running text, a plain word is no value: that takes a quote, a digit, a symbol or an inner capital.
-_NO_PROSE = r"""(?=["']|\S{0,100}?(?:[\d@#$%&*_+=/]|(?-i:[a-z][A-Z])))"""
+# In running text, a plain word is no value: that takes a quote, a digit, a symbol, or an inner capital or
+# punctuation mark. Counting inner colons also keeps the search linear in a long run of labels.
+_NO_PROSE = r"""(?=["']|\S*?(?:[\d@#$%&*_+=/]|(?-i:[a-z][A-Z])|\S[!?^~-]\w|\S:\S))"""
+_NO_FLAG = r"(?!(?-i:--[a-z][a-z-]*)[.,;:)\]}]*(?!\S))"
 # Where a credential is expected. The last group that matched is the value.
 CONTEXTS = tuple(
     re.compile(pattern, _ANY_CASE)
     for pattern in (
         rf"""(?:{_NAMES})["']?[ \t]*(?:(?::=|=>|=)[ \t]*|:[ \t]*{_NO_PROSE}){_VALUE}""",
-        rf"(?:(?:{_NAMES}) (?:is|was|ist|est|es):?|--(?:{_NAMES})|bearer) +{_NO_PROSE}{_VALUE}",
+        rf"""(?:{_CLEAR_NAMES})["']?[ \t]*:(?![:=])[ \t]*{_VALUE}""",
+        rf"""(?:--(?:{_NAMES})|authorization["']?[ \t]*[:=][ \t]*["']?bearer) +{_NO_FLAG}{_VALUE}""",
+        rf"(?:(?:{_NAMES}) (?:is|was|ist|est|es):?|bearer) +{_NO_PROSE}{_VALUE}",
         r"://[^\s:/@]+:([^\s/@]+)@",
     )
 )
@@ -74,7 +82,8 @@ def scan_secrets(
     The kind "password" is any further value in a credential's context that takes at least
     ``10 ** min_log_guesses`` guesses, for an attacker who knows ``words``, dates, repeats and keyboard
     walks. That spares placeholders such as "changeme". It comes with its ``log_guesses`` and the
-    ``patterns`` of its cheapest segmentation.
+    ``patterns`` of its cheapest segmentation. Where the context may be prose, as after "the password is"
+    or "secret:", a plain unquoted word is no value; after "pwd:" or "--password" it is.
 
     A null or empty text has no secrets and stays as it is. Every row is scanned whole and on its own,
     without a shuffle. Input columns named like the two results are replaced.
@@ -110,7 +119,7 @@ def find_secrets(text: str, model: GuessModel, min_log_guesses: float) -> list[d
         for match in pattern.finditer(text)
         if len(match[1]) >= least
     ]
-    expected = {match.span(match.lastindex) for context in CONTEXTS for match in context.finditer(text)}
+    expected = {span for context in CONTEXTS for span in _value_spans(context, text)}
     known_end = {secret["start"]: secret["end"] for secret in sorted(secrets, key=lambda each: each["end"])}
     for start, end in expected:
         if known_end.get(start, start) >= end or INDIRECT.match(value := text[start:end]):
@@ -124,6 +133,17 @@ def find_secrets(text: str, model: GuessModel, min_log_guesses: float) -> list[d
     return sorted(secrets, key=lambda secret: (secret["start"], KINDS.index(secret["kind"]), secret["end"]))
 
 
+def _value_spans(context: re.Pattern, text: str) -> Iterator[tuple[int, int]]:
+    """The values in a context. An unquoted one may end in the next one's label, as in "password: pwd: x"."""
+    position = done = 0
+    while match := context.search(text, position):
+        start, end = match.span(match.lastindex)
+        if end > done:
+            yield start, end
+            done = end
+        position = match.end() if match.end() > end else max(start, end - _LABEL_LENGTH)
+
+
 def _is_placeholder(value: str, segments: list[Segment]) -> bool:
     """Whether a value is nothing but known words and separators, as "your_key_here" is."""
     return all(part.pattern == "word" or not value[part.start : part.end].strip("_-. ") for part in segments)

@@ -72,6 +72,44 @@ def test_only_hard_values_in_a_credential_context_are_added(text, expected):
     ] == expected
 
 
+# Made-up credentials.
+@pytest.mark.parametrize(
+    "context, value",
+    [
+        ("pwd: ", "xkqzvbnmwprt"),
+        ("login --password ", "xkqzvbnmwprt"),
+        ("login --token ", "xkqzvbnmwprt"),
+        ("DB_PASS: ", "xkqzvbnmwprt"),
+        ("access key: ", "xkqzvbnmwprt"),
+        ("Authorization: Bearer ", "xkqzvbnmwprt"),
+        ("passphrase: ", "plinth-ovary-quux"),
+        ("password: ", "Tiger!Moonbeam"),
+        *(("The password is ", f"Tiger{symbol}Moonbeam") for symbol in "!?^~-:"),
+        ("The token is ", "xkqzvbnmwprt" * 10 + "7"),
+        ("password: pwd: ", "xkqzvbnmwprt"),
+        ("secret: a-token: ", "Vq7#kL9!zp2X"),
+        ("login --token --password ", "xkqzvbnmwprt"),
+    ],
+)
+def test_a_hard_value_needs_no_early_digit(context, value):
+    text = f"{context}{value} and so on"
+    assert [text[each["start"] : each["end"]] for each in find_secrets(text, MODEL, 6)] == [value]
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        "pwd: changeme",
+        "login --password --dry-run",
+        "Password::generate",
+        "The secret is friendship! The password was forgotten?",
+        "The bearer receives nothing.",
+    ],
+)
+def test_placeholders_flags_and_prose_are_spared(text):
+    assert find_secrets(text, MODEL, 6) == []
+
+
 def fixed_spans(text):
     assigned = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", assigned, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
