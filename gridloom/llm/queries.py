@@ -14,7 +14,7 @@ from gridloom.llm.lm_scoring import cross_entropy_difference
 from gridloom.llm.mixing import Mixture, mix_sources, repeating
 from gridloom.llm.packing import pack_pieces
 from gridloom.llm.quality import RESULTS, fit_quality_rules, judge_quality
-from gridloom.llm.secret_scan import FIXED_KINDS, scan_secrets
+from gridloom.llm.secret_scan import FIXED_KINDS, KINDS, scan_secrets
 from gridloom.llm.sharding import assign_shards
 from gridloom.llm.tokenizing import tokenizer_path
 from gridloom.llm.top_k import quantize, top_k_search
@@ -80,14 +80,21 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """List where each document holds secrets, with counts and a digest of those of the fixed kinds."""
+    """List where each document holds secrets, with counts and a digest of those of the fixed kinds.
+
+    A span covers the whole match, so that of an assignment begins at its name.
+    """
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
+    def span(secret: Column) -> Column:
+        kind, start, end = secret["kind"], secret["match_start"], secret["end"]
+        order = F.struct(start, F.array_position(F.lit(list(KINDS)), kind), end)
+        return F.struct(order.alias("order"), F.concat_ws(":", kind, start, end).alias("text"))
+
     def listed(secrets: Column) -> Column:
-        places = F.transform(secrets, lambda each: F.concat_ws(":", each["kind"], each["start"], each["end"]))
-        return F.array_join(places, ",")
+        return F.array_join(F.sort_array(F.transform(secrets, span))["text"], ",")
 
     return scan_secrets(read_table(spark, folder, "documents").select("doc_id", "text")).select(
         "doc_id",

@@ -114,7 +114,7 @@ def fixed_spans(text):
     assigned = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", assigned, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
     spans = [
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, group, least) in enumerate(kinds)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -148,6 +148,18 @@ def test_the_fixed_kinds_match_plain_patterns(spark, tmp_path):
         assert set(spans) <= set(found[doc_id].spans.split(","))
 
 
+def test_an_assignment_is_listed_from_its_name_on(spark, tmp_path):
+    texts = [f'😀 token = "{HEX}"', f"{ACCESS}TOKEN=abcdefgh", "token=Hq7zR2mX9#vB4!k"]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = by_id(document_secrets(spark, str(tmp_path)))
+    assert [found[doc_id].spans for doc_id in range(3)] == [
+        "assign:2:43,hex:11:43",
+        "access:0:21,assign:16:30",
+        "assign:0:15,password:6:21",
+    ]
+    assert found[2].base_sha256 == hashlib.sha256(b"assign:0:15").hexdigest()
+
+
 def test_masking_changes_nothing_but_the_secrets(spark):
     long = prose(1, 100_000)
     rows = [
