@@ -7,8 +7,10 @@ its own aggregate, which lets Spark prune the ones that a plan doesn't use down
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,21 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Column | str) -> D
     return _one_per_key(rows, key, order, F.min_by)
 
 
+def thin_repeats(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
+    """Drop the rows that one with the same key and a greater ``order`` supersedes within their Arrow batch.
+
+    This is for plans that pick the last row after a shuffle by only a part of the key, before which Spark
+    reduces nothing. A much repeated key arrives as one row per batch, and no task holds more than a batch.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            last = pa.table(batch).group_by(list(key), use_threads=False).aggregate([(order, "max")])
+            yield batch.filter(pc.is_in(batch[order], last[f"{order}_max"]))
+
+    return rows.mapInArrow(thin, rows.schema)
+
+
 def _one_per_key(
     rows: DataFrame, key: Sequence[str], order: Column | str, pick: Callable[..., Column]
 ) -> DataFrame:

@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridloom.sources.scratch import materialize
+
 BROADCAST_ROWS = 500_000
 
 
@@ -74,3 +76,12 @@ def grid(rows: DataFrame, labels: DataFrame) -> DataFrame:
 def broadcast_if_few(rows: DataFrame, at_most: int) -> DataFrame:
     """Broadcast narrow rows of which there are known to be few; leave any others to a shuffled join."""
     return F.broadcast(rows) if at_most <= BROADCAST_ROWS else rows
+
+
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Compute and count narrow rows ahead of their joins, so that few of them cost the other side no shuffle.
+
+    Left to itself, Spark starts to shuffle the large side before it has measured the small one.
+    """
+    kept = materialize(rows)
+    return broadcast_if_few(kept, kept.count())

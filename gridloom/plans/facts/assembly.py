@@ -2,16 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gridloom.concurrency import run_together
+from gridloom.operators.joins import as_lookup, join_back
 from gridloom.plans.dimensions.keys import with_member_ids
-from gridloom.plans.facts.energy import roll_up_deliveries, with_derived_metrics, with_per_capita
+from gridloom.plans.facts.energy import (
+    PLANT,
+    derived_metrics,
+    per_capita,
+    populations,
+    roll_up_deliveries,
+    with_capacity,
+    with_population,
+    with_zone_generation,
+)
 from gridloom.plans.facts.weather import enrich_weather
 from gridloom.plans.star import DIMENSIONS, FACT_IDS, FACT_KEY, FACT_MEASURES, FACT_SCHEMA
 from gridloom.sources.inputs import Inputs
-from gridloom.sources.warehouse import Output, Table, Warehouse
+from gridloom.sources.scratch import materialize
+from gridloom.sources.warehouse import Output, Table, Warehouse, period_start
 
-STAGED_FACTS = Table("staging_fact_energy_weather", FACT_SCHEMA, time_column="ts")
+STAGED_FACTS = Table("staging_fact_energy_weather", FACT_SCHEMA, time_column="ts", codec="zstd")
+
+ROWS_PER_SORT = 1_000_000
+PLANT_YEAR = (*PLANT, "country_code", "year")
+CALENDAR_DIMENSIONS = ("date", "time")
+PLANT_DIMENSIONS = [name for name in DIMENSIONS if name not in (*CALENDAR_DIMENSIONS, "weather_condition")]
 
 
 def assemble_facts(
@@ -22,12 +40,28 @@ def assemble_facts(
     ``rolled_up`` has one row per time, zone and type, and ``weather`` one enriched row per site and
     time. Each side gets its measures and keys before the join multiplies the rows. That is cheaper,
     and keeps shares from depending on the number of sites. A missing measure or id is 0.
+
+    The energy rows are shuffled for the join while they are still narrow, and widened by lookups
+    afterwards. The facts come out in the order of their months, so storing them takes no sort.
     """
-    energy = with_per_capita(with_derived_metrics(rolled_up), indicators)
-    energy_dimensions = [name for name in DIMENSIONS if name != "weather_condition"]
+    energy, people, members = run_together(
+        rolled_up.sparkSession,
+        [
+            lambda: materialize(with_zone_generation(rolled_up), codec="zstd"),
+            lambda: as_lookup(populations(indicators)),
+            lambda: as_lookup(keys),
+        ],
+    )
+    ours, theirs = _country_moment("ts", "country_code"), _country_moment("observed_at", "observed_in")
+    placed = energy.repartition(_sorting_tasks(energy), *ours).withColumn("year", F.year("ts"))
+    described = join_back(placed, as_lookup(_plant_years(energy, people, members)), PLANT_YEAR)
+    observed = with_member_ids(weather, members, "weather_condition").withColumnsRenamed(
+        {"ts": "observed_at", "country_code": "observed_in"}
+    )
     return (
-        with_member_ids(energy, keys, *energy_dimensions)
-        .join(with_member_ids(weather, keys, "weather_condition"), ["ts", "country_code"], "left")
+        with_member_ids(described, members, *CALENDAR_DIMENSIONS)
+        .withColumns({**derived_metrics(), **per_capita()})
+        .join(observed, [left == right for left, right in zip(ours, theirs)], "left")
         .select(*FACT_KEY, *FACT_IDS, *FACT_MEASURES)
         .fillna(0)
     )
@@ -36,7 +70,7 @@ def assemble_facts(
 def facts_from(inputs: Inputs, readings: DataFrame, weather: DataFrame, climate: DataFrame) -> DataFrame:
     """The facts of staged deliveries, with the folder's indicators and keys."""
     return assemble_facts(
-        roll_up_deliveries(readings),
+        roll_up_deliveries(readings, _sorting_tasks(readings)),
         enrich_weather(weather, climate),
         inputs.read("indicator_values"),
         inputs.read("dimension_keys"),
@@ -59,3 +93,22 @@ def fact_build(spark: SparkSession, folder: str, output: Output = None) -> DataF
     with warehouse.log.run("FACT_PROCESSING") as run:
         run.records = warehouse.replace(STAGED_FACTS, facts_from(inputs, *staged_series(inputs)))
     return warehouse.read(STAGED_FACTS)
+
+
+def _plant_years(energy: DataFrame, people: DataFrame, keys: DataFrame) -> DataFrame:
+    """The capacity, population and ids that a plant's rows share within a year, looked up once for all."""
+    years = energy.groupBy(*PLANT, "country_code", F.year("ts").alias("year")).agg(
+        F.min("ts").alias("ts"), F.max("generation_amount").alias("generation_amount")
+    )
+    described = with_member_ids(with_population(with_capacity(years), people), keys, *PLANT_DIMENSIONS)
+    return described.drop("ts", "generation_amount", "population_year")
+
+
+def _sorting_tasks(rows: DataFrame) -> int:
+    """Enough tasks to sort the rows in memory. Spark would go by their much smaller compressed size."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // ROWS_PER_SORT + 1)
+
+
+def _country_moment(ts: str, country: str) -> list[Column]:
+    """The key on which energy meets weather. The month adds nothing to it but the order of the result."""
+    return [period_start(ts, "month"), F.col(ts), F.col(country)]

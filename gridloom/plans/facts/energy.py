@@ -17,7 +17,7 @@ from gridloom.functions.energy import (
     is_feed,
 )
 from gridloom.functions.values import first_match, or_else, percentage, ratio
-from gridloom.operators.dedupe import last_per_key
+from gridloom.operators.dedupe import last_per_key, thin_repeats
 from gridloom.operators.joins import asof_join, join_back
 from gridloom.plans.series import READING_KEY, current_feed, current_readings, loads_and_forecasts
 from gridloom.sources.inputs import Inputs
@@ -25,6 +25,7 @@ from gridloom.sources.warehouse import Output, Table, Warehouse
 
 ENERGY_FEEDS = (ACTUAL_LOAD, FORECAST, GENERATION)
 ENERGY_KEY = ("ts", "country_code", "zone_code", "generation_type")
+PLANT = ("zone_code", "generation_type")
 
 SAMPLE_ROWS = 100
 ENERGY_SAMPLE = Table(
@@ -67,19 +68,19 @@ def roll_up(current: DataFrame) -> DataFrame:
     return _roll_up_moments(current.where(is_feed(*ENERGY_FEEDS)).repartition("ts", "zone_code"))
 
 
-def roll_up_deliveries(readings: DataFrame) -> DataFrame:
+def roll_up_deliveries(readings: DataFrame, tasks: int | None = None) -> DataFrame:
     """:func:`roll_up` of the last delivery of each reading.
 
-    Picking a string per key would make Spark sort the largest table twice. So the country joins the
-    key, which leaves numbers to a hash aggregation, and the rare reading that was delivered for two
-    countries is settled after the roll-up's own shuffle.
+    The largest table is shuffled once: the last deliveries are picked after the roll-up's own shuffle.
+    That has as many ``tasks`` as given, or else as Spark chooses.
     """
-    is_last = F.col("reading_id") == F.max("reading_id").over(Window.partitionBy(*READING_KEY))
+    deliveries = readings.where(is_feed(*ENERGY_FEEDS)).select(
+        *READING_KEY, "country_code", "quantity", "reading_id"
+    )
+    is_last = F.row_number().over(Window.partitionBy(*READING_KEY).orderBy(F.desc("reading_id"))) == 1
+    thinned, moment = thin_repeats(deliveries, READING_KEY, "reading_id"), ("ts", "zone_code")
     return _roll_up_moments(
-        readings.where(is_feed(*ENERGY_FEEDS))
-        .groupBy(*READING_KEY, "country_code")
-        .agg(F.max_by("quantity", "reading_id").alias("quantity"), F.max("reading_id").alias("reading_id"))
-        .repartition("ts", "zone_code")
+        (thinned.repartition(tasks, *moment) if tasks else thinned.repartition(*moment))
         .withColumn("quantity", F.when(is_last, F.col("quantity")))
         .where(F.col("quantity").isNotNull())
     )
@@ -101,23 +102,36 @@ def _roll_up_moments(current: DataFrame) -> DataFrame:
 
 
 def with_derived_metrics(energy: DataFrame) -> DataFrame:
-    """Add forecast deviation, renewable share and capacity factor to rolled-up rows.
+    """Add forecast deviation, renewable share and capacity factor to rolled-up rows."""
+    measured = with_capacity(with_zone_generation(energy)).withColumns(derived_metrics())
+    return measured.drop("zone_generation", "capacity")
+
+
+def with_zone_generation(energy: DataFrame) -> DataFrame:
+    """Add ``zone_generation``, the output of all types of the row's zone and time."""
+    total = F.sum("generation_amount").over(Window.partitionBy("ts", "zone_code"))
+    return energy.withColumn("zone_generation", total)
 
-    The greatest output that a zone's type ever had stands in for its capacity. It is aggregated and
-    joined back, since a window would put the whole series into one task.
+
+def with_capacity(energy: DataFrame) -> DataFrame:
+    """Add the greatest output that a zone's type ever had, which stands in for its ``capacity``.
+
+    It is aggregated and joined back, since a window would put the whole series into one task.
     """
-    amount, plant = F.col("generation_amount"), ["zone_code", "generation_type"]
-    capacities = energy.groupBy(*plant).agg(F.max(amount).alias("capacity"))
-    share = percentage(amount, F.sum(amount).over(Window.partitionBy("ts", "zone_code")))
+    return join_back(energy, energy.groupBy(*PLANT).agg(F.max("generation_amount").alias("capacity")), PLANT)
+
+
+def derived_metrics() -> dict[str, Column]:
+    """The measures of rolled-up rows that have their ``zone_generation`` and ``capacity``."""
+    amount = F.col("generation_amount")
+    share = percentage(amount, F.col("zone_generation"))
     is_renewable = F.col("generation_type").isin(*RENEWABLE_TYPES)
     deviation = forecast_deviation(F.col("actual_consumption"), F.col("forecasted_consumption"))
-    shared = energy.withColumn("renewable_percentage", or_else(F.when(is_renewable, share), 0.0))
-    return join_back(shared, capacities, plant).select(
-        *energy.columns,
-        deviation.alias("consumption_deviation"),
-        "renewable_percentage",
-        ratio(amount, F.col("capacity")).alias("capacity_factor"),
-    )
+    return {
+        "consumption_deviation": deviation,
+        "renewable_percentage": or_else(F.when(is_renewable, share), 0.0),
+        "capacity_factor": ratio(amount, F.col("capacity")),
+    }
 
 
 def populations(values: DataFrame) -> DataFrame:
@@ -135,8 +149,17 @@ def populations(values: DataFrame) -> DataFrame:
 
 def with_per_capita(rows: DataFrame, values: DataFrame) -> DataFrame:
     """Divide ``actual_consumption`` by the latest population known for the row's year."""
-    peopled = asof_join(rows, populations(values), ["country_code"], F.year("ts"), "population_year")
-    return peopled.withColumn("per_capita_consumption", F.col("actual_consumption") / F.col("population"))
+    return with_population(rows, populations(values)).withColumns(per_capita())
+
+
+def with_population(rows: DataFrame, people: DataFrame) -> DataFrame:
+    """Add the latest of the :func:`populations` that is known for the row's country and year."""
+    return asof_join(rows, people, ["country_code"], F.year("ts"), "population_year")
+
+
+def per_capita() -> dict[str, Column]:
+    """The consumption per inhabitant of rows that have their ``population``."""
+    return {"per_capita_consumption": F.col("actual_consumption") / F.col("population")}
 
 
 def write_energy_sample(warehouse: Warehouse, readings: DataFrame) -> None:

@@ -39,13 +39,22 @@ _REPLACE, _APPEND, _PATCH = "replace", "append", "patch"
 _PERIOD_STARTS = {"month": month_start, "day": F.to_date}
 
 
+def period_start(time_column: str, period: str) -> Column:
+    """A time partition is named by its first date; rows without a time go to the earliest.
+
+    Spark writes rows that already come in the order of this expression without sorting them again.
+    """
+    day = or_else(F.to_date(time_column), EARLIEST_DATE)
+    return or_else(_PERIOD_STARTS[period](day), EARLIEST_DATE)
+
+
 @dataclass(frozen=True)
 class Table:
     """The declaration of a stored table.
 
     ``key`` is what identifies a row in appends and merges. A table is partitioned either by the
     period that ``time_column`` falls into or by the values of ``split_by``. A ``period`` of its own
-    overrides the warehouse's.
+    overrides the warehouse's, and a ``codec`` the session's compression.
     """
 
     name: str
@@ -55,6 +64,7 @@ class Table:
     split_by: str | None = None
     file_format: str = "parquet"
     period: str | None = None
+    codec: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -216,8 +226,7 @@ class Warehouse:
         return table.period or self._period
 
     def _period_of(self, table: Table) -> Column:
-        """A time partition is named by its first date; rows without a time go to the earliest."""
-        return or_else(_PERIOD_STARTS[self._period_name(table)](table.time_column), EARLIEST_DATE)
+        return period_start(table.time_column, self._period_name(table))
 
     def _partition_column(self, table: Table) -> str:
         return f"of_{table.split_by or self._period_name(table)}"
@@ -266,6 +275,8 @@ class Warehouse:
         writer = rows.observe(written, F.count("*").alias("rows")).write.mode("append")
         if table.is_partitioned:
             writer = writer.partitionBy(partition)
+        if table.codec:
+            writer = writer.option("compression", table.codec)
         with self.atomic():
             folder = self._next_folder(table, mode)
             writer.options(**write_options(table.file_format, rows)).save(folder.path, table.file_format)
