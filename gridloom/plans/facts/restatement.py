@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from gridloom.functions.energy import is_feed
 from gridloom.functions.times import instant
 from gridloom.functions.values import any_of, first_match
-from gridloom.operators.joins import join_back, null_safe_join, union_all
+from gridloom.operators.joins import as_lookup, join_back, union_all
 from gridloom.plans.facts.assembly import STAGED_FACTS, facts_from, staged_series
-from gridloom.plans.facts.energy import ENERGY_FEEDS
+from gridloom.plans.facts.energy import ENERGY_FEEDS, PLANT
 from gridloom.plans.star import FACT_KEY, FACT_MEASURES
 from gridloom.sources.inputs import Inputs, narrowed
 from gridloom.sources.literals import literal_table
@@ -47,29 +47,25 @@ def restate_dates(inputs: Inputs, warehouse: Warehouse, dates: list[date]) -> in
     periods = warehouse.periods_of(STAGED_FACTS, literal_table(inputs.spark, "ts date", zip(dates)))
     stored = warehouse.read(STAGED_FACTS, periods)
     rebuilt = _with_known_capacity(facts_from(inputs, *series), stored)
-    return warehouse.replace_partitions(
-        STAGED_FACTS, stored.where(~_falls_on(dates)).unionByName(rebuilt), periods
-    )
+    # Two writes, as a union would lose the order of the rebuilt facts and have them all sorted again.
+    with warehouse.atomic():
+        written = warehouse.replace_partitions(STAGED_FACTS, rebuilt, periods)
+        return written + warehouse.append(STAGED_FACTS, stored.where(~_falls_on(dates)))
 
 
 def compare_facts(before: DataFrame, after: DataFrame, dates: list[date]) -> DataFrame:
-    """Count the outcomes per zone and day. Only the facts of ``dates`` can differ and are joined."""
-    measures = [name for name in FACT_MEASURES if name != "capacity_factor"]
-    old, new = (
-        facts.where(_falls_on(dates)).select(*FACT_KEY, F.struct(*measures).alias(side))
-        for facts, side in ((before, "old"), (after, "new"))
-    )
-    differs = any_of(F.abs(F.col("old")[name] - F.col("new")[name]) > LEAST_REVISION for name in measures)
-    outcome = first_match(
-        [
-            (F.col("old").isNull(), "inserted"),
-            (F.col("new").isNull(), "deleted"),
-            (differs, "revised"),
-        ], "kept"
+    """Count the outcomes per zone and day. Only the facts of ``dates`` can differ.
+
+    Those of a date that had none are all inserted, so only the remaining dates are compared fact by fact.
+    """
+    stored_dates = before.where(_falls_on(dates)).select(F.to_date("ts")).distinct()
+    is_restated = _falls_on([day for (day,) in stored_dates.collect()])
+    others = after.where(~is_restated).select(
+        "zone_code", "ts", F.when(_falls_on(dates), "inserted").otherwise("kept")
     )
-    compared = null_safe_join(old, new, FACT_KEY, "full").select("zone_code", "ts", outcome.alias("outcome"))
     return (
-        compared.union(after.where(~_falls_on(dates)).select("zone_code", "ts", F.lit("kept")))
+        _outcomes(before.where(is_restated), after.where(is_restated))
+        .union(others)
         .groupBy("zone_code", F.to_date("ts").alias("fact_date"))
         .agg(
             *(F.count_if(F.col("outcome") == name).alias(name) for name in OUTCOMES),
@@ -101,12 +97,30 @@ def _falls_on(dates: list[date], time_column: str = "ts") -> Column:
     return F.to_date(time_column).isin(dates)
 
 
+def _outcomes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The ``outcome`` of each fact. A state has it at most once, so its signed measures add up to its change.
+
+    The facts of a zone and time repeat most of their values. Shuffled side by side, they compress well.
+    """
+    measures, sign = [name for name in FACT_MEASURES if name != "capacity_factor"], F.col("sign")
+    differs = any_of(F.abs(F.sum(sign * F.col(name))) > LEAST_REVISION for name in measures)
+    outcome = first_match(
+        [(F.min(sign) > 0, "inserted"), (F.max(sign) < 0, "deleted"), (differs, "revised")], "kept"
+    )
+    return (
+        union_all(facts.withColumn("sign", F.lit(side)) for facts, side in ((old, -1.0), (new, 1.0)))
+        .repartition("ts", "zone_code")
+        .groupBy(*FACT_KEY)
+        .agg(outcome.alias("outcome"))
+        .select("zone_code", "ts", "outcome")
+    )
+
+
 def _with_known_capacity(rebuilt: DataFrame, stored: DataFrame) -> DataFrame:
     """A few dates rarely hold a plant's peak. The stored factors reveal it, without a scan of all history."""
-    plant = ["zone_code", "generation_type"]
     amount, factor = F.col("generation_amount"), F.col("capacity_factor")
-    capacities = stored.where(factor != 0).groupBy(*plant).agg(F.max(amount / factor).alias("capacity"))
+    capacities = stored.where(factor != 0).groupBy(*PLANT).agg(F.max(amount / factor).alias("capacity"))
     capacity = F.greatest("capacity", F.try_divide(amount, factor))
-    return join_back(rebuilt, capacities, plant).withColumn(
+    return join_back(rebuilt, as_lookup(capacities), PLANT).withColumn(
         "capacity_factor", F.coalesce(amount / capacity, factor)
     ).drop("capacity")

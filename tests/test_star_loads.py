@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from gridloom.plans.facts import restatement
 from gridloom.plans.facts.assembly import STAGED_FACTS
@@ -11,6 +12,7 @@ from gridloom.plans.loads import profile_star
 from gridloom.plans.loads.backfill import LoadCounts
 from gridloom.plans.loads.rebuild import FACTS
 from gridloom.plans.runs import versioned
+from gridloom.plans.star import FACT_KEY, FACT_MEASURES
 from gridloom.sources.inputs import Inputs
 from gridloom.sources.literals import literal_table
 from gridloom.sources.warehouse import Warehouse
@@ -93,6 +95,22 @@ def test_a_restatement_counts_its_changes_and_leaves_other_dates_alone(spark, in
     assert logged(warehouse, "FACT_RESTATEMENT")[-1]["records_processed"] == 2
 
 
+def test_the_measures_of_a_date_without_earlier_facts_are_never_compared(spark):
+    def facts(days):
+        measure = F.when(F.col("id") == 0, float(days)).otherwise(F.raise_error("a new date was compared"))
+        return (
+            spark.range(days)
+            .withColumns({**dict.fromkeys(FACT_KEY, F.lit("A")), **dict.fromkeys(FACT_MEASURES, measure)})
+            .withColumn("ts", F.date_add(F.lit(JANUARY), F.col("id").cast("int")).cast("timestamp_ntz"))
+        )
+
+    report = restatement.compare_facts(facts(1), facts(2), [JANUARY, date(2024, 1, 2)])
+    assert values(report, *report.columns[1:]) == [
+        (JANUARY, 0, 0, 1, 0, 1),
+        (date(2024, 1, 2), 1, 0, 0, 0, 1),
+    ]
+
+
 def test_classified_profiles_match_their_sql_and_change_only_the_profile_id(spark, tables, warehouse):
     profiles = profile_star.profile_star_load(spark, tables.path, warehouse)
     assert_same_rows(profiles.drop(profile_star.PROFILE_ID), tables.expected("profile_fact_counts"))
