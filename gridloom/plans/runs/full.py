@@ -28,10 +28,10 @@ from gridloom.plans.quality.integrity import UnresolvedKeys, orphan_keys
 from gridloom.plans.quality.nulls import publish_without_nulls
 from gridloom.plans.runs.process_log import FULL_LOAD, refuse_overlap
 from gridloom.plans.series import READING_KEY
-from gridloom.plans.star import DIMENSIONS, UNKNOWN_ID
+from gridloom.plans.star import DIMENSIONS, FACT_IDS, UNKNOWN_ID
 from gridloom.sources.inputs import Inputs
 from gridloom.sources.run_log import RUNNING
-from gridloom.sources.warehouse import Output, Table, Warehouse
+from gridloom.sources.warehouse import Output, Table, Warehouse, period_start
 
 
 def located(warehouse: Warehouse, table: Table) -> DataFrame:
@@ -57,11 +57,12 @@ def star_facts(warehouse: Warehouse, points: DataFrame, keys: DataFrame, load_ti
         located(warehouse, STAGED_WEATHER).withColumn("obs_id", delivery),
         located(warehouse, STAGED_CLIMATE).withColumn("climate_id", delivery),
     )
-    sums = points.groupBy(*key, "doc_id").agg(F.sum("quantity").alias("quantity"))
+    # Shuffled as the roll-up needs them, the points are summed, chosen and rolled up in the same tasks.
+    sums = points.repartition("ts", "zone_code").groupBy(*key, "doc_id").agg(F.sum("quantity").alias("quantity"))
     facts = assemble_facts(
         roll_up(last_per_key(sums, key, "doc_id")), weather, staged_indicators(warehouse), keys
     )
-    return loaded_rows(FACTS, facts.withColumn("fact_date", F.to_date("ts")), load_time)
+    return loaded_rows(FACTS, facts.withColumn("fact_date", period_start("ts", "day")), load_time)
 
 
 def publish_star(
@@ -77,7 +78,10 @@ def publish_star(
         with warehouse.log.run("KEY_VALIDATION"):
             stored = {name: warehouse.read(table) for name, table in DIMENSIONS.items()}
             links = stored["weather_zone"].select("bidding_zone_id")
-            pointers = union_all([warehouse.read(FACTS).withColumnRenamed("row_id", "fact_id"), links])
+            # Each id column shrinks to its few values on its own, so no fact is unfolded into seven rows.
+            written = warehouse.read(FACTS)
+            used = [written.select(name).distinct() for name in FACT_IDS]
+            pointers = union_all([*used, links]).withColumn("fact_id", F.lit(None).cast("long"))
             if orphan := orphan_keys(pointers, keys_of(stored)).first():
                 raise UnresolvedKeys(f"no member has the {orphan['key_column']} {orphan['key_value']}")
     return run.records
@@ -163,23 +167,22 @@ def daily_totals(facts: DataFrame) -> DataFrame:
     reduced to one value before it is summed.
     """
     has_weather = F.col("weather_condition_id") != UNKNOWN_ID
-    counts = [F.sum(name).alias(name) for name in ("fact_rows", "weather_rows")]
+    day = ["zone_code", "fact_date"]
+    energy_rows = facts.groupBy("ts", "zone_code", "generation_type").agg(
+        F.count("*").alias("fact_rows"),
+        F.count_if(has_weather).alias("weather_rows"),
+        F.max("generation_amount").alias("generation_total"),
+    )
+    moments = facts.groupBy("ts", "zone_code").agg(F.max("actual_consumption").alias("consumption_total"))
+
+    def per_day(rows: DataFrame, *names: str) -> DataFrame:
+        dated = rows.withColumn("fact_date", F.to_date("ts"))
+        return dated.groupBy(*day).agg(*(F.sum(name).alias(name) for name in names))
+
     return (
-        facts.groupBy("ts", "zone_code", "generation_type")
-        .agg(
-            F.count("*").alias("fact_rows"),
-            F.count_if(has_weather).alias("weather_rows"),
-            F.max("actual_consumption").alias("consumption"),
-            F.max("generation_amount").alias("generation"),
-        )
-        .groupBy("ts", "zone_code")
-        .agg(*counts, F.max("consumption").alias("consumption"), F.sum("generation").alias("generation"))
-        .groupBy("zone_code", F.to_date("ts").alias("fact_date"))
-        .agg(
-            *counts,
-            F.sum("consumption").alias("consumption_total"),
-            F.sum("generation").alias("generation_total"),
-        )
+        per_day(energy_rows, "fact_rows", "weather_rows", "generation_total")
+        .join(per_day(moments, "consumption_total"), day, "left")
+        .select(*day, "fact_rows", "weather_rows", "consumption_total", "generation_total")
     )
 
 

@@ -18,6 +18,7 @@ from tests.support import brute_force, rows
 from tests.support.failures import Stopped, stop
 from tests.support.rows import at
 from tests.support.tables import STATEMENTS, assert_same_rows, logged, pick, records, values
+from tests.test_query_plans import plan
 
 
 def statuses(warehouse, process_name):
@@ -115,6 +116,15 @@ def test_an_open_attempt_at_the_same_run_must_be_taken_over(spark, inputs, wareh
     assert first == second != 0
 
 
+def test_staged_points_are_shuffled_once_on_their_way_into_the_roll_up(spark, odd, warehouse, monkeypatch):
+    plans = []
+    monkeypatch.setattr(full, "assemble_facts", lambda rolled_up, *_: stop(plans.append(plan(rolled_up))))
+    points = Inputs(spark, odd.path).read("energy_readings").withColumnRenamed("reading_id", "doc_id")
+    with pytest.raises(Stopped):
+        full.star_facts(warehouse, points, None, at("2024-08-01"))
+    assert plans[0].count("- Exchange") == 1
+
+
 def expected_full_summary(tables):
     countries = {zone["zone_code"]: zone["country_code"] for zone in tables.rows("bidding_zones")}
     points = [
