@@ -27,6 +27,7 @@ from gridloom.plans.loads.rebuild import FACTS
 from gridloom.plans.runs.full import daily_totals, located, publish_star, staged_indicators, star_facts
 from gridloom.plans.star import DIMENSIONS, UNKNOWN_ID, id_column
 from gridloom.sources.inputs import Inputs
+from gridloom.sources.scratch import materialize
 from gridloom.sources.warehouse import Output, Warehouse
 
 
@@ -48,20 +49,13 @@ class VersionedLoad:
 
     def merge_dimensions(self) -> None:
         """Merge the three histories, and stage them with the other dimensions, which lose no member."""
-        warehouse, zones = self.warehouse, self.inputs.read("bidding_zones")
-        stage_indicators(self.inputs, warehouse, self.run_date if self.catches_up else None)
-        stage_profiles(warehouse, integrate(staged_indicators(warehouse), zones))
+        warehouse = self.warehouse
+        _, plain = run_together(warehouse.spark, [self._stage_profiles, self._plain_dimensions])
         with warehouse.log.run("DIMENSION_PROCESSING") as run:
+            zones = self.inputs.read("bidding_zones")
             merge_histories(warehouse, zones, warehouse.read(PROFILES), self.run_date)
-            dimensions = {name: warehouse.read(table) for name, table in HISTORIES.items()}
-            observed = located(warehouse, STAGED_MARKET)
-            for name, built in plain_dimensions(
-                warehouse.spark, years_around(self.run_date), observed
-            ).items():
-                stored = warehouse.read(DIMENSIONS[name]).where(F.col(id_column(name)) != UNKNOWN_ID)
-                new = missing_rows(DIMENSIONS[name].conform(built), stored, [id_column(name)])
-                dimensions[name] = stored.unionByName(new)
-            run.records = stage_dimensions(warehouse, dimensions)
+            histories = {name: warehouse.read(table) for name, table in HISTORIES.items()}
+            run.records = stage_dimensions(warehouse, {**histories, **plain})
 
     def add_facts(self) -> None:
         """Add the zones and times that have no facts yet, pointing to the versions that are current now."""
@@ -74,31 +68,56 @@ class VersionedLoad:
             points = points.where(F.col("ts") < instant(self.run_date))
         facts = star_facts(
             warehouse,
-            missing_rows(points, warehouse.read_dates(FACTS, self.dates), ["ts", "zone_code"]),
+            unloaded_points(points, warehouse.read_dates(FACTS, self.dates)),
             lookup_keys(current, self.inputs.read("bidding_zones")),
             datetime.combine(self.run_date, time()),
         )
         numbered = facts.withColumn("row_id", F.col("row_id") + greatest_id(warehouse.read(FACTS), "row_id"))
         publish_star(warehouse, dimensions, numbered, add=True)
 
+    def _stage_profiles(self) -> None:
+        stage_indicators(self.inputs, self.warehouse, self.run_date if self.catches_up else None)
+        profiles = integrate(staged_indicators(self.warehouse), self.inputs.read("bidding_zones"))
+        stage_profiles(self.warehouse, profiles)
+
+    def _plain_dimensions(self) -> dict[str, DataFrame]:
+        """The stored members of the dimensions without versions, and the new ones. They need no indicator."""
+        warehouse, dimensions = self.warehouse, {}
+        observed = materialize(located(warehouse, STAGED_MARKET).select("ts").distinct())
+        for name, built in plain_dimensions(warehouse.spark, years_around(self.run_date), observed).items():
+            stored = warehouse.read(DIMENSIONS[name]).where(F.col(id_column(name)) != UNKNOWN_ID)
+            new = missing_rows(DIMENSIONS[name].conform(built), stored, [id_column(name)])
+            dimensions[name] = stored.unionByName(new)
+        return dimensions
+
+
+def unloaded_points(points: DataFrame, facts: DataFrame) -> DataFrame:
+    """The points whose zone and time have no fact. Those after the last stored date need no comparison."""
+    moment = ["ts", "zone_code"]
+    (last_date,) = facts.agg(F.max(F.to_date("ts"))).first()
+    if last_date is None:
+        return points
+    is_later = F.to_date("ts") > last_date
+    earlier = missing_rows(points.where(~is_later), facts.select(*moment).distinct(), moment)
+    return earlier.unionByName(points.where(is_later))
+
 
 def versions_per_day(warehouse: Warehouse) -> DataFrame:
     """The stored facts per zone and day, with the zone and profile versions that they point to."""
 
-    def linked(dimension: str, *attributes: str) -> DataFrame:
-        """Where a day was filled by several loads, the latest of its versions stands for it."""
+    def versions(dimension: str, *attributes: str) -> DataFrame:
         name = id_column(dimension)
         members = warehouse.read(DIMENSIONS[dimension]).where(F.col(name) != UNKNOWN_ID)
-        used = facts.groupBy(*day).agg(F.max(name).alias(name))
-        return used.join(members.selectExpr(name, *attributes), name, "left").drop(name)
+        return members.selectExpr(name, *attributes)
 
     facts, day = warehouse.read(FACTS), ["zone_code", "fact_date"]
-    return (
-        daily_totals(facts)
-        .select(*day, "fact_rows", "generation_total")
-        .join(linked("bidding_zone", "data_year", "population", "valid_from", "is_current"), day)
-        .join(linked("socioeconomic_profile", "unemployment_rate", "valid_from AS profile_valid_from"), day)
-    )
+    zone_id, profile_id = ids = id_column("bidding_zone"), id_column("socioeconomic_profile")
+    zones = versions("bidding_zone", "data_year", "population", "valid_from", "is_current")
+    profiles = versions("socioeconomic_profile", "unemployment_rate", "valid_from AS profile_valid_from")
+    # Where a day was filled by several loads, the latest of its versions stands for it.
+    used = facts.groupBy(*day).agg(*(F.max(name).alias(name) for name in ids))
+    linked = used.join(zones, zone_id, "left").join(profiles, profile_id, "left").drop(*ids)
+    return daily_totals(facts).select(*day, "fact_rows", "generation_total").join(linked, day)
 
 
 def versioned_warehouse_run(
