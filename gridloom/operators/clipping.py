@@ -3,59 +3,117 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import count
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from gridloom.operators.joins import null_safe_join, union_all
+from gridloom.sources.literals import struct_type
 from gridloom.sources.scratch import materialize
 
 # A value on the limit stays, although rounding may put it beyond by these shares of spread and level.
 SPREAD_ROUNDING = 1e-9
 LEVEL_ROUNDING = 1e-13
 
+# About how many of a group's lowest values, and of its highest, a pass hands to one task.
+TAIL_VALUES = 250_000
+# Until a group is settled, only its size, its rounds and the bounds of what it keeps hold.
+STATE = """
+    rounds int, kept bigint, removed bigint, mean double, stddev double, min_kept double, max_kept double,
+    _size bigint, _is_settled boolean
+"""
+
 
 def sigma_clip(rows: DataFrame, key: Sequence[str], value: str, sigmas: float) -> DataFrame:
     """Remove values more than ``sigmas`` deviations from their group's mean until none is left.
 
     Gives one row per group: the ``rounds`` that removed something, the values ``kept`` and
     ``removed``, and ``mean``, population ``stddev``, ``min_kept`` and ``max_kept`` of the kept.
+
+    The values are stored once, in sorted blocks of what one task had of a group. No group need fit into a
+    task: clipping only eats into the tails, and all values between them count by their moments.
     """
     if sigmas <= 1:
         raise ValueError("clipping at one deviation or less can remove every value")
-    values = materialize(rows.select(*key, F.col(value).alias("value")))
-    return union_all(_settled_groups(values, key, sigmas))
+    blocks = (
+        rows.select(*key, F.col(value).cast("double").alias("value"), F.spark_partition_id().alias("_block"))
+        .groupBy(*key, "_block")
+        .agg(F.count("*").alias("_rows"), F.sort_array(F.collect_list("value")).alias("_values"))
+    )
+    return union_all(_settled_groups(materialize(blocks), key, sigmas))
 
 
-def _settled_groups(values: DataFrame, key: Sequence[str], sigmas: float) -> Iterator[DataFrame]:
+def _settled_groups(blocks: DataFrame, key: Sequence[str], sigmas: float) -> Iterator[DataFrame]:
     """The results of the groups that settle in each pass.
 
     What a group keeps is always a range of values, so its state is one row, and the values
     themselves are never rewritten.
     """
-    low, high = F.col("min_kept"), F.col("max_kept")
-
-    def is_inside(value: Column) -> Column:
-        limit = sigmas * (1 + SPREAD_ROUNDING) * F.col("stddev") + LEVEL_ROUNDING * F.abs("mean")
-        return F.abs(value - F.col("mean")) <= limit
-
-    is_settled = (F.col("stddev") == 0) | (is_inside(low) & is_inside(high))
-    unsettled, kept = values, F.col("value")
-    for passes in count():
-        state = materialize(
-            unsettled.groupBy(*key).agg(
-                F.lit(passes).alias("rounds"),
-                F.count(kept).alias("kept"),
-                F.count_if(kept.isNull()).alias("removed"),
-                F.avg(kept).alias("mean"),
-                F.when(F.min(kept) < F.max(kept), F.stddev_pop(kept)).otherwise(0.0).alias("stddev"),
-                F.min(kept).alias("min_kept"),
-                F.max(kept).alias("max_kept"),
-            )
-        )
-        yield state.where(is_settled)
-        if state.where(~is_settled).isEmpty():
+    start = {"rounds": F.lit(0), "min_kept": F.lit(-np.inf), "max_kept": F.lit(np.inf)}
+    unsettled = blocks.groupBy(*key).agg(F.sum("_rows").alias("_size")).withColumns(start)
+    while True:
+        parts = _tails_and_cores(null_safe_join(blocks, unsettled, key, "inner"), key)
+        state = materialize(_after_rounds(parts, key, sigmas))
+        yield state.where("_is_settled").drop("_size", "_is_settled")
+        unsettled = state.where(~F.col("_is_settled"))
+        if unsettled.isEmpty():
             return
-        unsettled = null_safe_join(values, state.where(~is_settled), key, "inner")
-        kept = F.when(F.col("value").between(low, high) & is_inside(F.col("value")), F.col("value"))
+
+
+def _tails_and_cores(blocks: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Split what each block keeps into its share of the group's tails, and the moments of the rest."""
+    kept, tail, core, mean = map(F.col, ("_kept", "_tail", "_core", "_mean"))
+    low, high, zero = F.col("min_kept"), F.col("max_kept"), F.lit(0.0)
+    return (
+        blocks.withColumn("_kept", F.filter("_values", lambda value: value.between(low, high)))
+        .withColumn("_tail", F.ceil(F.size(kept) / F.col("_size") * TAIL_VALUES).cast("int"))
+        .withColumn("_core", F.slice(kept, tail + 1, F.greatest(F.size(kept) - 2 * tail, F.lit(0))))
+        .withColumn("_mean", F.try_divide(F.aggregate(core, zero, lambda total, x: total + x), F.size(core)))
+        .select(
+            *key,
+            "rounds",
+            "_size",
+            "_mean",
+            F.size(core).alias("_count"),
+            F.aggregate(core, zero, lambda total, x: total + (x - mean) * (x - mean)).alias("_squares"),
+            F.array_min(core).alias("_least"),
+            F.array_max(core).alias("_greatest"),
+            F.concat(F.slice(kept, 1, tail), F.slice(kept, tail + F.size(core) + 1, tail)).alias("_tails"),
+        )
+    )
+
+
+def _after_rounds(parts: DataFrame, key: Sequence[str], sigmas: float) -> DataFrame:
+    """Each group's state once it settles, or once a round cuts into a core and so needs another pass."""
+    schema = StructType([*parts.select(*key).schema, *struct_type(STATE)])
+    arrow_schema = to_arrow_schema(schema)
+    spread_share, level_share = sigmas * (1 + SPREAD_ROUNDING), LEVEL_ROUNDING
+
+    def clip(group: pa.Table) -> pa.Table:
+        size, rounds = group["_size"][0].as_py(), group["rounds"][0].as_py()
+        tails = np.sort(group["_tails"].combine_chunks().flatten().to_numpy())
+        has_core = group["_count"].to_numpy() > 0
+        moments = ("_count", "_mean", "_squares", "_least", "_greatest")
+        counts, means, squares, least, greatest = (group[name].to_numpy()[has_core] for name in moments)
+        core_low, core_high = least.min(initial=np.inf), greatest.max(initial=-np.inf)
+        mean, stddev, low, high, cores_are_whole = None, 0.0, None, None, True
+        while cores_are_whole and (kept := int(counts.sum()) + tails.size):
+            low, high = tails.min(initial=core_low), tails.max(initial=core_high)
+            mean = (np.sum(counts * means) + tails.sum()) / kept
+            scatter = np.sum(squares + counts * (means - mean) ** 2) + np.sum((tails - mean) ** 2)
+            stddev = np.sqrt(scatter / kept) if low < high else 0.0
+            limit = spread_share * stddev + level_share * abs(mean)
+            if stddev == 0 or not (low < mean - limit or high > mean + limit):
+                break
+            rounds, low, high = rounds + 1, max(low, mean - limit), min(high, mean + limit)
+            tails = tails[(low <= tails) & (tails <= high)]
+            cores_are_whole = bool(low <= core_low and core_high <= high)
+        state = (rounds, kept, size - kept, mean, stddev, low, high, size, cores_are_whole)
+        columns = [*(group[name][:1] for name in key), *([field] for field in state)]
+        return pa.table(columns, schema=arrow_schema)
+
+    return parts.groupBy(*key).applyInArrow(clip, schema)

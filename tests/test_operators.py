@@ -157,6 +157,29 @@ def test_clipping_matches_a_plain_loop(spark, series):
     assert_same_rows(sigma_clip(rows, ["key"], "value", 3.5), expected)
 
 
+@pytest.fixture
+def long_tailed(spark):
+    """One group that takes many rounds, and what a plain loop makes of it."""
+    numbers = [float(number % 10) for number in range(200)] + [(-10.0) ** power for power in range(2, 10)]
+    expected = {"key": None, **brute_force.clip(numbers, 3.5)}
+    assert expected["rounds"] == 8
+    rows = literal_table(spark, "key string, value double", [(None, number) for number in numbers])
+    return rows.repartition(2), [expected]
+
+
+def test_many_rounds_of_clipping_take_a_single_pass(long_tailed, new_copies):
+    rows, expected = long_tailed
+    assert_same_rows(sigma_clip(rows, ["key"], "value", 3.5), expected)
+    assert new_copies() == 2
+
+
+def test_clipping_goes_on_beyond_the_tails_that_one_task_is_given(long_tailed, new_copies, monkeypatch):
+    monkeypatch.setattr("gridloom.operators.clipping.TAIL_VALUES", 1)
+    rows, expected = long_tailed
+    assert_same_rows(sigma_clip(rows, ["key"], "value", 3.5), expected)
+    assert new_copies() > 2
+
+
 @pytest.mark.parametrize("shift", [0.0, 1e6])
 def test_huber_lines_reach_the_least_loss_even_far_from_zero(spark, shift):
     chance = np.random.default_rng(5)
